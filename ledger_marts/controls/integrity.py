@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_marts.functions.money import TOTAL, as_total, on_own_side, total, totals
+from ledger_marts.functions.money import TOTAL, as_total, total, totals
 from ledger_marts.ledger.accounts import booked
-from ledger_marts.ledger.balances import opening_balances
+from ledger_marts.ledger.balances import balance_from, opening_balances, opening_rows
 from ledger_marts.ledger.books import Books
-from ledger_marts.ledger.turnover import COMPLETE, daily_turnover, posting_legs
+from ledger_marts.ledger.turnover import COMPLETE, NET_DEBIT, daily_turnover, posting_legs
 from ledger_marts.period import Period
 
 
@@ -55,50 +55,42 @@ def reconcile_balances(books: Books, period: Period) -> DataFrame:
     """Compare each reported balance with the one that the postings give.
 
     A difference is only 'timing' if postings entered after the snapshot's day explain it fully.
-    A posting moves the computed balance on its own date, and the balance that the source could know
-    on the later of that date and the day of entry. One window per account carries both.
+    A late leg is unseen by the source from its own date until the day on which it is entered, so
+    it appears on both days. One window per account then carries the balance and what is unseen.
     """
     history = books.since_opening(period.end)
     movements = (
         posting_legs(books.postings, history)
-        .groupBy("account_id", "on_date", F.expr("greatest(on_date, date(entered_at)) AS known_on"))
-        .agg(*totals("debit", "credit"))
-        .selectExpr(
-            "account_id",
-            "stack(2, on_date, debit - credit, NULL, known_on, NULL, debit - credit) "
-            "AS (on_date, net, known_net)",
+        .withColumn("late", F.expr("date(entered_at) > on_date"))
+        .withColumn("on_entry", F.expr("explode(IF(late, array(false, true), array(false)))"))
+        .groupBy("account_id", F.expr("IF(on_entry, date(entered_at), on_date) AS on_date"))
+        .agg(
+            total(NET_DEBIT, "NOT on_entry").alias("net"),
+            total(f"IF(on_entry, -{NET_DEBIT}, {NET_DEBIT})", "late").alias("unseen"),
         )
     )
-    seeds = opening_balances(books, history.start).select(
-        "account_id",
-        "side",
-        F.lit(history.eve).alias("on_date"),
-        on_own_side("opening").alias("net"),
-        on_own_side("opening").alias("known_net"),
-    )
-    reports = books.snapshots.where(period.covers("on_date")).withColumnRenamed("balance", "reported")
-    events = seeds.unionByName(movements, True).unionByName(reports, True)
+    reports = books.snapshots.where(period.covers("on_date"))
     through_day = Window.partitionBy("account_id").orderBy("on_date")
     return (
-        events.withColumns(
+        opening_rows(opening_balances(books, history.start), history)
+        .unionByName(movements, allowMissingColumns=True)
+        .unionByName(reports, allowMissingColumns=True)
+        .withColumns(
             {
-                "side": F.max("side").over(through_day),
+                "sign": F.max("sign").over(through_day),
                 "net": F.sum("net").over(through_day),
-                "known_net": F.sum("known_net").over(through_day),
+                "unseen": F.sum("unseen").over(through_day),
             }
         )
-        .where("reported IS NOT NULL AND side IS NOT NULL")
-        .withColumns({"computed": on_own_side("net"), "known": on_own_side("known_net")})
-        .select(
-            "on_date",
-            "account_id",
-            "reported",
-            as_total("computed").alias("computed"),
-            as_total("reported - computed").alias("difference"),
-            as_total("computed - known").alias("late_effect"),
-            F.expr(
-                "CASE reported WHEN computed THEN 'match' WHEN known THEN 'timing' ELSE 'break' END"
-            ).alias("status"),
+        .where("balance IS NOT NULL AND sign IS NOT NULL")
+        .select("on_date", "account_id", F.col("balance").alias("reported"), "sign", "net", "unseen")
+        .withColumn("computed", balance_from("net"))
+        .withColumn("difference", as_total("reported - computed"))
+        .withColumn("late_effect", balance_from("unseen"))
+        .selectExpr(
+            "* EXCEPT (sign, net, unseen)",
+            "CASE difference WHEN 0 THEN 'match' WHEN -late_effect THEN 'timing' "
+            "ELSE 'break' END AS status",
         )
     )
 
@@ -126,8 +118,8 @@ def double_entry_by_day(postings: DataFrame, accounts: DataFrame, period: Period
     # The window sees one row per calendar day.
     cumulative = F.sum("imbalance").over(Window.orderBy("on_date"))
     return (
-        calendar.unionByName(recorded, True)
-        .unionByName(reported, True)
+        calendar.unionByName(recorded, allowMissingColumns=True)
+        .unionByName(reported, allowMissingColumns=True)
         .groupBy("on_date")
         .agg(
             F.expr("coalesce(sum(postings), 0) AS postings"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_marts.functions.clock import seconds_between
 from ledger_marts.operators.running import running
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.plans.run_log import FAILED, STARTED, SUCCEEDED
 
 _STEP = ("run_id", "step")
@@ -24,7 +25,11 @@ def step_attempts(log: DataFrame) -> DataFrame:
         .withColumn("is_end", F.col("status") != STARTED)
     )
     numbered = running(
-        entries, _STEP, ["logged_at", "is_end"], sums={"attempt": F.expr("IF(is_end, 0, 1)")}
+        entries,
+        _STEP,
+        ["logged_at", "is_end"],
+        sums={"attempt": F.expr("IF(is_end, 0, 1)")},
+        hot=HotKeys(log, _STEP),
     )
     # A start also tells the attempt before it that it was not the last.
     informed = numbered.withColumn(

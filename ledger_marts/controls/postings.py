@@ -1,15 +1,15 @@
 """Audit the journal: repeated entries, reversals and a sample by monetary unit."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.clock import slot_of
-from ledger_marts.functions.money import TOTAL, as_total
+from ledger_marts.functions.money import as_total
 from ledger_marts.ledger.turnover import counted, payments
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import running
+from ledger_marts.operators.sizing import HotKeys
+from ledger_marts.sources.folders import materialize
 
 _ACCOUNTS = ("debit_account_id", "credit_account_id")
 
@@ -54,23 +54,23 @@ def match_reversals(postings: DataFrame) -> DataFrame:
     totals, so a pair of accounts with a standing order of any volume is still shared among tasks.
     """
     group = [*_ACCOUNTS, "size"]
-    entries = (
-        counted(postings)
-        .where("amount <> 0")
-        .selectExpr(
-            *_ACCOUNTS, "abs(amount) AS size", "entered_at", "amount < 0 AS reverses", "posting_date"
-        )
+    nonzero = counted(postings).where("amount <> 0")
+    entries = nonzero.selectExpr(
+        *_ACCOUNTS, "abs(amount) AS size", "entered_at", "amount < 0 AS reverses", "posting_date"
     )
-    with_reversals = entries.where("reverses").select(*group).distinct()
+    reversed_groups = materialize(entries.where("reverses").select(*group).distinct())
+    candidates = materialize(lookup(entries, reversed_groups, group, "left_semi"))
+    hot = HotKeys(candidates, group)
     nested = running(
-        lookup(entries, with_reversals, group, "left_semi"),
+        candidates,
         group,
         ["entered_at", "reverses", "posting_date"],
         sums={"place": F.lit(1), "depth": F.expr("IF(reverses, -1, 1)")},
+        hot=hot,
     ).withColumn("depth", F.expr("IF(reverses, depth + 1, depth)"))
     original = F.expr("IF(reverses, NULL, struct(place, posting_date, entered_at))")
     return (
-        running(nested, [*group, "depth"], ["place"], maxima={"original": original})
+        running(nested, [*group, "depth"], ["place"], maxima={"original": original}, hot=hot)
         .where("reverses")
         .selectExpr(
             "posting_date",
@@ -83,20 +83,25 @@ def match_reversals(postings: DataFrame) -> DataFrame:
     )
 
 
-def monetary_unit_sample(postings: DataFrame, interval: Decimal) -> DataFrame:
+def monetary_unit_sample(postings: DataFrame, interval: int) -> DataFrame:
     """Lay all absolute amounts end to end and draw the postings at each multiple of ``interval``.
 
     Every unit of money has the same chance, no posting of ``interval`` or more escapes, and the
-    auditor can repeat the draw.
+    auditor can repeat the draw. The interval is a whole number of units.
     """
-    if interval <= 0:
+    if interval < 1:
         raise ValueError(f"the sampling interval must be positive: {interval}")
-    step = f"CAST('{interval}' AS {TOTAL})"
+
+    def multiples_up_to(amount: str) -> str:
+        # Dividing integers is far cheaper than dividing wide decimals, and as exact.
+        return f"coalesce(try_cast({amount} AS bigint) div {interval:d}, ({amount}) div {interval})"
+
     journal = counted(postings).select("posting_date", *_ACCOUNTS, "amount", "entered_at")
     order = ["posting_date", "entered_at", *_ACCOUNTS, "amount"]
+    hits = f"{multiples_up_to('cumulative')} - {multiples_up_to('cumulative - abs(amount)')}"
     return (
         running(journal, [], order, sums={"cumulative": F.abs("amount")})
         .withColumn("cumulative", as_total("cumulative"))
-        .withColumn("hits", F.expr(f"((cumulative - abs(amount)) % {step} + abs(amount)) div {step}"))
+        .withColumn("hits", F.expr(hits))
         .where("hits > 0")
     )

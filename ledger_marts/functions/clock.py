@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def seconds_between(earlier: str, later: str) -> Column:
@@ -13,7 +13,7 @@ def seconds_between(earlier: str, later: str) -> Column:
 
 def slot_of(timestamp: str, seconds: int) -> Column:
     """The number of the slot that holds a timestamp, when time is cut into equal slots."""
-    return F.floor(seconds_between(_EPOCH, timestamp) / seconds).cast("bigint")
+    return F.expr(f"({timestamp} - {_EPOCH}) div INTERVAL '{seconds}' SECOND")
 
 
 def slot_start(slot: str, seconds: int) -> Column:

@@ -87,13 +87,10 @@ def to_text(column: str, data_type: str, csv: CsvFormat) -> Column:
     """Spell a value so that :func:`from_text` gives it back."""
     if data_type == "date":
         return F.date_format(F.col(column).cast("timestamp_ntz"), csv.date_format)
-    text = F.col(column).cast("string")
-    if digits := _decimal_digits(data_type):
-        if digits[1] > 6:
-            # Beyond six decimals a plain cast may use an exponent.
-            text = F.when(text.isNotNull(), F.format_string(f"%.{digits[1]}f", column))
-        if csv.decimal_mark != ".":
-            text = F.translate(text, ".", csv.decimal_mark)
+    # Unlike a plain cast outside ANSI mode, this one never gives a decimal an exponent.
+    text = F.col(column).try_cast("string")
+    if _decimal_digits(data_type) and csv.decimal_mark != ".":
+        return F.translate(text, ".", csv.decimal_mark)
     return text
 
 

@@ -35,10 +35,10 @@ def divide_to_cents(amount: str, divisor: str) -> Column:
     """``amount / divisor`` rounded once to cents, halves away from zero; ``divisor`` > 0.
 
     Spark rounds a wide decimal quotient to six places, and rounding that again turns 0.0049996
-    into 0.01. Here the exact remainder decides the last cent.
+    into 0.01. Multiplying back is exact, and shows when the estimate is that one cent too high.
     """
     size = f"abs(CAST({amount} AS {TOTAL}))"
-    cent = f"(({divisor}) * 0.01)"
-    rest = f"({size} % {cent})"
-    quotient = f"({size} - {rest}) / ({divisor}) + IF({rest} * 2 >= {cent}, 0.01, 0)"
+    estimate = f"CAST({size} / ({divisor}) AS {TOTAL})"
+    half_cents_needed = f"CAST({estimate} * 200 - 1 AS decimal(30,0))"
+    quotient = f"{estimate} - IF({half_cents_needed} * ({divisor}) > {size} * 200, 0.01, 0)"
     return F.expr(f"CAST(({quotient}) * IF({amount} < 0, -1, 1) AS {TOTAL})")

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.lookup import HotKeys, lookup
+from ledger_marts.operators.lookup import lookup
+from ledger_marts.operators.sizing import HotKeys
 
 ATTRIBUTES = ("account_name", "ledger_account", "side", "currency_id")
 

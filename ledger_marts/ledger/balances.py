@@ -7,7 +7,7 @@ job per day.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.money import TOTAL, as_total, on_own_side, total, totals
@@ -75,38 +75,53 @@ def roll_latest_snapshots(books: Books, start: date) -> DataFrame:
     )
 
 
+def opening_rows(opening: DataFrame, period: Period) -> DataFrame:
+    """The opening as movements on the period's eve: ``net`` debits, and the account's ``sign``.
+
+    Placed before an account's real movements, such a row gives a running sum both its start and
+    its direction, which saves joining the movements to the accounts.
+    """
+    return opening.select(
+        "account_id",
+        F.lit(period.eve).alias("on_date"),
+        on_own_side("1").alias("sign"),
+        on_own_side("opening").alias("net"),
+    )
+
+
+def balance_from(net: str) -> Column:
+    """The balance that a running sum begun by :func:`opening_rows` stands for."""
+    return as_total(f"IF(sign > 0, {net}, -({net}))")
+
+
 def balance_stretches(opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
     """One row per account and longest run of days with the same day-end balance.
 
-    The opening joins the account's daily changes as one more row, dated on the eve, so no join is
-    needed and the window holds at most one row per day.
+    Turnover is summed by day first, so even the busiest account's window is only calendar-long.
     """
     changes = (
         turnover.where(period.covers("on_date"))
         .groupBy("account_id", "on_date")
-        .agg(*totals("debit", "credit"))
-        .where("debit <> credit")
-        .selectExpr("account_id", "on_date", "debit - credit AS net")
-    )
-    seeds = opening.select(
-        "account_id", "side", F.lit(period.eve).alias("on_date"), on_own_side("opening").alias("net")
+        .agg(total("coalesce(debit - credit, debit, -credit)").alias("net"))
+        .where("net <> 0")
     )
     by_day = Window.partitionBy("account_id").orderBy("on_date")
     return (
-        seeds.unionByName(changes, allowMissingColumns=True)
+        opening_rows(opening, period)
+        .unionByName(changes, allowMissingColumns=True)
         .select(
             "account_id",
             "on_date",
-            F.first("side").over(by_day).alias("side"),
+            F.first("sign").over(by_day).alias("sign"),
             F.sum("net").over(by_day).alias("net"),
             F.lead("on_date").over(by_day).alias("next_change"),
         )
-        .where(f"side IS NOT NULL AND next_change IS DISTINCT FROM DATE '{period.start}'")
+        .where(f"sign IS NOT NULL AND next_change IS DISTINCT FROM DATE '{period.start}'")
         .select(
             "account_id",
             F.expr(f"greatest(on_date, DATE '{period.start}') AS valid_from"),
             F.expr(f"coalesce(date_sub(next_change, 1), DATE '{period.end}') AS valid_to"),
-            on_own_side("net").cast(TOTAL).alias("balance"),
+            balance_from("net").alias("balance"),
         )
     )
 

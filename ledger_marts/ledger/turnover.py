@@ -11,6 +11,8 @@ from ledger_marts.functions.money import totals
 from ledger_marts.period import Period
 
 COMPLETE = "debit_account_id IS NOT NULL AND credit_account_id IS NOT NULL AND amount IS NOT NULL"
+# What one leg adds to debits minus credits.
+NET_DEBIT = "IF(leg = 'D', amount, -amount)"
 
 
 def counted(postings: DataFrame, period: Period | None = None) -> DataFrame:

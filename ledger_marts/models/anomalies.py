@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_marts.ledger.accounts import with_ledger_pair
-from ledger_marts.operators.lookup import HotKeys, lookup
+from ledger_marts.operators.lookup import lookup
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.sources.folders import materialize
 
 _DAYS_LATE = "datediff(date(entered_at), posting_date)"

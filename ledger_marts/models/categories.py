@@ -14,7 +14,7 @@ _CLUES = {
     "credit": "credit_ledger",
     "pair": "concat(debit_ledger, '>', credit_ledger)",
     "size": "int(log2(1 + abs(amount)))",
-    "even": "CASE WHEN amount % 10 = 0 THEN 'tens' WHEN amount % 1 = 0 THEN 'units' END",
+    "even": "int(double(amount) % 1 = 0) + int(double(amount) % 10 = 0)",
 }
 
 

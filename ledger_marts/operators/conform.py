@@ -60,3 +60,11 @@ def reject_unless(records: DataFrame, condition: Column, reason: str) -> DataFra
     """Give ``reason`` to the so far good records for which ``condition`` is false."""
     failed = F.when(~condition, reason)
     return records.withColumn("reject_reason", F.coalesce("reject_reason", failed))
+
+
+def require(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
+    """The same rows, but a job that meets one without ``condition`` fails with ``message``.
+
+    Being a filter, the check holds whichever columns are used later.
+    """
+    return rows.where(F.assert_true(condition, message).isNull())

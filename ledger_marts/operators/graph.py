@@ -6,7 +6,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.lookup import HotKeys, lookup
+from ledger_marts.operators.lookup import lookup
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.sources.folders import materialize
 
 # A node's outgoing edges are dealt into bundles of about this size, which tasks share out.

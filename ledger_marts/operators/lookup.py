@@ -1,32 +1,13 @@
 """Join facts to a dimension when a few keys may hold much of the facts."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.sizing import estimated_bytes
+from ledger_marts.operators.sizing import HotKeys, estimated_bytes
 
 BROADCAST_BYTES = 16 << 20
-# A key is hot if it has more than one row in this many, so fewer keys than this can be hot.
-HOT_ONE_IN = 1000
-
-
-class HotKeys:
-    """The keys that hold a large share of some rows, found by one sketch pass on first use."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._rows = rows
-        self._hash = f"xxhash64({', '.join(keys)})"
-
-    @cached_property
-    def matches(self) -> Column:
-        busiest, rows = self._rows.selectExpr(
-            f"approx_top_k({self._hash}, {HOT_ONE_IN}, {10 * HOT_ONE_IN})", "count(*)"
-        ).first()
-        hot = [f"{item}L" for item, count in busiest if count * HOT_ONE_IN > rows]
-        return F.expr(f"{self._hash} IN ({', '.join(hot)})" if hot else "false")
 
 
 def lookup(
@@ -39,18 +20,18 @@ def lookup(
     """An inner, left, semi or anti join to a ``dimension`` that has one row per key.
 
     A dimension checked to be small is broadcast. Otherwise both sides are shuffled, with each hot
-    key's facts spread over all tasks and its one dimension row repeated to match. Which keys count
-    as hot affects only the balance of work, never the result. Pass ``hot`` to reuse an earlier
-    search. Key columns must have the same types on both sides.
+    key's facts spread over all tasks and its one dimension row repeated to match. Pass ``hot`` to
+    reuse an earlier search for hot keys. Key columns must have the same types on both sides.
     """
     if estimated_bytes(dimension) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    is_hot = (hot or HotKeys(facts, keys)).matches
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(is_hot, tasks).otherwise(1)
+    hot = hot or HotKeys(facts, keys)
+    if not hot.exist:
+        return facts.join(dimension, list(keys), how)
     # The input partition tells identical rows apart, and stays the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    content = (name for name, kind in facts.dtypes if "map<" not in kind)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *content), hot.pieces)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,18 +1,21 @@
 """Running sums and maxima over groups of any size.
 
 A window sends a whole group to one task, which the settlement account, or the journal as a whole,
-would overwhelm. Here the ordered rows are cut into even slices that are scanned side by side, and
-a group that spans slices carries its totals from one to the next.
+would overwhelm. Ordinary groups do take a plain window. The ordered rows of hot groups are cut into
+even slices that are scanned side by side, and totals are carried from one slice to the next.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.lookup import HotKeys, join_null_safe, lookup
+from ledger_marts.operators.lookup import join_null_safe, lookup
+from ledger_marts.operators.sizing import HotKeys, shuffle_tasks
 from ledger_marts.sources.folders import materialize
 
+_Folds = Mapping[str, Callable[[str], Column]]
+
 
 def running(
     rows: DataFrame,
@@ -20,16 +23,53 @@ def running(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add named sums and maxima over each group's rows up to and including the current one.
 
     Rows ascend by ``order``; tied rows follow one another. Without ``keys`` all rows are one group.
+    Pass ``hot`` if the hot groups can be found more cheaply than from ``rows``.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    sliced = _slice(rows.withColumns(sums | maxima), [*keys, *order])
-    part = ["_slice", *keys]
+    terms = rows.withColumns(sums | maxima)
+    if not keys:
+        return _scan_in_slices(terms, keys, order, folds)
+    hot = hot or HotKeys(rows, keys)
+    ordinary = _scan(terms.where(~hot.matches), keys, order, folds)
+    if not hot.exist:
+        return ordinary
+    return ordinary.unionByName(_scan_in_slices(terms.where(hot.matches), keys, order, folds))
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Each group's ``median`` as a double; neither keys nor values may be null.
+
+    Spark's own median holds a whole group in one task's memory. This one ranks the values with a
+    running count and picks those in the middle.
+    """
+    values = rows.select(*keys, value.alias("value"))
+    hot = HotKeys(values, keys)
+    sizes = materialize(values.groupBy(*keys).agg(F.count("*").alias("size")))
+    ranked = running(values, keys, ["value"], sums={"rank": F.lit(1)}, hot=hot)
+    return (
+        lookup(ranked, sizes, keys, "inner", hot)
+        .where("2 * rank BETWEEN size AND size + 2")
+        .groupBy(*keys)
+        .agg(F.expr("double(avg(value)) AS median"))
+    )
+
+
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: _Folds) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+
 
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: _Folds
+) -> DataFrame:
+    sliced = _slice(rows, [*keys, *order])
+    part = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*part)
@@ -37,43 +77,29 @@ def running(
         .select(
             *part,
             (F.count("*").over(earlier) > 0).alias("_continues"),
-            *(fold(name).over(earlier).alias(f"_carried_{name}") for name, fold in folds.items()),
+            *(fold(name).over(earlier).alias(f"_before_{name}") for name, fold in folds.items()),
         )
         .where("_continues")
     )
-
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+    local = _scan(sliced.repartitionById(shuffle_tasks(rows), "_slice"), part, order, folds)
     # Only a slice's first group can continue from earlier slices: at most one row per slice.
     joined = join_null_safe(local, F.broadcast(carried), part, "left")
     combined = {
-        name: F.expr(f"coalesce({name} + _carried_{name}, {name}, _carried_{name})") for name in sums
-    } | {name: F.greatest(name, f"_carried_{name}") for name in maxima}
-    return joined.withColumns(combined).select(*sliced.drop("_slice").columns)
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Each group's ``median`` of a value that is never null, as a double.
-
-    Spark's own median holds a whole group in one task's memory. This one ranks the distinct values
-    with a running count and picks those that cover the middle.
-    """
-    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("copies"))
-    ranked = running(counts, keys, ["value"], sums={"through": F.col("copies")})
-    sizes = ranked.groupBy(*keys).agg(F.sum("copies").alias("size"))
-    return (
-        lookup(ranked, sizes, keys, "inner", HotKeys(rows, keys))
-        .where("size BETWEEN 2 * (through - copies) AND 2 * through")
-        .groupBy(*keys)
-        .agg(F.expr("double(avg(value)) AS median"))
-    )
+        name: F.greatest(name, f"_before_{name}")
+        if fold is F.max
+        else F.expr(f"coalesce({name} + _before_{name}, {name}, _before_{name})")
+        for name, fold in folds.items()
+    }
+    return joined.withColumns(combined).select(*rows.columns)
 
 
 def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number consecutive ranges of the ordered rows.
+    """Number consecutive ranges of the ordered rows, one range per task.
 
     The input partition breaks ties, which splits even a flood of identical rows. Range bounds come
     from a sample, so the result is stored for all its readers to see the same slices.
     """
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*order, "_slice")
+    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
+        shuffle_tasks(rows), *order, "_slice"
+    )
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -1,6 +1,16 @@
-"""Size checks that choose between plans."""
+"""Measure size and skew, in order to choose between plans. No result depends on the answers."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Each hot key holds more than one row in this many, so there are always fewer of them.
+MAX_HOT_KEYS = 1000
+# Pieces land on tasks at random, so it takes several per task for the load to even out.
+_PIECES_PER_TASK = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -9,3 +19,44 @@ def estimated_bytes(rows: DataFrame) -> int:
     It starts from the sizes of the input files and is very large wherever Spark cannot tell.
     """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class HotKeys:
+    """The keys that would each fill over a quarter of a task, found by a sketch on first use."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows = rows
+        self._hash = f"xxhash64({', '.join(keys)})"
+
+    @property
+    def exist(self) -> bool:
+        return bool(self._pieces)
+
+    @property
+    def matches(self) -> Column:
+        """Whether a row with the same key columns has a hot key; never null."""
+        listed = ", ".join(f"{value}L" for value in self._pieces)
+        return F.expr(f"{self._hash} IN ({listed})" if listed else "false")
+
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces a row's key must be cut to spread evenly; 1 unless it is hot."""
+        listed = ", ".join(f"{value}L, {pieces}" for value, pieces in self._pieces.items())
+        return F.when(self.matches, F.expr(f"map({listed})[{self._hash}]")).otherwise(1)
+
+    @cached_property
+    def _pieces(self) -> dict[int, int]:
+        tasks = shuffle_tasks(self._rows)
+        one_in = min(4 * tasks, MAX_HOT_KEYS)
+        busiest, rows = self._rows.selectExpr(
+            f"approx_top_k({self._hash}, {one_in}, {10 * one_in})", "count(*)"
+        ).first()
+        return {
+            value: math.ceil(_PIECES_PER_TASK * tasks * count / rows)
+            for value, count in busiest
+            if count * one_in > rows
+        }

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_marts.operators.conform import require
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
     """One row per key: the one with the greatest ``order_by``. Copies of a row collapse.
@@ -24,11 +26,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: str | None =
     key = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
     complete = F.expr(" AND ".join(f"winner._row.`{name}` IS NOT NULL" for name in keys))
     undisputed = F.expr("winner._content = ~rival._content")
-    return (
-        winners.where(F.assert_true(complete, F.concat(F.lit("null in key "), key)).isNull())
-        .where(F.assert_true(undisputed, F.concat(F.lit("rows tie for key "), key)).isNull())
-        .select(*(name if name in keys else f"winner._row.{name}" for name in rows.columns))
-    )
+    winners = require(winners, complete, F.format_string("null in key %s", key))
+    winners = require(winners, undisputed, F.format_string("rows tie for key %s", key))
+    return winners.select(*(c if c in keys else f"winner._row.{c}" for c in rows.columns))
 
 
 def replace_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ def build_marts(warehouse: Warehouse, opening_date: date, period: Period, log: R
 def close_period(
     warehouse: Warehouse,
     sources: Mapping[Feed, str],
-    delivered: Period,
+    delivered: Period | None,
     opening_date: date,
     period: Period,
     export_folder: str,

@@ -87,11 +87,13 @@ def load_postings(
 
 
 def _load_feed(
-    warehouse: Warehouse, feed: Feed, path: str, period: Period, log: RunLog, strict: bool = False
+    warehouse: Warehouse, feed: Feed, path: str, period: Period | None, log: RunLog, strict: bool
 ) -> LoadCounts | None:
     """Upsert a feed whose table has a key; replace ``period`` with one that has none."""
     if feed.table.keys:
         return load_records(warehouse, feed, path, log, strict)
+    if period is None:
+        raise ValueError(f"loading {feed.name} needs the range of days that the files hold")
     return load_postings(warehouse, path, period, log, strict, feed)
 
 
@@ -103,7 +105,7 @@ def _in_load_order(sources: Mapping[Feed, str]) -> list[Feed]:
 def load_sources(
     warehouse: Warehouse,
     sources: Mapping[Feed, str],
-    period: Period,
+    period: Period | None = None,
     log: RunLog | None = None,
     strict: bool = False,
 ) -> None:
@@ -119,7 +121,7 @@ def load_sources(
 def load_all(
     warehouse: Warehouse,
     sources: Mapping[Feed, str],
-    period: Period,
+    period: Period | None = None,
     log: RunLog | None = None,
     strict: bool = False,
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """Check landed deliveries, the stored books and the load log."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_marts.controls import deliveries, integrity, postings
@@ -12,7 +10,7 @@ from ledger_marts.sources.extract import Extract
 from ledger_marts.sources.feeds import ACCOUNT_FEED, BALANCE_FEED
 from ledger_marts.sources.tables import ACCOUNTS, ETL_LOG, POSTINGS, SNAPSHOTS
 
-SAMPLING_INTERVAL = Decimal("500000.00")
+SAMPLING_INTERVAL = 500_000
 
 
 def scan_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +77,7 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(
-    spark: SparkSession, data_dir: str, interval: Decimal = SAMPLING_INTERVAL
+    spark: SparkSession, data_dir: str, interval: int = SAMPLING_INTERVAL
 ) -> DataFrame:
     """A repeatable sample of postings in which each unit of money weighs the same."""
     return postings.monetary_unit_sample(open_books(spark, data_dir).postings, interval)

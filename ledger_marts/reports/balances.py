@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledger_marts.functions.money import TOTAL, as_total, divide_to_cents, on_own_side, total
 from ledger_marts.ledger.balances import balance_stretches, opening_balances
 from ledger_marts.ledger.books import Books
-from ledger_marts.ledger.turnover import daily_turnover, posting_legs
+from ledger_marts.ledger.turnover import NET_DEBIT, daily_turnover, posting_legs
 from ledger_marts.period import Period
 
 # Age bands by their greatest age in days; anything older falls into the last column.
@@ -41,7 +41,7 @@ def monthly_balance_statistics(stretches: DataFrame, period: Period) -> DataFram
     """Each account's mean, lowest and highest day-end balance per month; all days weigh the same."""
     return (
         _cut_at_month_ends(stretches, period)
-        .groupBy("period_start", "account_id")
+        .groupBy("account_id", "period_start")
         .agg(
             F.expr("sum(balance * days) AS balance_days"),
             F.expr("int(sum(days)) AS days"),
@@ -126,7 +126,7 @@ def idle_accounts(books: Books, as_of: date, idle_days: int = 30) -> DataFrame:
         .groupBy("account_id")
         .agg(
             F.max("on_date").alias("last_posting_date"),
-            total("IF(leg = 'D', amount, -amount)", in_balance).alias("net"),
+            total(NET_DEBIT, in_balance).alias("net"),
         )
     )
     return (

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.functions.money import TOTAL, on_own_side
-from ledger_marts.ledger.balances import opening_balances
+from ledger_marts.functions.money import on_own_side
+from ledger_marts.ledger.balances import balance_from, opening_balances, opening_rows
 from ledger_marts.ledger.books import Books
-from ledger_marts.ledger.turnover import posting_legs
+from ledger_marts.ledger.turnover import NET_DEBIT, posting_legs
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import running
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.period import Period
 
-_NET_DEBIT = "IF(leg = 'D', amount, -amount)"
-
 
 def journal_extract(books: Books) -> DataFrame:
     """Every leg with its account's classification, null where that is unknown."""
@@ -26,30 +25,29 @@ def journal_extract(books: Books) -> DataFrame:
         "ledger_account",
         "side",
         "currency_code",
-        on_own_side(_NET_DEBIT).alias("balance_effect"),
+        on_own_side(NET_DEBIT).alias("balance_effect"),
     )
 
 
 def statements(books: Books, period: Period) -> DataFrame:
     """Every booked account's legs in order, numbered, with the balance after each.
 
-    The opening enters as a line 0 that also hands the account's side down, so legs need no join.
+    The opening enters as a line 0, which also tells booked accounts from the others.
     """
     legs = posting_legs(books.postings, period).drop("debit", "credit")
-    brought_forward = opening_balances(books, period.start).select(
-        "account_id", "side", F.lit(period.eve).alias("on_date"), on_own_side("opening").alias("net")
-    )
+    brought_forward = opening_rows(opening_balances(books, period.start), period)
     lines = running(
         legs.unionByName(brought_forward, allowMissingColumns=True),
         ["account_id"],
         ["on_date", "entered_at", "leg", "counterparty_id", "amount"],
         sums={
             "line_no": F.expr("IF(leg IS NULL, 0, 1)"),
-            "net": F.expr(f"coalesce(net, {_NET_DEBIT})"),
+            "net": F.expr(f"coalesce(net, {NET_DEBIT})"),
         },
-        maxima={"side": F.col("side")},
+        maxima={"sign": F.col("sign")},
+        hot=HotKeys(legs, ["account_id"]),
     )
-    return lines.where("side IS NOT NULL AND leg IS NOT NULL").select(
+    return lines.where("sign IS NOT NULL AND leg IS NOT NULL").select(
         "account_id",
         "line_no",
         F.col("on_date").alias("posting_date"),
@@ -57,5 +55,5 @@ def statements(books: Books, period: Period) -> DataFrame:
         "leg",
         "counterparty_id",
         "amount",
-        on_own_side("net").cast(TOTAL).alias("balance_after"),
+        balance_from("net").alias("balance_after"),
     )

@@ -9,7 +9,8 @@ from ledger_marts.functions.money import total
 from ledger_marts.ledger.accounts import customer_ids
 from ledger_marts.ledger.turnover import counted, payments
 from ledger_marts.operators.graph import component_roots, page_rank, three_cycles
-from ledger_marts.operators.lookup import HotKeys, lookup
+from ledger_marts.operators.lookup import lookup
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.sources.folders import materialize
 
 _ENDS = ("debit_account_id AS src", "credit_account_id AS dst")

@@ -10,12 +10,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A close runs hundreds of small plans, many of them alike; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     # Listing day folders on a local disk is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

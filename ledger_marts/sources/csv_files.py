@@ -8,11 +8,12 @@ import re
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledger_marts.functions.csv_text import CsvFormat, to_text
-from ledger_marts.operators.conform import conform
+from ledger_marts.operators.conform import conform, require
 from ledger_marts.sources import folders
 from ledger_marts.sources.tables import Table
 
@@ -31,7 +32,7 @@ def _dialect(csv: CsvFormat) -> dict[str, str]:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, names: Iterable[str], csv: CsvFormat
+    reader: DataFrameReader | DataStreamReader, path: str, names: Iterable[str], csv: CsvFormat
 ) -> DataFrame:
     """Records as text fields, with their ``file_name``, the ``record`` and a ``reject_reason``.
 
@@ -39,7 +40,7 @@ def read_csv_text(
     fails the read.
     """
     fields = [f"`{name}`" for name in names]
-    text = spark.read.options(**_dialect(csv)).csv(
+    text = reader.options(**_dialect(csv)).csv(
         path,
         schema=", ".join(f"{name} string" for name in [*fields, "_malformed"]),
         columnNameOfCorruptRecord="_malformed",
@@ -56,7 +57,15 @@ def read_csv_text(
 
 
 def write_csv(rows: DataFrame, path: str, csv: CsvFormat = CsvFormat()) -> None:
-    """Write rows to a new folder, in parallel, as files that each start with a header."""
+    """Write rows to a new folder, in parallel, as files that each start with a header.
+
+    Spark's writer turns a line feed inside a value into the line separator. With any separator but
+    a line feed, such a value therefore fails the write instead of being altered.
+    """
+    if csv.line_separator not in (None, "\n"):
+        for name in (name for name, kind in rows.dtypes if kind == "string"):
+            intact = F.expr(rf"contains(`{name}`, '\n') IS NOT TRUE")
+            rows = require(rows, intact, F.lit(f"a line feed in {name} would not survive"))
     text = rows.select(*(to_text(name, kind, csv).alias(name) for name, kind in rows.dtypes))
     text.write.options(
         **_dialect(csv), **folders.MARK_COMPLETE, maxRecordsPerFile=RECORDS_PER_FILE
@@ -92,8 +101,7 @@ def import_csv(
     spark: SparkSession, path: str, table: Table, csv: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Read files as rows of ``table``. Nulls are allowed; a malformed record fails the read."""
-    text = read_csv_text(spark, path, table.columns, csv)
+    text = read_csv_text(spark.read, path, table.columns, csv)
     records = conform(text, table.columns, csv, optional=table.columns)
     problem = F.format_string("bad %s in %s: %s", "reject_reason", "file_name", F.to_json("record"))
-    sound = F.assert_true(F.col("reject_reason").isNull(), problem).isNull()
-    return records.where(sound).select(*table.columns)
+    return require(records, F.isnull("reject_reason"), problem).select(*table.columns)

@@ -62,7 +62,11 @@ class Feed:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The validated records of the files under ``path``."""
-        return self.validate(read_csv_text(spark, path, self.columns, self.csv))
+        return self.validate(read_csv_text(spark.read, path, self.columns, self.csv))
+
+    def stream(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
+        """The records of files arriving in a folder, as text that is still to be validated."""
+        return read_csv_text(spark.readStream.options(**options), folder, self.columns, self.csv)
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         """Validate each physical line on its own, so an unclosed quote cannot swallow the next.
@@ -117,3 +121,5 @@ FORM101_FEED = Feed(
     forms={"ledger_account": LEDGER_ACCOUNT, "side": SIDE},
     checks={"period_reversed": "period_start <= period_end"},
 )
+
+DETAIL_FEEDS = (CURRENCY_FEED, RATE_FEED, ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED)

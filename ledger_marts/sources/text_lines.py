@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledger_marts.sources.folders import materialize
+from ledger_marts.sources.folders import materialize, scratch_folder
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -33,7 +33,9 @@ def number_lines(text: DataFrame, staging: str | None = None) -> DataFrame:
     the lines of the blocks before. Places are stored first, because two scans may split files
     differently. Only one row per block is sorted.
     """
-    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()), staging)
+    staging = staging or scratch_folder(text.sparkSession, "lines")
+    place = F.monotonically_increasing_id()
+    placed = materialize(text.withColumn("place", place), f"{staging}/lines")
     blocks = placed.groupBy("file_path", "block").agg(
         F.count("*").alias("lines"), F.max("place").alias("last_place")
     )
@@ -45,6 +47,6 @@ def number_lines(text: DataFrame, staging: str | None = None) -> DataFrame:
         F.expr(f"url_decode({encoded_name}) AS file_name"),
         (last_line_no - F.col("last_place")).alias("shift"),
     )
-    return placed.join(shifts, ["file_path", "block"]).selectExpr(
-        "file_name", "place + shift AS line_no", "line_text"
-    )
+    # Once stored, the shifts have a known size, and Spark broadcasts them if that is small.
+    with_shift = placed.join(materialize(shifts, f"{staging}/shifts"), ["file_path", "block"])
+    return with_shift.selectExpr("file_name", "place + shift AS line_no", "line_text")

@@ -108,9 +108,9 @@ class Warehouse:
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> int:
         """Make ``rows`` the whole content of ``days``: a day that gets no rows is emptied."""
         self.create(table)
-        written = self._insert(table, rows, overwrite=True)
-        filled = {partition[0] for partition in written["partitions"]}
-        for day in sorted((set(days) - filled) & self.days(table)):
+        stored = set(days) & self.days(table)
+        written = self._insert(table, rows, overwrite=True, note_days=bool(stored))
+        for day in sorted(stored.difference(written.get("days", ()))):
             self._empty_day(table, day)
         return written["rows"]
 
@@ -196,14 +196,17 @@ class Warehouse:
     def _has_files(self, table: Table) -> bool:
         return not folders.is_empty(self.spark, self.location(table))
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> dict:
-        """Write rows; return their number and partitions, as observed during the write."""
+    def _insert(
+        self, table: Table, rows: DataFrame, overwrite: bool, note_days: bool = False
+    ) -> dict:
+        """Write rows; return their number and perhaps their days, observed during the write."""
         layout = table.partition_by
         order = [*(name for name in table.columns if name not in layout), *layout]
         rows = rows.selectExpr(*(f"`{name}`" for name in order))
         metrics = [F.count("*").alias("rows")]
+        if note_days:
+            metrics.append(F.collect_set(*layout).alias("days"))
         if layout:
-            metrics.append(F.collect_set(F.struct(*layout)).alias("partitions"))
             if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
                 rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *layout)
             else:
