@@ -1,11 +1,13 @@
 """Run the warehouse's jobs from a shell or a scheduler: ``python -m ledger_marts --help``."""
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledger_marts.ledger.books import Books
 from ledger_marts.period import Period
@@ -19,12 +21,14 @@ from ledger_marts.plans.exchange import (
 from ledger_marts.plans.load import load_all
 from ledger_marts.plans.marts import extend_marts, repair_marts
 from ledger_marts.plans.run_log import RunLog
-from ledger_marts.plans.setup import inventory, set_up
+from ledger_marts.plans.setup import ALL_TABLES, inventory, set_up
 from ledger_marts.queries.catalogue import QUERIES
 from ledger_marts.session import build_session
 from ledger_marts.sources import tables
+from ledger_marts.sources.database import Database
 from ledger_marts.sources.extract import Extract
 from ledger_marts.sources.feeds import DETAIL_FEEDS, Feed
+from ledger_marts.sources.folders import release_scratch
 from ledger_marts.sources.warehouse import Warehouse
 
 Job = Callable[[Warehouse, Namespace], DataFrame | None]
@@ -86,6 +90,14 @@ def close(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return control_totals(warehouse.spark, args.folder)
 
 
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy a table to a relational database, replacing the table of that name there."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    table = _TABLES[args.table]
+    with _log(warehouse, args).step("publish", table) as outcome:
+        outcome.rows_written = Database(args.url, properties).write(table, warehouse.read(table))
+
+
 def _log(warehouse: Warehouse, args: Namespace) -> RunLog:
     log = RunLog(warehouse, args.run_id)
     print(f"run id: {log.run_id}")
@@ -102,8 +114,9 @@ def _delivered(args: Namespace) -> Period | None:
 
 _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _SPAN = {**_DATE, "nargs": 2, "metavar": ("FIRST", "LAST")}
+_TABLES = {table.name: table for table in ALL_TABLES}
 _OPTIONS = {
-    **{feed.name: {"metavar": "PATH", "help": f"files for {feed.table.name}"} for feed in DETAIL_FEEDS},
+    **{f.name: {"metavar": "PATH", "help": f"files for {f.table.name}"} for f in DETAIL_FEEDS},
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "extract": {"help": "folder with one <table>.parquet per table"},
     "folder": {"required": True, "help": "folder of Form 101 files"},
@@ -111,7 +124,10 @@ _OPTIONS = {
     "period": {**_SPAN, "required": True, "help": "days to compute"},
     "opening-date": {**_DATE, "required": True, "help": "date of the opening snapshot"},
     "day": {**_DATE, "required": True, "help": "day to add"},
-    "entered-since": {**_DATE, "required": True, "help": "first day of entries not yet in the marts"},
+    "entered-since": {**_DATE, "required": True, "help": "first entry day missing in the marts"},
+    "table": {"required": True, "choices": _TABLES},
+    "url": {"required": True, "help": "JDBC address"},
+    "properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "strict": {"action": "store_true", "help": "fail on any bad record"},
     "run-id": {"help": "name of the run; repeat it to resume a stopped run"},
 }
@@ -126,6 +142,7 @@ _JOBS: dict[Job, tuple[str, ...]] = {
     reimport: ("folder", "run-id"),
     receive: ("folder", "strict", "run-id"),
     close: (*_DELIVERY, "opening-date", "period", "folder", "run-id"),
+    publish: ("table", "url", "properties", "run-id"),
 }
 
 
@@ -156,3 +173,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(50, truncate=False)
+    release_scratch(spark)

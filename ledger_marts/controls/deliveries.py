@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledger_marts.functions.money import as_total, totals
 from ledger_marts.ledger.accounts import ATTRIBUTES
 from ledger_marts.operators.compare import count_differences
 from ledger_marts.period import Period
-from ledger_marts.sources.feeds import ENVELOPE, POSTING_FEED, accepted
+from ledger_marts.sources.feeds import ENVELOPE, POSTING_FEED, Feed, accepted
 
 _POSTING_IDENTITY = ("posting_date", "debit_account_id", "credit_account_id", "amount")
 
@@ -21,6 +22,48 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     return parsed.selectExpr("file_name", "line_no", *values, "reject_reason")
 
 
+def file_receipts(lines: DataFrame) -> DataFrame:
+    """Per posting file, the counts, dates and sum that its sender can check against their own.
+
+    ``header_ok`` is false unless line 1 is the expected header. Fields bind by position, so a file
+    with its two account columns swapped would otherwise pass, with every payment reversed.
+    """
+    is_header = (F.col("line_no") == 1) & (F.col("line_text") == POSTING_FEED.header)
+    files = lines.groupBy("file_name").agg(F.some(is_header).alias("header_ok"))
+    contents = (
+        scan_lines(lines)
+        .groupBy("file_name")
+        .agg(
+            F.count("amount").alias("good_lines"),
+            F.count("reject_reason").alias("bad_lines"),
+            F.min("posting_date").alias("first_date"),
+            F.max("posting_date").alias("last_date"),
+            *totals("amount"),
+        )
+    )
+    return (
+        files.join(contents, "file_name", "left")
+        .fillna(0, ["good_lines", "bad_lines"])
+        .withColumn("amount", as_total("amount"))
+    )
+
+
+def reject_summary(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
+    """How many validated records of each feed are bad for each reason, and what share that is."""
+    reasons = (
+        records.select(F.lit(feed.table.name).alias("target_table"), "reject_reason")
+        for feed, records in deliveries.items()
+    )
+    delivered = F.sum("records").over(Window.partitionBy("target_table"))
+    return (
+        reduce(DataFrame.unionByName, reasons)
+        .groupBy("target_table", "reject_reason")
+        .agg(F.count("*").alias("records"))
+        .withColumn("share", F.col("records") / delivered)
+        .where("reject_reason IS NOT NULL")
+    )
+
+
 def profile_columns(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Count null, blank, padded and distinct values per source, delivery day and raw text field.
 
@@ -57,7 +100,7 @@ def _text_fields(records: DataFrame) -> list[str]:
 
 
 def preview_account_upsert(accounts: DataFrame, records: DataFrame) -> DataFrame:
-    """Whether good ``records`` would insert, update or leave each account, and what would change."""
+    """Whether good ``records`` would insert, update or leave each account, and what changes."""
     winners = records.groupBy("account_id").agg(
         F.count_distinct("seq").alias("records"),
         F.max("seq").alias("winning_seq"),

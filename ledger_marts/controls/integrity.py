@@ -45,9 +45,8 @@ def _unresolved(used: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
             F.max("on_date").alias("last_date"),
         )
         .join(dimension.selectExpr(f"{key} AS value"), "value", "left_anti")
-        .selectExpr(
-            "source_column", "string(value) AS missing_value", "row_count", "first_date", "last_date"
-        )
+        .withColumn("missing_value", F.col("value").cast("string"))
+        .select("source_column", "missing_value", "row_count", "first_date", "last_date")
     )
 
 
@@ -83,7 +82,7 @@ def reconcile_balances(books: Books, period: Period) -> DataFrame:
             }
         )
         .where("balance IS NOT NULL AND sign IS NOT NULL")
-        .select("on_date", "account_id", F.col("balance").alias("reported"), "sign", "net", "unseen")
+        .selectExpr("on_date", "account_id", "balance AS reported", "sign", "net", "unseen")
         .withColumn("computed", balance_from("net"))
         .withColumn("difference", as_total("reported - computed"))
         .withColumn("late_effect", balance_from("unseen"))

@@ -8,6 +8,7 @@ from ledger_marts.operators.running import running
 from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.plans.run_log import FAILED, STARTED, SUCCEEDED
 
+UNFINISHED = "UNFINISHED"
 _STEP = ("run_id", "step")
 
 
@@ -47,7 +48,7 @@ def step_attempts(log: DataFrame) -> DataFrame:
             *_STEP,
             "attempt",
             "started_at",
-            F.expr("coalesce(ended.status, 'UNFINISHED') AS outcome"),
+            F.expr(f"coalesce(ended.status, '{UNFINISHED}') AS outcome"),
             F.floor(seconds_between("started_at", "ended.logged_at") * 1000)
             .cast("bigint")
             .alias("duration_ms"),
@@ -55,3 +56,18 @@ def step_attempts(log: DataFrame) -> DataFrame:
             "needs_restart",
         )
     )
+
+
+def step_reliability(attempts: DataFrame) -> DataFrame:
+    """Per month and step, how its attempts ended and how long the successful ones took."""
+    succeeded = f"FILTER (WHERE outcome = '{SUCCEEDED}')"
+    month = F.expr("trunc(date(started_at), 'month') AS period_start")
+    return attempts.groupBy(month, "step").agg(
+        F.count("*").alias("attempts"),
+        F.expr("count_if(attempt > 1) AS retries"),
+        F.expr(f"count_if(outcome = '{FAILED}') AS failed"),
+        F.expr(f"count_if(outcome = '{UNFINISHED}') AS unfinished"),
+        F.expr("count_if(needs_restart) AS abandoned"),
+        F.expr(f"avg(duration_ms) {succeeded} AS mean_duration_ms"),
+        F.expr(f"max(duration_ms) {succeeded} AS max_duration_ms"),
+    )

@@ -1,10 +1,10 @@
-"""Audit the journal: repeated entries, reversals and a sample by monetary unit."""
+"""Audit the journal: repeated entries, reversals, late entries and a sample by monetary unit."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.clock import slot_of
-from ledger_marts.functions.money import as_total
+from ledger_marts.functions.money import TOTAL, as_total, total
 from ledger_marts.ledger.turnover import counted, payments
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import running
@@ -83,6 +83,26 @@ def match_reversals(postings: DataFrame) -> DataFrame:
     )
 
 
+def entry_lag(postings: DataFrame) -> DataFrame:
+    """How complete each month's journal was on each day after the month, to time the close.
+
+    Day 0 holds all that was entered by the month's last day. ``share_entered`` is the share of the
+    month's postings known by the end of the day, and ``outstanding`` the gross amount yet to come.
+    """
+    by_day = Window.partitionBy("period_start").orderBy("days_after")
+    month = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share_entered = F.sum("postings").over(by_day) / F.sum("postings").over(month)
+    outstanding = F.sum("gross").over(month) - F.sum("gross").over(by_day)
+    lag = "greatest(datediff(date(entered_at), last_day(posting_date)), 0) AS days_after"
+    return (
+        counted(postings)
+        .selectExpr("trunc(posting_date, 'month') AS period_start", lag, "amount")
+        .groupBy("period_start", "days_after")
+        .agg(F.count("*").alias("postings"), total("abs(amount)").alias("gross"))
+        .withColumns({"share_entered": share_entered, "outstanding": outstanding.cast(TOTAL)})
+    )
+
+
 def monetary_unit_sample(postings: DataFrame, interval: int) -> DataFrame:
     """Lay all absolute amounts end to end and draw the postings at each multiple of ``interval``.
 

@@ -34,8 +34,8 @@ def on_own_side(net_debit: str) -> Column:
 def divide_to_cents(amount: str, divisor: str) -> Column:
     """``amount / divisor`` rounded once to cents, halves away from zero; ``divisor`` > 0.
 
-    Spark rounds a wide decimal quotient to six places, and rounding that again turns 0.0049996
-    into 0.01. Multiplying back is exact, and shows when the estimate is that one cent too high.
+    Spark's wide decimal quotient is already rounded to six places, and rounding it again turns
+    0.0049996 into 0.01. Multiplying back is exact, and shows when the result is a cent too high.
     """
     size = f"abs(CAST({amount} AS {TOTAL}))"
     estimate = f"CAST({size} / ({divisor}) AS {TOTAL})"

@@ -29,7 +29,7 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     described = with_ledger_pair(postings, accounts).selectExpr(
         "*",
         *(f"xxhash64({among}) AS {name}_among" for name, (among, _) in TRAITS.items()),
-        *(f"xxhash64({among}, 0, {value}) AS {name}_bin" for name, (among, value) in TRAITS.items()),
+        *(f"xxhash64({among}, 0, {own}) AS {name}_bin" for name, (among, own) in TRAITS.items()),
     )
     bins = ", ".join(f"'{name}', {name}_among, {name}_bin" for name in TRAITS)
     histograms = materialize(

@@ -53,7 +53,8 @@ def dormancy_risk(
     known by ``as_of``. ``went_dormant`` says what then happened and has no part in the risk.
     """
     current = _describe(postings, accounts, Period.ending(as_of, days))
-    examples = materialize(_describe(postings, accounts, Period.ending(as_of - timedelta(days), days)))
+    span_before = Period.ending(as_of - timedelta(days), days)
+    examples = materialize(_describe(postings, accounts, span_before))
     if examples.isEmpty():
         return current.selectExpr("account_id", "went_dormant", "0.5D AS risk")
     features = array_to_vector("habits").alias("features")

@@ -11,9 +11,10 @@ def count_differences(
 
     Nulls are values like any other. One aggregation serves both directions.
     """
-    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
     return (
-        both.groupBy(*left.columns)
+        left.withColumn("_left", F.lit(True))
+        .unionByName(right.withColumn("_left", F.lit(False)))
+        .groupBy(*left.columns)
         .agg(F.count_if("_left").alias(names[0]), F.count_if(~F.col("_left")).alias(names[1]))
         .where(f"{names[0]} <> {names[1]}")
     )

@@ -21,9 +21,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The edges never grow in number, and the passes grow only with
     the logarithm of a component's size, however long its chains are.
     """
-    links = materialize(
-        edges.where("src <> dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS root")
-    )
+    downward = edges.selectExpr("greatest(src, dst) AS node", "least(src, dst) AS root")
+    links = downward.where("node <> root")
     steps, quiet_steps = cycle((_large_star, _small_star)), 0
     while quiet_steps < 2:
         least = links.groupBy("node").agg(F.min("root").alias("least"))
@@ -105,7 +104,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 
 def three_cycles(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Directed cycles ``a`` -> ``b`` -> ``c`` -> ``a``, with ``a`` least and their least ``weight``.
+    """Directed cycles ``a`` -> ``b`` -> ``c`` -> ``a``, ``a`` least, with their least weight.
 
     Each value of the ``within`` columns is a graph of its own, with at most one edge per ordered
     pair. A node lists only neighbours of higher degree, so even a hub's list stays under the square

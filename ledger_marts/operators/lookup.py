@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.sizing import HotKeys, estimated_bytes
-
-BROADCAST_BYTES = 16 << 20
+from ledger_marts.operators.sizing import HotKeys, fits_broadcast
 
 
 def lookup(
@@ -23,7 +21,7 @@ def lookup(
     key's facts spread over all tasks and its one dimension row repeated to match. Pass ``hot`` to
     reuse an earlier search for hot keys. Key columns must have the same types on both sides.
     """
-    if estimated_bytes(dimension) <= BROADCAST_BYTES:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     hot = hot or HotKeys(facts, keys)
     if not hot.exist:

@@ -17,7 +17,8 @@ from ledger_marts.sources.warehouse import Warehouse
 def build_marts(warehouse: Warehouse, opening_date: date, period: Period, log: RunLog) -> None:
     """Fill the turnover mart from the stored details, and from it the balances and Form 101."""
     books = Books(warehouse.read, opening_date)
-    log.run("fill_turnover", TURNOVER_MART, lambda: fill_turnover(warehouse, books.postings, period))
+    postings = books.postings
+    log.run("fill_turnover", TURNOVER_MART, lambda: fill_turnover(warehouse, postings, period))
     turnover = warehouse.read(TURNOVER_MART)
     log.run("fill_balance", BALANCE_MART, lambda: fill_balances(warehouse, books, period, turnover))
     log.run("fill_f101", FORM101, lambda: fill_form101(warehouse, books, period, turnover))

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_marts.operators.conform import reject_unless
-from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.upsert import latest_per_key
 from ledger_marts.period import Period
 from ledger_marts.plans.quarantine import screen
-from ledger_marts.plans.run_log import FAILED, STARTED, SUCCEEDED, RunLog, describe
+from ledger_marts.plans.run_log import RunLog
 from ledger_marts.sources import folders
 from ledger_marts.sources.feeds import POSTING_FEED, Feed
-from ledger_marts.sources.tables import POSTINGS
 from ledger_marts.sources.text_lines import read_lines
 from ledger_marts.sources.warehouse import Warehouse
 
@@ -34,7 +32,7 @@ class LoadCounts:
     rows_loaded: int
 
 
-def step_name(feed: Feed) -> str:
+def _step_name(feed: Feed) -> str:
     return f"load_{feed.name}"
 
 
@@ -46,15 +44,15 @@ def load_records(
     For each key the newest good record replaces the whole stored row or is inserted.
     """
     log, table = log or RunLog(warehouse), feed.table
-    if log.finished(step_name(feed)):
+    if log.finished(_step_name(feed)):
         return None
     with (
-        log.step(step_name(feed), table) as outcome,
+        log.step(_step_name(feed), table) as outcome,
         screen(warehouse, table, feed.read(warehouse.spark, path), strict) as delivery,
     ):
         records = delivery.good.select(*feed.columns)
         latest = latest_per_key(records, table.keys, feed.order_by)
-        outcome.rows_written = warehouse.upsert(table, _as_table_rows(feed, latest))
+        outcome.rows_written = warehouse.upsert(table, feed.as_table_rows(latest))
     return LoadCounts(delivery.rows_read, delivery.rows_rejected, outcome.rows_written)
 
 
@@ -72,16 +70,16 @@ def load_postings(
     the whole period: a day they leave out is emptied, and a line outside it is quarantined.
     """
     log = log or RunLog(warehouse)
-    if log.finished(step_name(feed)):
+    if log.finished(_step_name(feed)):
         return None
     with (
-        log.step(step_name(feed), feed.table) as outcome,
+        log.step(_step_name(feed), feed.table) as outcome,
         folders.staging_folder(warehouse.spark) as staging,
     ):
         parsed = feed.parse_lines(read_lines(warehouse.spark, path, staging))
         records = reject_unless(parsed, period.covers("posting_date"), "outside_period")
         with screen(warehouse, feed.table, records, strict) as delivery:
-            postings = _as_table_rows(feed, delivery.good)
+            postings = feed.as_table_rows(delivery.good)
             outcome.rows_written = warehouse.replace_days(feed.table, postings, period.days())
     return LoadCounts(delivery.rows_read, delivery.rows_rejected, outcome.rows_written)
 
@@ -137,58 +135,3 @@ def load_all(
     schema = ", ".join(["target_table string", *(f"{name} bigint" for name in _SUMMARY_COUNTS)])
     rows = F.array(*(F.struct(*map(F.lit, row)) for row in summary))
     return warehouse.spark.range(1).select(F.inline(rows.cast(f"array<struct<{schema}>>")))
-
-
-def load_whole_files(warehouse: Warehouse, lines: DataFrame, log: RunLog | None = None) -> DataFrame:
-    """Append each posting file entirely or not at all; return the log entries made for the files.
-
-    Every file is a step of the log, yet all are checked and written together, in a fixed number of
-    jobs. A resumed run leaves out the files that it has logged as loaded.
-    """
-    log = log or RunLog(warehouse)
-    if log.may_resume:
-        loaded = log.entries().where(F.col("status") == SUCCEEDED).selectExpr("step AS file_name")
-        lines = lookup(lines, loaded.distinct(), ["file_name"], "left_anti")
-    files = folders.materialize(lines.select("file_name").distinct())
-    starts = files.selectExpr("file_name AS step", f"'{STARTED}' AS status")
-    log.record(POSTINGS, starts)
-    try:
-        with folders.staging_folder(warehouse.spark) as staging:
-            records = POSTING_FEED.parse_lines(lines).drop("line_text", "record")
-            parsed = folders.materialize(records, staging)
-            outcomes = folders.materialize(_judge_files(files, parsed))
-            failed = outcomes.where(F.col("status") == FAILED).selectExpr("step AS file_name")
-            sound = lookup(parsed, failed, ["file_name"], "left_anti")
-            warehouse.append(POSTINGS, _as_table_rows(POSTING_FEED, sound))
-    except Exception as error:
-        failure = {"status": F.lit(FAILED), "error_text": F.lit(describe(error))}
-        log.record(POSTINGS, starts.withColumns(failure))
-        raise
-    log.record(POSTINGS, outcomes)
-    return outcomes.unionByName(starts, allowMissingColumns=True)
-
-
-def _judge_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
-    bad = "FILTER (WHERE reject_reason IS NOT NULL)"
-    found = parsed.groupBy("file_name").agg(
-        F.count("*").alias("lines"),
-        F.expr(f"sum(1) {bad} AS bad_lines"),
-        F.expr(f"min(line_no) {bad} AS first_bad_line"),
-    )
-    return files.join(found, "file_name", "left").selectExpr(
-        "file_name AS step",
-        f"IF(bad_lines IS NULL, '{SUCCEEDED}', '{FAILED}') AS status",
-        "IF(bad_lines IS NULL, coalesce(lines, 0), NULL) AS rows_written",
-        "bad_lines",
-        "first_bad_line",
-        "concat('bad lines: ', bad_lines, ', from line ', first_bad_line, ' on') AS error_text",
-    )
-
-
-def _as_table_rows(feed: Feed, records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        *(
-            f"CAST(NULL AS {kind}) AS `{name}`" if name in feed.omitted else f"`{name}`"
-            for name, kind in feed.table.columns.items()
-        )
-    )

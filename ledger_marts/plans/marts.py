@@ -56,16 +56,21 @@ def extend_marts(warehouse: Warehouse, books: Books, day: date) -> int:
     warehouse.create(TURNOVER_MART, BALANCE_MART)
     if today.eve == books.opening_date:
         opening = opening_balances(books, day)
-    elif today.eve in warehouse.days(BALANCE_MART) or booked(books.accounts).isEmpty():
-        opening = _continue_from(warehouse.read_days(BALANCE_MART, [today.eve]), books, day)
     else:
-        raise WarehouseError(f"{day} cannot be computed before the balances of {today.eve}")
+        _require_balances(warehouse, books, [today.eve])
+        opening = _continue_from(warehouse.read_days(BALANCE_MART, [today.eve]), books, day)
     fill_turnover(warehouse, books.postings, today)
     closing = carry_forward(opening, warehouse.read_days(TURNOVER_MART, [day]))
     balances = closing.selectExpr(f"DATE '{day}' AS on_date", "account_id", "opening AS balance")
     return warehouse.replace_days(BALANCE_MART, balances, [day])
 
 
+def _require_balances(warehouse: Warehouse, books: Books, days: list[date]) -> None:
+    missing = set(days) - warehouse.days(BALANCE_MART)
+    if missing and not booked(books.accounts).isEmpty():
+        raise WarehouseError(f"cannot go on before the balances of {min(missing)} are computed")
+
+
 def _continue_from(stored: DataFrame, books: Books, day: date) -> DataFrame:
     opening = open_with(books.accounts, stored)
     newcomers = booked(books.accounts).join(stored, "account_id", "left_anti")
@@ -81,8 +86,10 @@ def repair_marts(warehouse: Warehouse, books: Books, late: DataFrame, period: Pe
     ``books`` already include the late postings, and ``period`` is the span that the marts hold.
     Only the accounts that the late postings name are recomputed, from the first affected day on.
     Values are rebuilt rather than incremented, so a repeated or interrupted repair does no harm.
+    A stored Form 101 is left as it was filed; :func:`fill_form101` restates it.
     """
     warehouse.create(TURNOVER_MART, BALANCE_MART)
+    _require_balances(warehouse, books, period.days())
     seen = Observation()
     affected = materialize(
         posting_legs(late, books.since_opening(period.end))

@@ -62,7 +62,7 @@ class RunLog:
                 outcome.rows_written = work()
 
     def record(self, table: Table | None, entries: DataFrame) -> None:
-        """Append many entries: ``step``, ``status`` and perhaps ``rows_written``, ``error_text``."""
+        """Append many entries at once. They need at least a ``step`` and a ``status``."""
         known = {
             "run_id": self.run_id,
             "target_table": table and table.name,

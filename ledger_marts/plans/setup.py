@@ -24,7 +24,7 @@ def set_up(warehouse: Warehouse, source: Callable[[Table], DataFrame] | None = N
 def move_in(
     warehouse: Warehouse, source: Callable[[Table], DataFrame], tables: Iterable[Table]
 ) -> None:
-    """Give tables their first content, side by side, so small ones do not leave the cluster idle."""
+    """Give tables their first content, side by side, so that small ones leave no core idle."""
 
     @inheritable_thread_target(warehouse.spark)
     def fill(table: Table) -> None:

@@ -36,7 +36,9 @@ def opening_balances_as_of(
     return roll_latest_snapshots(open_books(spark, data_dir), start)
 
 
-def account_period_summary(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def account_period_summary(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """The monthly turnover and balance sheet per account: the detail behind Form 101."""
     books = open_books(spark, data_dir)
     opening, legs = opening_balances(books, period.start), posting_legs(books.postings, period)
@@ -45,7 +47,9 @@ def account_period_summary(spark: SparkSession, data_dir: str, period: Period =
     )
 
 
-def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def average_daily_balance(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Each account's mean, lowest and highest day-end balance per month."""
     stretches = stretches_of(open_books(spark, data_dir), period)
     return balances.monthly_balance_statistics(stretches, period)

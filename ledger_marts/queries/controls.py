@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_marts.controls import deliveries, integrity, postings
-from ledger_marts.controls.load_log import step_attempts
+from ledger_marts.controls.load_log import step_attempts, step_reliability
 from ledger_marts.period import Period
 from ledger_marts.queries.defaults import DELIVERED_DAYS, QUARTER, open_books
-from ledger_marts.sources.extract import Extract
-from ledger_marts.sources.feeds import ACCOUNT_FEED, BALANCE_FEED
+from ledger_marts.sources.extract import LANDING_TABLES, Extract
+from ledger_marts.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED
 from ledger_marts.sources.tables import ACCOUNTS, ETL_LOG, POSTINGS, SNAPSHOTS
 
 SAMPLING_INTERVAL = 500_000
@@ -18,12 +18,23 @@ def scan_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.scan_lines(Extract(spark, data_dir).posting_lines())
 
 
+def posting_file_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals for each landed posting file, and whether its header is the expected one."""
+    return deliveries.file_receipts(Extract(spark, data_dir).posting_lines())
+
+
+def delivery_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad records of all landed feeds, counted by reason: what the senders have to mend."""
+    extract = Extract(spark, data_dir)
+    validated = {feed: feed.validate(extract.records(feed)) for feed in LANDING_TABLES}
+    validated[POSTING_FEED] = POSTING_FEED.parse_lines(extract.posting_lines())
+    return deliveries.reject_summary(validated)
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of every field of the landed account and balance files."""
-    extract = Extract(spark, data_dir)
-    return deliveries.profile_columns(
-        {"account_csv": extract.records(ACCOUNT_FEED), "balance_csv": extract.records(BALANCE_FEED)}
-    )
+    extract, feeds = Extract(spark, data_dir), (ACCOUNT_FEED, BALANCE_FEED)
+    return deliveries.profile_columns({LANDING_TABLES[f]: extract.records(f) for f in feeds})
 
 
 def account_upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +64,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.find_orphans(open_books(spark, data_dir))
 
 
-def balance_reconciliation(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def balance_reconciliation(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Reported against computed balances: matches, timing differences and breaks."""
     return integrity.reconcile_balances(open_books(spark, data_dir), period)
 
@@ -76,6 +89,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.match_reversals(open_books(spark, data_dir).postings)
 
 
+def posting_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's journal was on each day after the month."""
+    return postings.entry_lag(open_books(spark, data_dir).postings)
+
+
 def audit_sample(
     spark: SparkSession, data_dir: str, interval: int = SAMPLING_INTERVAL
 ) -> DataFrame:
@@ -86,3 +104,8 @@ def audit_sample(
 def load_step_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log as attempts, with outcome, duration and need of a restart."""
     return step_attempts(Extract(spark, data_dir).read(ETL_LOG))
+
+
+def load_step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each step's retries, failures and durations per month."""
+    return step_reliability(load_step_attempts(spark, data_dir))

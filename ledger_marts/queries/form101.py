@@ -39,7 +39,8 @@ def form101_export(
 
 def form101_round_trip(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The report as imported from its own export, verified against the original."""
-    warehouse, folder = _with_stored_report(spark, data_dir, period), scratch_folder(spark, "export")
+    warehouse = _with_stored_report(spark, data_dir, period)
+    folder = scratch_folder(spark, "export")
     export_form101(warehouse, folder)
     reimport_form101(warehouse, folder)
     return warehouse.read(FORM101_IMPORTED)

@@ -18,7 +18,9 @@ from ledger_marts.sources.warehouse import Warehouse
 FIRST_NIGHTS = Period.after(QUARTER.end, 2)
 
 
-def account_turnover_mart(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def account_turnover_mart(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Debit and credit turnover per account and day."""
     warehouse = Warehouse.scratch(spark)
     fill_turnover(warehouse, open_books(spark, data_dir).postings, period)

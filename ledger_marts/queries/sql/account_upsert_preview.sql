@@ -11,6 +11,7 @@ compared AS (
     FROM winners w LEFT JOIN md_account_d a ON a.account_id = w.account_id
 )
 SELECT account_id, records, seq AS winning_seq,
-       CASE WHEN is_new THEN 'insert' WHEN changed = '' THEN 'unchanged' ELSE 'update' END AS action,
+       CASE WHEN is_new THEN 'insert' WHEN changed = '' THEN 'unchanged'
+            ELSE 'update' END AS action,
        IF(action = 'update', changed, NULL) AS changed_columns
 FROM compared

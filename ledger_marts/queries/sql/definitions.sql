@@ -27,14 +27,13 @@ accounts AS (
 ),
 customers AS (SELECT account_id FROM md_account_d WHERE side = 'L'),
 account_days AS (
-    SELECT a.*, d.on_date, CAST(date_trunc('month', d.on_date) AS DATE) AS period_start,
+    SELECT a.*, CAST(date_trunc('month', a.on_date) AS DATE) AS period_start,
            coalesce(t.debit, 0) AS debit, coalesce(t.credit, 0) AS credit,
            coalesce(t.legs, 0) AS legs,
            a.snapshot + a.sign * sum(coalesce(t.debit - t.credit, 0))
-               OVER (PARTITION BY a.account_id ORDER BY d.on_date) AS balance
-    FROM accounts a
-    JOIN quarter_days d ON d.on_date > DATE '2023-12-31'
-    LEFT JOIN turnover t ON t.account_id = a.account_id AND t.on_date = d.on_date
+               OVER (PARTITION BY a.account_id ORDER BY a.on_date) AS balance
+    FROM (SELECT *, unnest((SELECT list(on_date) FROM quarter_days)) AS on_date FROM accounts) a
+    LEFT JOIN turnover t ON t.account_id = a.account_id AND t.on_date = a.on_date
 ),
 account_months AS (
     SELECT period_start, account_id, ledger_account, side, currency_id,
@@ -117,7 +116,7 @@ line_fields AS (
     FROM posting_csv
     WHERE line_text NOT IN ('', 'posting_date,debit_account_id,credit_account_id,amount,narrative')
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT *, CASE
         WHEN NOT has_shape THEN 'shape'
         WHEN NOT regexp_full_match(f[1], ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *')
@@ -133,5 +132,24 @@ good_lines AS (
            TRY_CAST(trim(f[2], ' ') AS BIGINT) AS debit_account_id,
            TRY_CAST(trim(f[3], ' ') AS BIGINT) AS credit_account_id,
            TRY_CAST(trim(f[4], ' ') AS DECIMAL(18, 2)) AS amount, nullif(f[5], '') AS narrative
-    FROM judged_lines WHERE reject_reason IS NULL
+    FROM checked_lines WHERE reject_reason IS NULL
+),
+log_entries AS (
+    SELECT run_id, step, status, logged_at, max(rows_written) AS rows_written,
+           row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at,
+               list_position(['STARTED', 'FAILED', 'SUCCEEDED'], status)) AS n
+    FROM etl_log WHERE status IN ('STARTED', 'FAILED', 'SUCCEEDED') GROUP BY 1, 2, 3, 4
+),
+attempts AS (
+    SELECT s.run_id, s.step,
+           CAST(row_number() OVER (PARTITION BY s.run_id, s.step ORDER BY s.n) AS INTEGER)
+               AS attempt,
+           s.logged_at AS started_at, coalesce(e.status, 'UNFINISHED') AS outcome,
+           (epoch_us(e.logged_at) - epoch_us(s.logged_at)) // 1000 AS duration_ms, e.rows_written,
+           NOT EXISTS (SELECT 1 FROM log_entries l WHERE l.run_id = s.run_id AND l.step = s.step
+                       AND l.n > s.n AND l.status <> 'FAILED') AS needs_restart
+    FROM log_entries s
+    LEFT JOIN log_entries e
+        ON e.run_id = s.run_id AND e.step = s.step AND e.n = s.n + 1 AND e.status <> 'STARTED'
+    WHERE s.status = 'STARTED'
 )

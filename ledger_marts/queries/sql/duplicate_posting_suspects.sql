@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(entered_at > lag(entered_at) OVER payment + INTERVAL 600 SECOND, true) AS opens
+    SELECT *,
+           coalesce(entered_at > lag(entered_at) OVER payment + INTERVAL 600 SECOND, true) AS opens
     FROM counted WHERE amount > 0
     WINDOW payment AS (
         PARTITION BY posting_date, debit_account_id, credit_account_id, amount ORDER BY entered_at)

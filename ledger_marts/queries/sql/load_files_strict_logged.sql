@@ -1,7 +1,7 @@
 WITH files AS (
     SELECT file_name, count(j.line_no) AS lines, nullif(count(reject_reason), 0) AS bad,
            min(j.line_no) FILTER (WHERE reject_reason IS NOT NULL) AS first_bad
-    FROM (SELECT DISTINCT file_name FROM posting_csv) LEFT JOIN judged_lines j USING (file_name)
+    FROM (SELECT DISTINCT file_name FROM posting_csv) LEFT JOIN checked_lines j USING (file_name)
     GROUP BY ALL
 )
 SELECT file_name AS step, IF(bad IS NULL, 'SUCCEEDED', 'FAILED') AS status,

@@ -1,16 +1 @@
-WITH entries AS (
-    SELECT run_id, step, status, logged_at, max(rows_written) AS rows_written,
-           row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at,
-               list_position(['STARTED', 'FAILED', 'SUCCEEDED'], status)) AS n
-    FROM etl_log WHERE status IN ('STARTED', 'FAILED', 'SUCCEEDED') GROUP BY 1, 2, 3, 4
-)
-SELECT s.run_id, s.step,
-       CAST(row_number() OVER (PARTITION BY s.run_id, s.step ORDER BY s.n) AS INTEGER) AS attempt,
-       s.logged_at AS started_at, coalesce(e.status, 'UNFINISHED') AS outcome,
-       (epoch_us(e.logged_at) - epoch_us(s.logged_at)) // 1000 AS duration_ms, e.rows_written,
-       NOT EXISTS (SELECT 1 FROM entries l WHERE l.run_id = s.run_id AND l.step = s.step
-                   AND l.n > s.n AND l.status <> 'FAILED') AS needs_restart
-FROM entries s
-LEFT JOIN entries e
-    ON e.run_id = s.run_id AND e.step = s.step AND e.n = s.n + 1 AND e.status <> 'STARTED'
-WHERE s.status = 'STARTED'
+SELECT * FROM attempts

@@ -44,12 +44,15 @@ def turnover_by_historic_ledger(
     spark: SparkSession, data_dir: str, period: Period = QUARTER
 ) -> DataFrame:
     """Turnovers by the ledger account in force on the posting date, against the stored one."""
-    books, changes = open_books(spark, data_dir), Extract(spark, data_dir).good_records(ACCOUNT_FEED)
+    books = open_books(spark, data_dir)
+    changes = Extract(spark, data_dir).good_records(ACCOUNT_FEED)
     history = attribute_history(books.accounts, changes, period.start)
     return turnover.by_historic_ledger(books.postings, books.accounts, history, period)
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER
+) -> DataFrame:
     """Accounts active on each day and in the thirty days ending on it, per ledger account."""
     books = open_books(spark, data_dir)
     return activity.active_accounts(books.postings, books.accounts, period)

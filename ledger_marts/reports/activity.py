@@ -73,9 +73,8 @@ def amount_quantiles(
         lookup(amounts, accounts.select("account_id", "ledger_account"), ["account_id"])
         .groupBy("period_start", "ledger_account")
         .agg(F.count("*").alias("postings"), estimates.alias("estimates"))
-        .selectExpr(
-            "* EXCEPT (estimates)", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES))
-        )
+        .withColumns({name: F.col("estimates")[i] for i, name in enumerate(QUANTILES)})
+        .drop("estimates")
     )
 
 

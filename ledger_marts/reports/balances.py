@@ -38,7 +38,7 @@ def _cut_at_month_ends(stretches: DataFrame, period: Period) -> DataFrame:
 
 
 def monthly_balance_statistics(stretches: DataFrame, period: Period) -> DataFrame:
-    """Each account's mean, lowest and highest day-end balance per month; all days weigh the same."""
+    """Each account's mean, lowest and highest day-end balance per month, over all its days."""
     return (
         _cut_at_month_ends(stretches, period)
         .groupBy("account_id", "period_start")
@@ -118,7 +118,7 @@ def accrue_interest(books: Books, period: Period, daily_rate: Decimal) -> DataFr
 
 
 def idle_accounts(books: Books, as_of: date, idle_days: int = 30) -> DataFrame:
-    """Booked accounts without a posting in the ``idle_days`` through ``as_of``, and their balance."""
+    """Booked accounts without a posting in the ``idle_days`` to ``as_of``, and their balance."""
     history = books.since_opening(as_of)
     in_balance = f"on_date >= DATE '{history.start}'"
     activity = (

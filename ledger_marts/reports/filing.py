@@ -39,8 +39,8 @@ def prepare_filing(report: DataFrame, chart: DataFrame) -> DataFrame:
 
     Within a chapter come the assets and then the liabilities, each closed by a 'chapter_total'.
     A 'balance_total' per side ends the period. Totals sum the rounded lines, so the form adds up
-    down its columns as well as across. ``findings`` names the checks that a line fails, and a period
-    is ``accepted`` if it has none. All windows here hold at most the chart's lines of one period.
+    down its columns as well as across. ``findings`` names the checks that a line fails, and a
+    period is ``accepted`` if it has none. The numbering sees only the lines of one period's form.
     """
     placed = report.join(
         chapters(chart).withColumn("in_chart", F.lit(True)), "ledger_account", "left"
@@ -58,7 +58,8 @@ def prepare_filing(report: DataFrame, chart: DataFrame) -> DataFrame:
     subtotals = lines.groupingSets([[*per_side, "chapter"], per_side], *per_side, "chapter").agg(
         F.expr("IF(grouping(chapter) = 0, 'chapter_total', 'balance_total') AS line_type"), *sums
     )
-    form = lines.withColumn("line_type", F.lit("account")).unionByName(subtotals, True)
+    accounts = lines.withColumn("line_type", F.lit("account"))
+    form = accounts.unionByName(subtotals, allowMissingColumns=True)
     layout = Window.partitionBy(*FORM101_PERIOD).orderBy(
         F.expr("line_type = 'balance_total'"),
         F.asc_nulls_last("chapter"),

@@ -1,7 +1,5 @@
 """Views of Form 101: its largest movers, whole thousands, and totals up the chart of accounts."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +11,10 @@ from ledger_marts.ledger.turnover import monthly_turnover, posting_legs
 from ledger_marts.operators.hierarchy import ancestors
 from ledger_marts.operators.lookup import join_null_safe
 from ledger_marts.period import Period
-from ledger_marts.sources.tables import FORM101_AMOUNTS, FORM101_MEASURES
+from ledger_marts.sources.tables import FORM101, FORM101_AMOUNTS, FORM101_MEASURES
 
 _LINE = ("period_start", "ledger_account", "side")
-_CURRENCY_CLASSES = ("local", "foreign")
+_CURRENCIES = ("local", "foreign")
 
 
 def top_movers(
@@ -51,40 +49,33 @@ def in_thousands(report: DataFrame) -> DataFrame:
     """Round the twelve amounts to whole thousands so that every line still adds up.
 
     Six cells are free: opening, debit and credit, local and foreign. The others follow from them.
-    Of the 64 ways to round the six down or up, those are kept in which every cell stays next to its
-    exact value, and the one with the least total error wins. A line that adds up always has such a
-    way (Cox and Ernst, "Controlled Rounding", 1982); one that does not may come out as nulls.
+    Of the 64 ways to round the six down or up, those come first that leave every cell less than a
+    thousand from its exact value, and among them the least total error wins. A line that adds up
+    always has such a way (Cox and Ernst, "Controlled Rounding", 1982).
     """
-    free = list(product(FORM101_MEASURES[:3], _CURRENCY_CLASSES))
-    cells = {
-        f"{measure}_{part}": f"(down.{measure}_{part} + getbit(way, {bit}))"
-        for bit, (measure, part) in enumerate(free)
+    free = [f"{name}_{part}" for name in ("opening", "debit", "credit") for part in _CURRENCIES]
+    chosen = {
+        name: F.expr(f"bigint(floor({name} * 0.001)) + getbit(way, {bit})")
+        for bit, name in enumerate(free)
     }
-    for part in _CURRENCY_CLASSES:
-        opening, debit, credit = (cells[f"{measure}_{part}"] for measure in FORM101_MEASURES[:3])
-        cells[f"closing_{part}"] = f"({opening} + IF(side = 'A', 1, -1) * ({debit} - {credit}))"
-    for measure in FORM101_MEASURES:
-        cells[f"{measure}_total"] = " + ".join(cells[f"{measure}_{p}"] for p in _CURRENCY_CLASSES)
-
-    def each_amount(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(name) for name in FORM101_AMOUNTS)
-
-    candidate = ", ".join(f"{cells[name]} AS {name}" for name in FORM101_AMOUNTS)
-    # In cents; null if any cell is neither the floor nor the ceiling of its exact value.
-    error = each_amount(
-        "CASE line.{0} - down.{0} WHEN 0 THEN rest.{0} WHEN 1 THEN 100000 - nullif(rest.{0}, 0) END",
-        " + ",
+    closings = {
+        f"closing_{part}": F.col(f"opening_{part}") + on_own_side(f"debit_{part} - credit_{part}")
+        for part in _CURRENCIES
+    }
+    sums = {f"{name}_total": F.expr(f"{name}_local + {name}_foreign") for name in FORM101_MEASURES}
+    errors = [f"abs({name} * 1000.00 - exact.{name})" for name in FORM101_AMOUNTS]
+    best_first = Window.partitionBy(*FORM101.keys).orderBy(
+        F.expr(f"greatest({', '.join(errors)}) >= 1000"), F.expr(" + ".join(errors)), "way"
     )
-    ways = f"transform(sequence(0, {2 ** len(free) - 1}), way -> struct({candidate}))"
-    judged = f"transform({ways}, line -> struct({error} AS error, line))"
     return (
-        report.selectExpr(
-            "*",
-            f"struct({each_amount('bigint(floor({0} * 0.001)) AS {0}')}) AS down",
-            f"struct({each_amount('bigint(pmod({0}, 1000) * 100) AS {0}')}) AS rest",
-        )
-        .withColumn("best", F.expr(f"array_min(filter({judged}, way -> way.error IS NOT NULL))"))
-        .select(*(f"best.line.{c}" if c in FORM101_AMOUNTS else c for c in report.columns))
+        report.withColumn("exact", F.struct(*FORM101_AMOUNTS))
+        .withColumn("way", F.expr(f"explode(sequence(0, {2 ** len(free) - 1}))"))
+        .withColumns(chosen)
+        .withColumns(closings)
+        .withColumns(sums)
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place = 1")
+        .select(*report.columns)
     )
 
 
@@ -93,7 +84,8 @@ def roll_up_chart(books: Books, period: Period) -> DataFrame:
 
     Accounts are summed per ledger account first; only those sums climb the chart.
     """
-    moved = posting_legs(books.postings, period).groupBy("account_id").agg(*totals("debit", "credit"))
+    legs = posting_legs(books.postings, period)
+    moved = legs.groupBy("account_id").agg(*totals("debit", "credit"))
     own = (
         opening_balances(books, period.start)
         .join(moved, "account_id", "left")

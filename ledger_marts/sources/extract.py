@@ -10,8 +10,8 @@ from ledger_marts.sources.feeds import Feed
 from ledger_marts.sources.tables import Table
 from ledger_marts.sources.text_lines import LINES_SCHEMA
 
-# Landing tables: deliveries that have arrived but are not loaded yet.
-_LANDED = {
+# Where each feed's records lie once they have arrived and before they are loaded.
+LANDING_TABLES = {
     feeds.ACCOUNT_FEED: "account_csv",
     feeds.BALANCE_FEED: "balance_csv",
     feeds.CURRENCY_FEED: "currency_csv",
@@ -31,7 +31,7 @@ class Extract:
     def records(self, feed: Feed) -> DataFrame:
         """A feed's landed records: the typed envelope, and every other field as text."""
         columns = (f"{name} {feed.envelope.get(name, 'string')}" for name in feed.columns)
-        return self._parquet(_LANDED[feed], ", ".join(columns))
+        return self._parquet(LANDING_TABLES[feed], ", ".join(columns))
 
     def good_records(self, feed: Feed) -> DataFrame:
         """Those of a feed's landed records that a load would accept, typed."""

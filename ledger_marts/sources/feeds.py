@@ -17,6 +17,7 @@ ENVELOPE = {"seq": "bigint", "file_date": "date"}
 
 ID = "[0-9]{1,18}"
 LEDGER_ACCOUNT = "[0-9]{5}"
+CHART_NODE = "[0-9]{1,5}"
 CURRENCY_CODE = "[0-9]{3}"
 SIDE = "A|L"
 
@@ -47,6 +48,10 @@ class Feed:
         fields = {**self.envelope, **self.table.columns}
         return {name: kind for name, kind in fields.items() if name not in self.omitted}
 
+    @property
+    def header(self) -> str:
+        return self.csv.delimiter.join(self.columns)
+
     def validate(self, text: DataFrame) -> DataFrame:
         """Type records that are split into text fields, and give bad ones a ``reject_reason``.
 
@@ -60,6 +65,15 @@ class Feed:
         """Only the good records, typed."""
         return accepted(self.validate(text)).select(*self.columns)
 
+    def as_table_rows(self, records: DataFrame) -> DataFrame:
+        """Good records in the table's columns; those that the files omit are null."""
+        return records.selectExpr(
+            *(
+                f"CAST(NULL AS {kind}) AS `{name}`" if name in self.omitted else f"`{name}`"
+                for name, kind in self.table.columns.items()
+            )
+        )
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The validated records of the files under ``path``."""
         return self.validate(read_csv_text(spark.read, path, self.columns, self.csv))
@@ -74,7 +88,7 @@ class Feed:
         Empty lines and headers are skipped wherever they stand. Fields bind by position.
         """
         names = list(self.columns)
-        records = lines.where(~F.col("line_text").isin("", self.csv.delimiter.join(names)))
+        records = lines.where(~F.col("line_text").isin("", self.header))
         split = compute_once(records, {"fields": split_line("line_text", names, self.csv)})
         return self.validate(
             split.selectExpr(
@@ -101,6 +115,12 @@ RATE_FEED = Feed(
     forms={"currency_id": ID},
     checks={"rate_not_positive": "rate > 0"},
 )
+CHART_FEED = Feed(
+    "chart",
+    tables.CHART,
+    forms={"ledger_account": CHART_NODE, "parent_account": CHART_NODE},
+    optional=("parent_account",),
+)
 ACCOUNT_FEED = Feed(
     "accounts",
     tables.ACCOUNTS,
@@ -122,4 +142,4 @@ FORM101_FEED = Feed(
     checks={"period_reversed": "period_start <= period_end"},
 )
 
-DETAIL_FEEDS = (CURRENCY_FEED, RATE_FEED, ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED)
+DETAIL_FEEDS = (CURRENCY_FEED, RATE_FEED, CHART_FEED, ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED)

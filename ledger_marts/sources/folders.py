@@ -11,6 +11,9 @@ COMPLETE = "_SUCCESS"
 # Writer options that leave the marker above even where the cluster has turned it off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_PROCESS_ID = uuid4().hex
+_scratch_roots: dict[str, str] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,31 +56,50 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only in local mode does a temporary folder stand in where none is set.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not runs_locally(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ledger-marts-"))
-    return context.getCheckpointDir()
+        shared = tempfile.mkdtemp(prefix="ledger-marts-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return shared
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared scratch space."""
-    return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, beneath a folder of this process's own."""
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        _scratch_roots[shared] = qualified(spark, f"{shared}/ledger-marts-{_PROCESS_ID}")
+    return f"{_scratch_roots[shared]}/{label}-{uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that rest on them expire."""
+    while _scratch_roots:
+        _remove_own(spark, _scratch_roots.popitem()[1])
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """A new folder for one block of work. It is removed afterwards, but kept after an error."""
-    folder = f"{parent or scratch_root(spark)}/staged-{uuid4().hex}"
+    folder = f"{parent}/staged-{uuid4().hex}" if parent else scratch_folder(spark, "staged")
     yield folder
     # The marker goes first, so that a half-removed folder never passes for a complete one.
-    for path in (f"{folder}/{COMPLETE}", folder):
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+    _remove_own(spark, f"{folder}/{COMPLETE}")
+    _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Only for paths whose random names were made up in this module, in this process."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -155,7 +155,8 @@ class Warehouse:
             if rows and overlaps:
                 self._rewrite(table, combine(stored, changes))
             elif rows:
-                self._insert(table, combine(stored.limit(0), changes), overwrite=False)
+                first_rows = combine(stored.limit(0), changes)
+                self._insert(table, first_rows, overwrite=bool(table.partition_by))
             return Merged(rows, days)
         finally:
             changes.unpersist()

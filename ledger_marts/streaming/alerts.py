@@ -97,7 +97,11 @@ def busy_hours(quarters: DataFrame, min_postings: int) -> DataFrame:
     return (
         quarters.withColumn("first_quarter", F.expr(first_quarter))
         .groupBy("account_id", "first_quarter")
-        .agg(F.sum("postings").alias("postings"), *totals("amount"), F.max("largest").alias("largest"))
+        .agg(
+            F.sum("postings").alias("postings"),
+            *totals("amount"),
+            F.max("largest").alias("largest"),
+        )
         .where(f"postings >= {min_postings}")
         .withColumn("window_start", slot_start("first_quarter", _QUARTER_SECONDS))
         .withColumn("on_date", F.to_date("window_start"))
@@ -115,7 +119,7 @@ def start_load_monitor(
         raise ValueError(f"patience must be between a second and a day: {patience_seconds}")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        merged = warehouse.merge(STEP_EVENTS, batch, lambda old, new: old.unionByName(new).distinct())
+        merged = warehouse.merge(STEP_EVENTS, batch, lambda old, new: old.union(new).distinct())
         days = _widened(merged.days, -1)
         events = warehouse.read_days(STEP_EVENTS, _widened(days, 1))
         alerts = unsuccessful_starts(events, patience_seconds)

@@ -24,7 +24,9 @@ LIVE_ACCOUNTS = Table(
 )
 
 
-def start_posting_ingest(warehouse: Warehouse, lines: DataFrame, **trigger: object) -> StreamingQuery:
+def start_posting_ingest(
+    warehouse: Warehouse, lines: DataFrame, **trigger: object
+) -> StreamingQuery:
     """Append the good lines of arriving posting files and quarantine the bad ones.
 
     ``lines`` comes from ``stream_lines``, or is any stream of lines that are numbered already. Each
@@ -35,8 +37,8 @@ def start_posting_ingest(warehouse: Warehouse, lines: DataFrame, **trigger: obje
         with staging_folder(warehouse.spark) as staging:
             numbered = batch if "line_no" in batch.columns else number_lines(batch, staging)
             records = POSTING_FEED.parse_lines(numbered)
-            with screen(warehouse, POSTING_LINES, records, delivery=f"batch-{batch_id}") as screened:
-                stamped = screened.good.withColumn("batch_id", F.lit(batch_id))
+            with screen(warehouse, POSTING_LINES, records, delivery=f"batch-{batch_id}") as checked:
+                stamped = checked.good.withColumn("batch_id", F.lit(batch_id))
                 warehouse.overwrite(POSTING_LINES, stamped)
 
     return start(warehouse, POSTING_LINES, lines, apply_batch, **trigger)
@@ -45,16 +47,16 @@ def start_posting_ingest(warehouse: Warehouse, lines: DataFrame, **trigger: obje
 def start_account_upsert(
     warehouse: Warehouse, accounts: DataFrame, records: DataFrame, **trigger: object
 ) -> StreamingQuery:
-    """Keep a copy of ``accounts`` current from a stream of account records with text fields.
+    """Keep a copy of ``accounts`` current from text records, such as ``ACCOUNT_FEED.stream``.
 
     Each row remembers the ``seq`` that wrote it, so a record that comes late or twice is harmless.
     """
     warehouse.fill_once(LIVE_ACCOUNTS, accounts.withColumn("last_seq", F.lit(None)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = ACCOUNT_FEED.validate(batch)
-        with screen(warehouse, LIVE_ACCOUNTS, checked, delivery=f"batch-{batch_id}") as screened:
-            good = screened.good.selectExpr(*ACCOUNTS.columns, "seq AS last_seq")
+        typed = ACCOUNT_FEED.validate(batch)
+        with screen(warehouse, LIVE_ACCOUNTS, typed, delivery=f"batch-{batch_id}") as checked:
+            good = checked.good.selectExpr(*ACCOUNTS.columns, "seq AS last_seq")
             warehouse.merge(LIVE_ACCOUNTS, latest_per_key(good, ACCOUNTS.keys, "last_seq"), _newer)
 
     return start(warehouse, LIVE_ACCOUNTS, records, apply_batch, **trigger)

@@ -61,12 +61,10 @@ def start_balances(
 ) -> StreamingQuery:
     """Maintain every booked account's balance, from the opening snapshot of ``books`` on."""
     first_day = books.opening_date + timedelta(1)
-    warehouse.fill_once(
-        LIVE_BALANCES,
-        opening_balances(books, first_day).selectExpr(
-            "account_id", "opening AS balance", "0 AS legs", "NULL AS last_entered_at", "NULL AS batch_id"
-        ),
+    untouched = opening_balances(books, first_day).selectExpr(
+        "*", "opening AS balance", "0 AS legs", "NULL AS last_entered_at", "NULL AS batch_id"
     )
+    warehouse.fill_once(LIVE_BALANCES, untouched)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changes = (

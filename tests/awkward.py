@@ -39,7 +39,7 @@ TEXTS = [
 ]
 _IDS = list(range(1, 15))
 _LEDGERS = ["01101", "01102", "40101", "40102", "77777"]
-_AMOUNTS = ["10.00", "10.00", "-10.00", "0.00", "0.01", "250000.00", "-250000.00", "499.99", "1000.00"]
+_AMOUNTS = "10.00 10.00 -10.00 0.00 0.01 250000.00 -250000.00 499.99 1000.00".split()
 _BAD_FIELDS = [None, "", " ", "n/a", "4.1E+09", "1,5", "1.005", "-", "12\n", "\t12", "١٢", "1" * 27]
 _BAD_DATES = ["2024-02-31", "2024-3-25", "0000-01-01", "25.03.2024", "2024-03-25 00:00"]
 _BAD_LINES = [
@@ -71,15 +71,16 @@ class _Maker:
 
     def postings(self) -> list[tuple]:
         edges = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-03-01", "2024-03-31", "2024-04-01"]
-        rows = []
+        rows, any_id = [], [*_IDS, 98, 99, None]
         for _ in range(700):
-            day = self.pick([self.day("2023-12-01", "2024-04-09"), date.fromisoformat(self.pick(edges))])
+            any_day = self.day("2023-12-01", "2024-04-09")
+            day = self.pick([any_day, date.fromisoformat(self.pick(edges))])
             entered = datetime.combine(day, datetime.min.time()) + timedelta(
                 days=self.pick([0, 0, 0, 0, 1, -1, 20, 45]),
                 seconds=self.pick([-900, -1, 0, 600, 1200, 1800, 3600]),
                 microseconds=self.pick([0, 0, 1]),
             )
-            debit, credit = (self.pick([1, 2, 1, 2, self.pick([*_IDS, 98, 99, None])]) for _ in "dc")
+            debit, credit = (self.pick([1, 2, 1, 2, self.pick(any_id)]) for _ in "dc")
             if self.random.random() < 0.3:
                 debit, credit = self.pick(_IDS), self.pick(_IDS)
             amount = self.pick([*_AMOUNTS, *_AMOUNTS, None])
@@ -110,7 +111,8 @@ class _Maker:
                 self.pick(["load", "load", "fill"]),
                 self.pick([None, "ds.ft_posting_f"]),
                 self.pick(["STARTED", "STARTED", "FAILED", "SUCCEEDED", "started"]),
-                midnight + timedelta(0, 300 * self.random.randint(-40, 40), self.pick([0, 0, 1, 999])),
+                midnight
+                + timedelta(0, 300 * self.random.randint(-40, 40), self.pick([0, 0, 1, 999])),
                 self.pick([None, 0, 5, 7]),
                 self.pick(TEXTS[:-1]),
             )
@@ -127,7 +129,8 @@ class _Maker:
                 place = self.random.randrange(12)
                 if place < 4:
                     fields[place] = self.pick(["", "n/a", '"1,5"', "1.005", "+1", *_BAD_DATES])
-            return ",".join([*fields, self.pick(["", '""', " a ", '"a, ""b"""', "\\N", "#", '""""'])])
+            narrative = self.pick(["", '""', " a ", '"a, ""b"""', "\\N", "#", '""""'])
+            return ",".join([*fields, narrative])
 
         files = {
             "empty.csv": [],

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 from ledger_marts import Warehouse
 from ledger_marts.session import build_session
+from ledger_marts.sources.folders import release_scratch
 from tests.awkward import write_extract
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -21,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    release_scratch(session)
 
 
 @pytest.fixture

@@ -23,7 +23,11 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
+_FROM_TEXT = {
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+    "decimal": Decimal,
+}
 
 
 class Killed(BaseException):
@@ -33,8 +37,8 @@ class Killed(BaseException):
 def _arrow_column(kind: str, values: Iterable[object]) -> pa.Array:
     family, _, digits = kind.rstrip(")").partition("(")
     arrow_type = pa.decimal128(*map(int, digits.split(","))) if digits else _ARROW_TYPES[kind]
-    convert = _FROM_TEXT.get(family)
-    return pa.array([convert(v) if convert and isinstance(v, str) else v for v in values], arrow_type)
+    convert = _FROM_TEXT.get(family, str)
+    return pa.array([convert(v) if isinstance(v, str) else v for v in values], arrow_type)
 
 
 def arrow_table(columns: Mapping[str, str], rows: Sequence[Sequence[object]]) -> pa.Table:
@@ -113,7 +117,7 @@ def write_files(folder: Path, **files: str) -> str:
 
 def csv_text(feed: Feed, *lines: str) -> str:
     """A feed's header followed by the lines."""
-    return "\n".join([feed.csv.delimiter.join(feed.columns), *lines, ""])
+    return "\n".join([feed.header, *lines, ""])
 
 
 def deliver(folder: Path, feed: Feed, *lines: str) -> str:

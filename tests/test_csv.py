@@ -30,7 +30,7 @@ SAMPLE = Table(
 )
 EXTREMES = [
     ("00123", -(2**63), "9999999999999999.99", "1E-10", "0001-01-01", "2024-03-31 02:30:00.000001"),
-    ("\x00\x1a ﻿", 2**63 - 1, "-0.01", "0", "9999-12-31", "1969-12-31 23:59:59", True, 1e-9),
+    ("\x00\x1a \ufeff", 2**63 - 1, "-0.01", "0", "9999-12-31", "1969-12-31 23:59:59", True, 1e-9),
 ]
 PAYMENT = Table("ds.payment", {"day": "date", "amount": "decimal(18,2)"})
 
@@ -38,7 +38,11 @@ PAYMENT = Table("ds.payment", {"day": "date", "amount": "decimal(18,2)"})
 @pytest.mark.parametrize(
     ("kind", "good", "bad"),
     [
-        ("bigint", {" 007 ": 7, "-1": -1}, ["", "4.1E+09", "1.0", "+1", "1\n", "\t1", "١", "9" * 19]),
+        (
+            "bigint",
+            {" 007 ": 7, "-1": -1},
+            ["", "4.1E+09", "1.0", "+1", "1\n", "\t1", "\u0661", "9" * 19],
+        ),
         (
             "decimal(18,2)",
             {"-1234.5": Decimal("-1234.50"), "9" * 16: Decimal("9" * 16)},
@@ -93,7 +97,8 @@ def test_a_new_export_takes_over_only_when_complete(spark, tmp_path):
     second = export_csv(frame(spark, PAYMENT.columns, [(None, "20000000.00")]), str(tmp_path))
     write_files(tmp_path / "export-000003", interrupted="day,amount\n2024-0")
     assert current_export(spark, str(tmp_path)) == second
-    assert [file.read_text() for file in Path(second).glob("*.csv")] == ["day,amount\n,20000000.00\n"]
+    (file,) = Path(second).glob("*.csv")
+    assert file.read_text() == "day,amount\n,20000000.00\n"
 
 
 @pytest.mark.parametrize(

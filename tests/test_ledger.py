@@ -18,7 +18,8 @@ from tests.helpers import as_text, assert_rows, frame
 
 
 def balances_of(books, period):
-    return daily_balances(opening_balances(books, period.start), posting_legs(books.postings), period)
+    opening = opening_balances(books, period.start)
+    return daily_balances(opening, posting_legs(books.postings), period)
 
 
 def test_turnover(spark):

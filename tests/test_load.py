@@ -4,19 +4,13 @@ from datetime import date
 
 import pytest
 
-from ledger_marts import CsvFormat, Feed, Period, Table, Warehouse
+from ledger_marts import CsvFormat, Feed, Period, Table, Warehouse, WarehouseError
 from ledger_marts.plans.close import close_period
 from ledger_marts.plans.exchange import import_form101
-from ledger_marts.plans.load import (
-    LoadCounts,
-    load_all,
-    load_postings,
-    load_records,
-    load_sources,
-    load_whole_files,
-)
+from ledger_marts.plans.load import LoadCounts, load_all, load_postings, load_records, load_sources
 from ledger_marts.plans.quarantine import BadDelivery
 from ledger_marts.plans.run_log import RunLog
+from ledger_marts.plans.whole_files import load_whole_files
 from ledger_marts.sources import tables
 from ledger_marts.sources.feeds import (
     ACCOUNT_FEED,
@@ -48,7 +42,11 @@ def test_accounts_are_upserted_quarantined_and_logged_once(spark, warehouse, tmp
     )
     for _ in range(2):
         assert load_records(warehouse, ACCOUNT_FEED, path) == LoadCounts(5, 1, 3)
-    changed = [(1, None, "01101", "L", 2), (5, " two\nlines ", "40102", "L", 1), (6, "", "40102", "L", 1)]
+    changed = [
+        (1, None, "01101", "L", 2),
+        (5, " two\nlines ", "40102", "L", 1),
+        (6, "", "40102", "L", 1),
+    ]
     assert_rows(warehouse.read(tables.ACCOUNTS), changed + small_bank.ACCOUNTS[1:])
     (bad,) = warehouse.read(tables.QUARANTINE).collect()
     assert (bad.target_table, bad.file_name) == ("ds.md_account_d", "accounts.csv")
@@ -148,6 +146,15 @@ def test_whole_files_load_once_and_a_mended_file_follows(spark, warehouse, tmp_p
     assert log.entries().count() == 6
 
 
+def test_a_file_whose_fate_is_unknown_is_not_appended_again(spark, warehouse, tmp_path):
+    lines = read_lines(spark, deliver(tmp_path, POSTING_FEED, "2024-01-01,1,2,3.00,x"))
+    log = RunLog(warehouse, "nightly")
+    with pytest.raises(Killed), log.step("postings.csv", tables.POSTINGS):
+        raise Killed
+    with pytest.raises(WarehouseError, match="stopped while loading postings.csv"):
+        load_whole_files(warehouse, lines, log)
+
+
 def test_a_revised_form101_file_replaces_its_period(spark, warehouse, tmp_path):
     earlier = frame(spark, tables.FORM101.columns, small_bank.FORM101)
     warehouse.append(tables.FORM101_IMPORTED, earlier)

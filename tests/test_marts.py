@@ -60,7 +60,7 @@ def test_a_repair_equals_a_refill_and_can_be_repeated(spark, warehouse):
     period, early = Period(date(1998, 1, 2), date(1998, 1, 4)), small_bank.books(spark)
     fill_turnover(warehouse, early.postings, period)
     fill_balances(warehouse, early, period)
-    late = [("1998-01-01", 4, 9, "2.00"), ("1998-01-03", 9, 4, "2.00"), ("1998-01-04", 2, 9, "1.00")]
+    late = [("1998-01-01", 4, 9, "2"), ("1998-01-03", 9, 4, "2"), ("1998-01-04", 2, 9, "1")]
     books = small_bank.books(spark, small_bank.POSTINGS + late)
     arrived = frame(spark, tables.POSTINGS.columns, late)
     assert_rows(

@@ -39,11 +39,10 @@ def test_the_forecast_beats_each_ledger_accounts_mean(spark, bank_extract):
     debits = """FROM counted JOIN md_account_d ON account_id = debit_account_id
                 WHERE ledger_account IS NOT NULL"""
     training = "posting_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-17'"
-    means = dict(
-        select(bank_extract, f"SELECT ledger_account, sum(amount) / 77 {debits} AND {training} GROUP BY 1")
-    )
-    daily = select(bank_extract, f"SELECT ledger_account, posting_date, sum(amount) {debits} GROUP BY ALL")
-    actual = {row[:2]: row[2] for row in daily}
+    mean_sql = f"SELECT ledger_account, sum(amount) / 77 {debits} AND {training} GROUP BY ALL"
+    daily_sql = f"SELECT ledger_account, posting_date, sum(amount) {debits} GROUP BY ALL"
+    means = dict(select(bank_extract, mean_sql))
+    actual = {row[:2]: row[2] for row in select(bank_extract, daily_sql)}
     rows = rows_of(models.ledger_turnover_forecast(spark, bank_extract))
     assert Counter(row[0] for row in rows) == dict.fromkeys(means, 14)
     assert all(row[2] == actual.get(row[:2], 0) and row[3] >= 0 for row in rows)

@@ -3,16 +3,16 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledger_marts.operators import graph
-from ledger_marts.operators import lookup as lookups
 from ledger_marts.operators.compare import count_differences
 from ledger_marts.operators.hierarchy import ancestors
+from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import exact_median, running
 from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.operators.upsert import upsert
@@ -25,9 +25,8 @@ EDGES = {"src": "bigint", "dst": "bigint", "weight": "bigint"}
 
 
 @pytest.fixture
-def nothing_is_small(monkeypatch, setting):
+def nothing_is_small(setting):
     """Forces the plans that large tables get."""
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
@@ -46,7 +45,8 @@ def largest_task_share(rows) -> float:
 
 def test_upsert_inserts_updates_and_keeps(spark):
     target = frame(spark, NAMED, [(1, "kept"), (2, "old"), (3, "old")])
-    batch = [(2, "newest", 9), (2, "older", 1), (2, "as old", 1), (3, None, 2), *[(4, "new", 3)] * 2]
+    batch = [(2, "newest", 9), (2, "older", 1), (2, "as old", 1), (3, None, 2)]
+    batch += [(4, "new", 3)] * 2
     result = upsert(target, frame(spark, VERSIONED, batch), ["id"], "seq")
     assert_rows(result, [(1, "kept"), (2, "newest"), (3, None), (4, "new")])
 
@@ -86,12 +86,12 @@ def test_only_hot_keys_are_found(spark):
 def test_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
     facts = frame(spark, PAIRS, skewed_pairs() + [(None, 1)] * 500)
     names = frame(spark, {"key": "bigint", "name": "string"}, [(k, f"n{k}") for k in range(1, 200)])
-    assert as_text(lookups.lookup(facts, names, ["key"], how)) == as_text(facts.join(names, "key", how))
+    assert as_text(lookup(facts, names, ["key"], how)) == as_text(facts.join(names, "key", how))
 
 
 def test_salted_lookup_spreads_a_hot_key(spark, nothing_is_small):
     facts = frame(spark, PAIRS, [(1, value) for value in range(2000)])
-    joined = lookups.lookup(facts, frame(spark, {"key": "bigint"}, [(1,)]), ["key"], "inner")
+    joined = lookup(facts, frame(spark, {"key": "bigint"}, [(1,)]), ["key"], "inner")
     assert largest_task_share(joined) <= 0.5
 
 
@@ -138,7 +138,7 @@ def test_ancestors_of_a_deep_chain_and_a_cycle(spark):
 
 def test_components_of_a_long_chain_and_a_star(spark, nothing_is_small):
     chain = random.Random(3).sample(range(120), 120)
-    edges = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(500, 600)), (7, 7)]
+    edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (7, 7)]
     expected = [(node, 0) for node in range(1, 120)] + [(n, 500) for n in [*range(501, 600), 999]]
     assert_rows(graph.component_roots(frame(spark, EDGES, edges)), expected)
 

@@ -128,7 +128,8 @@ def test_an_older_account_record_never_overwrites_a_newer_one(spark, warehouse,
     }
     for name, lines in files.items():
         write_files(inbox, **{name: csv_text(ACCOUNT_FEED, *lines)})
-        catch_up(ingest.start_account_upsert, warehouse, stored, ACCOUNT_FEED.stream(spark, str(inbox)))
+        records = ACCOUNT_FEED.stream(spark, str(inbox))
+        catch_up(ingest.start_account_upsert, warehouse, stored, records)
     expected = [(1, "newer", "40101", "A", 1, 8), (*small_bank.ACCOUNTS[1], None)]
     assert_rows(warehouse.read(ingest.LIVE_ACCOUNTS), expected)
     bad = warehouse.read(tables.QUARANTINE).select("file_name", "reject_reason")

@@ -110,3 +110,10 @@ def test_writing_to_a_database_replaces_earlier_content(spark):
     assert database.write(FLAT, frame(spark, COLUMNS, CHANGES * 2)) == 4
     assert_rows(database.read(spark, FLAT), CHANGES * 2)
     assert_rows(database.read_ranges(spark, FLAT, "day", "2024-01-03", "2024-01-09"), CHANGES * 2)
+
+
+def test_appending_to_a_database_keeps_earlier_content(spark):
+    database = Database.embedded(spark)
+    for rows in (STORED, CHANGES):
+        assert database.append(FLAT, frame(spark, COLUMNS, rows)) == len(rows)
+    assert_rows(database.read(spark, FLAT), STORED + CHANGES)
