@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_marts.ledger.turnover import posting_legs
 from ledger_marts.period import Period
-from ledger_marts.sources.folders import materialize
+from ledger_marts.sources.folders import materialize_with
 
 # Aggregates over an account's legs in one span, where ``age`` is a leg's days before its end.
 _HABITS = {
@@ -54,8 +54,8 @@ def dormancy_risk(
     """
     current = _describe(postings, accounts, Period.ending(as_of, days))
     span_before = Period.ending(as_of - timedelta(days), days)
-    examples = materialize(_describe(postings, accounts, span_before))
-    if examples.isEmpty():
+    examples, seen = materialize_with(_describe(postings, accounts, span_before), size="count(*)")
+    if not seen["size"]:
         return current.selectExpr("account_id", "went_dormant", "0.5D AS risk")
     features = array_to_vector("habits").alias("features")
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial").fit(

@@ -2,12 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_marts.ledger.turnover import posting_legs
 from ledger_marts.operators.running import exact_median
-from ledger_marts.sources.folders import materialize
+from ledger_marts.sources.folders import materialize_with
 
 # Counts and amounts span many orders of magnitude, so distances are taken between logarithms.
 _AXES = ("log1p(legs)", "log1p(counterparties)", "log1p(median_amount)", "debit_share")
@@ -29,18 +29,15 @@ def account_behaviour(postings: DataFrame) -> DataFrame:
 
 def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 101) -> DataFrame:
     """Add a ``segment`` to each account's behaviour, by k-means on standardized axes."""
-    seen = Observation()
     moments = (f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
-    behaviour = materialize(
-        account_behaviour(postings).observe(
-            seen, F.count("*").alias("accounts"), F.expr(f"array({', '.join(moments)}) AS moments")
-        )
+    behaviour, seen = materialize_with(
+        account_behaviour(postings), accounts="count(*)", moments=f"array({', '.join(moments)})"
     )
-    if not seen.get["accounts"]:
+    if not seen["accounts"]:
         return behaviour.withColumn("segment", F.lit(0))
     standardized = (
         (F.expr(axis) - mean) / spread if spread else F.lit(0.0)
-        for axis, (mean, spread) in zip(_AXES, seen.get["moments"], strict=True)
+        for axis, (mean, spread) in zip(_AXES, seen["moments"], strict=True)
     )
     points = behaviour.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledger_marts.operators.lookup import lookup
-from ledger_marts.operators.sizing import HotKeys
-from ledger_marts.sources.folders import materialize
+from ledger_marts.operators.sizing import HotKeys, tasks_for
+from ledger_marts.sources.folders import materialize, materialize_with
 
 # A node's outgoing edges are dealt into bundles of about this size, which tasks share out.
 EDGES_PER_BUNDLE = 20_000
@@ -27,10 +27,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while quiet_steps < 2:
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         moved = next(steps)(links, least).groupBy("node", "root").agg(F.expr("max(moved) AS moved"))
-        seen = Observation()
-        links = materialize(moved.observe(seen, F.expr("count_if(moved) AS moves")).drop("moved"))
-        quiet_steps = 0 if seen.get["moves"] else quiet_steps + 1
-    return links
+        links, seen = materialize_with(moved, moves="count_if(moved)")
+        quiet_steps = 0 if seen["moves"] else quiet_steps + 1
+    return links.drop("moved")
 
 
 def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
@@ -55,17 +54,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-    seen = Observation()
-    nodes = materialize(
-        ends.groupBy("node")
-        .agg(
-            F.expr("CAST(sum(weight) AS double) AS outflow"),
-            F.expr(f"CAST(ceil(count(weight) / {EDGES_PER_BUNDLE}) AS int) AS bundles"),
-        )
-        .observe(seen, F.count("*").alias("nodes"))
+    per_node = ends.groupBy("node").agg(
+        F.expr("CAST(sum(weight) AS double) AS outflow"),
+        F.expr(f"CAST(ceil(count(weight) / {EDGES_PER_BUNDLE}) AS int) AS bundles"),
     )
-    size = max(seen.get["nodes"], 1)
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes, counted = materialize_with(per_node, nodes="count(*)")
+    size = max(counted["nodes"], 1)
     shares = (
         lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"], "inner")
         .selectExpr(
@@ -74,7 +68,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             "dst",
             "CAST(weight AS double) / outflow AS share",
         )
-        .repartition(tasks, "src", "bundle")
+        .repartition(tasks_for(edges), "src", "bundle")
         .sortWithinPartitions("src", "bundle")
         .persist()
     )

@@ -1,9 +1,9 @@
 """Walk parent links to any depth."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.sources.folders import materialize
+from ledger_marts.sources.folders import materialize_with
 
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -25,7 +25,6 @@ def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .agg(F.min("steps").alias("steps"))
         )
         covered *= 2
-        seen = Observation()
-        pairs = materialize(extended.observe(seen, F.expr(f"count_if(steps = {covered}) AS open")))
-        if not seen.get["open"]:
+        pairs, seen = materialize_with(extended, unfinished=f"count_if(steps = {covered})")
+        if not seen["unfinished"]:
             return pairs

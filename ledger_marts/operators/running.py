@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_marts.operators.lookup import join_null_safe, lookup
-from ledger_marts.operators.sizing import HotKeys, shuffle_tasks
+from ledger_marts.operators.sizing import HotKeys, tasks_for
 from ledger_marts.sources.folders import materialize
 
 _Folds = Mapping[str, Callable[[str], Column]]
@@ -68,7 +68,8 @@ def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: _Fo
 def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: _Folds
 ) -> DataFrame:
-    sliced = _slice(rows, [*keys, *order])
+    slices = tasks_for(rows)
+    sliced = _slice(rows, [*keys, *order], slices)
     part = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -81,7 +82,7 @@ def _scan_in_slices(
         )
         .where("_continues")
     )
-    local = _scan(sliced.repartitionById(shuffle_tasks(rows), "_slice"), part, order, folds)
+    local = _scan(sliced.repartitionById(slices, "_slice"), part, order, folds)
     # Only a slice's first group can continue from earlier slices: at most one row per slice.
     joined = join_null_safe(local, F.broadcast(carried), part, "left")
     combined = {
@@ -93,13 +94,12 @@ def _scan_in_slices(
     return joined.withColumns(combined).select(*rows.columns)
 
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     """Number consecutive ranges of the ordered rows, one range per task.
 
     The input partition breaks ties, which splits even a flood of identical rows. Range bounds come
     from a sample, so the result is stored for all its readers to see the same slices.
     """
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        shuffle_tasks(rows), *order, "_slice"
-    )
+    told_apart = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = told_apart.repartitionByRange(slices, *order, "_origin").drop("_origin")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))

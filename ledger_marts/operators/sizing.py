@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 1000
 # Pieces land on tasks at random, so it takes several per task for the load to even out.
 _PIECES_PER_TASK = 16
+_LEAST_TASK_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,6 +31,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A fixed number of tasks for rows, where Spark cannot adapt it: fewer if they are small."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_tasks(rows), max(cores, estimated_bytes(rows) // _LEAST_TASK_BYTES))
+
+
 class HotKeys:
     """The keys that would each fill over a quarter of a task, found by a sketch on first use."""
 

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledger_marts.ledger.accounts import booked
 from ledger_marts.ledger.balances import carry_forward, daily_balances, open_with, opening_balances
@@ -11,7 +10,7 @@ from ledger_marts.ledger.books import Books
 from ledger_marts.ledger.form101 import form101
 from ledger_marts.ledger.turnover import daily_turnover, posting_legs
 from ledger_marts.period import Period, on_days
-from ledger_marts.sources.folders import materialize
+from ledger_marts.sources.folders import materialize, materialize_with
 from ledger_marts.sources.tables import ACCOUNTS, BALANCE_MART, FORM101, TURNOVER_MART
 from ledger_marts.sources.warehouse import Warehouse, WarehouseError
 
@@ -90,14 +89,9 @@ def repair_marts(warehouse: Warehouse, books: Books, late: DataFrame, period: Pe
     """
     warehouse.create(TURNOVER_MART, BALANCE_MART)
     _require_balances(warehouse, books, period.days())
-    seen = Observation()
-    affected = materialize(
-        posting_legs(late, books.since_opening(period.end))
-        .select("on_date", "account_id")
-        .distinct()
-        .observe(seen, F.collect_set("on_date").alias("days"))
-    )
-    days = sorted(seen.get["days"])
+    late_keys = posting_legs(late, books.since_opening(period.end)).select(*TURNOVER_MART.keys)
+    affected, seen = materialize_with(late_keys.distinct(), days="collect_set(on_date)")
+    days = sorted(seen["days"])
 
     stored_days = [day for day in days if day >= period.start]
     turnover = daily_turnover(books.postings.where(on_days("posting_date", stored_days)))

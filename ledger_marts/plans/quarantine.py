@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_marts.sources import folders
@@ -40,16 +40,14 @@ def screen(
     loading the same files again quarantines nothing twice. With ``strict``, any bad record fails
     the load before the target is touched.
     """
-    seen = Observation()
-    observed = _with_evidence(records).observe(
-        seen,
-        F.count("*").alias("read"),
-        F.count("reject_reason").alias("rejected"),
-        F.expr(f"md5(string({_CHECKSUM})) AS checksum"),
-    )
     with folders.staging_folder(warehouse.spark) as staging:
-        parsed = folders.materialize(observed, staging)
-        counts = seen.get
+        parsed, counts = folders.materialize_with(
+            _with_evidence(records),
+            staging,
+            read="count(*)",
+            rejected="count(reject_reason)",
+            checksum=f"md5(string({_CHECKSUM}))",
+        )
         if counts["rejected"]:
             delivery = delivery or counts["checksum"]
             labels = {"target_table": F.lit(table.name), "delivery": F.lit(delivery)}

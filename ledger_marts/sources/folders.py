@@ -3,9 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 COMPLETE = "_SUCCESS"
 # Writer options that leave the marker above even where the cluster has turned it off.
@@ -111,3 +113,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_folder(spark, "rows")
     rows.write.options(**MARK_COMPLETE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_with(
+    rows: DataFrame, folder: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, with named SQL aggregates over the rows taken in the same pass."""
+    seen = Observation()
+    metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+    return materialize(rows.observe(seen, *metrics), folder), seen.get

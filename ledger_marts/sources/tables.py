@@ -28,6 +28,13 @@ class Table:
     def table_name(self) -> str:
         return self.name.rpartition(".")[2]
 
+    @property
+    def day_column(self) -> str:
+        """The one date column by which the table is partitioned."""
+        if [self.columns[name] for name in self.partition_by] != ["date"]:
+            raise ValueError(f"{self.name} is not partitioned by day")
+        return self.partition_by[0]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())

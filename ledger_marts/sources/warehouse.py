@@ -81,8 +81,7 @@ class Warehouse:
 
     def read_days(self, table: Table, days: Iterable[date]) -> DataFrame:
         """Some days of a table partitioned by date; the other days are not even listed."""
-        (column,) = table.partition_by
-        return self.read(table).where(on_days(column, days))
+        return self.read(table).where(on_days(table.day_column, days))
 
     def days(self, table: Table) -> set[date]:
         """The days that a table partitioned by date holds."""
@@ -143,23 +142,23 @@ class Warehouse:
         if not table.keys or not set(table.partition_by) <= set(table.keys):
             raise ValueError(f"{table.name} needs a key that includes its partition column")
         self.create(table)
-        changes = changes.persist()
-        try:
-            counts = changes.groupBy(*table.partition_by).count().collect()
-            rows = sum(row["count"] for row in counts)
-            days = {row[0] for row in counts if table.partition_by}
+        days = f"collect_set({table.day_column})" if table.partition_by else "array()"
+        with folders.staging_folder(self.spark) as staging:
+            changes, seen = folders.materialize_with(changes, staging, size="count(*)", days=days)
+            merged = Merged(seen["size"], set(seen["days"]))
+            if not merged.rows:
+                return merged
             if table.partition_by:
-                stored, overlaps = self.read_days(table, days), bool(days & self.days(table))
+                stored = self.read_days(table, merged.days)
+                overlaps = bool(merged.days & self.days(table))
             else:
                 stored, overlaps = self.read(table), self._has_files(table)
-            if rows and overlaps:
+            if overlaps:
                 self._rewrite(table, combine(stored, changes))
-            elif rows:
+            else:
                 first_rows = combine(stored.limit(0), changes)
                 self._insert(table, first_rows, overwrite=bool(table.partition_by))
-            return Merged(rows, days)
-        finally:
-            changes.unpersist()
+        return merged
 
     def _register(self, table: Table) -> None:
         if table.name in self._registered:
@@ -206,7 +205,7 @@ class Warehouse:
         rows = rows.selectExpr(*(f"`{name}`" for name in order))
         metrics = [F.count("*").alias("rows")]
         if note_days:
-            metrics.append(F.collect_set(*layout).alias("days"))
+            metrics.append(F.collect_set(table.day_column).alias("days"))
         if layout:
             if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
                 rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *layout)
@@ -239,8 +238,7 @@ class Warehouse:
         ]
 
     def _empty_day(self, table: Table, day: date) -> None:
-        name, (column,) = self.catalog_name(table), table.partition_by
-        partition = f"PARTITION ({column} = '{day}')"
+        name, partition = self.catalog_name(table), f"PARTITION ({table.day_column} = '{day}')"
         nothing = ", ".join(["NULL"] * (len(table.columns) - 1))
         # Dropping the partition alone would leave its rows for the next session to rediscover.
         self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nothing} WHERE false")
