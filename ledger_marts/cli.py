@@ -29,7 +29,9 @@ from ledger_marts.sources.database import Database
 from ledger_marts.sources.extract import Extract
 from ledger_marts.sources.feeds import DETAIL_FEEDS, Feed
 from ledger_marts.sources.folders import release_scratch
+from ledger_marts.sources.text_lines import stream_lines
 from ledger_marts.sources.warehouse import Warehouse
+from ledger_marts.streaming.ingest import start_posting_ingest
 
 Job = Callable[[Warehouse, Namespace], DataFrame | None]
 
@@ -46,6 +48,13 @@ def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return load_all(warehouse, _sources(args), _delivered(args), log, args.strict)
 
 
+def ingest(warehouse: Warehouse, args: Namespace) -> None:
+    """Take in the posting files that have arrived in a folder, each line exactly once."""
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    lines = stream_lines(warehouse.spark, args.inbox)
+    start_posting_ingest(warehouse, lines, **trigger).awaitTermination()
+
+
 def marts(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the turnover, balance and Form 101 marts for a period."""
     build_marts(warehouse, args.opening_date, Period(*args.period), _log(warehouse, args))
@@ -67,19 +76,20 @@ def repair(warehouse: Warehouse, args: Namespace) -> None:
 
 def export(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Export Form 101 as CSV and show its control totals."""
-    _log(warehouse, args).run("export_f101", None, lambda: export_form101(warehouse, args.folder))
+    with _log(warehouse, args).step("export_form101", None) as outcome:
+        outcome.rows_written = export_form101(warehouse, args.folder)
     return control_totals(warehouse.spark, args.folder)
 
 
 def reimport(warehouse: Warehouse, args: Namespace) -> None:
     """Import an export of Form 101 into the second report table, and verify it."""
-    with _log(warehouse, args).step("import_f101", tables.FORM101_IMPORTED) as outcome:
+    with _log(warehouse, args).step("import_form101", tables.FORM101_IMPORTED) as outcome:
         outcome.rows_written = reimport_form101(warehouse, args.folder)
 
 
 def receive(warehouse: Warehouse, args: Namespace) -> None:
     """Validate Form 101 files from elsewhere and store them in the second report table."""
-    with _log(warehouse, args).step("receive_f101", tables.FORM101_IMPORTED) as outcome:
+    with _log(warehouse, args).step("receive_form101", tables.FORM101_IMPORTED) as outcome:
         outcome.rows_written = import_form101(warehouse, args.folder, args.strict)
 
 
@@ -120,6 +130,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
     "extract": {"help": "folder with one <table>.parquet per table"},
     "folder": {"required": True, "help": "folder of Form 101 files"},
+    "inbox": {"required": True, "help": "folder in which posting files arrive"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, and look this often: '5 minutes'"},
     "delivered": {**_SPAN, "help": "days of which the posting files hold all postings"},
     "period": {**_SPAN, "required": True, "help": "days to compute"},
     "opening-date": {**_DATE, "required": True, "help": "date of the opening snapshot"},
@@ -135,6 +147,7 @@ _DELIVERY = (*(feed.name for feed in DETAIL_FEEDS), "delivered")
 _JOBS: dict[Job, tuple[str, ...]] = {
     create: ("extract",),
     load: (*_DELIVERY, "strict", "run-id"),
+    ingest: ("inbox", "every"),
     marts: ("opening-date", "period", "run-id"),
     nightly: ("opening-date", "day", "run-id"),
     repair: ("opening-date", "period", "entered-since", "run-id"),

@@ -25,8 +25,8 @@ class CsvFormat:
     """How files spell their values. Files have a header and are quoted as in RFC 4180.
 
     ``date_format`` arranges ``yyyy``, ``MM`` and ``dd``. Without a ``line_separator`` it is
-    detected per file. Turn ``multi_line`` off when no value holds a line break: Spark can then
-    split one large file among many tasks.
+    detected per file. ``multi_line`` allows line breaks inside values; a file that has any cannot
+    be split among tasks.
     """
 
     delimiter: str = ","

@@ -61,8 +61,7 @@ def dormancy_risk(
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial").fit(
         examples.select(features, F.expr("double(went_dormant) AS label"))
     )
-    terms = (f"habits[{i}] * {float(weight)!r}D" for i, weight in enumerate(model.coefficients))
-    log_odds = F.expr(" + ".join(terms)) + model.intercept
-    # Further digits would depend on the order in which the fitting tasks finished.
-    risk = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return current.select("account_id", "went_dormant", risk.alias("risk"))
+    # Further digits of the weights would depend on the order in which the fitting tasks finished.
+    terms = (f"habits[{i}] * {weight:.5f}D" for i, weight in enumerate(model.coefficients))
+    log_odds = F.expr(" + ".join(terms)) + round(model.intercept, 5)
+    return current.select("account_id", "went_dormant", (1 / (1 + F.exp(-log_odds))).alias("risk"))

@@ -40,7 +40,11 @@ def forecast_debits(
         .withColumn("seen", F.when(training.covers("on_date"), F.expr("double(actual_debit)")))
     )
     same_weekday = Window.partitionBy("ledger_account", F.dayofweek("on_date"))
-    same_day_of_month = Window.partitionBy("ledger_account", F.dayofmonth("on_date"))
+    same_day_of_month = (
+        Window.partitionBy("ledger_account", F.dayofmonth("on_date"))
+        .orderBy("on_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     limited = f"least(greatest(seen / level, 1 / {_GREATEST_RATIO}D), {_GREATEST_RATIO}D)"
     effect = (F.coalesce(F.sum("ratio").over(same_day_of_month), F.lit(0)) + _ORDINARY_DAYS) / (
         F.count("ratio").over(same_day_of_month) + _ORDINARY_DAYS

@@ -27,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether rows are within the session's ``spark.sql.files.maxPartitionBytes``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -21,7 +21,7 @@ def build_marts(warehouse: Warehouse, opening_date: date, period: Period, log: R
     log.run("fill_turnover", TURNOVER_MART, lambda: fill_turnover(warehouse, postings, period))
     turnover = warehouse.read(TURNOVER_MART)
     log.run("fill_balance", BALANCE_MART, lambda: fill_balances(warehouse, books, period, turnover))
-    log.run("fill_f101", FORM101, lambda: fill_form101(warehouse, books, period, turnover))
+    log.run("fill_form101", FORM101, lambda: fill_form101(warehouse, books, period, turnover))
 
 
 def close_period(
@@ -41,5 +41,5 @@ def close_period(
     log = log or RunLog(warehouse)
     load_sources(warehouse, sources, delivered, log)
     build_marts(warehouse, opening_date, period, log)
-    log.run("export_f101", None, lambda: export_form101(warehouse, export_folder))
-    log.run("import_f101", FORM101_IMPORTED, lambda: reimport_form101(warehouse, export_folder))
+    log.run("export_form101", None, lambda: export_form101(warehouse, export_folder))
+    log.run("import_form101", FORM101_IMPORTED, lambda: reimport_form101(warehouse, export_folder))

@@ -5,7 +5,7 @@ skipped and returns None.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,13 @@ from ledger_marts.sources.feeds import POSTING_FEED, Feed
 from ledger_marts.sources.text_lines import read_lines
 from ledger_marts.sources.warehouse import Warehouse
 
-_SUMMARY_COUNTS = ("rows_read", "rows_rejected", "rows_loaded", "rows_before", "rows_after")
+_SUMMARY = (
+    "target_table string, rows_read bigint, rows_rejected bigint, rows_loaded bigint, "
+    "rows_before bigint, rows_after bigint"
+)
 
 
-@dataclass(frozen=True)
-class LoadCounts:
+class LoadCounts(NamedTuple):
     """Records read and quarantined, and the keys (for postings, the rows) that were loaded."""
 
     rows_read: int
@@ -84,36 +86,26 @@ def load_postings(
     return LoadCounts(delivery.rows_read, delivery.rows_rejected, outcome.rows_written)
 
 
-def _load_feed(
-    warehouse: Warehouse, feed: Feed, path: str, period: Period | None, log: RunLog, strict: bool
-) -> LoadCounts | None:
-    """Upsert a feed whose table has a key; replace ``period`` with one that has none."""
-    if feed.table.keys:
-        return load_records(warehouse, feed, path, log, strict)
-    if period is None:
-        raise ValueError(f"loading {feed.name} needs the range of days that the files hold")
-    return load_postings(warehouse, path, period, log, strict, feed)
-
-
-def _in_load_order(sources: Mapping[Feed, str]) -> list[Feed]:
-    """Dimensions first, then the facts that refer to them, postings last."""
-    return sorted(sources, key=lambda feed: (bool(feed.table.partition_by), not feed.table.keys))
-
-
 def load_sources(
     warehouse: Warehouse,
     sources: Mapping[Feed, str],
     period: Period | None = None,
     log: RunLog | None = None,
     strict: bool = False,
-) -> None:
-    """Load each feed from its path, stopping at the first failure.
+) -> dict[Feed, LoadCounts | None]:
+    """Load each feed from its path: dimensions first, postings last, none after a failure.
 
     ``period`` is the range of days that the posting files hold.
     """
-    log = log or RunLog(warehouse)
-    for feed in _in_load_order(sources):
-        _load_feed(warehouse, feed, sources[feed], period, log, strict)
+    if period is None and not all(feed.table.keys for feed in sources):
+        raise ValueError("loading postings needs the range of days that their files hold")
+    log, counts = log or RunLog(warehouse), {}
+    for feed in sorted(sources, key=lambda f: (bool(f.table.partition_by), not f.table.keys)):
+        if feed.table.keys:
+            counts[feed] = load_records(warehouse, feed, sources[feed], log, strict)
+        else:
+            counts[feed] = load_postings(warehouse, sources[feed], period, log, strict, feed)
+    return counts
 
 
 def load_all(
@@ -124,14 +116,15 @@ def load_all(
     strict: bool = False,
 ) -> DataFrame:
     """:func:`load_sources` with an account of it: each table's counts, before and after."""
-    log, summary = log or RunLog(warehouse), []
-    for feed in _in_load_order(sources):
-        warehouse.create(feed.table)
-        before = warehouse.read(feed.table).count()
-        if counts := _load_feed(warehouse, feed, sources[feed], period, log, strict):
-            after = warehouse.read(feed.table).count()
-            values = asdict(counts) | {"rows_before": before, "rows_after": after}
-            summary.append([feed.table.name, *(values[name] for name in _SUMMARY_COUNTS)])
-    schema = ", ".join(["target_table string", *(f"{name} bigint" for name in _SUMMARY_COUNTS)])
+    targets = [feed.table for feed in sources]
+    warehouse.create(*targets)
+    before = warehouse.row_counts(targets)
+    loaded = load_sources(warehouse, sources, period, log, strict)
+    after = warehouse.row_counts(targets)
+    summary = [
+        (feed.table.name, *counts, before[feed.table], after[feed.table])
+        for feed, counts in loaded.items()
+        if counts
+    ]
     rows = F.array(*(F.struct(*map(F.lit, row)) for row in summary))
-    return warehouse.spark.range(1).select(F.inline(rows.cast(f"array<struct<{schema}>>")))
+    return warehouse.spark.range(1).select(F.inline(rows.cast(f"array<struct<{_SUMMARY}>>")))

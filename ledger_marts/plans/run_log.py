@@ -78,7 +78,7 @@ class RunLog:
     def _record_one(self, step: str, table: Table | None, status: str, **details: object) -> None:
         values = {"step": step, "status": status, **details}
         row = (F.lit(value).alias(name) for name, value in values.items() if value is not None)
-        self.record(table, self.warehouse.spark.range(1, numPartitions=1).select(*row))
+        self.record(table, self.warehouse.spark.sql("VALUES (1)").select(*row))
 
 
 def describe(error: Exception) -> str:

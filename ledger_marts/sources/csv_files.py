@@ -6,6 +6,7 @@ text is reserved as a null marker, so every value survives.
 
 import re
 from collections.abc import Iterable
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledger_marts.functions.csv_text import CsvFormat, to_text
 from ledger_marts.operators.conform import conform, require
+from ledger_marts.operators.sizing import fits_one_task
 from ledger_marts.sources import folders
 from ledger_marts.sources.tables import Table
 
@@ -56,6 +58,19 @@ def read_csv_text(
     )
 
 
+def split_if_possible(spark: SparkSession, path: str, csv: CsvFormat) -> CsvFormat:
+    """The format with ``multi_line`` off, if the files are large and turn out not to need it.
+
+    A value that spans lines leaves its first line with an odd number of quotes. Looking for such a
+    line is a cheap scan that all tasks share, however unevenly the files are sized.
+    """
+    lines = spark.read.text(path)
+    if not csv.multi_line or csv.encoding != "UTF-8" or fits_one_task(lines):
+        return csv
+    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return replace(csv, multi_line=not lines.where(odd_quotes).isEmpty())
+
+
 def write_csv(rows: DataFrame, path: str, csv: CsvFormat = CsvFormat()) -> None:
     """Write rows to a new folder, in parallel, as files that each start with a header.
 

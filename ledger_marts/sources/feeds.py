@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledger_marts.functions.csv_text import CsvFormat, split_line
 from ledger_marts.operators.conform import compute_once, conform
 from ledger_marts.sources import tables
-from ledger_marts.sources.csv_files import read_csv_text
+from ledger_marts.sources.csv_files import read_csv_text, split_if_possible
 from ledger_marts.sources.tables import Table
 
 # The sender's record number, where greater is newer, and the day on which the file was sent.
@@ -76,7 +76,8 @@ class Feed:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The validated records of the files under ``path``."""
-        return self.validate(read_csv_text(spark.read, path, self.columns, self.csv))
+        csv = split_if_possible(spark, path, self.csv)
+        return self.validate(read_csv_text(spark.read, path, self.columns, csv))
 
     def stream(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
         """The records of files arriving in a folder, as text that is still to be validated."""
@@ -136,7 +137,7 @@ POSTING_FEED = Feed(
     order_by=None,
 )
 FORM101_FEED = Feed(
-    "f101",
+    "form101",
     tables.FORM101_IMPORTED,
     forms={"ledger_account": LEDGER_ACCOUNT, "side": SIDE},
     checks={"period_reversed": "period_start <= period_end"},

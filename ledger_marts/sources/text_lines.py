@@ -9,8 +9,14 @@ LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
 def read_lines(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
-    """Every line of the UTF-8 files under ``path``, as ``LINES_SCHEMA``."""
-    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")), staging)
+    """Every line of the UTF-8 files under ``path``, as ``LINES_SCHEMA``.
+
+    A folder without files is an error: a delivery that has not come is not an empty delivery.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    if not text.inputFiles():
+        raise FileNotFoundError(f"{path} holds no files")
+    return number_lines(_with_origin(text), staging)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:

@@ -3,12 +3,10 @@
 A table has one writer at a time. Any write that is interrupted is made good by running it again.
 """
 
-import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,12 +15,13 @@ from pyspark.sql import functions as F
 from ledger_marts.operators.sizing import estimated_bytes
 from ledger_marts.operators.upsert import replace_by_key
 from ledger_marts.period import on_days
-from ledger_marts.sources import folders
+from ledger_marts.sources import catalog, folders
 from ledger_marts.sources.tables import Table
 
 # Up to this size no partition needs splitting, however unevenly the rows fall.
 _SMALL_WRITE_BYTES = 64 << 20
-_APPLIED = "_APPLIED"
+# Marker files by which a restart recognizes a write that broke off.
+_BEGUN, _DONE = "_BEGUN", "_DONE"
 
 
 class WarehouseError(RuntimeError):
@@ -64,14 +63,14 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create missing schemas and tables, and finish any rewrite that was interrupted."""
         for table in tables:
-            self._register(table)
+            self._open(table)
             for staged in self._unfinished_rewrites(table):
                 self._insert(table, self.spark.read.parquet(staged), overwrite=True)
-                folders.touch(self.spark, f"{staged}/{_APPLIED}")
+                folders.touch(self.spark, f"{staged}/{_DONE}")
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, in its declared column order."""
-        self._register(table)
+        self._open(table)
         if self._unfinished_rewrites(table):
             raise WarehouseError(
                 f"{table.name} is being rewritten; if its job has stopped, run that job again"
@@ -85,9 +84,15 @@ class Warehouse:
 
     def days(self, table: Table) -> set[date]:
         """The days that a table partitioned by date holds."""
-        self._register(table)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()
-        return {date.fromisoformat(row.partition.partition("=")[2]) for row in listed}
+        self._open(table)
+        return catalog.list_days(self.spark, self.catalog_name(table))
+
+    def row_counts(self, tables: Sequence[Table]) -> dict[Table, int]:
+        """The size of several tables, counted side by side."""
+        if not tables:
+            return {}
+        counts = (self.read(table).selectExpr(f"{i}", "count(*)") for i, table in enumerate(tables))
+        return {tables[i]: rows for i, rows in reduce(DataFrame.union, counts).collect()}
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
@@ -110,20 +115,19 @@ class Warehouse:
         stored = set(days) & self.days(table)
         written = self._insert(table, rows, overwrite=True, note_days=bool(stored))
         for day in sorted(stored.difference(written.get("days", ()))):
-            self._empty_day(table, day)
+            catalog.empty_day(self.spark, self.catalog_name(table), table, day)
         return written["rows"]
 
     def fill_once(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first content; leave it alone if it has or ever had some."""
-        self.create(table)
-        begun, done = (f"{self.root}/_fills/{table.name}.{mark}" for mark in ("begun", "done"))
-        if folders.exists(self.spark, done):
+        self._register(table)
+        marks = self._fill_marks(table)
+        if _DONE in marks:
             return
-        in_use = self._has_files(table) and not self.read(table).isEmpty()
-        if folders.exists(self.spark, begun) or not in_use:
-            folders.touch(self.spark, begun)
+        if _BEGUN in marks or not self._has_files(table) or self.read(table).isEmpty():
+            folders.touch(self.spark, f"{self._fills(table)}/{_BEGUN}")
             self._insert(table, rows, overwrite=True)
-        folders.touch(self.spark, done)
+        folders.touch(self.spark, f"{self._fills(table)}/{_DONE}")
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Insert rows, one per key, replacing stored rows of the same key."""
@@ -163,35 +167,27 @@ class Warehouse:
     def _register(self, table: Table) -> None:
         if table.name in self._registered:
             return
-        name, schema = self.catalog_name(table), table.schema_name
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} "
-            f"LOCATION {_literal(f'{self.root}/{schema}')}"
-        )
-        if self.spark.catalog.tableExists(name):
-            self._check_catalog_entry(table)
-        else:
-            layout = ", ".join(table.partition_by)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({table.ddl}) USING parquet "
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
-                + (f"PARTITIONED BY ({layout}) " if layout else "")
-                + f"LOCATION {_literal(self.location(table))}"
-            )
-            if layout and self._has_files(table):
+        name, schema, location = self.catalog_name(table), table.schema_name, self.location(table)
+        catalog.create_schema(self.spark, f"{self.prefix}{schema}", f"{self.root}/{schema}")
+        if not self.spark.catalog.tableExists(name):
+            catalog.create_table(self.spark, name, table, location)
+            if table.partition_by and self._has_files(table):
                 self.spark.catalog.recoverPartitions(name)
+        elif not catalog.was_created_at(self.spark, name, location):
+            raise WarehouseError(f"the catalog's {name} does not belong to {self.root}")
         self._registered.add(table.name)
 
-    def _check_catalog_entry(self, table: Table) -> None:
-        """Refuse a namesake elsewhere, or one on which an overwrite would wipe every partition."""
-        name = self.catalog_name(table)
-        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        options = {key.lower(): value for key, value in entry.get("storage_properties", {}).items()}
-        if (
-            unquote(entry.get("location", "")) != self.location(table)
-            or options.get("partitionoverwritemode") != "dynamic"
-        ):
-            raise WarehouseError(f"the catalog's {name} does not belong to {self.root}")
+    def _open(self, table: Table) -> None:
+        """Register a table for use, which a first fill that broke off forbids."""
+        self._register(table)
+        if self._fill_marks(table) == {_BEGUN}:
+            raise WarehouseError(f"the first fill of {table.name} did not finish; run it again")
+
+    def _fills(self, table: Table) -> str:
+        return f"{self.root}/_fills/{table.name}"
+
+    def _fill_marks(self, table: Table) -> set[str]:
+        return set(folders.children(self.spark, self._fills(table)))
 
     def _has_files(self, table: Table) -> bool:
         return not folders.is_empty(self.spark, self.location(table))
@@ -234,16 +230,5 @@ class Warehouse:
             f"{parent}/{name}"
             for name in folders.children(self.spark, parent)
             if folders.exists(self.spark, f"{parent}/{name}/{folders.COMPLETE}")
-            and not folders.exists(self.spark, f"{parent}/{name}/{_APPLIED}")
+            and not folders.exists(self.spark, f"{parent}/{name}/{_DONE}")
         ]
-
-    def _empty_day(self, table: Table, day: date) -> None:
-        name, partition = self.catalog_name(table), f"PARTITION ({table.day_column} = '{day}')"
-        nothing = ", ".join(["NULL"] * (len(table.columns) - 1))
-        # Dropping the partition alone would leave its rows for the next session to rediscover.
-        self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

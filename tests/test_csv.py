@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ledger_marts import CsvFormat, Table
 from ledger_marts.functions.csv_text import from_text
 from ledger_marts.sources.csv_files import current_export, export_csv, import_csv
-from ledger_marts.sources.feeds import CURRENCY_FEED
+from ledger_marts.sources.feeds import ACCOUNT_FEED, CURRENCY_FEED
 from ledger_marts.sources.text_lines import read_lines
 from tests.awkward import TEXTS
-from tests.helpers import as_text, assert_rows, frame, write_files
+from tests.helpers import as_text, assert_rows, deliver, frame, write_files
 
 SAMPLE = Table(
     "ds.sample",
@@ -131,6 +131,20 @@ def test_feed_records_get_the_first_reason_that_applies(spark, tmp_path):
     assert_rows(records.select("seq", "reject_reason"), enumerate(reasons, start=1))
 
 
+@pytest.mark.parametrize(("name", "is_split"), [("one, line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, setting, name, is_split):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    lines = (f'{i},2024-01-01,{i},"{name}",40101,A,1' for i in range(200))
+    records = ACCOUNT_FEED.read(spark, deliver(tmp_path, ACCOUNT_FEED, *lines))
+    assert_rows(records.select("account_id", "account_name"), [(i, name) for i in range(200)])
+    assert (records.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_a_folder_without_files_is_not_an_empty_delivery(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_lines(spark, str(tmp_path))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "700")
     texts = {"a b+c": [f"строка {i}" * (i % 4) for i in range(1, 400)], "short": ["x\ry", "", "z"]}

@@ -95,7 +95,7 @@ def test_dormancy_risk_ranks_accounts_without_seeing_the_future(spark, bank_extr
     books, as_of = open_books(spark, bank_extract), models.DORMANCY_AS_OF
     known_then = books.postings.where(F.col("posting_date") <= as_of)
     blind = dormancy_risk(known_then, books.accounts, as_of).drop("went_dormant")
-    assert dict(rows_of(blind)) == pytest.approx({row[0]: row[2] for row in rows}, abs=2e-6)
+    assert dict(rows_of(blind)) == {row[0]: row[2] for row in rows}
 
 
 def test_planted_oddities_score_highest_for_the_right_reason(spark):

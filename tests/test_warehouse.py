@@ -67,6 +67,8 @@ class TestEitherLayout:
         crash_after_first_row(monkeypatch)
         with pytest.raises(Killed):
             warehouse.fill_once(table, frame(spark, COLUMNS, STORED))
+        with pytest.raises(WarehouseError, match="did not finish"):
+            warehouse.append(table, frame(spark, COLUMNS, CHANGES))
         warehouse.fill_once(table, frame(spark, COLUMNS, STORED))
         warehouse.fill_once(table, frame(spark, COLUMNS, CHANGES))
         assert_rows(warehouse.read(table), STORED)
