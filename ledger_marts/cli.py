@@ -185,5 +185,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if getattr(args, "output", None):
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(50, truncate=False)
+        result.orderBy(*result.columns).show(50, truncate=False)
     release_scratch(spark)

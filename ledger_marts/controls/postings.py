@@ -17,15 +17,18 @@ _ACCOUNTS = ("debit_account_id", "credit_account_id")
 def repeated_entries(postings: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Runs of identical payments in which each was entered at most ``gap_seconds`` after the last.
 
-    Time is cut into slots of that length. Payments in one slot always belong to one run, so each
-    slot is reduced to one row first, and a storm of retries never reaches the window.
+    Counting hashes first rules out the bulk of payments, which occur once. For the rest, time is
+    cut into slots as long as the gap. Payments in one slot always belong to one run, so each slot
+    is reduced to one row, and a storm of retries never reaches the window.
     """
     payment = ("posting_date", *_ACCOUNTS, "amount")
+    timed = payments(postings).where("entered_at IS NOT NULL")
+    hashed = timed.select(*payment, "entered_at", F.xxhash64(*payment).alias("hash"))
+    recurring = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     in_order = Window.partitionBy(*payment).orderBy("slot")
     starts_run = f"IF(earliest - previous <= INTERVAL '{gap_seconds}' SECOND, 0, 1)"
     return (
-        payments(postings)
-        .where("entered_at IS NOT NULL")
+        lookup(hashed, recurring, ["hash"], "left_semi")
         .groupBy(*payment, slot_of("entered_at", gap_seconds).alias("slot"))
         .agg(
             F.min("entered_at").alias("earliest"),

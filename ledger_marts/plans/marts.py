@@ -102,7 +102,7 @@ def repair_marts(warehouse: Warehouse, books: Books, late: DataFrame, period: Pe
     named = books.with_table(ACCOUNTS, books.accounts.join(accounts, "account_id", "left_semi"))
     moved = warehouse.read(TURNOVER_MART).join(accounts, "account_id", "left_semi")
     new = daily_balances(opening_balances(named, period.start), moved, period)
-    old = warehouse.read(BALANCE_MART).where(onward.covers("on_date"))
+    old = warehouse.read_days(BALANCE_MART, onward.days()).join(accounts, "account_id", "left_semi")
     changed = materialize(
         new.where(onward.covers("on_date"))
         .withColumnRenamed("balance", "new_balance")

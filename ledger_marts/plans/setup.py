@@ -1,13 +1,12 @@
 """Create the warehouse and move existing data in."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_marts.session import side_by_side
 from ledger_marts.sources.tables import MART_TABLES, STORED_TABLES, Table
 from ledger_marts.sources.warehouse import Warehouse
 
@@ -17,23 +16,11 @@ ALL_TABLES = (*STORED_TABLES, *MART_TABLES)
 def set_up(warehouse: Warehouse, source: Callable[[Table], DataFrame] | None = None) -> None:
     """Create the nine tables, and fill the stored ones from ``source``. Safe to run again."""
     if source:
-        move_in(warehouse, source, STORED_TABLES)
+        fills = [partial(warehouse.fill_once, table, source(table)) for table in STORED_TABLES]
+        side_by_side(warehouse.spark, fills)
     warehouse.create(*ALL_TABLES)
 
 
-def move_in(
-    warehouse: Warehouse, source: Callable[[Table], DataFrame], tables: Iterable[Table]
-) -> None:
-    """Give tables their first content, side by side, so that small ones leave no core idle."""
-
-    @inheritable_thread_target(warehouse.spark)
-    def fill(table: Table) -> None:
-        warehouse.fill_once(table, source(table))
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(fill, tables))
-
-
 def inventory(warehouse: Warehouse, tables: Iterable[Table] = ALL_TABLES) -> DataFrame:
     """Each table's columns as the catalog has them, and its number of rows."""
 

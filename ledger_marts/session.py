@@ -1,7 +1,9 @@
-"""A Spark session for the command line and for tests. The library also runs in any other."""
+"""Starting and sharing a Spark session. The library also runs in any session it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,7 +20,7 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # One process needs no class loader per session, which would compile every plan twice.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     # Listing day folders on a local disk is quicker than starting a job to list them.
@@ -36,3 +38,12 @@ def build_session(
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+    """Run independent jobs at once, so that small ones leave no core idle; raise any failure."""
+    with ThreadPoolExecutor() as pool:
+        # One wrapper per job: threads behind the same wrapper overwrite each other's properties.
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()

@@ -170,6 +170,7 @@ class Warehouse:
         name, schema, location = self.catalog_name(table), table.schema_name, self.location(table)
         catalog.create_schema(self.spark, f"{self.prefix}{schema}", f"{self.root}/{schema}")
         if not self.spark.catalog.tableExists(name):
+            folders.make_folder(self.spark, location)
             catalog.create_table(self.spark, name, table, location)
             if table.partition_by and self._has_files(table):
                 self.spark.catalog.recoverPartitions(name)

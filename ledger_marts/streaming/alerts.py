@@ -92,10 +92,16 @@ def start_debit_velocity(
 
 
 def busy_hours(quarters: DataFrame, min_postings: int) -> DataFrame:
-    """Sum quarter-hour totals into the overlapping hours, and keep those with enough postings."""
-    first_quarter = f"explode(sequence(quarter - {_QUARTERS_PER_WINDOW - 1}, quarter))"
+    """Sum quarter-hour totals into the overlapping hours, and keep those with enough postings.
+
+    Most quarters have too few postings around them for any alert, and go before rows multiply.
+    """
+    reach = _QUARTERS_PER_WINDOW - 1
+    around = Window.partitionBy("account_id").orderBy("quarter").rangeBetween(-reach, reach)
     return (
-        quarters.withColumn("first_quarter", F.expr(first_quarter))
+        quarters.withColumn("nearby", F.sum("postings").over(around))
+        .where(f"nearby >= {min_postings}")
+        .withColumn("first_quarter", F.expr(f"explode(sequence(quarter - {reach}, quarter))"))
         .groupBy("account_id", "first_quarter")
         .agg(
             F.sum("postings").alias("postings"),

@@ -45,23 +45,20 @@ def accumulate(
     Columns named in ``maxima`` keep their greatest value instead. A row that has already taken in
     this batch stays as it is, so a batch that is replayed after a crash is not counted twice.
     """
-    replayed = f"count_if(stored AND batch_id = {batch_id}) > 0"
-    merged = [
-        F.expr(
-            f"max({name}) AS {name}"
-            if name in maxima or name in BATCH
-            else f"CAST(IF({replayed}, max({name}) FILTER (WHERE stored), sum({name})) AS {kind}) "
-            f"AS {name}"
-        )
-        for name, kind in table.columns.items()
-        if name not in table.keys
-    ]
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.selectExpr("*", "true AS stored").unionByName(
-            new.selectExpr("*", "false AS stored", f"{batch_id}L AS batch_id")
-        )
-        return both.groupBy(*table.keys).agg(*merged)
+    def merged(name: str) -> str:
+        if name in table.keys:
+            return f"coalesce(old.{name}, new.{name})"
+        if name in maxima or name in BATCH:
+            return f"greatest(old.{name}, new.{name})"
+        both = f"coalesce(old.{name} + new.{name}, old.{name}, new.{name})"
+        return f"CAST(IF(old.batch_id = {batch_id}, old.{name}, {both}) AS {table.columns[name]})"
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        new = changes.withColumn("batch_id", F.lit(batch_id)).alias("new")
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in table.keys))
+        paired = stored.alias("old").join(new, same_key, "full")
+        return paired.selectExpr(*(f"{merged(name)} AS {name}" for name in table.columns))
 
     return warehouse.merge(table, increments, combine).days
 

@@ -1,5 +1,8 @@
 """Every ready-made query that SQL can state returns exactly what its statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ledger_marts.queries.catalogue import QUERIES
@@ -9,8 +12,24 @@ from tests.helpers import assert_matches_sql
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts all selected cases side by side: on small tables most of the time goes to planning."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["extract"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, extract): pool.submit(compare, name, request.getfixturevalue(extract))
+        for name, extract in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("extract", ["bank_extract", "awkward_extract"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, extract):
-    folder = request.getfixturevalue(extract)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+def test_query_matches_its_statement(comparisons, name, extract):
+    comparisons[name, extract].result()
