@@ -57,7 +57,8 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 def marts(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the turnover, balance and Form 101 marts for a period."""
-    build_marts(warehouse, args.opening_date, Period(*args.period), _log(warehouse, args))
+    period, log = Period(*args.period), _log(warehouse, args)
+    build_marts(warehouse, args.opening_date, period, log, args.from_mart)
 
 
 def nightly(warehouse: Warehouse, args: Namespace) -> None:
@@ -95,8 +96,16 @@ def receive(warehouse: Warehouse, args: Namespace) -> None:
 
 def close(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run the month-end close, from delivered files to a verified export of Form 101."""
-    sources, period, log = _sources(args), Period(*args.period), _log(warehouse, args)
-    close_period(warehouse, sources, _delivered(args), args.opening_date, period, args.folder, log)
+    close_period(
+        warehouse,
+        _sources(args),
+        delivered=_delivered(args),
+        opening_date=args.opening_date,
+        period=Period(*args.period),
+        export_folder=args.folder,
+        log=_log(warehouse, args),
+        from_mart=args.from_mart,
+    )
     return control_totals(warehouse.spark, args.folder)
 
 
@@ -135,6 +144,7 @@ _OPTIONS = {
     "delivered": {**_SPAN, "help": "days of which the posting files hold all postings"},
     "period": {**_SPAN, "required": True, "help": "days to compute"},
     "opening-date": {**_DATE, "required": True, "help": "date of the opening snapshot"},
+    "from-mart": {"action": "store_true", "help": "continue from the stored day before the period"},
     "day": {**_DATE, "required": True, "help": "day to add"},
     "entered-since": {**_DATE, "required": True, "help": "first entry day missing in the marts"},
     "table": {"required": True, "choices": _TABLES},
@@ -148,13 +158,13 @@ _JOBS: dict[Job, tuple[str, ...]] = {
     create: ("extract",),
     load: (*_DELIVERY, "strict", "run-id"),
     ingest: ("inbox", "every"),
-    marts: ("opening-date", "period", "run-id"),
+    marts: ("opening-date", "period", "from-mart", "run-id"),
     nightly: ("opening-date", "day", "run-id"),
     repair: ("opening-date", "period", "entered-since", "run-id"),
     export: ("folder", "run-id"),
     reimport: ("folder", "run-id"),
     receive: ("folder", "strict", "run-id"),
-    close: (*_DELIVERY, "opening-date", "period", "folder", "run-id"),
+    close: (*_DELIVERY, "opening-date", "period", "from-mart", "folder", "run-id"),
     publish: ("table", "url", "properties", "run-id"),
 }
 

@@ -1,6 +1,8 @@
 """Does a Form 101 add up, and how has it changed since it was first made?"""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.money import on_own_side, total, totals
@@ -71,21 +73,24 @@ def late_restatement(books: Books, period: Period) -> DataFrame:
     sums per line are then set against each reporting month.
     """
     history = books.since_opening(period.end)
-    entered_month = F.when(F.col("entered_on") > period.end, F.date_add(F.lit(period.end), 1))
+
+    def month_of(day: str) -> Column:
+        """Days outside the period count as one month before it and one after it."""
+        before, after = period.eve, period.end + timedelta(1)
+        outside = F.when(F.expr(day) >= after, after).otherwise(before)
+        return F.when(period.covers(day), period.month_start(day)).otherwise(outside)
+
+    dated, entered = month_of("on_date"), month_of("date(entered_at)")
     moved = (
         posting_legs(books.postings, history)
-        .withColumn("entered_on", F.to_date("entered_at"))
-        .groupBy(
-            "account_id",
-            F.when(period.covers("on_date"), period.month_start("on_date")).alias("dated"),
-            entered_month.otherwise(period.month_start("entered_on")).alias("entered"),
-        )
+        .groupBy("account_id", dated.alias("dated"), entered.alias("entered"))
         .agg(*totals("debit", "credit"))
         .join(booked(books.accounts), "account_id")
         .withColumn("change", on_own_side("debit - credit"))
     )
-    opened = opening_balances(books, history.start).withColumnRenamed("opening", "change")
-    booked_by = "(dated > period_start) IS NOT TRUE"
+    opened = opening_balances(books, history.start).withColumns(
+        {"change": F.col("opening"), "dated": F.lit(period.eve), "entered": F.lit(period.eve)}
+    )
     late = "dated = period_start AND entered > period_start"
     return (
         moved.unionByName(opened, allowMissingColumns=True)
@@ -94,10 +99,8 @@ def late_restatement(books: Books, period: Period) -> DataFrame:
         .withColumn("period_start", period.each_month())
         .groupBy("period_start", *_LINE)
         .agg(
-            total("change", f"{booked_by} AND (entered > period_start) IS NOT TRUE").alias(
-                "closing_then"
-            ),
-            total("change", booked_by).alias("closing_now"),
+            total("change", "greatest(dated, entered) <= period_start").alias("closing_then"),
+            total("change", "dated <= period_start").alias("closing_now"),
             total("debit", late).alias("late_debit"),
             total("credit", late).alias("late_credit"),
         )

@@ -26,7 +26,7 @@ class CsvFormat:
 
     ``date_format`` arranges ``yyyy``, ``MM`` and ``dd``. Without a ``line_separator`` it is
     detected per file. ``multi_line`` allows line breaks inside values; a file that has any cannot
-    be split among tasks.
+    be split among tasks. Code pages need ``spark.sql.legacy.javaCharsets`` in the session.
     """
 
     delimiter: str = ","

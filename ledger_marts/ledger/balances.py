@@ -17,20 +17,20 @@ from ledger_marts.ledger.turnover import daily_turnover, monthly_turnover, posti
 from ledger_marts.period import Period
 
 
-def open_with(accounts: DataFrame, balances: DataFrame) -> DataFrame:
-    """An opening from one day's balances; an account whose balance is missing or null has 0."""
-    known = balances.selectExpr("account_id", "balance AS opening")
-    joined = booked(accounts).join(known, "account_id", "left")
-    return joined.withColumn("opening", as_total("opening"))
-
-
 def opening_balances(books: Books, start: date) -> DataFrame:
-    """The opening for ``start``: the opening snapshot plus all postings in between."""
+    """The opening for ``start``: the opening snapshot plus all postings in between.
+
+    An account whose snapshot is missing or null starts from 0.
+    """
     days_between = (start - books.opening_date).days - 1
     if days_between < 0:
         raise ValueError(f"the books have no balances before {books.opening_date}")
     snapshot = books.snapshots.where(f"on_date = DATE '{books.opening_date}'")
-    opening = open_with(books.accounts, snapshot)
+    opening = (
+        booked(books.accounts)
+        .join(snapshot.selectExpr("account_id", "balance AS opening"), "account_id", "left")
+        .withColumn("opening", as_total("opening"))
+    )
     if not days_between:
         return opening
     return carry_forward(

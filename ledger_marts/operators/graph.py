@@ -18,8 +18,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Every ``node`` but the least of its connected component, with that least node as ``root``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number, and the passes grow only with
-    the logarithm of a component's size, however long its chains are.
+    MapReduce and Beyond" (2014). The edges never grow in number, and the passes at most with the
+    squared logarithm of a component's size, however long its chains are.
     """
     downward = edges.selectExpr("greatest(src, dst) AS node", "least(src, dst) AS root")
     links = downward.where("node <> root")

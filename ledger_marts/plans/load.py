@@ -78,7 +78,7 @@ def load_postings(
         log.step(_step_name(feed), feed.table) as outcome,
         folders.staging_folder(warehouse.spark) as staging,
     ):
-        parsed = feed.parse_lines(read_lines(warehouse.spark, path, staging))
+        parsed = feed.parse_lines(read_lines(warehouse.spark, path, staging, feed.csv.encoding))
         records = reject_unless(parsed, period.covers("posting_date"), "outside_period")
         with screen(warehouse, feed.table, records, strict) as delivery:
             postings = feed.as_table_rows(delivery.good)

@@ -1,17 +1,17 @@
 """Fill, extend and repair the turnover, balance and Form 101 marts."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from ledger_marts.ledger.accounts import booked
-from ledger_marts.ledger.balances import carry_forward, daily_balances, open_with, opening_balances
+from ledger_marts.ledger.balances import carry_forward, daily_balances, opening_balances
 from ledger_marts.ledger.books import Books
 from ledger_marts.ledger.form101 import form101
 from ledger_marts.ledger.turnover import daily_turnover, posting_legs
 from ledger_marts.period import Period, on_days
 from ledger_marts.sources.folders import materialize, materialize_with
-from ledger_marts.sources.tables import ACCOUNTS, BALANCE_MART, FORM101, TURNOVER_MART
+from ledger_marts.sources.tables import ACCOUNTS, BALANCE_MART, FORM101, SNAPSHOTS, TURNOVER_MART
 from ledger_marts.sources.warehouse import Warehouse, WarehouseError
 
 
@@ -45,40 +45,46 @@ def _or_legs(turnover: DataFrame | None, books: Books, period: Period) -> DataFr
     return posting_legs(books.postings, period) if turnover is None else turnover
 
 
+def continued_from_mart(warehouse: Warehouse, books: Books, eve: date) -> Books:
+    """The books reopened with the balances stored for ``eve``, which saves reading their history.
+
+    Earlier postings are read only if accounts have been listed since then, because these may have
+    been posted to while still unlisted.
+    """
+    if eve == books.opening_date:
+        return books
+    _require_balances(warehouse, books, [eve])
+    stored = warehouse.read_days(BALANCE_MART, [eve])
+    newcomers = booked(books.accounts).join(stored, "account_id", "left_anti")
+    if not newcomers.isEmpty():
+        caught_up = opening_balances(books.with_table(ACCOUNTS, newcomers), eve + timedelta(1))
+        stored = stored.unionByName(materialize(_as_balances(caught_up, eve)))
+    return Books(books.with_table(SNAPSHOTS, stored).read, opening_date=eve)
+
+
 def extend_marts(warehouse: Warehouse, books: Books, day: date) -> int:
     """Add or replace one day in both marts, from the stored day before and the day's postings.
 
-    Earlier postings are read only if accounts have been listed since the day before, because these
-    may have been posted to while still unlisted. Returns the number of balances written.
+    Later days are left as they are. Returns the number of balances written.
     """
     today = Period(day, day)
-    warehouse.create(TURNOVER_MART, BALANCE_MART)
-    if today.eve == books.opening_date:
-        opening = opening_balances(books, day)
-    else:
-        _require_balances(warehouse, books, [today.eve])
-        opening = _continue_from(warehouse.read_days(BALANCE_MART, [today.eve]), books, day)
+    opening = opening_balances(continued_from_mart(warehouse, books, today.eve), day)
     fill_turnover(warehouse, books.postings, today)
     closing = carry_forward(opening, warehouse.read_days(TURNOVER_MART, [day]))
-    balances = closing.selectExpr(f"DATE '{day}' AS on_date", "account_id", "opening AS balance")
-    return warehouse.replace_days(BALANCE_MART, balances, [day])
+    return warehouse.replace_days(BALANCE_MART, _as_balances(closing, day), [day])
+
+
+def _as_balances(opening: DataFrame, eve: date) -> DataFrame:
+    return opening.selectExpr(f"DATE '{eve}' AS on_date", "account_id", "opening AS balance")
 
 
 def _require_balances(warehouse: Warehouse, books: Books, days: list[date]) -> None:
+    warehouse.create(TURNOVER_MART, BALANCE_MART)
     missing = set(days) - warehouse.days(BALANCE_MART)
     if missing and not booked(books.accounts).isEmpty():
         raise WarehouseError(f"cannot go on before the balances of {min(missing)} are computed")
 
 
-def _continue_from(stored: DataFrame, books: Books, day: date) -> DataFrame:
-    opening = open_with(books.accounts, stored)
-    newcomers = booked(books.accounts).join(stored, "account_id", "left_anti")
-    if newcomers.isEmpty():
-        return opening
-    caught_up = opening_balances(books.with_table(ACCOUNTS, newcomers), day)
-    return opening.join(newcomers, "account_id", "left_anti").unionByName(caught_up)
-
-
 def repair_marts(warehouse: Warehouse, books: Books, late: DataFrame, period: Period) -> DataFrame:
     """Bring both marts up to date after ``late`` postings; return the balances that changed.
 
@@ -87,7 +93,6 @@ def repair_marts(warehouse: Warehouse, books: Books, late: DataFrame, period: Pe
     Values are rebuilt rather than incremented, so a repeated or interrupted repair does no harm.
     A stored Form 101 is left as it was filed; :func:`fill_form101` restates it.
     """
-    warehouse.create(TURNOVER_MART, BALANCE_MART)
     _require_balances(warehouse, books, period.days())
     late_keys = posting_legs(late, books.since_opening(period.end)).select(*TURNOVER_MART.keys)
     affected, seen = materialize_with(late_keys.distinct(), days="collect_set(on_date)")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets feeds use code pages such as windows-1251.
+    "spark.sql.legacy.javaCharsets": "true",
     # A close runs hundreds of small plans, many of them alike; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.

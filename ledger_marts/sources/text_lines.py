@@ -8,19 +8,23 @@ from ledger_marts.sources.folders import materialize, scratch_folder
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
-def read_lines(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
-    """Every line of the UTF-8 files under ``path``, as ``LINES_SCHEMA``.
+def read_lines(
+    spark: SparkSession, path: str, staging: str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Every line of the files under ``path``, in UTF-8 or a code page, as ``LINES_SCHEMA``.
 
     A folder without files is an error: a delivery that has not come is not an empty delivery.
     """
     text = spark.read.text(path, lineSep="\n")
     if not text.inputFiles():
         raise FileNotFoundError(f"{path} holds no files")
+    if encoding != "UTF-8":
+        text = text.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
     return number_lines(_with_origin(text), staging)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The lines of files arriving in a folder; :func:`number_lines` completes each batch."""
+    """The lines of UTF-8 files arriving in a folder; :func:`number_lines` completes each batch."""
     return _with_origin(spark.readStream.options(**options).text(folder, lineSep="\n"))
 
 

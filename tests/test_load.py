@@ -1,5 +1,6 @@
 """Loads and the month-end close, from files whose content and faults are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -80,6 +81,22 @@ def test_any_dimension_loads_from_its_description(warehouse, tmp_path):
     assert_rows(warehouse.read(branches), [("AA", None), ("BB", "2023-12-31")])
 
 
+@pytest.mark.parametrize(
+    ("feed", "line", "row"),
+    [
+        (ACCOUNT_FEED, "1;Счёт №1;01101;A;2", (1, "Счёт №1", "01101", "A", 2)),
+        (POSTING_FEED, "02.01.1998;1;2;3,5;Счёт", ("1998-01-02", 1, 2, "3.50", None, "Счёт", None)),
+    ],
+)
+def test_files_in_a_code_page_and_without_an_envelope(warehouse, tmp_path, feed, line, row):
+    local = replace(
+        feed, csv=CsvFormat(";", "windows-1251", "dd.MM.yyyy", ","), envelope={}, order_by=None
+    )
+    (tmp_path / "file.csv").write_text(csv_text(local, line), "windows-1251", newline="\r\n")
+    load_sources(warehouse, {local: str(tmp_path / "file.csv")}, small_bank.PERIOD, strict=True)
+    assert_rows(warehouse.read(feed.table), [row])
+
+
 def test_postings_replace_their_days(spark, warehouse, tmp_path):
     warehouse.append(tables.POSTINGS, small_bank.books(spark).postings)
     lines = ["1998-01-02,1,2,3.00,", '1998-01-02,1,2,3.00,"unclosed', "1998-01-02,1,2,3,", ""]

@@ -9,6 +9,7 @@ from ledger_marts.ledger.balances import daily_balances, opening_balances
 from ledger_marts.ledger.turnover import daily_turnover
 from ledger_marts.plans.exchange import control_totals, export_form101, reimport_form101
 from ledger_marts.plans.marts import (
+    continued_from_mart,
     extend_marts,
     fill_balances,
     fill_form101,
@@ -43,6 +44,14 @@ def test_nights_add_up_to_the_whole_period(spark, warehouse):
     assert_rows(warehouse.read(tables.BALANCE_MART), small_bank.BALANCES)
 
 
+def test_a_period_continues_from_the_mart_without_the_earlier_postings(spark, warehouse):
+    fill_balances(warehouse, small_bank.books(spark), Period.ending(PERIOD.start))
+    without_history = small_bank.books(spark, small_bank.POSTINGS[2:])
+    books = continued_from_mart(warehouse, without_history, PERIOD.start)
+    fill_balances(warehouse, books, Period.after(PERIOD.start, 2))
+    assert_rows(warehouse.read(tables.BALANCE_MART), small_bank.BALANCES)
+
+
 def test_a_night_cannot_be_skipped(spark, warehouse):
     with pytest.raises(WarehouseError, match="before the balances of 1998-01-01"):
         extend_marts(warehouse, small_bank.books(spark), date(1998, 1, 2))
