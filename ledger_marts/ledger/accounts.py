@@ -21,9 +21,11 @@ def customer_ids(accounts: DataFrame, name: str = "account_id") -> DataFrame:
     return accounts.where("side = 'L'").selectExpr(f"account_id AS {name}")
 
 
-def with_currency_class(accounts: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Add ``is_local``. An account whose currency is missing or unclassified is foreign."""
-    classed = lookup(accounts, currencies.select("currency_id", "is_local"), ["currency_id"])
+def with_currency_class(
+    rows: DataFrame, currencies: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add ``is_local`` by ``currency_id``. A missing or unclassified currency is foreign."""
+    classed = lookup(rows, currencies.select("currency_id", "is_local"), ["currency_id"], hot=hot)
     return classed.withColumn("is_local", F.expr("is_local IS TRUE"))
 
 

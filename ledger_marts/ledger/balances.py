@@ -142,20 +142,15 @@ def daily_balances(opening: DataFrame, turnover: DataFrame, period: Period) -> D
 
 
 def account_months(opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
-    """Each account's opening, debit, credit and closing for every month, beside its attributes."""
+    """Each account's opening, debit, credit and closing for every month, also without legs."""
     so_far = Window.partitionBy("account_id").orderBy("period_start")
     change = on_own_side("debit - credit")
     return (
         opening.withColumn("period_start", period.each_month())
         .join(monthly_turnover(turnover, period), ["period_start", "account_id"], "left")
-        .withColumns(
-            {
-                "period_end": period.month_end("period_start"),
-                "debit": as_total("debit"),
-                "credit": as_total("credit"),
-                "legs": F.expr("coalesce(legs, 0)"),
-            }
-        )
+        .withColumns({"debit": as_total("debit"), "credit": as_total("credit")})
+        .fillna(0, "legs")
         .withColumn("closing", (F.col("opening") + F.sum(change).over(so_far)).cast(TOTAL))
         .withColumn("opening", (F.col("closing") - change).cast(TOTAL))
+        .select("period_start", "account_id", "opening", "debit", "credit", "closing", "legs")
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.functions.money import total
-from ledger_marts.ledger.accounts import with_currency_class
-from ledger_marts.ledger.balances import account_months, opening_balances
+from ledger_marts.functions.money import on_own_side, total, totals
+from ledger_marts.ledger.accounts import booked, with_currency_class
+from ledger_marts.ledger.balances import opening_balances
 from ledger_marts.ledger.books import Books
-from ledger_marts.ledger.turnover import posting_legs
+from ledger_marts.ledger.turnover import monthly_turnover, posting_legs
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.operators.upsert import latest_per_key
 from ledger_marts.period import Period
 from ledger_marts.sources.tables import FORM101, FORM101_MEASURES, FORM101_PERIOD
@@ -25,18 +26,40 @@ def split_by_currency(*measures: str) -> list[Column]:
     ]
 
 
-def form101(
-    opening: DataFrame, turnover: DataFrame, currencies: DataFrame, period: Period
-) -> DataFrame:
-    """One line per month, ledger account and side: opening, turnovers and closing, unrounded."""
-    months = account_months(with_currency_class(opening, currencies), turnover, period)
-    return months.groupBy(*FORM101.keys).agg(*split_by_currency(*FORM101_MEASURES))
+def form101_of(books: Books, period: Period, turnover: DataFrame | None = None) -> DataFrame:
+    """One line per month, ledger account and side: opening, turnovers and closing, unrounded.
 
-
-def form101_of(books: Books, period: Period) -> DataFrame:
-    """:func:`form101` straight from the books."""
-    opening = opening_balances(books, period.start)
-    return form101(opening, posting_legs(books.postings, period), books.currencies, period)
+    Accounts are summed into lines before balances are carried from month to month, so that step
+    sees only a few rows per line. ``turnover`` may stand in for the period's postings.
+    """
+    turnover = posting_legs(books.postings, period) if turnover is None else turnover
+    moved = (
+        monthly_turnover(turnover, period)
+        .withColumnRenamed("period_start", "dated")
+        .join(booked(books.accounts), "account_id")
+    )
+    opened = opening_balances(books, period.start).withColumn("dated", F.lit(period.eve))
+    sums = (
+        moved.unionByName(opened, allowMissingColumns=True)
+        .groupBy("ledger_account", "side", "currency_id", "dated")
+        .agg(*totals("opening", "debit", "credit"))
+        .withColumn("change", F.col("opening") + on_own_side("debit - credit"))
+    )
+    return (
+        with_currency_class(sums, books.currencies, HotKeys(books.accounts, ["currency_id"]))
+        .withColumn("period_start", period.each_month())
+        .withColumns(
+            {
+                "period_end": period.month_end("period_start"),
+                "opening": F.expr("IF(dated < period_start, change, 0)"),
+                "debit": F.expr("IF(dated = period_start, debit, 0)"),
+                "credit": F.expr("IF(dated = period_start, credit, 0)"),
+                "closing": F.expr("IF(dated <= period_start, change, 0)"),
+            }
+        )
+        .groupBy(*FORM101.keys)
+        .agg(*split_by_currency(*FORM101_MEASURES))
+    )
 
 
 def file_versions(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledger_marts.ledger.accounts import booked
 from ledger_marts.ledger.balances import carry_forward, daily_balances, opening_balances
 from ledger_marts.ledger.books import Books
-from ledger_marts.ledger.form101 import form101
+from ledger_marts.ledger.form101 import form101_of
 from ledger_marts.ledger.turnover import daily_turnover, posting_legs
 from ledger_marts.period import Period, on_days
 from ledger_marts.sources.folders import materialize, materialize_with
@@ -27,8 +27,8 @@ def fill_balances(
 
     Pass the turnover mart as ``turnover`` if it is current, to save reading the postings again.
     """
-    opening = opening_balances(books, period.start)
-    balances = daily_balances(opening, _or_legs(turnover, books, period), period)
+    turnover = posting_legs(books.postings, period) if turnover is None else turnover
+    balances = daily_balances(opening_balances(books, period.start), turnover, period)
     return warehouse.replace_days(BALANCE_MART, balances, period.days())
 
 
@@ -36,13 +36,7 @@ def fill_form101(
     warehouse: Warehouse, books: Books, period: Period, turnover: DataFrame | None = None
 ) -> int:
     """Replace the report of each month of the period; ``turnover`` is as for the balances."""
-    opening = opening_balances(books, period.start)
-    report = form101(opening, _or_legs(turnover, books, period), books.currencies, period)
-    return warehouse.overwrite(FORM101, report)
-
-
-def _or_legs(turnover: DataFrame | None, books: Books, period: Period) -> DataFrame:
-    return posting_legs(books.postings, period) if turnover is None else turnover
+    return warehouse.overwrite(FORM101, form101_of(books, period, turnover))
 
 
 def continued_from_mart(warehouse: Warehouse, books: Books, eve: date) -> Books:

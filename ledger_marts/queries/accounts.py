@@ -42,9 +42,7 @@ def account_period_summary(
     """The monthly turnover and balance sheet per account: the detail behind Form 101."""
     books = open_books(spark, data_dir)
     opening, legs = opening_balances(books, period.start), posting_legs(books.postings, period)
-    return account_months(opening, legs, period).select(
-        "period_start", "account_id", "opening", "debit", "credit", "closing", "legs"
-    )
+    return account_months(opening, legs, period)
 
 
 def average_daily_balance(
