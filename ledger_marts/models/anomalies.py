@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledger_marts.ledger.accounts import with_ledger_pair
 from ledger_marts.operators.lookup import lookup
-from ledger_marts.operators.sizing import HotKeys
+from ledger_marts.operators.sizing import HotKeys, fits_broadcast
 from ledger_marts.sources.folders import materialize
 
 _DAYS_LATE = "datediff(date(entered_at), posting_date)"
@@ -38,16 +38,16 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.min("among").alias("among"), F.count("*").alias("postings"))
     )
     modes = histograms.groupBy("trait", "among").agg(F.max("postings").alias("commonest"))
-    compared = lookup(histograms, modes, ["trait", "among"], "inner")
+    compared = materialize(lookup(histograms, modes, ["trait", "among"], "inner"))
 
     scored = described
     for name in TRAITS:
-        # Stored one by one, so that the small histograms are broadcast even if wording is large.
-        surprises = materialize(
-            compared.where(F.col("trait") == name).selectExpr(
-                f"bin AS {name}_bin", f"ln(commonest / postings) AS {name}_surprise"
-            )
+        surprises = compared.where(F.col("trait") == name).selectExpr(
+            f"bin AS {name}_bin", f"ln(commonest / postings) AS {name}_surprise"
         )
+        if not fits_broadcast(surprises):
+            # Stored on its own, a small histogram is no longer sized together with the wording.
+            surprises = materialize(surprises)
         key = [f"{name}_bin"]
         scored = lookup(scored, surprises, key, hot=HotKeys(described, key))
     parts = [f"{name}_surprise" for name in TRAITS]

@@ -115,7 +115,9 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     assert all((row.score > 5) == (row.category is not None) for row in scored)
 
 
-def test_every_posting_gets_a_score(spark, awkward_extract):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_posting_gets_a_score(spark, awkward_extract, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     scored = models.unusual_posting_scores(spark, awkward_extract).where("score >= 0")
     postings = open_books(spark, awkward_extract).postings
     assert as_text(scored.select(*POSTINGS.columns)) == as_text(postings)
