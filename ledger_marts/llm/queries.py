@@ -10,11 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_marts.llm.embedding_dedup import embedding_groups
+from ledger_marts.llm.jaccard_join import Similarity, jaccard_groups
 from ledger_marts.llm.line_dedup import strip_boilerplate
+from ledger_marts.llm.packing import pack
 from ledger_marts.llm.personal_data import SELF_EVIDENT, personal_data_spans
 from ledger_marts.llm.quality import SIGNALS, assess
 from ledger_marts.llm.secret_scan import secret_spans
+from ledger_marts.llm.sentence_pieces import PieceModel
 from ledger_marts.llm.spans import listing, of_kinds
+from ledger_marts.llm.token_ids import token_ids
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -61,3 +66,30 @@ def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
         F.array_join("broken_rules", ",").alias("broken_rules"),
         "host_rejected",
     )
+
+
+def sentence_piece_ids(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = PieceModel.from_file().encode_and_verify("text").alias("encoded")
+    return (
+        read_table(spark, corpus, "documents")
+        .select("doc_id", encoded)
+        .selectExpr("doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_ids", "encoded.lossless")
+    )
+
+
+def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' checksum."""
+    return pack(read_table(spark, corpus, "documents"), token_ids("text")).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's group, where nine tenths of their three-word shingles link two documents."""
+    return jaccard_groups(read_table(spark, corpus, "documents"), Similarity(width=3, threshold=0.9))
+
+
+def near_duplicate_vectors(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each vector's links and group within its label, at a cosine of 0.93 or more."""
+    return embedding_groups(read_table(spark, corpus, "embeddings"))

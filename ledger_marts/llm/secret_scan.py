@@ -49,7 +49,9 @@ _URL_ESCAPE = re.compile("%[0-9a-fA-F]{2}")
 _UNICODE_ESCAPE = re.compile(
     r"""[\\%]u[0-9a-fA-F]{4}|\\U000[0-9a-fA-F]{5}|\\x[0-9a-fA-F]{2}|\\[\\/"']"""
     "|&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:amp|quot|apos);"
-    "|[！-～​-‍⁠﻿­]"
+    "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\u00ad]"
+    # Such characters as UTF-8 bytes, which is how URL decoding leaves them.
+    r"|\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]"
 )
 _ARCHIVE = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\Ax[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
@@ -195,7 +197,7 @@ def _unicode_character(escape: str) -> str:
     if not escape.isascii():
         return escape.encode("latin-1").decode()
     code = int(escape[2:], 16)
-    return "�" if 0xD800 <= code <= 0xDFFF else chr(code)
+    return "\ufffd" if 0xD800 <= code <= 0xDFFF else chr(code)
 
 
 def _from_base64(layer: _Layer, run: re.Match) -> Iterator[_Layer]:
