@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledger_marts.llm.embedding_dedup import embedding_groups
 from ledger_marts.llm.jaccard_join import Similarity, jaccard_groups
 from ledger_marts.llm.line_dedup import strip_boilerplate
+from ledger_marts.llm.main_text import train_block_labeller
 from ledger_marts.llm.packing import pack
 from ledger_marts.llm.personal_data import SELF_EVIDENT, personal_data_spans
 from ledger_marts.llm.quality import SIGNALS, assess
@@ -20,6 +21,7 @@ from ledger_marts.llm.secret_scan import secret_spans
 from ledger_marts.llm.sentence_pieces import PieceModel
 from ledger_marts.llm.spans import listing, of_kinds
 from ledger_marts.llm.token_ids import token_ids
+from ledger_marts.llm.toxicity import train_toxicity
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -93,3 +95,19 @@ def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, corpus: str) -> DataFrame:
     """Each vector's links and group within its label, at a cosine of 0.93 or more."""
     return embedding_groups(read_table(spark, corpus, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, corpus, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    model = train_toxicity(docs, read_table(spark, corpus, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def page_main_text(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each page's article as plain text, without menus, adverts, comments and the like."""
+    pages = read_table(spark, corpus, "pages")
+    text = train_block_labeller(pages).main_text("html").alias("text")
+    return pages.select("page_id", "url", text).withColumn("n_chars", F.expr("bigint(length(text))"))
