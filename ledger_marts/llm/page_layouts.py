@@ -5,39 +5,51 @@ Here each part is at random a semantic tag, a named ``div`` or an anonymous one,
 known either way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from random import Random
 
+from ledger_marts.llm.html_blocks import CONTENT_WORDS, FRAME_WORDS
+
+_FRAME_NAMES = " ".join(sorted(FRAME_WORDS))
+_CONTENT_NAMES = " ".join(sorted(CONTENT_WORDS))
+
 
 class Layout:
-    """A random page as ``html``, with the ``labels`` of its blocks in order."""
+    """A random page as ``html``, with the ``labels`` of its blocks in order.
+
+    Where a method takes several tags or names in one string, it picks one of them.
+    """
 
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words, self._random = words, random
         self._naming = random.choice([0.0, 0.0, 0.5, 0.8, 1.0])
-        self._leaf = random.choice(["p", "p", "p", "div"])
+        self._leaf = self._pick("p p p div")
         self.labels: list[bool] = []
-        above = self._some(self._header, self._menu, self._notice, self._advert, share=0.6)
-        beside = self._some(self._sidebar, share=0.25)
-        article = self._article() if self._chance(0.96) else self._part("article", "content", "")
-        after = self._some(self._sidebar, self._advert, self._comments, self._form, share=0.4)
-        below = self._some(self._comments, self._notice, share=0.15) + self._some(self._footer, share=0.9)
-        self.html = f"<body>{self._wrap(above + self._wrap(beside + article + after) + below)}</body>"
+        above = self._some(0.6, self._header, self._menu, self._notice, self._advert)
+        middle = self._some(0.25, self._sidebar)
+        middle += self._article() if self._chance(0.96) else ""
+        middle += self._some(0.4, self._sidebar, self._advert, self._comments, self._form)
+        below = self._some(0.15, self._comments, self._notice) + self._some(0.9, self._footer)
+        self.html = f"<body>{self._wrap(above + self._wrap(middle) + below)}</body>"
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
 
-    def _some(self, *parts, share: float) -> str:
+    def _pick(self, options: str) -> str:
+        return self._random.choice(options.split())
+
+    def _some(self, share: float, *parts: Callable[[], str]) -> str:
         chosen = [part for part in parts if self._chance(share)]
         if self._chance(0.4):
             self._random.shuffle(chosen)
         return "".join(part() for part in chosen)
 
-    def _repeat(self, part, fewest: int, most: int) -> str:
-        return "".join(part() for _ in range(self._random.randint(fewest, most)))
+    def _repeat(self, fewest: int, most: int, part: Callable[..., str], *arguments: object) -> str:
+        return "".join(part(*arguments) for _ in range(self._random.randint(fewest, most)))
 
-    def _block(self, tag: str, fewest: int, most: int, main: bool = False, link: float = 0.0) -> str:
-        """A block of some of the words; ``link`` is the share of them that is a link."""
+    def _text(self, fewest: int, most: int, link: float = 0.0, main: bool = False) -> str:
+        """The next block's text; ``link`` is the share of its words that are a link."""
         count = round(fewest * (most / fewest) ** self._random.random())
         start = self._random.randrange(len(self._words))
         words = [self._words[(start + i) % len(self._words)] for i in range(count)]
@@ -45,94 +57,125 @@ class Layout:
             words[-1] = words[-1].rstrip(".,") + "."
         linked = round(link * count)
         self.labels.append(main)
-        return f"<{tag}><a>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
+        return f"<a>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
 
-    def _anonymous(self, inner: str) -> str:
-        tag = self._random.choice(["div", "div", "div", "div", "section"])
-        name = "x" + "".join(self._random.choices("bcdfghjk", k=3)) if self._chance(0.6) else ""
+    def _element(self, tags: str, inner: str, name: str = "") -> str:
+        tag = self._pick(tags)
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _block(self, tags: str, fewest: int, most: int, link: float = 0.0) -> str:
+        return self._element(tags, self._text(fewest, most, link))
+
+    def _main_block(self, tags: str, fewest: int, most: int, link: float = 0.0) -> str:
+        return self._element(tags, self._text(fewest, most, link, main=True), self._odd_name(0.15))
+
+    def _loose(self, fewest: int, most: int, link: float = 0.0) -> str:
+        """Text that may stand directly in its part."""
+        text = self._text(fewest, most, link)
+        return text if self._chance(0.5) else self._element("p div", text)
+
+    def _odd_name(self, share: float) -> str:
+        return "x" + "".join(self._random.choices("bcdfghjk", k=3)) if self._chance(share) else ""
+
+    def _anonymous(self, inner: str) -> str:
+        return self._element("div div div div section", inner, self._odd_name(0.6))
+
     def _wrap(self, inner: str) -> str:
         while self._chance(0.35):
             inner = self._anonymous(inner)
-        return f"<table><tr><td>{inner}</td></tr></table>" if self._chance(0.05) else inner
+        return f"<table><tr><td>{inner}</td></tr></table>" if self._chance(0.06) else inner
 
-    def _part(self, tag: str, name: str, inner: str) -> str:
+    def _part(self, tags: str, inner: str, names: str = _FRAME_NAMES) -> str:
         if not self._chance(self._naming):
             return self._anonymous(inner)
-        if tag and self._chance(0.6):
-            return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{name}">{inner}</div>'
+        if tags and self._chance(0.6):
+            return self._element(tags, inner, self._odd_name(0.3))
+        return self._element("div div section", inner, self._pick(names))
 
     def _links(self, most_words: int) -> str:
         if self._chance(0.3):
-            return self._block("div", 3, 12, link=self._random.uniform(0.8, 1))
-        return f"<ul>{self._repeat(lambda: self._block('li', 1, most_words, link=1), 2, 8)}</ul>"
+            return self._block("div", 3, 12, self._random.uniform(0.8, 1))
+        return self._element("ul", self._repeat(2, 8, self._block, "li", 1, most_words, 1))
 
     def _menu(self) -> str:
-        return self._part("nav", "menu", self._links(2))
+        return self._part("nav", self._links(2))
 
     def _header(self) -> str:
-        tag = self._random.choice(["h1", "h2", "div", "div", "p"])
-        name = self._block(tag, 1, 6, link=self._chance(0.4))
-        return self._part("header", "masthead", name + self._some(self._menu, share=0.4))
+        name = self._block("h1 h2 div div p", 1, 6, self._chance(0.4))
+        return self._part("header", name + self._some(0.4, self._menu), "header")
 
     def _notice(self) -> str:
-        text = self._block(self._random.choice(["p", "div"]), 5, 40, link=0.1 * self._chance(0.4))
-        return self._part("dialog", "cookie", text + self._repeat(lambda: self._block("button", 1, 2), 0, 1))
+        text = self._loose(5, 40, 0.1 * self._chance(0.4))
+        return self._part("dialog", text + self._repeat(0, 1, self._block, "button", 1, 2))
 
     def _advert(self) -> str:
-        text = self._block(self._random.choice(["p", "div"]), 3, 25, link=self._chance(0.4))
-        return self._part("aside", "ad", text)
+        return self._part("aside", self._loose(3, 25, self._chance(0.4)))
 
     def _sidebar(self) -> str:
-        title = self._repeat(lambda: self._block(self._random.choice(["h2", "h3", "h4"]), 1, 4), 0, 1)
-        blurbs = self._repeat(lambda: self._block(self._leaf, 5, 50), 0, 2)
-        return self._part("aside", "sidebar", title + blurbs + self._repeat(lambda: self._links(8), not blurbs, 1))
+        title = self._repeat(0, 1, self._block, "h2 h3 h4", 1, 4)
+        blurbs = self._repeat(0, 2, self._block, self._leaf, 5, 50)
+        return self._part("aside", title + blurbs + self._repeat(not blurbs, 1, self._links, 8))
 
     def _form(self) -> str:
-        return f"<form>{self._block('p', 3, 15)}{self._block('label', 1, 3)}{self._block('button', 1, 2)}</form>"
+        fields = self._block("p", 3, 15) + self._block("label", 1, 3) + self._block("button", 1, 2)
+        return self._element("form", fields)
 
     def _comments(self) -> str:
-        author = self._random.choice(["", "div", "div", "p", "h4"])
-        linked, listed = self._chance(0.4), self._chance(0.25)
+        author = partial(self._block, self._pick("div div p h4"), 1, 4, self._chance(0.4))
+        signed, listed = self._chance(0.8), self._chance(0.25)
 
         def comment() -> str:
-            inner = self._block(author, 1, 4, link=linked) if author else ""
-            inner += self._block(self._leaf, 4, 90)
-            return f"<li>{inner}</li>" if listed else self._anonymous(inner)
+            inner = (author() if signed else "") + self._block(self._leaf, 4, 90)
+            return self._element("li", inner) if listed else self._anonymous(inner)
 
-        title = self._repeat(lambda: self._block(self._random.choice(["h2", "h3"]), 1, 3), 0, 1)
-        thread = self._repeat(comment, 1, 6)
-        return self._part("", "comments", title + (f"<ol>{thread}</ol>" if listed else thread))
+        title = self._repeat(0, 1, self._block, "h2 h3", 1, 3)
+        thread = self._repeat(1, 6, comment)
+        return self._part("", title + (self._element("ol ul", thread) if listed else thread))
 
     def _footer(self) -> str:
-        text = self._block(self._random.choice(["p", "div", "address"]), 3, 30)
-        return self._part("footer", "footer", text + self._repeat(lambda: self._links(2), 0, 1))
-
-    def _passage(self) -> str:
-        kind = self._random.choices(range(6), [30, 3, 2, 2, 1, 2])[0]
-        if kind == 1:
-            return self._block(self._random.choice(["h2", "h3", "h4"]), 1, 10, True) + self._paragraph()
-        if kind == 2:
-            outer, inner = self._random.choice([("ul", "li"), ("ol", "li"), ("dl", "dd")])
-            return f"<{outer}>{self._repeat(lambda: self._block(inner, 1, 25, True), 2, 5)}</{outer}>"
-        if kind == 3:
-            outer, inner = self._random.choice([("blockquote", "p"), ("figure", "figcaption"), ("span", "pre"), ("span", "blockquote")])
-            return f"<{outer}>{self._block(inner, 3, 60, True)}</{outer}>"
-        if kind == 4:
-            return f"<table><tr>{self._repeat(lambda: self._block('td', 1, 8, True), 2, 6)}</tr></table>"
-        if kind == 5 and self._naming:
-            return f'<div class="promo">{self._block(self._leaf, 3, 60)}</div>'
-        return self._paragraph()
+        return self._part("footer", self._loose(3, 30) + self._repeat(0, 1, self._links, 2))
+
+    def _article(self) -> str:
+        head = self._main_block("h1 h1 h1 h2", 1, 12) if self._chance(0.8) else ""
+        head += self._some(0.15, self._inset)
+        passages = {
+            self._paragraph: 30,
+            self._subheading: 3,
+            self._list: 2,
+            self._quotation: 2,
+            self._table: 1,
+            self._inset: 3,
+        }
+        count = self._random.randint(0, self._random.choice([2, 6, 12, 30]))
+        chosen = self._random.choices(list(passages), list(passages.values()), k=count)
+        body = "".join(passage() for passage in [self._paragraph, *chosen])
+        body = self._anonymous(body) if self._chance(0.25) else body
+        inner = head + body + self._some(0.2, self._inset)
+        return self._part("article article main", inner, _CONTENT_NAMES)
 
     def _paragraph(self) -> str:
         fewest = 1 if self._chance(0.3) else 15
-        return self._block(self._leaf, fewest, 200, True, link=0.2 * self._chance(0.15))
+        return self._main_block(self._leaf, fewest, 200, 0.2 * self._chance(0.15))
 
-    def _article(self) -> str:
-        title = self._block(self._random.choice(["h1", "h1", "h1", "h2"]), 1, 12, True) if self._chance(0.8) else ""
-        body = self._paragraph() + self._repeat(self._passage, 0, self._random.choice([2, 6, 12, 30]))
-        if self._chance(0.25):
-            body = self._anonymous(body)
-        return self._part(self._random.choice(["article", "article", "main"]), "content", title + body)
+    def _subheading(self) -> str:
+        return self._main_block("h2 h2 h3 h4 h5", 1, 10) + self._paragraph()
+
+    def _list(self) -> str:
+        outer, inner = self._random.choice([("ul", "li"), ("ol", "li"), ("dl", "dt dd")])
+        return self._element(outer, self._repeat(2, 5, self._main_block, inner, 1, 25))
+
+    def _quotation(self) -> str:
+        forms = [("blockquote", "p"), ("figure", "figcaption"), ("span", "pre blockquote")]
+        outer, inner = self._random.choice(forms)
+        return self._element(outer, self._main_block(inner, 3, 60))
+
+    def _table(self) -> str:
+        return f"<table><tr>{self._repeat(2, 6, self._main_block, 'td td th', 1, 8)}</tr></table>"
+
+    def _inset(self) -> str:
+        """An advert or the like inside the article, which nothing but its mark gives away."""
+        if not self._naming:
+            return ""
+        if self._chance(0.3):
+            return self._element("aside footer nav form", self._loose(2, 60))
+        return self._element("div div span p", self._text(2, 60), self._pick(_FRAME_NAMES))
