@@ -1,7 +1,8 @@
 """Pack tokenized documents into training sequences of one length, with little padding."""
 
 import math
-from collections import defaultdict
+from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,16 +14,24 @@ from ledger_marts.operators.sizing import shuffle_tasks
 from ledger_marts.sources.folders import scratch_folder
 
 WINDOW = 2048
+MAX_PADDING = 0.02
 _LANES_PER_TASK = 4
 
 
-def pack(docs: DataFrame, ids: Column, window: int = WINDOW, key: str = "doc_id") -> DataFrame:
+def pack(
+    docs: DataFrame,
+    ids: Column,
+    window: int = WINDOW,
+    max_padding: float = MAX_PADDING,
+    key: str = "doc_id",
+) -> DataFrame:
     """Cut each document's ``ids``, as ``token_ids`` gives them, into pieces and place those.
 
     One row per piece: ``doc_id``, its ``start`` among the ``doc_tokens`` of the document, its
-    ``length`` and ``ids``, the ``sequence_id`` from 0 and the ``offset`` there, gapless from 0. Only
-    a document longer than the window is cut, into full windows and a rest. A document whose ids are
-    null or empty has no piece.
+    ``length`` and ``ids``, the ``sequence_id`` from 0 and the ``offset`` there, gapless from 0. A
+    long document is cut into full windows and a rest. A piece is cut again only if nothing fits
+    beside it: sequences with a share of padding above ``max_padding`` are laid end to end instead.
+    A document whose ids are null or empty has no piece.
 
     The plan is made from the histogram of all lengths, which is all that leaves the executors. The
     n-th piece of a length then takes the n-th place for that length, so the ids are shuffled once.
@@ -37,19 +46,26 @@ def pack(docs: DataFrame, ids: Column, window: int = WINDOW, key: str = "doc_id"
     cut.write.parquet(folder, compression="zstd")
     pieces = spark.read.schema(cut.schema).parquet(folder)
     histogram = dict(pieces.groupBy("length").count().collect())
-    places = _places(spark, plan_sequences(histogram, window))
+    places = _places(spark, plan_sequences(histogram, window), window, max_padding)
+    position = f"first_position + nth DIV in_a_row * {window} + nth % in_a_row * length"
+    head = f"struct(0L AS skipped, substring(ids, 1, int(room) * {ID_BYTES}) AS part)"
+    tail = f"struct(room AS skipped, substring(ids, int(room) * {ID_BYTES} + 1) AS part)"
     return (
         _rank_by_length(pieces, histogram, window)
         .join(F.broadcast(places), "length")
-        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("nth", F.expr("rank - first_rank"))
+        .where("nth >= 0 AND nth < pieces")
+        .withColumn("position", F.expr(position))
+        .withColumn("room", F.expr(f"{window} - position % {window}"))
+        .selectExpr("*", f"inline(IF(length > room, array({head}, {tail}), array({head})))")
         .selectExpr(
             "doc_id",
-            "start",
-            "length",
+            "start + skipped AS start",
+            f"length(part) DIV {ID_BYTES} AS length",
             "doc_tokens",
-            "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
-            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-            "ids",
+            f"(position + skipped) DIV {window} AS sequence_id",
+            f"(position + skipped) % {window} AS offset",
+            "part AS ids",
         )
     )
 
@@ -101,17 +117,32 @@ def _rank_by_length(pieces: DataFrame, histogram: dict[int, int], window: int) -
     )
 
 
-def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
-    """Where each range of a length's ranks goes: a row per run of the plan, whatever its count."""
-    names = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
-    places, ranks, sequence = [], defaultdict(int), 0
+def _places(
+    spark: SparkSession, patterns: list[Pattern], window: int, max_padding: float
+) -> DataFrame:
+    """Where in all sequences together each range of a length's ranks begins.
+
+    There is a row for each run of the plan, however often its pattern repeats.
+    """
+    names = ("length", "first_rank", "pieces", "in_a_row", "first_position")
+    places, ranks, loose, position = [], Counter(), Counter(), 0
+
+    def reserve(length: int, pieces: int, in_a_row: int, first_position: int) -> None:
+        values = length, ranks[length], pieces, in_a_row, first_position
+        places.append(dict(zip(names, values, strict=True)))
+        ranks[length] += pieces
+
     for runs, count in patterns:
-        offset = 0
-        for length, pieces in runs:
-            first, ranks[length] = ranks[length], ranks[length] + pieces * count
-            values = length, first, ranks[length], pieces, sequence, offset
-            places.append(dict(zip(names, values, strict=True)))
-            offset += length * pieces
-        sequence += count
+        offsets = [0, *accumulate(length * pieces for length, pieces in runs)]
+        if window - offsets.pop() > max_padding * window:
+            for length, pieces in runs:
+                loose[length] += pieces * count
+            continue
+        for (length, pieces), offset in zip(runs, offsets, strict=True):
+            reserve(length, pieces * count, pieces, position + offset)
+        position += count * window
+    for length, pieces in loose.items():
+        reserve(length, pieces, pieces, position)
+        position += length * pieces
     schema = pa.schema(dict.fromkeys(names, pa.int64()))
     return spark.createDataFrame(pa.Table.from_pylist(places, schema))

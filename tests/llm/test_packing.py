@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Row
+from pyspark.sql import Row, SparkSession
 from tokenizers import Tokenizer
 
 from ledger_marts.llm.packing import assemble, pack
@@ -16,7 +16,14 @@ from ledger_marts.llm.queries import packed_pieces, read_table
 from ledger_marts.llm.token_ids import token_ids
 from ledger_marts.llm.vocabularies import read_vocabulary
 from tests.helpers import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, evaluate, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    evaluate,
+    prose,
+    with_clashing_columns,
+    write_documents,
+)
 
 
 def plain_ids(texts: list[str | None], path: str = "word_bpe_49k.json") -> list[bytes]:
@@ -45,23 +52,33 @@ def test_ids_equal_those_of_whole_texts(spark, path):
     assert evaluate(spark, texts, token_ids("text", path)) == plain_ids(texts, path)
 
 
-def test_the_corpus_is_packed_whole_and_tightly(spark, corpus):
+def assert_whole_and_tight(spark: SparkSession, corpus: str) -> None:
     texts = dict(rows_of(read_table(spark, corpus, "documents").select("doc_id", "text")))
     ids = dict(zip(texts, plain_ids(list(texts.values())), strict=True))
     pieces, covered = sorted(packed_pieces(spark, corpus).collect()), Counter()
     for piece in pieces:
-        assert piece.start == covered[piece.doc_id] and 4 * piece.doc_tokens == len(ids[piece.doc_id])
+        whole = ids[piece.doc_id]
+        assert piece.start == covered[piece.doc_id] and 4 * piece.doc_tokens == len(whole)
         covered[piece.doc_id] += piece.length
-        own = ids[piece.doc_id][4 * piece.start : 4 * covered[piece.doc_id]]
-        assert piece.ids_crc32 == zlib.crc32(own)
+        assert piece.ids_crc32 == zlib.crc32(whole[4 * piece.start : 4 * covered[piece.doc_id]])
     assert covered == {doc_id: len(data) // 4 for doc_id, data in ids.items()}
     assert covered.total() > 0.99 * 2048 * assert_gapless(pieces, 2048)
 
 
+def test_the_corpus_is_packed_whole_and_tightly(spark, corpus):
+    assert_whole_and_tight(spark, corpus)
+
+
+def test_lengths_that_fit_nothing_are_cut_rather_than_padded(spark, tmp_path):
+    rows = [(i, f"{prose(i, 2)} {'a ' * 1100}") for i in range(300)]
+    assert_whole_and_tight(spark, write_documents(tmp_path, rows))
+
+
 def test_odd_rows_and_a_flood_of_one_length_are_all_placed(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a b"), (7, prose(1, 20_000)), (8, "a " * 15)]
     rows += [(9, "a b c d")] * 500
-    packed = pack(with_clashing_columns(documents(spark, rows)), token_ids("text"), window=16)
+    docs = with_clashing_columns(documents(spark, rows))
+    packed = pack(docs, token_ids("text"), window=16, max_padding=1)
     pieces = packed.collect()
     sequences = assert_gapless(pieces, 16)
     whole = zip(rows, plain_ids([text for _, text in rows]), strict=True)
