@@ -66,8 +66,8 @@ class Outline:
         for element, parent in zip(elements, self.parents, strict=True):
             number, tag = element.number, element.tag
             marks = (FRAME_WORDS & element.words) | (FRAME_TAGS & {tag})
-            holds_most = self._titles[number] and sizes[number] > 0.6 * sizes[0]
-            if mains[number] or (holds_most and "header" not in marks):
+            holds_most = sizes[number] > 0.6 * sizes[0] and "header" not in marks
+            if mains[number] or (self._titles[number] and (holds_most or tag == "article")):
                 marks = frozenset()
             heads_article = in_article[parent] and marks == {"header"}
             in_article[number] = in_article[parent] or tag in ("article", "main")
