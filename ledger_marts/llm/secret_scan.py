@@ -8,7 +8,6 @@ so a finding is reported where it stands in the original text.
 import binascii
 import bz2
 import html
-import io
 import lzma
 import re
 import unicodedata
@@ -153,8 +152,12 @@ def _unwrap(layer: _Layer, limit: int) -> Iterator[_Layer]:
     yield from _unescape(layer, "unicode", _UNICODE_ESCAPE, _unicode_character)
     for run in _BASE64_RUN.finditer(layer.text):
         yield from _from_base64(layer, run)
+    data = memoryview(layer.text.encode("latin-1", "replace"))
     for header in _ARCHIVE.finditer(layer.text):
-        yield from _decompress(layer, header, limit)
+        if unpacked := _decompress(header.lastgroup, data[header.start() :], limit + 1):
+            text = _as_text(unpacked) if len(unpacked) <= limit else None
+            trace = partial(_whole_region, (header.start(), len(data)))
+            yield _Layer(text, header.lastgroup, layer, trace)
 
 
 def _unescape(
@@ -223,22 +226,18 @@ def _whole_region(region: _Span, start: int, end: int) -> _Span:
     return region
 
 
-def _decompress(layer: _Layer, header: re.Match, limit: int) -> Iterator[_Layer]:
-    packed = layer.text[header.start() :].encode("latin-1", "replace")
+def _decompress(method: str, packed: memoryview, most: int) -> bytes:
+    """At ``most`` so many bytes, and none if the header was only a coincidence."""
     try:
-        if header.lastgroup == "zstd":
-            data = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(packed)).read(limit + 1)
-        elif header.lastgroup == "xz":
-            data = lzma.LZMADecompressor().decompress(packed, limit + 1)
-        elif header.lastgroup == "bzip2":
-            data = bz2.BZ2Decompressor().decompress(packed, limit + 1)
-        else:
-            data = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(packed, limit + 1)
+        if method == "zstd":
+            return zstandard.ZstdDecompressor().stream_reader(packed).read(most)
+        if method == "xz":
+            return lzma.LZMADecompressor().decompress(packed, most)
+        if method == "bzip2":
+            return bz2.BZ2Decompressor().decompress(packed, most)
+        return zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(packed, most)
     except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return
-    if data:
-        trace = partial(_whole_region, (header.start(), len(layer.text)))
-        yield _Layer(_as_text(data) if len(data) <= limit else None, header.lastgroup, layer, trace)
+        return b""
 
 
 def _as_text(data: bytes) -> str:
