@@ -32,15 +32,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and documents without a source are left alone. Repeated rows count as pages each.
     """
-    stripped = strip_boilerplate(docs)
-    rewritten = stripped.select(F.col("document").withField("text", F.col("text")).alias("document"))
-    return _recounted(rewritten.select("document.*"))
+    rewritten = F.col("document").withField("text", F.col("text")).alias("document")
+    return _recounted(strip_boilerplate(docs).select(rewritten).select("document.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose five-word shingles are linked by 0.8 or more.
 
-    Of repeated rows one stays. Documents without a word or without an id belong to no group and stay.
+    Of repeated rows one stays. Documents without a word or without an id belong to no group and
+    stay.
     """
     return keep_one_per_group(docs)
 
@@ -74,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus's documents, storing each result as Parquet in shared storage."""
+    """Apply the stages to a corpus's documents, each result stored as shared Parquet files."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
