@@ -43,7 +43,7 @@ class BiLstm:
         rate: float = 0.01,
         decay: float = 0.05,
     ) -> "BiLstm":
-        """Lower the cross entropy by Adam with weight decay and a falling rate. It is repeatable."""
+        """Lower the cross entropy by Adam with weight decay and a falling rate, repeatably."""
         random = np.random.default_rng(0)
         mean, square = ({n: np.zeros_like(w) for n, w in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1 if sequences else 0):
@@ -113,7 +113,8 @@ class BiLstm:
             running = np.count_nonzero(lengths > time)
             rows = firsts[:, :running] + time * strides
             state, cell = state[:, :running], cell[:, :running]
-            gates = projected[rows] @ weights["enter"] + state @ weights["recur"] + weights["gate_bias"]
+            gates = projected[rows] @ weights["enter"] + weights["gate_bias"]
+            gates += state @ weights["recur"]
             opened, offer = _sigmoid(gates[..., : 3 * size]), np.tanh(gates[..., 3 * size :])
             admit, keep, show = (opened[..., i * size : (i + 1) * size] for i in range(3))
             renewed = keep * cell + admit * offer

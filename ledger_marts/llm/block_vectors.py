@@ -59,7 +59,7 @@ class Outline:
         return totals
 
     def _find_frame(self, sizes: list[float]) -> list[bool]:
-        """Not frame: a wrapper of the whole content, whatever its name, and an article's headline."""
+        """Not frame: a wrapper of all content, whatever its name, and an article's headline."""
         elements = self.page.elements
         mains = self._sum_up([element.tag == "main" for element in elements])
         framed, in_article, in_head = ([False] * len(elements) for _ in range(3))
@@ -69,9 +69,9 @@ class Outline:
             holds_most = sizes[number] > 0.6 * sizes[0] and "header" not in marks
             if mains[number] or (self._titles[number] and (holds_most or tag == "article")):
                 marks = frozenset()
-            heads_article = in_article[parent] and marks == {"header"}
+            heads_article = in_article[parent] and marks == {"header"} and not framed[parent]
             in_article[number] = in_article[parent] or tag in ("article", "main")
-            in_head[number] = (heads_article and not framed[parent]) or (in_head[parent] and not marks)
+            in_head[number] = heads_article or (in_head[parent] and not marks)
             is_headline = in_head[number] and tag in _HEADINGS
             framed[number] = (framed[parent] or bool(marks)) and not is_headline
         return framed
@@ -101,7 +101,8 @@ def block_vectors(outlines: list[Outline]) -> np.ndarray:
         for element, parent in zip(outline.page.elements, outline.parents, strict=True):
             path[element.number] = path[parent] | _TAG_BITS.get(element.tag, 0)
             for word in element.words:
-                path[element.number] |= 1 << len(BLOCK_TAGS) + zlib.crc32(word.encode()) % NAME_BUCKETS
+                bucket = zlib.crc32(word.encode()) % NAME_BUCKETS
+                path[element.number] |= 1 << (len(BLOCK_TAGS) + bucket)
         whole = outline.prose[0] + 1
         for block in outline.page.blocks:
             number = block.element.number
@@ -116,8 +117,8 @@ def block_vectors(outlines: list[Outline]) -> np.ndarray:
             texts.append(block.text)
     figures = np.array(figures, np.float32).reshape(-1, _FIGURES)
     figures[:, 0] = np.log(figures[:, 0]).clip(max=8) / 4
-    parts = [2 * figures, _bits(paths, _PATH_SLOTS), _bits(leaves, len(BLOCK_TAGS)), _word_bags(texts)]
-    return np.hstack(parts, dtype=np.float32, casting="unsafe")
+    tags = _bits(paths, _PATH_SLOTS), _bits(leaves, len(BLOCK_TAGS))
+    return np.hstack([2 * figures, *tags, _word_bags(texts)], dtype=np.float32, casting="unsafe")
 
 
 def _bits(masks: list[int], count: int) -> np.ndarray:

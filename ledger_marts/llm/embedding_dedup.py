@@ -3,7 +3,8 @@
 Turned onto the principal axes, unit vectors differ most in their first coordinates. A product over
 those, plus the product of the norms of the rest, bounds the cosine from above, so most pairs are
 given up early. The same coordinates sort the vectors into tiles, and two tiles whose bounding boxes
-lie too far apart are never brought together. Any rotation gives the same links; this one is fastest.
+lie too far apart are never brought together. Any rotation gives the same links; this one is
+fastest.
 """
 
 import math
@@ -46,14 +47,14 @@ def embedding_groups(
     """Link the vectors of one label whose cosine, in double precision, is ``threshold`` or more.
 
     Each ``vec_id`` gets its ``n_links``, the least id that links reach as ``component_id``, and is
-    ``kept`` if that is itself. Equal vectors are compared once and a task passes on only a count and
-    an edge per vector, so no group of copies is expanded into pairs. A label of any size is cut into
-    tiles of bounded size.
+    ``kept`` if that is itself. Equal vectors are compared once and a task passes on only a count
+    and an edge per vector, so no group of copies is expanded into pairs. A label of any size is cut
+    into tiles of bounded size.
 
     A vector links with nothing if its label or id is null, or it is null, empty or zero, or holds a
-    null, NaN or infinity. Vectors of different lengths do not link. Ids are integers; rows that share
-    one are one vector, the greatest by label and value. Rows without an id are each kept. Other
-    columns are ignored, and an empty table gives an empty result.
+    null, NaN or infinity. Vectors of different lengths do not link. Ids are integers; rows that
+    share one are one vector, the greatest by label and value. Rows without an id are each kept.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
@@ -97,7 +98,7 @@ def embedding_groups(
 
 
 def _compare_tiles(classes: DataFrame, size: int, threshold: float) -> DataFrame:
-    """For each pair of tiles in which a ``node`` has ``links``, their number and its ``root`` there."""
+    """A ``node``'s number of ``links`` and its ``root`` in each pair of tiles where it has any."""
     dimension = classes.select(F.mode("dimension")).first()[0] or 1
     usual = classes.where(F.col("dimension") == dimension).select("vector")
     moments = add_up(usual, partial(_second_moments, dimension), dimension**2)
@@ -118,14 +119,17 @@ def _compare_tiles(classes: DataFrame, size: int, threshold: float) -> DataFrame
         tiled.drop("lead")
         .join(materialize(_tiles_in_reach(tiled, reach)), [*_GROUP, "tile"])
         .groupBy(*_GROUP, "low", "high")
-        .applyInArrow(lambda tiles: comparison.link(tiles), "node bigint, links bigint, root bigint")
+        .applyInArrow(
+            lambda tiles: comparison.link(tiles), "node bigint, links bigint, root bigint"
+        )
     )
 
 
 def _tiles_in_reach(tiled: DataFrame, reach: float) -> DataFrame:
     """Each ``tile`` of each pair ``low`` <= ``high`` whose boxes are within ``reach``."""
     sides = (f"struct(min(lead[{i}]) AS min, max(lead[{i}]) AS max)" for i in range(BOX_AXES))
-    boxes = materialize(tiled.groupBy(*_GROUP, "tile").agg(F.expr(f"array({', '.join(sides)}) AS box")))
+    box = F.array(*map(F.expr, sides)).alias("box")
+    boxes = materialize(tiled.groupBy(*_GROUP, "tile").agg(box))
     gaps = "zip_with(box, other, (a, b) -> pow(greatest(a.min - b.max, b.min - a.max, 0D), 2))"
     return (
         boxes.repartition(shuffle_tasks(boxes))
@@ -201,7 +205,8 @@ class _Comparison:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of two blocks that stay within reach of the threshold, with their cosines.
 
-        A quarter of the axes is added at a time. A vector leaves once none of its pairs can make it.
+        A quarter of the axes is added at a time. A vector leaves once none of its pairs can make
+        it.
         """
         partial_sums = np.zeros((len(left), len(right)))
         for start, end in pairwise(np.unique(np.linspace(0, turned.shape[1], 5, dtype=int))):

@@ -1,10 +1,10 @@
-"""Join linked items within one task, so that it passes on one edge per item instead of all links."""
+"""Join linked items within a task, so that it passes on one edge per item and not all links."""
 
 import numpy as np
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Link ``left[i]`` with ``right[i]``. ``roots`` maps each position to the least in its group."""
+    """Link ``left[i]`` with ``right[i]``. ``roots`` gives each position its group's least."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

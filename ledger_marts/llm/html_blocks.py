@@ -1,4 +1,4 @@
-"""A web page as a sequence of leaf blocks: runs of visible text, each with its place in the tree."""
+"""A web page as a sequence of leaf blocks: runs of visible text with their places in the tree."""
 
 import re
 from collections import Counter
@@ -11,9 +11,12 @@ BLOCK_TAGS = tuple(
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header label li main menu nav ol p pre
     section summary table td th tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 
 # Tags, and words in a class, id or role, by which authors mark the frame and the content of a page.
@@ -37,7 +40,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, numbered in page order, with the ``words`` of its class, id and role."""
+    """A block-level element, numbered in page order, with the ``words`` that name it."""
 
     number: int
     tag: str
@@ -47,7 +50,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text directly in an ``element``, reached from the last block by ``ups`` and then ``downs``."""
+    """Text directly in an ``element``, reached from the last block by ``ups`` and ``downs``."""
 
     text: str
     linked_share: float
@@ -132,6 +135,6 @@ def _naming_words(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop") and value:
             words += _NAME_WORD.findall(value)
-        elif name == "hidden" or (name == "style" and "display:none" in str(value).replace(" ", "")):
+        elif name == "hidden" or (name == "style" and re.search("display: *none", value or "")):
             words.append("hidden")
     return frozenset(map(str.lower, words))

@@ -55,7 +55,8 @@ def strip_boilerplate(
 
     ``n_lines`` and ``n_dropped`` count its lines before and those that went. Lines end at line
     feeds and are compared without the white space around them; those that stay are not changed.
-    Blank lines and lines exactly at the ratio stay. A page of nothing but boilerplate becomes empty.
+    Blank lines and lines exactly at the ratio stay. A page of nothing but boilerplate becomes
+    empty.
 
     A null text stays null and has no lines; like an empty one it counts as a page. A page without a
     host is left alone. Ids are not used, and repeated rows are separate pages. Texts of any length

@@ -51,9 +51,10 @@ class BlockLabeller:
         pages = [Page(source) for source in sources.to_pylist()]
         lengths = [len(page.blocks) for page in pages]
         is_main = self.network.logits(block_vectors(list(map(Outline, pages))), lengths) > 0
+        per_page = np.split(is_main, np.cumsum(lengths)[:-1])
         texts = (
             " ".join(block.text for block in compress(page.blocks, verdicts))
-            for page, verdicts in zip(pages, np.split(is_main, np.cumsum(lengths)[:-1]), strict=True)
+            for page, verdicts in zip(pages, per_page, strict=True)
         )
         return pa.array(texts, pa.string())
 
@@ -88,8 +89,8 @@ def _examples(layouts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             for outline, labels in _labelled(Page(row["html"]), layouts, Random(row["draw"])):
                 middle = slice(MAX_TRAINING_BLOCKS // 2, -MAX_TRAINING_BLOCKS // 2)
                 vectors = np.delete(block_vectors([outline]), middle, axis=0).astype(np.float16)
-                labels = np.delete(labels, middle)
-                yield pa.record_batch({"vectors": [vectors.tobytes()], "labels": [labels.tobytes()]})
+                kept = np.delete(labels, middle)
+                yield pa.record_batch({"vectors": [vectors.tobytes()], "labels": [kept.tobytes()]})
 
 
 def _labelled(page: Page, layouts: int, random: Random) -> Iterator[tuple[Outline, list[bool]]]:

@@ -71,7 +71,7 @@ def pack(
 
 
 def assemble(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """Each sequence of :func:`pack`: its ``ids``, padded to the window, and its pieces' ``lengths``."""
+    """Each packed sequence: its ``ids``, padded to the window, and its pieces' ``lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
@@ -105,13 +105,14 @@ def _rank_by_length(pieces: DataFrame, histogram: dict[int, int], window: int) -
     per length, which bounds the broadcast of their offsets.
     """
     per_lane = sum(histogram.values()) / (_LANES_PER_TASK * shuffle_tasks(pieces)) + 1
-    lanes = ", ".join(str(math.ceil(histogram.get(size, 1) / per_lane)) for size in range(window + 1))
-    laned = pieces.withColumn("lane", F.expr(f"pmod(hash(doc_id, start), array({lanes})[length])"))
+    lanes = (math.ceil(histogram.get(length, 1) / per_lane) for length in range(window + 1))
+    lane = f"pmod(hash(doc_id, start), array({', '.join(map(str, lanes))})[length])"
+    laned = pieces.withColumn("lane", F.expr(lane))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    offsets = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start", "ids"))
+    offsets = laned.groupBy("length", "lane").count().withColumn("earlier", earlier)
+    in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "start", "ids")
     return (
-        laned.withColumn("in_lane", in_lane)
+        laned.withColumn("in_lane", F.row_number().over(in_lane))
         .join(F.broadcast(offsets), ["length", "lane"])
         .withColumn("rank", F.expr("earlier + in_lane - 1"))
     )

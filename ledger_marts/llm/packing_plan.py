@@ -1,7 +1,7 @@
 """Decide which lengths share a sequence, from nothing but the histogram of lengths.
 
-After Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). The work depends
-on the window alone, not on the number of pieces.
+After Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). The work
+depends on the window alone, not on the number of pieces.
 """
 
 from collections import defaultdict
@@ -73,7 +73,8 @@ def fit_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
             break
         border = np.append(projection, -1.0)
         inverse = np.pad(inverse, (0, 1)) + np.outer(border, border / novelty)
-        active, values, usage = np.append(active, best), np.append(values, 0), np.vstack([usage, row])
+        active, values = np.append(active, best), np.append(values, 0)
+        usage = np.vstack([usage, row])
         while ((solution := inverse @ (usage @ target)) < 0).any():
             # Go towards the solution until the first count reaches zero, and drop that one.
             falling = np.flatnonzero(solution < 0)

@@ -133,7 +133,9 @@ SELF_EVIDENT = (
         "ip ipv4 address host client server login",
         "version release build section chapter",
     ),
-    Recognizer("card", "[0-9](?:[ -]?[0-9]){15,}+", _is_card(16, 19), 0.7, _CARD_WORDS, _CODE_WORDS),
+    Recognizer(
+        "card", "[0-9](?:[ -]?[0-9]){15,}+", _is_card(16, 19), 0.7, _CARD_WORDS, _CODE_WORDS
+    ),
     Recognizer(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(8, 15), 0.65, _PHONE_WORDS, _CODE_WORDS
     ),
@@ -237,7 +239,8 @@ def _score(before: Column, after: Column, recognizer: Recognizer) -> Column:
     context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
 
     def mentions(words: str) -> Column:
-        return context.rlike(rf"(?iu)(?<!\p{{L}})({words.replace(' ', '|')})(?!\p{{L}})").cast("int")
+        any_word = words.replace(" ", "|")
+        return context.rlike(rf"(?iu)(?<!\p{{L}})({any_word})(?!\p{{L}})").cast("int")
 
     moved = SUPPORT * mentions(recognizer.supporting) - DOUBT * mentions(recognizer.doubting)
     return F.round(F.least(recognizer.score + moved, F.lit(1.0)), 2)

@@ -76,20 +76,29 @@ def sentence_piece_ids(spark: SparkSession, corpus: str) -> DataFrame:
     return (
         read_table(spark, corpus, "documents")
         .select("doc_id", encoded)
-        .selectExpr("doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_ids", "encoded.lossless")
+        .selectExpr(
+            "doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_ids", "encoded.lossless"
+        )
     )
 
 
 def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     return pack(read_table(spark, corpus, "documents"), token_ids("text")).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
 def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's group, where nine tenths of their three-word shingles link two documents."""
-    return jaccard_groups(read_table(spark, corpus, "documents"), Similarity(width=3, threshold=0.9))
+    docs = read_table(spark, corpus, "documents")
+    return jaccard_groups(docs, Similarity(width=3, threshold=0.9))
 
 
 def near_duplicate_vectors(spark: SparkSession, corpus: str) -> DataFrame:
@@ -98,7 +107,7 @@ def near_duplicate_vectors(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    """Each document's toxicity, by a model that has seen no label of the ``held_out`` fifth."""
     docs = read_table(spark, corpus, "documents")
     held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
     model = train_toxicity(docs, read_table(spark, corpus, "labels").where(~held_out))
@@ -110,4 +119,4 @@ def page_main_text(spark: SparkSession, corpus: str) -> DataFrame:
     """Each page's article as plain text, without menus, adverts, comments and the like."""
     pages = read_table(spark, corpus, "pages")
     text = train_block_labeller(pages).main_text("html").alias("text")
-    return pages.select("page_id", "url", text).withColumn("n_chars", F.expr("bigint(length(text))"))
+    return pages.select("page_id", "url", text).selectExpr("*", "bigint(length(text)) AS n_chars")

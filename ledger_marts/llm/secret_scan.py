@@ -68,7 +68,12 @@ _ANYTHING_TO_DO = "|".join(
 )
 _FINDINGS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "layers": pa.list_(pa.string())}
+        {
+            "kind": pa.string(),
+            "start": pa.int32(),
+            "end": pa.int32(),
+            "layers": pa.list_(pa.string()),
+        }
     )
 )
 
@@ -79,15 +84,15 @@ _Trace = Callable[[int, int], _Span]
 def secret_spans(text: Column | str, max_layer_bytes: int = MAX_LAYER_BYTES) -> Column:
     """The ``kind``, ``start`` and ``end`` of each secret, and the ``layers`` that it lay beneath.
 
-    Spans come by start, then in the order of ``PATTERNS``. Within one layer, those of a kind are the
-    leftmost matches that do not overlap. A span that several layers show is given once, for the
+    Spans come by start, then in the order of ``PATTERNS``. Within one layer, those of a kind are
+    the leftmost matches that do not overlap. A span that several layers show is given once, for the
     outermost. Inside compressed data, a span is the whole encoded region. Pass the result to
     ``spans.redact`` to mask it.
 
-    Nesting has no depth limit. Against bombs, one archive may unfold to ``max_layer_bytes``, and all
-    layers of a text to four times that plus 64 times its length. A region beyond that is not passed
-    over but reported as ``OVERSIZED``. Each text is scanned whole and on its own, without a shuffle;
-    a null or empty one has no spans.
+    Nesting has no depth limit. Against bombs, one archive may unfold to ``max_layer_bytes``, and
+    all layers of a text to four times that plus 64 times its length. A region beyond that is not
+    passed over but reported as ``OVERSIZED``. Each text is scanned whole and on its own, without a
+    shuffle; a null or empty one has no spans.
     """
     returns = "array<struct<kind: string, start: int, end: int, layers: array<string>>>"
     return vectorized(partial(_scan_all, limit=max_layer_bytes), whole_text(text), returns)
@@ -181,8 +186,11 @@ def _unescape(
         at = sources[part] + position - starts[part]
         return at, at + 1
 
+    def trace(start: int, end: int) -> _Span:
+        return source(start)[0], source(end - 1)[1]
+
     if parts and (text := "".join(parts) + layer.text[done:]):
-        yield _Layer(text, encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]))
+        yield _Layer(text, encoding, layer, trace)
 
 
 def _url_character(escape: str) -> str:

@@ -37,8 +37,8 @@ UNKNOWN_PENALTY = 10.0
 class PieceModel:
     """A unigram or BPE model without user-defined pieces, as column functions.
 
-    Each text is encoded whole and on its own, whatever its length, without a shuffle. Null and empty
-    texts have no ids. No ids are added to mark the beginning or the end.
+    Each text is encoded whole and on its own, whatever its length, without a shuffle. Null and
+    empty texts have no ids. No ids are added to mark the beginning or the end.
     """
 
     content: bytes = field(repr=False)
@@ -126,7 +126,8 @@ class Lattice:
             if meeting is not committed:
                 yield from _commit(meeting)
                 committed = meeting
-            # Paths can stay apart all through a run of one letter; looking less often keeps it linear.
+            # Paths can stay apart all through a run of one letter; looking less often keeps it
+            # linear.
             next_check = end + (end - committed[0]) // self._longest
         yield from _commit(best)
 
@@ -180,9 +181,9 @@ class _Codec:
             self._bridged[pair] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """All paths meet wherever no piece bridges two bytes, so such segments are searched once."""
-        normal = [self._model.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        encoded = [text.encode() for text in normal]
+        """All paths meet where no piece bridges two bytes, so such segments are searched once."""
+        normal = map(self._model.normalize, texts.to_pylist())
+        encoded = [text.replace(SPACE_MARK, " ").encode() for text in normal]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         bounds = np.cumsum([0, *map(len, encoded)])
         is_cut = np.ones(len(data) + 1, bool)
@@ -191,7 +192,8 @@ class _Codec:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        packed = as_bytes(self._segments(pa.ListArray.from_arrays(cuts.searchsorted(bounds), segments)))
+        per_text = pa.ListArray.from_arrays(cuts.searchsorted(bounds), segments)
+        packed = as_bytes(self._segments(per_text))
         ids = np.frombuffer(b"".join(packed), np.int32)
         bounds = np.cumsum([0, *map(len, packed)]) // ID_BYTES
         if not self._byte_ids:

@@ -20,7 +20,7 @@ def folded_words(texts: pa.Array) -> Words:
 def shingle_sets(
     texts: pa.Array, width: int, commonness: np.ndarray | None = None
 ) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words; a shorter text is one run, a blank one has none.
+    """Each text's distinct runs of ``width`` words; a shorter text is one run, a blank one none.
 
     ``commonness`` grades words from 0 to 63, by their hashes modulo its length. If it is given, a
     shingle's top byte grades the shingle, so that rare ones sort first. Its rarest word counts

@@ -1,4 +1,4 @@
-"""Built-in expressions over arrays of spans: structs with a ``kind``, a ``start`` and an ``end``."""
+"""Built-in expressions over arrays of spans: structs with ``kind``, ``start`` and ``end``."""
 
 from collections.abc import Callable, Sequence
 

@@ -32,7 +32,7 @@ def _encode(vocabulary: bytes, texts: pa.Array) -> pa.Array:
 
 @lru_cache(maxsize=1)
 def _load(vocabulary: bytes) -> Callable[[pa.Array], pa.Array]:
-    """A tokenizer that drops white space is given each distinct word once, any other whole texts."""
+    """A tokenizer that drops white space gets each distinct word once, any other whole texts."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(vocabulary)

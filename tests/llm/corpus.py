@@ -22,7 +22,9 @@ def prose(seed: int, words: int) -> str:
     """Invented words, which practically never form the same run twice."""
     random = Random(seed)
     syllables = "ba ko ri ne tu mä lo si da fe gu pé".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

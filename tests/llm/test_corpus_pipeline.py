@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from ledger_marts.sources.folders import materialize
 from tests.helpers import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+    write_documents,
+)
 from tests.llm.test_packing import assert_gapless, plain_ids
 
 
@@ -16,7 +23,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_left(spark, tmp_path)
     banner, story = prose(100, 60), prose(101, 120)
     left = {i: prose(i, 40) for i in range(10)} | {10: story, 11: f"{prose(102, 30)} [EMAIL]"}
     left[12] = prose(103, 20_000)
-    rows = [(i, f"{banner}\n{text.replace('[EMAIL]', 'a@example.org')}", "a") for i, text in left.items()]
+    rows = [
+        (i, f"{banner}\n{text.replace('[EMAIL]', 'a@example.org')}", "a")
+        for i, text in left.items()
+    ]
     # Only without the banner is the first of these near enough to the story.
     rows += [(20, edited(story, 1, 1), "b"), (21, "too short", "b"), (22, None, None), rows[0]]
 

@@ -22,7 +22,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     random = np.random.default_rng(7)
     centres = random.normal(size=(300, 24)) * np.geomspace(4, 0.5, 24)
     picks = np.concatenate([np.zeros(700, int), random.integers(300, size=1700)])
-    vectors = centres[picks] + random.normal(size=(2400, 24)) * random.choice([0, 0.3, 0.6], (2400, 1))
+    spreads = random.choice([0, 0.3, 0.6], (2400, 1))
+    vectors = centres[picks] + random.normal(size=(2400, 24)) * spreads
     ids, labels = random.permutation(2400).tolist(), random.choice(3, 2400, p=[0.8, 0.19, 0.01])
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -37,11 +37,13 @@ def shingles(text: str | None, width: int) -> frozenset:
 def all_links(sets: dict[int, frozenset], threshold: float) -> dict[tuple[int, int], float]:
     pairs = ((a, b) for a, b in combinations(sorted(sets), 2) if not sets[a].isdisjoint(sets[b]))
     ratios = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: float(ratio) for pair, ratio in ratios.items() if ratio >= Fraction(str(threshold))}
+    return {
+        pair: float(ratio) for pair, ratio in ratios.items() if ratio >= Fraction(str(threshold))
+    }
 
 
 def tangled_corpus() -> list[tuple[int, str | None]]:
-    """Families of edited copies, a shared passage, cut-off copies and tiny texts, in random order."""
+    """Families of edited copies, a shared passage, cut-off copies and tiny texts, shuffled."""
     random = Random(6)
     texts = [*ODD_TEXTS, "X", "x  ", "É x", "é x", "x y", "y x", "x y x y x y x", "y x y x y x y"]
     for family, (members, words) in enumerate([(120, 130), (30, 60), (12, 400), (2, 30_000)]):
@@ -100,7 +102,12 @@ TOKEN_SETS = st.sets(st.integers(0, 25), min_size=1)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(TOKEN_SETS, min_size=1, max_size=30), TOKEN_SETS, st.integers(1, 12), st.integers(0, 30))
+@given(
+    st.lists(TOKEN_SETS, min_size=1, max_size=30),
+    TOKEN_SETS,
+    st.integers(1, 12),
+    st.integers(0, 30),
+)
 def test_divide_skip_finds_every_set_with_enough_overlap(sets, query, least, before):
     arrays = [np.array(sorted(tokens), np.uint64) for tokens in [*sets, query]]
     found, overlaps = InvertedLists(arrays[:-1]).search(arrays[-1], least, before)
@@ -113,6 +120,8 @@ def test_partners_meet_often_enough_even_if_all_their_own_shingles_come_first(th
     similarity = Similarity(threshold=threshold)
     for large in range(1, 250):
         for small in range(similarity.least_overlap(large), large + 1):
-            shared = next(n for n in range(small + 1) if n >= similarity.least_overlap(large + small - n))
+            shared = next(
+                n for n in range(small + 1) if n >= similarity.least_overlap(large + small - n)
+            )
             meetings = min(similarity.listed(size) - (size - shared) for size in (large, small))
             assert meetings >= max(map(similarity.least_meetings, (large, small)))

@@ -72,7 +72,8 @@ def test_odd_pages(spark, labeller):
 @pytest.mark.parametrize("rows", [[], [(None,), ("",), ("",), ("<br>",)]])
 def test_training_needs_no_text(spark, rows):
     pages = with_clashing_columns(frame(spark, {"html": "string"}, rows))
-    assert rows_of(pages.select(train_block_labeller(pages).main_text("html"))) == [("",)] * len(rows)
+    texts = pages.select(train_block_labeller(pages).main_text("html"))
+    assert rows_of(texts) == [("",)] * len(rows)
 
 
 @pytest.mark.parametrize(

@@ -47,7 +47,9 @@ def assert_gapless(pieces: list[Row], window: int) -> int:
 @pytest.mark.parametrize("path", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(spark, path):
     random = Random(5)
-    bits = [" ", "\n", "\x85", "\x1c", "'s", "'", "It", "e", "\u0301", "12", "!", "Σ", "<|endoftext|>"]
+    bits = [
+        " ", "\n", "\x85", "\x1c", "'s", "'", "It", "e", "\u0301", "12", "!", "Σ", "<|endoftext|>"
+    ]
     texts = [*ODD_TEXTS, *("".join(random.choices(bits, k=20)) for _ in range(300))]
     assert evaluate(spark, texts, token_ids("text", path)) == plain_ids(texts, path)
 
@@ -82,7 +84,9 @@ def test_odd_rows_and_a_flood_of_one_length_are_all_placed(spark):
     pieces = packed.collect()
     sequences = assert_gapless(pieces, 16)
     whole = zip(rows, plain_ids([text for _, text in rows]), strict=True)
-    expected = [(row[0], i // 4, ids[i : i + 64]) for row, ids in whole for i in range(0, len(ids), 64)]
+    expected = [
+        (row[0], i // 4, ids[i : i + 64]) for row, ids in whole for i in range(0, len(ids), 64)
+    ]
     assert Counter((p.doc_id, p.start, bytes(p.ids)) for p in pieces) == Counter(expected)
 
     built = {row.sequence_id: row for row in assemble(packed, window=16, pad_id=7).collect()}
@@ -99,7 +103,9 @@ def test_an_empty_table_has_no_pieces(spark):
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.sampled_from([1, 2, 7, 30, 300]), st.data())
 def test_a_plan_has_a_place_for_exactly_every_piece(window, data):
-    histogram = data.draw(st.dictionaries(st.integers(1, window), st.integers(1, 10**11), max_size=9))
+    histogram = data.draw(
+        st.dictionaries(st.integers(1, window), st.integers(1, 10**11), max_size=9)
+    )
     placed = Counter()
     for runs, count in plan_sequences(histogram, window):
         assert count > 0 and 0 < sum(length * pieces for length, pieces in runs) <= window

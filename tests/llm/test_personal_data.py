@@ -38,7 +38,9 @@ def plain_report(doc_id: int, text: str | None) -> tuple:
 
 def test_report_equals_plain_expressions_and_runs_no_python(spark, tmp_path):
     random = Random(2)
-    bits = ["a", "b.c", "@", "@x.org", ".", "-", " ", "+", "+1 ", "(", ")", "😀", "é", "\n", "_", "0"]
+    bits = [
+        "a", "b.c", "@", "@x.org", ".", "-", " ", "+", "+1 ", "(", ")", "😀", "é", "\n", "_", "0"
+    ]
     bits += ["255", "256", "10.0.1", ".007", ".1", "4111 1111 1111 1111", "5555", "4444", "9" * 12]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3." + "9" * 30]
     texts += ["".join(random.choices(bits, k=30)) for _ in range(600)]

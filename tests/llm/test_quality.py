@@ -33,7 +33,9 @@ def plain_signals(text: str | None) -> dict[str, int]:
 
 def test_signals_equal_a_plain_count(spark):
     random = Random(1)
-    noise = ["".join(random.choices(["a ", "b ", "a\n", "é# "], [9, 3, 3, 1], k=n)) for n in range(80)]
+    noise = [
+        "".join(random.choices(["a ", "b ", "a\n", "é# "], [9, 3, 3, 1], k=n)) for n in range(80)
+    ]
     run = prose(0, 8)
     texts = [*ODD_TEXTS, *noise, "a " * 8, "a " * 9, run, run, f"{run} x {run}", "a\n \n \na\r\na"]
     texts.append(f"{run}\n{prose(1, 200_000)}\n{run}")
@@ -42,13 +44,17 @@ def test_signals_equal_a_plain_count(spark):
 
 def hosts(**pages: tuple[int, int]) -> list[tuple]:
     """For each host, so many sound pages and so many that are too short."""
-    texts = [(host, words) for host, (good, bad) in pages.items() for words in [30] * good + [5] * bad]
+    texts = [
+        (host, words) for host, (good, bad) in pages.items() for words in [30] * good + [5] * bad
+    ]
     return [(i, prose(i, words), host) for i, (host, words) in enumerate(texts)]
 
 
 def test_a_farm_is_rejected_but_a_small_unlucky_host_is_not(spark, tmp_path):
     rows = hosts(a=(90, 10), b=(95, 5), c=(85, 15), d=(90, 10), farm=(8, 72), unlucky=(1, 3))
-    rows += [(1000, prose(1000, 30), None), (1001, None, None), (1002, "x| " * 5 + prose(2, 15), "a")]
+    rows += [
+        (1000, prose(1000, 30), None), (1001, None, None), (1002, "x| " * 5 + prose(2, 15), "a")
+    ]
     folder = write_documents(tmp_path, rows)
     assert_matches_sql(quality_verdicts(spark, folder), folder, statement("quality_verdicts"))
 

@@ -22,7 +22,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, evaluate, prose, write_docume
 
 SECRET = "password=made-up-value"
 PLAIN = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }
@@ -45,7 +47,9 @@ def plain_report(doc_id: int, text: str | None) -> tuple:
 
 def test_report_equals_plain_expressions(spark, tmp_path):
     random = Random(3)
-    bits = ["Token", "API_KEY", "to\u212aen", "secret=", "=", ": ", '"', " ", "😀", "\n", "%41", "abc"]
+    bits = [
+        "Token", "API_KEY", "to\u212aen", "secret=", "=", ": ", '"', " ", "😀", "\n", "%41", "abc"
+    ]
     bits += ["AKIA", "MADEUP000000", "0123456789abcdef"] * 2
     texts = [*ODD_TEXTS, f"{prose(1, 200_000)} {SECRET}"]
     texts += ["".join(random.choices(bits, k=25)) for _ in range(600)]
@@ -93,7 +97,9 @@ def test_only_the_secret_part_of_an_encoded_text_is_masked(spark):
 def test_a_bomb_is_reported_and_harmless_encodings_are_not(spark):
     bomb = base64(gzip.compress(bytes(200_000)))
     harmless = f"100%25 {base64(prose(1, 50))} \\ud800 &#0; {base64(Random(1).randbytes(3000))}"
-    found = evaluate(spark, [bomb, harmless, "\u200b"], secret_spans("text", max_layer_bytes=50_000))
+    found = evaluate(
+        spark, [bomb, harmless, "\u200b"], secret_spans("text", max_layer_bytes=50_000)
+    )
     oversized = {"kind": "oversized", "start": 0, "end": len(bomb), "layers": ["base64", "gzip"]}
     assert found == [[oversized], [], []]
 

@@ -11,7 +11,9 @@ from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, evaluate, prose, write_documents
 
 # Sums of these are exact in single precision, so equally good paths really tie.
-SCORES = {"▁": -2, "a": -2, "b": -2.5, "c": -4, "aa": -3, "ab": -4.5, "▁a": -3, "bab": -5, "abcx": -1}
+SCORES = {
+    "▁": -2, "a": -2, "b": -2.5, "c": -4, "aa": -3, "ab": -4.5, "▁a": -3, "bab": -5, "abcx": -1
+}
 
 
 def unigram_model() -> PieceModel:
@@ -24,7 +26,9 @@ def unigram_model() -> PieceModel:
         return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     pieces = piece("<unk>", 0, kind=2) + b"".join(piece(*entry) for entry in SCORES.items())
-    return PieceModel(pieces + field(2, b"\x18\x01") + field(3, field(1, b"identity") + b"\x20\x00"))
+    return PieceModel(
+        pieces + field(2, b"\x18\x01") + field(3, field(1, b"identity") + b"\x20\x00")
+    )
 
 
 def noise(alphabet: str) -> list[str]:
@@ -35,7 +39,10 @@ def noise(alphabet: str) -> list[str]:
 @pytest.mark.parametrize(
     ("load", "texts"),
     [
-        (PieceModel.from_file, [*noise(" -=ab.\nelntи語"), " " * 301, "a" * 50_000, prose(1, 200_000)]),
+        (
+            PieceModel.from_file,
+            [*noise(" -=ab.\nelntи語"), " " * 301, "a" * 50_000, prose(1, 200_000)],
+        ),
         (unigram_model, [*noise("aaabbc x?"), "a" * 50_001, "?", "??"]),
     ],
 )
@@ -51,7 +58,9 @@ def test_decoding_gives_the_text_back(spark):
 
 
 def test_odd_ids_decode_to_something_defined(spark):
-    ids = spark.sql("VALUES (NULL), (array()), (array(1, 261, 2)), (array(261, NULL, -1, 99999, 200))")
+    ids = spark.sql(
+        "VALUES (NULL), (array()), (array(1, 261, 2)), (array(261, NULL, -1, 99999, 200))"
+    )
     texts = ids.select(PieceModel.from_file().decode("col1"))
     assert sorted(rows_of(texts)) == [("",), ("",), ("t",), ("t" + " \u2047 " * 3 + "\ufffd",)]
 

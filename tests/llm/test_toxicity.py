@@ -26,9 +26,8 @@ TRUTH = [(i, int(i % 4 == 0)) for i in range(200)]
 def test_held_out_documents_are_told_apart(spark):
     corpus = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     scored = toxicity_scores(spark, corpus).join(read_table(spark, corpus, "labels"), "doc_id")
-    hits, flagged, toxic = (
-        scored.where("held_out").selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
-    ).first()
+    sums = "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
+    hits, flagged, toxic = scored.where("held_out").selectExpr(*sums).first()
     assert hits / flagged > 0.95 and hits / toxic > 0.85
 
 
