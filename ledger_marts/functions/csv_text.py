@@ -5,7 +5,6 @@ not guess, so text is converted only after it has matched the exact form of its
 """
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -18,23 +17,23 @@ _FORMS = {
     "boolean": "(?i)true|false",
     "timestamp_ntz": "[0-9]{4}(-[0-9]{2}){2}[ T][0-9]{2}(:[0-9]{2}){2}([.][0-9]{1,6})?",
 }
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How files spell their values. Files have a header and are quoted as in RFC 4180.
 
-    ``date_format`` arranges ``yyyy``, ``MM`` and ``dd``. Without a ``line_separator`` it is
-    detected per file. ``multi_line`` allows line breaks inside values; a file that has any cannot
-    be split among tasks. Code pages need ``spark.sql.legacy.javaCharsets`` in the session.
+    ``date_format`` arranges ``yyyy``, ``MM`` and ``dd``. ``line_separator`` is that of exports;
+    a delivered record may end in LF or CRLF. Code pages need ``spark.sql.legacy.javaCharsets`` in
+    the session.
     """
 
     delimiter: str = ","
     encoding: str = "UTF-8"
     date_format: str = "yyyy-MM-dd"
     decimal_mark: str = "."
-    line_separator: str | None = None
-    multi_line: bool = True
+    line_separator: str = "\n"
 
     def __post_init__(self) -> None:
         if sorted(re.findall("yyyy|MM|dd|[^-./ ]", self.date_format)) != ["MM", "dd", "yyyy"]:
@@ -94,15 +93,35 @@ def to_text(column: str, data_type: str, csv: CsvFormat) -> Column:
     return text
 
 
-def split_line(line: str, names: Sequence[str], csv: CsvFormat) -> Column:
-    """One physical line as a struct of text fields, empty ones as null.
+def _field(csv: CsvFormat) -> str:
+    return f'(?:"{_QUOTED_TEXT}"|[^"{re.escape(csv.delimiter)}]*+)'
 
-    Gives null unless the line has exactly these fields in valid quoting. Spark's parser repairs
-    stray and unclosed quotes silently, so the shape is checked first.
+
+def opens_value(line: str, csv: CsvFormat) -> Column:
+    """Whether a line could start a record and end inside one of its quoted values."""
+    return F.col(line).rlike(rf'\A(?:{_field(csv)}{re.escape(csv.delimiter)})*+"{_QUOTED_TEXT}\z')
+
+
+def closes_value(line: str, csv: CsvFormat) -> Column:
+    """Whether a line could start inside a quoted value and end its record."""
+    return F.col(line).rlike(rf'\A{_QUOTED_TEXT}"(?:{re.escape(csv.delimiter)}{_field(csv)})*+\z')
+
+
+def split_record(record: str, count: int, csv: CsvFormat) -> Column:
+    """A record's fields, still quoted; null unless it is exactly so many in valid quoting.
+
+    Spark's own parser is not used here. It repairs stray and unclosed quotes without a word, and
+    gives some control characters a meaning of its own.
     """
-    delimiter = re.escape(csv.delimiter)
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{delimiter}]*+)'
-    shape = rf"\A{field}(?:{delimiter}{field}){{{len(names) - 1}}}\z"
-    schema = ", ".join(f"`{name}` string" for name in names)
-    fields = F.from_csv(line, schema, {"sep": csv.delimiter, "escape": '"'})
-    return F.when(F.col(line).rlike(shape), fields)
+    field, delimiter = _field(csv), re.escape(csv.delimiter)
+    shape = rf"\A{field}(?:{delimiter}{field}){{{count - 1}}}\z"
+    delimited = F.concat(record, F.lit(csv.delimiter))
+    quoted = F.regexp_extract_all(delimited, F.lit(f"({field}){delimiter}"), 1)
+    fields = F.when(F.col(record).contains('"'), quoted).otherwise(F.split(record, delimiter, -1))
+    return F.when(F.col(record).rlike(shape), fields)
+
+
+def unquote(field: str) -> str:
+    """SQL for the text of a field. Only an unquoted empty field is null."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inner}, nullif({field}, ''))"""

@@ -1,15 +1,17 @@
 """Send tables out as CSV files and take them back in, Form 101 above all."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.csv_text import CsvFormat
 from ledger_marts.functions.money import totals
 from ledger_marts.ledger.form101 import latest_version
 from ledger_marts.operators.compare import count_differences
+from ledger_marts.period import Period
 from ledger_marts.plans.quarantine import screen
-from ledger_marts.sources.csv_files import current_export, export_csv, import_csv
+from ledger_marts.sources.csv_files import export_csv, export_path, import_csv
 from ledger_marts.sources.feeds import FORM101_FEED
+from ledger_marts.sources.folders import staging_folder
 from ledger_marts.sources.tables import (
     FORM101,
     FORM101_IMPORTED,
@@ -19,22 +21,19 @@ from ledger_marts.sources.tables import (
 )
 from ledger_marts.sources.warehouse import Warehouse, WarehouseError
 
-EXPORT_FORMAT = CsvFormat(line_separator="\n")
+EXPORT_FORMAT = CsvFormat()
 
 
 def export_rows(rows: DataFrame, table: Table, folder: str, csv: CsvFormat = EXPORT_FORMAT) -> int:
     """Make a table's rows the folder's current export; return their number."""
-    sent = Observation()
-    counted = rows.select(*table.columns).observe(sent, F.count("*").alias("rows"))
-    export_csv(counted, folder, csv)
-    return sent.get["rows"]
+    return export_csv(rows.select(*table.columns), folder, csv)
 
 
 def read_export(
     spark: SparkSession, table: Table, folder: str, csv: CsvFormat = EXPORT_FORMAT
 ) -> DataFrame:
     """The rows of the folder's current export. A wrong header or a damaged record is an error."""
-    return import_csv(spark, current_export(spark, folder), table, csv)
+    return import_csv(spark, export_path(folder), table, csv)
 
 
 def import_table(
@@ -44,9 +43,16 @@ def import_table(
     return warehouse.overwrite(table, read_export(warehouse.spark, table, folder, csv))
 
 
-def export_form101(warehouse: Warehouse, folder: str) -> int:
-    """Export all stored periods of Form 101."""
-    return export_rows(warehouse.read(FORM101), FORM101, folder)
+def export_form101(warehouse: Warehouse, folder: str, period: Period | None = None) -> int:
+    """Export the stored Form 101 that has both ends of ``period``, or else all stored periods."""
+    return export_rows(_stored_report(warehouse, period), FORM101, folder)
+
+
+def _stored_report(warehouse: Warehouse, period: Period | None) -> DataFrame:
+    report = warehouse.read(FORM101)
+    if period is None:
+        return report
+    return report.where((report.period_start == period.start) & (report.period_end == period.end))
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,13 +62,14 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return records.groupBy(*FORM101_PERIOD).agg(F.count("*").alias("records"), *sums)
 
 
-def reimport_form101(warehouse: Warehouse, folder: str) -> int:
+def reimport_form101(warehouse: Warehouse, folder: str, period: Period | None = None) -> int:
     """Import an export into the second report table, and fail unless it equals the first.
 
-    The second table may hold further periods, from :func:`import_form101`; those are not compared.
+    ``period`` is as for the export. Further periods of the second table, such as those from
+    :func:`import_form101`, are not compared.
     """
     rows = import_table(warehouse, FORM101_IMPORTED, folder)
-    report = warehouse.read(FORM101)
+    report = _stored_report(warehouse, period)
     periods = report.select(*FORM101_PERIOD).distinct()
     copy = warehouse.read(FORM101_IMPORTED).join(periods, list(FORM101_PERIOD), "left_semi")
     if differences := count_differences(report, copy).count():
@@ -77,7 +84,8 @@ def import_form101(warehouse: Warehouse, path: str, strict: bool = False) -> int
 
     The latest file of a period replaces that period. Totals are stored as given, not recomputed.
     """
-    records = FORM101_FEED.read(warehouse.spark, path)
-    with screen(warehouse, FORM101_IMPORTED, records, strict) as delivery:
+    with staging_folder(warehouse.spark) as staging:
+        records = FORM101_FEED.read(warehouse.spark, path, staging)
+        delivery = screen(warehouse, FORM101_IMPORTED, records, strict)
         lines = latest_version(delivery.good.select(*FORM101_FEED.columns))
         return warehouse.overwrite(FORM101_IMPORTED, lines)

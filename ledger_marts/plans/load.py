@@ -5,21 +5,23 @@ skipped and returns None.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.conform import reject_unless
+from ledger_marts.operators.running import running
+from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.operators.upsert import latest_per_key
 from ledger_marts.period import Period
 from ledger_marts.plans.quarantine import screen
 from ledger_marts.plans.run_log import RunLog
 from ledger_marts.sources import folders
 from ledger_marts.sources.feeds import POSTING_FEED, Feed
-from ledger_marts.sources.text_lines import read_lines
 from ledger_marts.sources.warehouse import Warehouse
 
+_PAYMENT = ("posting_date", "debit_account_id", "credit_account_id", "amount")
 _SUMMARY = (
     "target_table string, rows_read bigint, rows_rejected bigint, rows_loaded bigint, "
     "rows_before bigint, rows_after bigint"
@@ -50,8 +52,9 @@ def load_records(
         return None
     with (
         log.step(_step_name(feed), table) as outcome,
-        screen(warehouse, table, feed.read(warehouse.spark, path), strict) as delivery,
+        folders.staging_folder(warehouse.spark) as staging,
     ):
+        delivery = screen(warehouse, table, feed.read(warehouse.spark, path, staging), strict)
         records = delivery.good.select(*feed.columns)
         latest = latest_per_key(records, table.keys, feed.order_by)
         outcome.rows_written = warehouse.upsert(table, feed.as_table_rows(latest))
@@ -69,7 +72,8 @@ def load_postings(
     """Replace the postings of ``period`` by those in the files.
 
     Postings have no key, and identical lines are separate payments. The files must therefore hold
-    the whole period: a day they leave out is emptied, and a line outside it is quarantined.
+    the whole period: a day they leave out is emptied, and a line outside it is quarantined. Files
+    carry no entry time or category, so a posting that comes again keeps those that it had.
     """
     log = log or RunLog(warehouse)
     if log.finished(_step_name(feed)):
@@ -78,14 +82,35 @@ def load_postings(
         log.step(_step_name(feed), feed.table) as outcome,
         folders.staging_folder(warehouse.spark) as staging,
     ):
-        parsed = feed.parse_lines(read_lines(warehouse.spark, path, staging, feed.csv.encoding))
-        records = reject_unless(parsed, period.covers("posting_date"), "outside_period")
-        with screen(warehouse, feed.table, records, strict) as delivery:
-            postings = feed.as_table_rows(delivery.good)
-            outcome.rows_written = warehouse.replace_days(feed.table, postings, period.days())
+        records = within_period(feed, period).read(warehouse.spark, path, staging)
+        delivery = screen(warehouse, feed.table, records, strict)
+        postings = feed.as_table_rows(delivery.good)
+        if redelivered := warehouse.days(feed.table).intersection(period.days()):
+            postings = _with_entries(delivery.good, warehouse.read_days(feed.table, redelivered))
+        outcome.rows_written = warehouse.replace_days(feed.table, postings, period.days())
     return LoadCounts(delivery.rows_read, delivery.rows_rejected, outcome.rows_written)
 
 
+def within_period(feed: Feed, period: Period) -> Feed:
+    """A feed of postings that also rejects those dated outside a period."""
+    dated = f"posting_date BETWEEN DATE '{period.start}' AND DATE '{period.end}'"
+    return replace(feed, checks={**feed.checks, "outside_period": dated})
+
+
+def _with_entries(lines: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Among equal payments, the n-th line takes the n-th stored entry; lines left over get none.
+
+    Entries without a time count last, so a second load pairs everything as the first did.
+    """
+    hot = HotKeys(lines.select(*_PAYMENT).union(replaced.select(*_PAYMENT)), _PAYMENT)
+    copy = {"copy": F.lit(1)}
+    flags = {"untimed": F.isnull("entered_at"), "unlabelled": F.isnull("category")}
+    order = ["untimed", "entered_at", "unlabelled", "category"]
+    entries = running(replaced.drop("narrative").withColumns(flags), _PAYMENT, order, copy, hot=hot)
+    numbered = running(lines, _PAYMENT, ["file_name", "line_no"], copy, hot=hot)
+    return numbered.join(entries, [*_PAYMENT, "copy"], "left")
+
+
 def load_sources(
     warehouse: Warehouse,
     sources: Mapping[Feed, str],

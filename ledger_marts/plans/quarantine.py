@@ -1,18 +1,16 @@
 """Separate a delivery's good records from the bad ones, which are kept for inspection."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.sources import folders
 from ledger_marts.sources.feeds import accepted, rejected
 from ledger_marts.sources.tables import QUARANTINE, Table
 from ledger_marts.sources.warehouse import Warehouse
 
 _CHECKSUM = "sum(IF(record IS NULL, NULL, CAST(xxhash64(file_name, record) AS decimal(20))))"
+_PLACE = ("file_path", "file_name", "line_no", "line_text", "crlf", "reject_reason")
 
 
 class BadDelivery(ValueError):
@@ -26,47 +24,44 @@ class Screened:
     rows_rejected: int
 
 
-@contextmanager
 def screen(
     warehouse: Warehouse,
     table: Table,
     records: DataFrame,
     strict: bool = False,
     delivery: str | None = None,
-) -> Iterator[Screened]:
-    """Parse validated ``records`` once, quarantine the bad ones and offer the good ones.
+) -> Screened:
+    """Quarantine the bad ones among stored ``records``, such as ``Feed.records`` gives.
 
     Bad records replace those of the same ``delivery``. By default that is a checksum of them, so
     loading the same files again quarantines nothing twice. With ``strict``, any bad record fails
     the load before the target is touched.
     """
-    with folders.staging_folder(warehouse.spark) as staging:
-        parsed, counts = folders.materialize_with(
-            _with_evidence(records),
-            staging,
-            read="count(*)",
-            rejected="count(reject_reason)",
-            checksum=f"md5(string({_CHECKSUM}))",
-        )
-        if counts["rejected"]:
-            delivery = delivery or counts["checksum"]
-            labels = {"target_table": F.lit(table.name), "delivery": F.lit(delivery)}
-            warehouse.overwrite(QUARANTINE, rejected(parsed).withColumns(labels))
-            if strict:
-                raise BadDelivery(
-                    f"{counts['rejected']} of {counts['read']} records for {table.name} are bad; "
-                    f"see delivery {delivery} in {QUARANTINE.name}"
-                )
-        yield Screened(accepted(parsed), counts["read"], counts["rejected"])
+    records = _with_evidence(records)
+    # Counting looks at every record, so a wrong header fails here, before anything is written.
+    read, bad, checksum = records.selectExpr(
+        "count(*)", "count(reject_reason)", f"md5(string({_CHECKSUM}))"
+    ).first()
+    if bad:
+        delivery = delivery or checksum
+        labels = {"target_table": F.lit(table.name), "delivery": F.lit(delivery)}
+        warehouse.overwrite(QUARANTINE, rejected(records).withColumns(labels))
+        if strict:
+            raise BadDelivery(
+                f"{bad} of {read} records for {table.name} are bad; "
+                f"see delivery {delivery} in {QUARANTINE.name}"
+            )
+    return Screened(accepted(records), read, bad)
 
 
 def _with_evidence(records: DataFrame) -> DataFrame:
     """Say where each record stood, as far as known, and keep the delivered text of bad ones.
 
-    That text is the physical line if there is one, or else the record's fields as JSON.
+    That text is the record as it stood in its file, or else its fields as JSON.
     """
-    text = "line_text" if "line_text" in records.columns else "to_json(record)"
-    evidence = {"record": F.expr(f"IF(reject_reason IS NOT NULL, {text}, NULL)")}
+    fields = "record" if "record" in records.columns else F.struct(*records.drop(*_PLACE).columns)
+    texts = ["line_text"] * ("line_text" in records.columns) + [F.to_json(fields)]
+    evidence = {"record": F.when(F.isnotnull("reject_reason"), F.coalesce(*texts))}
     unknown = {
         name: F.lit(None).cast(QUARANTINE.columns[name])
         for name in ("file_name", "line_no")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Writing a day costs a file however few its rows, so even small shuffles should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Lets feeds use code pages such as windows-1251.
     "spark.sql.legacy.javaCharsets": "true",
     # A close runs hundreds of small plans, many of them alike; keep their compiled code.

@@ -1,7 +1,6 @@
 """The SQL statements that keep Spark's catalog in step with a warehouse's folders."""
 
 import json
-from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -32,13 +31,15 @@ def was_created_at(spark: SparkSession, name: str, location: str) -> bool:
     )
 
 
-def list_days(spark: SparkSession, name: str) -> set[date]:
+def list_partitions(spark: SparkSession, name: str) -> set[str]:
+    """The values of a table's one partition column."""
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    return {date.fromisoformat(row.partition.partition("=")[2]) for row in listed}
+    return {row.partition.partition("=")[2] for row in listed}
 
 
-def empty_day(spark: SparkSession, name: str, table: Table, day: date) -> None:
-    partition = f"PARTITION ({table.day_column} = '{day}')"
+def empty_partition(spark: SparkSession, name: str, table: Table, value: object) -> None:
+    (column,) = table.partition_by
+    partition = f"PARTITION ({column} = {_literal(str(value))})"
     nothing = ", ".join(["NULL"] * (len(table.columns) - 1))
     # Dropping the partition alone would leave its rows for the next session to rediscover.
     spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nothing} WHERE false")

@@ -5,118 +5,111 @@ text is reserved as a null marker, so every value survives.
 """
 
 import re
-from collections.abc import Iterable
-from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from ledger_marts.functions.csv_text import CsvFormat, to_text
 from ledger_marts.operators.conform import conform, require
-from ledger_marts.operators.sizing import fits_one_task
 from ledger_marts.sources import folders
 from ledger_marts.sources.tables import Table
 
-# A file with line breaks inside values is read by one task, so files are kept moderate.
+# An exported file is read back by one task, so files are kept moderate.
 RECORDS_PER_FILE = 2_000_000
 
 # Spark's reader turns any text equal to its null marker into null, even quoted text. With a
 # marker that no file holds, only unquoted empty fields are left to become null.
 _UNUSED_TEXT = uuid4().hex
-_EXPORT_NAME = re.compile(r"export-(\d+)")
+# A null in a table of one column would be a blank line, which readers skip. This field follows it.
+_FILLER = "end_of_record"
+_EXPORT_FILE = re.compile(rf"part-.*\.csv|{folders.COMPLETE}")
 
 
 def _dialect(csv: CsvFormat) -> dict[str, str]:
     options = {"header": "true", "sep": csv.delimiter, "encoding": csv.encoding, "escape": '"'}
-    return options | ({"lineSep": csv.line_separator} if csv.line_separator else {})
+    return options | {"lineSep": csv.line_separator}
 
 
-def read_csv_text(
-    reader: DataFrameReader | DataStreamReader, path: str, names: Iterable[str], csv: CsvFormat
-) -> DataFrame:
-    """Records as text fields, with their ``file_name``, the ``record`` and a ``reject_reason``.
-
-    The reason is 'shape' for a wrong number of fields. A file whose header differs from ``names``
-    fails the read.
-    """
-    fields = [f"`{name}`" for name in names]
-    text = reader.options(**_dialect(csv)).csv(
-        path,
-        schema=", ".join(f"{name} string" for name in [*fields, "_malformed"]),
-        columnNameOfCorruptRecord="_malformed",
-        enforceSchema=False,
-        multiLine=csv.multi_line,
-        nullValue=_UNUSED_TEXT,
-    )
-    return text.selectExpr(
-        *fields,
-        "_metadata.file_name",
-        f"struct({', '.join(fields)}, _malformed) AS record",
-        "IF(_malformed IS NOT NULL, 'shape', NULL) AS reject_reason",
-    )
+def write_csv(rows: DataFrame, path: str, csv: CsvFormat = CsvFormat()) -> None:
+    """Write rows to a new folder, in parallel, as files that each start with a header."""
+    _writer(_as_text(rows, csv), csv).save(path)
 
 
-def split_if_possible(spark: SparkSession, path: str, csv: CsvFormat) -> CsvFormat:
-    """The format with ``multi_line`` off, if the files are large and turn out not to need it.
+def _as_text(rows: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Spark's writer turns a line feed inside a value into the line separator.
 
-    A value that spans lines leaves its first line with an odd number of quotes. Looking for such a
-    line is a cheap scan that all tasks share, however unevenly the files are sized.
+    With any separator but a line feed, such a value therefore fails the write.
     """
-    lines = spark.read.text(path)
-    if not csv.multi_line or csv.encoding != "UTF-8" or fits_one_task(lines):
-        return csv
-    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return replace(csv, multi_line=not lines.where(odd_quotes).isEmpty())
-
-
-def write_csv(rows: DataFrame, path: str, csv: CsvFormat = CsvFormat()) -> None:
-    """Write rows to a new folder, in parallel, as files that each start with a header.
-
-    Spark's writer turns a line feed inside a value into the line separator. With any separator but
-    a line feed, such a value therefore fails the write instead of being altered.
-    """
-    if csv.line_separator not in (None, "\n"):
+    if csv.line_separator != "\n":
         for name in (name for name, kind in rows.dtypes if kind == "string"):
             intact = F.expr(rf"contains(`{name}`, '\n') IS NOT TRUE")
             rows = require(rows, intact, F.lit(f"a line feed in {name} would not survive"))
     text = rows.select(*(to_text(name, kind, csv).alias(name) for name, kind in rows.dtypes))
-    text.write.options(
-        **_dialect(csv), **folders.MARK_COMPLETE, maxRecordsPerFile=RECORDS_PER_FILE
-    ).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return text.withColumn(_FILLER, F.lit(None).cast("string")) if len(text.columns) == 1 else text
 
 
-def export_csv(rows: DataFrame, folder: str, csv: CsvFormat = CsvFormat()) -> str:
-    """Make ``rows`` the folder's current export, in place of any earlier one; return its path.
+def _writer(text: DataFrame, csv: CsvFormat) -> DataFrameWriter:
+    return text.write.format("csv").options(
+        **_dialect(csv),
+        maxRecordsPerFile=RECORDS_PER_FILE,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
-    Each export has its own numbered subfolder and takes over only once it is complete. Recipients
-    never meet half an export, and what was sent before stays on record.
-    """
-    number = max(_exports(rows.sparkSession, folder), default=0) + 1
-    path = f"{folder}/export-{number:06d}"
-    write_csv(rows, path, csv)
-    return path
 
+def export_path(folder: str) -> str:
+    """The one subfolder that holds a folder's export."""
+    return f"{folder}/export=current"
 
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the latest complete export in a folder."""
-    for _, path in sorted(_exports(spark, folder).items(), reverse=True):
-        if folders.exists(spark, f"{path}/{folders.COMPLETE}"):
-            return path
-    raise FileNotFoundError(f"{folder} holds no complete export")
 
+def export_csv(rows: DataFrame, folder: str, csv: CsvFormat = CsvFormat()) -> int:
+    """Make ``rows`` the folder's export, in place of any earlier one; return their number.
 
-def _exports(spark: SparkSession, folder: str) -> dict[int, str]:
-    found = (_EXPORT_NAME.fullmatch(name) for name in folders.children(spark, folder))
-    return {int(match[1]): f"{folder}/{match[0]}" for match in found if match}
+    Spark overwrites :func:`export_path` as it does a partition of a table, once all rows are
+    written, so a failed export leaves the earlier one. Nothing else in the folder is touched, and
+    if that subfolder holds anything but an export, the job refuses to run.
+    """
+    path, sent = export_path(folder), Observation()
+    for name in folders.children(rows.sparkSession, path):
+        if not _EXPORT_FILE.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an export")
+    text = _as_text(rows, csv)
+    labelled = text.observe(sent, F.count("*").alias("rows")).withColumn("export", F.lit("current"))
+    _writer(labelled, csv).save(
+        folder, mode="overwrite", partitionBy="export", partitionOverwriteMode="dynamic"
+    )
+    if not sent.get["rows"]:
+        _writer(text.limit(0), csv).save(path, mode="overwrite")
+    return sent.get["rows"]
 
 
 def import_csv(
     spark: SparkSession, path: str, table: Table, csv: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Read files as rows of ``table``. Nulls are allowed; a malformed record fails the read."""
-    text = read_csv_text(spark.read, path, table.columns, csv)
-    records = conform(text, table.columns, csv, optional=table.columns)
+    """Read exported files, at any depth, as rows of ``table``.
+
+    Nulls are allowed. A wrong header or a malformed record fails the read.
+    """
+    names = [*table.columns, *[_FILLER] * (len(table.columns) == 1), "_malformed"]
+    fields = [f"`{name}`" for name in names]
+    text = spark.read.options(**_dialect(csv)).csv(
+        path,
+        schema=", ".join(f"{name} string" for name in fields),
+        # By default this is U+0000, which then vanishes from quoted text.
+        charToEscapeQuoteEscaping='"',
+        columnNameOfCorruptRecord="_malformed",
+        enforceSchema=False,
+        multiLine=True,
+        nullValue=_UNUSED_TEXT,
+        recursiveFileLookup=True,
+    )
+    placed = text.selectExpr(
+        *fields,
+        "_metadata.file_name",
+        f"struct({', '.join(fields)}) AS record",
+        "IF(_malformed IS NOT NULL, 'shape', NULL) AS reject_reason",
+    )
+    records = conform(placed, table.columns, csv, optional=table.columns)
     problem = F.format_string("bad %s in %s: %s", "reject_reason", "file_name", F.to_json("record"))
     return require(records, F.isnull("reject_reason"), problem).select(*table.columns)

@@ -1,16 +1,19 @@
 """Feeds: the CSV files that source systems deliver, and what makes their records good."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_marts.functions.csv_text import CsvFormat, split_line
+from ledger_marts.functions.csv_text import CsvFormat, split_record, unquote
 from ledger_marts.operators.conform import compute_once, conform
 from ledger_marts.sources import tables
-from ledger_marts.sources.csv_files import read_csv_text, split_if_possible
+from ledger_marts.sources.folders import materialize, scratch_folder
+from ledger_marts.sources.spanning_records import join_spanning
 from ledger_marts.sources.tables import Table
+from ledger_marts.sources.text_lines import number_lines, scan_lines, stream_lines
 
 # The sender's record number, where greater is newer, and the day on which the file was sent.
 ENVELOPE = {"seq": "bigint", "file_date": "date"}
@@ -30,6 +33,10 @@ class Feed:
     field must have the form of its type, or the narrower one in ``forms``, unless it is empty and
     ``optional``. A string without a form is free text. ``checks`` maps further reject reasons to
     SQL conditions that good records meet. Among records of one key the greatest ``order_by`` wins.
+
+    Each line is a record, unless the feed is ``multi_line``: then quoted text may hold line breaks.
+    A ``headed`` file must start with the header. ``""`` is empty text, or null if
+    ``empty_is_null``.
     """
 
     name: str
@@ -41,6 +48,9 @@ class Feed:
     omitted: tuple[str, ...] = ()
     envelope: Mapping[str, str] = field(default_factory=ENVELOPE.copy)
     order_by: str | None = "seq"
+    multi_line: bool = False
+    headed: bool = True
+    empty_is_null: bool = False
 
     @property
     def columns(self) -> dict[str, str]:
@@ -74,28 +84,73 @@ class Feed:
             )
         )
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The validated records of the files under ``path``."""
-        csv = split_if_possible(spark, path, self.csv)
-        return self.validate(read_csv_text(spark.read, path, self.columns, csv))
+    def read(self, spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+        """The :meth:`records` of the files under ``path``."""
+        return self.records(scan_lines(spark, path, self.csv.encoding), staging)
 
     def stream(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
-        """The records of files arriving in a folder, as text that is still to be validated."""
-        return read_csv_text(spark.readStream.options(**options), folder, self.columns, self.csv)
+        """The lines of files arriving in a folder; :meth:`records` reads each batch of them."""
+        return stream_lines(spark, folder, self.csv.encoding, **options)
+
+    def records(self, text: DataFrame, staging: str | None = None) -> DataFrame:
+        """Validated records, stored so that they are parsed once however often they are used.
+
+        ``text`` holds scanned lines, numbered lines, or records that are split into fields already.
+        Files of any size are split among tasks and read alike. A wrong header fails the read.
+        """
+        staging = staging or scratch_folder(text.sparkSession, "records")
+        if "line_text" not in text.columns:
+            return materialize(self.validate(text), f"{staging}/records")
+        if "line_no" in text.columns:
+            return materialize(_text_if_bad(self.parse_lines(text)), f"{staging}/records")
+        if self.multi_line:
+            lines = number_lines(text, staging)
+            whole = join_spanning(lines, self.csv, self._parse, f"{staging}/spanning")
+            return self.records(self._without_headers(whole), staging)
+        return self._without_headers(number_lines(_text_if_bad(self._parse(text)), staging))
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
-        """Validate each physical line on its own, so an unclosed quote cannot swallow the next.
+        """Validate each ``line_text`` on its own, so an unclosed quote cannot swallow the next.
 
         Empty lines and headers are skipped wherever they stand. Fields bind by position.
         """
-        names = list(self.columns)
-        records = lines.where(~F.col("line_text").isin("", self.header))
-        split = compute_once(records, {"fields": split_line("line_text", names, self.csv)})
-        return self.validate(
-            split.selectExpr(
-                *lines.columns, "fields.*", "IF(fields IS NULL, 'shape', NULL) AS reject_reason"
-            )
-        )
+        return self._parse(lines.where(~F.col("line_text").isin("", self.header)))
+
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        """Of a malformed record, the envelope is still read if possible, to say which it is."""
+
+        def text(place: int, name: str) -> str:
+            raw = f"_fields[{place}]"
+            if name in self.envelope:
+                delimiter = f"decode(X'{self.csv.delimiter.encode().hex()}', 'UTF-8')"
+                raw = f"coalesce({raw}, split_part(line_text, {delimiter}, {place + 1}))"
+            return f"nullif({unquote(raw)}, '')" if self.empty_is_null else unquote(raw)
+
+        cut = split_record("line_text", len(self.columns), self.csv)
+        split = compute_once(lines, {"_fields": cut})
+        fields = (f"{text(place, name)} AS `{name}`" for place, name in enumerate(self.columns))
+        no_record = F.isnull("_fields") | (F.col("line_text") == "") | self._is_header()
+        shape = F.when(no_record, "shape").alias("reject_reason")
+        return self.validate(split.select(*lines.columns, *map(F.expr, fields), shape))
+
+    def _is_header(self) -> Column:
+        """Where the header is checked, its names may be quoted or in another case."""
+        if not self.headed:
+            return F.col("line_text") == self.header
+        names = (f'"?{re.escape(name)}"?' for name in self.columns)
+        return F.col("line_text").rlike(rf"(?i)\A{re.escape(self.csv.delimiter).join(names)}\z")
+
+    def _without_headers(self, rows: DataFrame) -> DataFrame:
+        is_header = F.coalesce(self._is_header(), F.lit(False))
+        problem = F.format_string("%s does not start with %s", "file_name", F.lit(self.header))
+        misplaced = F.lit(self.headed) & (F.col("line_no") == 1) & ~is_header
+        is_record = ~is_header & ~F.col("line_text").eqNullSafe("")
+        return rows.where(F.when(misplaced, F.raise_error(problem)).otherwise(is_record))
+
+
+def _text_if_bad(records: DataFrame) -> DataFrame:
+    text = F.expr("IF(reject_reason IS NOT NULL, line_text, NULL)")
+    return records.withColumn("line_text", text).drop("record")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -121,11 +176,13 @@ CHART_FEED = Feed(
     tables.CHART,
     forms={"ledger_account": CHART_NODE, "parent_account": CHART_NODE},
     optional=("parent_account",),
+    multi_line=True,
 )
 ACCOUNT_FEED = Feed(
     "accounts",
     tables.ACCOUNTS,
     forms={"account_id": ID, "ledger_account": LEDGER_ACCOUNT, "side": SIDE, "currency_id": ID},
+    multi_line=True,
 )
 BALANCE_FEED = Feed("balances", tables.SNAPSHOTS, forms={"account_id": ID})
 POSTING_FEED = Feed(
@@ -135,6 +192,8 @@ POSTING_FEED = Feed(
     omitted=("entered_at", "category"),
     envelope={},
     order_by=None,
+    headed=False,
+    empty_is_null=True,
 )
 FORM101_FEED = Feed(
     "form101",

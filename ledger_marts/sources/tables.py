@@ -8,15 +8,19 @@ from ledger_marts.functions.money import AMOUNT, TOTAL
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's ``schema.name``, its columns with their Spark types, its key and its layout."""
+    """A table's ``schema.name``, its columns with their Spark types, its key and its layout.
+
+    Within a partition, rows are stored in the order of ``cluster_by``, so that filters can skip.
+    """
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        unknown = {*self.keys, *self.partition_by} - set(self.columns)
+        unknown = {*self.keys, *self.partition_by, *self.cluster_by} - set(self.columns)
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
 
@@ -85,6 +89,35 @@ POSTINGS = Table(
     },
     partition_by=("posting_date",),
 )
+CURRENCY_LEGS = Table(
+    "ds.ft_currency_leg_f",
+    {
+        "posting_date": "date",
+        "account_id": "bigint",
+        "leg": "string",
+        "amount": AMOUNT,
+        "amount_in_currency": AMOUNT,
+    },
+    partition_by=("posting_date",),
+)
+CURRENCY_SNAPSHOTS = Table(
+    "ds.ft_currency_balance_f",
+    {"on_date": "date", "account_id": "bigint", "balance_in_currency": AMOUNT},
+    keys=("on_date", "account_id"),
+    partition_by=("on_date",),
+)
+FILING_RULES = Table(
+    "ds.md_filing_rule_d",
+    {
+        "ledger_account": "string",
+        "chapter": "string",
+        "required_side": "string",
+        "allow_foreign": "boolean",
+        "min_closing": AMOUNT,
+        "max_closing": AMOUNT,
+    },
+    keys=("ledger_account",),
+)
 ACCOUNT_HISTORY = Table(
     "ds.md_account_history_d",
     {**ACCOUNTS.columns, "valid_from": "date", "valid_to": "date"},

@@ -1,62 +1,74 @@
 """Text files as numbered physical lines. A large file is still split among many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledger_marts.sources.folders import materialize, scratch_folder
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
-def read_lines(
-    spark: SparkSession, path: str, staging: str | None = None, encoding: str = "UTF-8"
-) -> DataFrame:
-    """Every line of the files under ``path``, in UTF-8 or a code page, as ``LINES_SCHEMA``.
+def scan_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The lines of the files under ``path``, not yet numbered.
 
-    A folder without files is an error: a delivery that has not come is not an empty delivery.
+    Only a line feed ends a line. A carriage return before it is taken off and noted as ``crlf``. A
+    folder without files is an error: a delivery that has not come is not an empty delivery.
     """
-    text = spark.read.text(path, lineSep="\n")
-    if not text.inputFiles():
+    text = _lines(spark.read, path, encoding)
+    if not len(text._jdf.inputFiles()):
         raise FileNotFoundError(f"{path} holds no files")
-    if encoding != "UTF-8":
-        text = text.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
-    return number_lines(_with_origin(text), staging)
+    return text
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The lines of UTF-8 files arriving in a folder; :func:`number_lines` completes each batch."""
-    return _with_origin(spark.readStream.options(**options).text(folder, lineSep="\n"))
+def stream_lines(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", **options: str
+) -> DataFrame:
+    """As :func:`scan_lines`, for the files that arrive in a folder."""
+    return _lines(spark.readStream.options(**options), folder, encoding)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, staging: str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Every line of the files under ``path``, as ``LINES_SCHEMA``."""
+    numbered = number_lines(scan_lines(spark, path, encoding), staging)
+    return numbered.select("file_name", "line_no", "line_text")
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str, encoding: str) -> DataFrame:
+    text = reader.option("encoding", encoding).text(path, lineSep="\n")
+    if encoding != "UTF-8":
+        text = text.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
     return text.selectExpr(
         "_metadata.file_path",
-        "_metadata.file_block_start AS block",
+        "_metadata.file_block_start AS _block",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        r"endswith(value, '\r') AS crlf",
     )
 
 
-def number_lines(text: DataFrame, staging: str | None = None) -> DataFrame:
-    """Number lines from 1 within each file.
+def number_lines(lines: DataFrame, staging: str | None = None) -> DataFrame:
+    """Store scanned lines, or a row made from each, and add ``file_name`` and ``line_no`` from 1.
 
     A task reads each block of a file in order, so a line's number is its place in its block plus
     the lines of the blocks before. Places are stored first, because two scans may split files
     differently. Only one row per block is sorted.
     """
-    staging = staging or scratch_folder(text.sparkSession, "lines")
+    staging = staging or scratch_folder(lines.sparkSession, "lines")
     place = F.monotonically_increasing_id()
-    placed = materialize(text.withColumn("place", place), f"{staging}/lines")
-    blocks = placed.groupBy("file_path", "block").agg(
-        F.count("*").alias("lines"), F.max("place").alias("last_place")
+    placed = materialize(lines.withColumn("_place", place), f"{staging}/lines")
+    blocks = placed.groupBy("file_path", "_block").agg(
+        F.count("*").alias("lines"), F.max("_place").alias("last_place")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("_block"))
     encoded_name = "replace(substring_index(file_path, '/', -1), '+', '%2B')"
     shifts = blocks.select(
         "file_path",
-        "block",
+        "_block",
         F.expr(f"url_decode({encoded_name}) AS file_name"),
-        (last_line_no - F.col("last_place")).alias("shift"),
+        (last_line_no - F.col("last_place")).alias("_shift"),
     )
     # Once stored, the shifts have a known size, and Spark broadcasts them if that is small.
-    with_shift = placed.join(materialize(shifts, f"{staging}/shifts"), ["file_path", "block"])
-    return with_shift.selectExpr("file_name", "place + shift AS line_no", "line_text")
+    with_shift = placed.join(materialize(shifts, f"{staging}/shifts"), ["file_path", "_block"])
+    return with_shift.selectExpr("* EXCEPT (_block, _place, _shift)", "_place + _shift AS line_no")

@@ -12,14 +12,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.sizing import estimated_bytes
 from ledger_marts.operators.upsert import replace_by_key
 from ledger_marts.period import on_days
 from ledger_marts.sources import catalog, folders
 from ledger_marts.sources.tables import Table
 
-# Up to this size no partition needs splitting, however unevenly the rows fall.
-_SMALL_WRITE_BYTES = 64 << 20
 # Marker files by which a restart recognizes a write that broke off.
 _BEGUN, _DONE = "_BEGUN", "_DONE"
 
@@ -84,8 +81,17 @@ class Warehouse:
 
     def days(self, table: Table) -> set[date]:
         """The days that a table partitioned by date holds."""
+        return set(map(date.fromisoformat, self.partitions(table)))
+
+    def partitions(self, table: Table) -> set[str]:
+        """The values that a table holds in its one partition column."""
         self._open(table)
-        return catalog.list_days(self.spark, self.catalog_name(table))
+        return catalog.list_partitions(self.spark, self.catalog_name(table))
+
+    def empty(self, table: Table, partitions: Iterable[object]) -> None:
+        """Overwrite some partitions with nothing."""
+        for value in partitions:
+            catalog.empty_partition(self.spark, self.catalog_name(table), table, value)
 
     def row_counts(self, tables: Sequence[Table]) -> dict[Table, int]:
         """The size of several tables, counted side by side."""
@@ -114,8 +120,7 @@ class Warehouse:
         self.create(table)
         stored = set(days) & self.days(table)
         written = self._insert(table, rows, overwrite=True, note_days=bool(stored))
-        for day in sorted(stored.difference(written.get("days", ()))):
-            catalog.empty_day(self.spark, self.catalog_name(table), table, day)
+        self.empty(table, sorted(stored.difference(written.get("days", ()))))
         return written["rows"]
 
     def fill_once(self, table: Table, rows: DataFrame) -> None:
@@ -204,11 +209,9 @@ class Warehouse:
         if note_days:
             metrics.append(F.collect_set(table.day_column).alias("days"))
         if layout:
-            if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *layout)
-            else:
-                # Merges small days into few tasks and splits a peak day among many.
-                rows = rows.hint("rebalance", *layout)
+            # Merges small days into few tasks and splits a peak day among many.
+            rows = rows.hint("rebalance", *layout, *table.cluster_by[:1])
+            rows = rows.sortWithinPartitions(*layout, *table.cluster_by)
         written = Observation()
         rows.observe(written, *metrics).write.insertInto(self.catalog_name(table), overwrite)
         return written.get

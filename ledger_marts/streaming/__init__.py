@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 A posting can be entered months after its date and must still count, so no watermark could be right
-and a state store would grow without end. The tables themselves hold the state instead: a batch is
-summed up and merged into the days that it touches. Applying a batch twice changes nothing, which
-together with the checkpoint makes every row count exactly once.
+and a state store would grow without end. The tables themselves hold the state instead: each batch
+stores its own changes, and ``batches.current`` folds them. Applying a batch twice changes nothing,
+which together with the checkpoint makes every row count exactly once.
 
 Each ``start_*`` function returns the running query. Its keyword arguments go to
 ``DataStreamWriter.trigger``, for example ``availableNow=True`` or ``processingTime="5 minutes"``.

@@ -1,12 +1,9 @@
 """Alerts from streams of postings and of log entries.
 
-Each job keeps what it has seen in a table partitioned by day. After a batch it derives the alerts
-of the days concerned anew, so a late row can raise, change or withdraw an alert.
+Each job keeps what it has seen. After a batch it derives anew only the alerts of the keys and times
+that the batch touched, so a late row can raise, change or withdraw an alert.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,103 +11,108 @@ from pyspark.sql.streaming import StreamingQuery
 from ledger_marts.functions.clock import slot_of, slot_start
 from ledger_marts.functions.money import AMOUNT, TOTAL, totals
 from ledger_marts.ledger.turnover import payments
-from ledger_marts.period import on_days
 from ledger_marts.plans.run_log import FAILED, STARTED, SUCCEEDED
-from ledger_marts.sources.tables import Table
+from ledger_marts.sources.folders import materialize_with, staging_folder
 from ledger_marts.sources.warehouse import Warehouse
-from ledger_marts.streaming.batches import BATCH, accumulate, start
+from ledger_marts.streaming.batches import BATCH, LiveTable, changes_of, record, start
 
 _QUARTER_SECONDS = 900
-_QUARTERS_PER_WINDOW = 4
-_DAY_SECONDS = 86_400
+# An hour reaches this many quarters beyond its first.
+_REACH = 3
+_STEP = {"run_id": "string", "step": "string"}
 _DEBITS = {"postings": "bigint", "amount": TOTAL, "largest": AMOUNT}
 
-DEBIT_QUARTERS = Table(
+DEBIT_QUARTERS = LiveTable(
     "dm.dm_debit_quarter_hour_f",
-    {"on_date": "date", "account_id": "bigint", "quarter": "bigint", **_DEBITS, **BATCH},
-    keys=("on_date", "account_id", "quarter"),
-    partition_by=("on_date",),
+    {"account_id": "bigint", "quarter": "bigint", **_DEBITS, **BATCH},
+    keys=("account_id", "quarter"),
+    cluster_by=("quarter",),
+    maxima=("largest",),
 )
-VELOCITY_ALERTS = Table(
+VELOCITY_ALERTS = LiveTable(
     "dm.dm_debit_velocity_alert_f",
-    {"on_date": "date", "account_id": "bigint", "window_start": "timestamp_ntz", **_DEBITS},
-    keys=("on_date", "account_id", "window_start"),
-    partition_by=("on_date",),
+    {"account_id": "bigint", "window_start": "timestamp_ntz", **_DEBITS, **BATCH},
+    keys=("account_id", "window_start"),
+    cluster_by=("window_start",),
+    newest_by="batch_id",
 )
-STEP_EVENTS = Table(
+STEP_EVENTS = LiveTable(
     "logs.step_event",
-    {
-        "on_date": "date",
-        "run_id": "string",
-        "step": "string",
-        "status": "string",
-        "logged_at": "timestamp_ntz",
-    },
-    keys=("on_date", "run_id", "step", "status", "logged_at"),
-    partition_by=("on_date",),
+    {**_STEP, "status": "string", "logged_at": "timestamp_ntz", **BATCH},
+    keys=(*_STEP, "status", "logged_at"),
+    cluster_by=("logged_at",),
 )
-STEP_ALERTS = Table(
+STEP_ALERTS = LiveTable(
     "logs.step_alert",
     {
-        "on_date": "date",
-        "run_id": "string",
-        "step": "string",
+        **_STEP,
         "started_at": "timestamp_ntz",
         "alert": "string",
         "failed_at": "timestamp_ntz",
+        **BATCH,
     },
-    keys=("on_date", "run_id", "step", "started_at"),
-    partition_by=("on_date",),
+    keys=(*_STEP, "started_at"),
+    cluster_by=("started_at",),
+    newest_by="batch_id",
+    visible="alert IS NOT NULL",
 )
 
 
 def start_debit_velocity(
     warehouse: Warehouse, postings: DataFrame, min_postings: int = 5, **trigger: object
 ) -> StreamingQuery:
-    """Alert on accounts debited ``min_postings`` times in an hour that starts on any quarter."""
+    """Alert on accounts debited ``min_postings`` times in an hour that starts on any quarter.
+
+    Debits without an entry time could lie in any hour, so they are all listed, under a null one.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         quarters = batch.groupBy(*DEBIT_QUARTERS.keys).agg(
             F.count("*").alias("postings"), *totals("amount"), F.max("amount").alias("largest")
         )
-        touched = accumulate(warehouse, DEBIT_QUARTERS, quarters, batch_id, maxima=["largest"])
-        days = _widened(touched, -1)
-        alerts = busy_hours(warehouse.read_days(DEBIT_QUARTERS, _widened(days, 1)), min_postings)
-        warehouse.replace_days(VELOCITY_ALERTS, alerts.where(on_days("on_date", days)), days)
-
-    debits = (
-        payments(postings)
-        .where("entered_at IS NOT NULL")
-        .select(
-            F.to_date("entered_at").alias("on_date"),
-            F.col("debit_account_id").alias("account_id"),
-            slot_of("entered_at", _QUARTER_SECONDS).alias("quarter"),
-            "amount",
-        )
+        with staging_folder(warehouse.spark) as staging:
+            quarters, span = materialize_with(
+                quarters, staging, first=f"min(quarter) - {_REACH}", last=f"max(quarter) + {_REACH}"
+            )
+            record(warehouse, DEBIT_QUARTERS, quarters, batch_id)
+            nearby = (
+                changes_of(warehouse, DEBIT_QUARTERS)
+                .where(F.col("quarter").between(span["first"], span["last"]) | F.isnull("quarter"))
+                .join(quarters, "account_id", "left_semi")
+            )
+            touched = quarters.selectExpr(*DEBIT_QUARTERS.keys, "true AS touched")
+            hours = _busy_hours(nearby.unionByName(touched, allowMissingColumns=True), min_postings)
+            record(warehouse, VELOCITY_ALERTS, hours, batch_id)
+
+    debits = payments(postings).select(
+        F.col("debit_account_id").alias("account_id"),
+        slot_of("entered_at", _QUARTER_SECONDS).alias("quarter"),
+        "amount",
     )
     return start(warehouse, VELOCITY_ALERTS, debits, apply_batch, **trigger)
 
 
-def busy_hours(quarters: DataFrame, min_postings: int) -> DataFrame:
-    """Sum quarter-hour totals into the overlapping hours, and keep those with enough postings.
+def _busy_hours(quarters: DataFrame, min_postings: int) -> DataFrame:
+    """Sum quarters into overlapping hours; keep the ``touched`` ones that have enough postings.
 
     Most quarters have too few postings around them for any alert, and go before rows multiply.
     """
-    reach = _QUARTERS_PER_WINDOW - 1
-    around = Window.partitionBy("account_id").orderBy("quarter").rangeBetween(-reach, reach)
+    around = Window.partitionBy("account_id").orderBy("quarter").rangeBetween(-_REACH, _REACH)
     return (
         quarters.withColumn("nearby", F.sum("postings").over(around))
-        .where(f"nearby >= {min_postings}")
-        .withColumn("first_quarter", F.expr(f"explode(sequence(quarter - {reach}, quarter))"))
+        .where(f"nearby >= {min_postings} OR quarter IS NULL")
+        .withColumn(
+            "first_quarter", F.expr(f"explode_outer(sequence(quarter - {_REACH}, quarter))")
+        )
         .groupBy("account_id", "first_quarter")
         .agg(
             F.sum("postings").alias("postings"),
             *totals("amount"),
             F.max("largest").alias("largest"),
+            F.max("touched").alias("touched"),
         )
-        .where(f"postings >= {min_postings}")
+        .where(f"touched AND (postings >= {min_postings} OR first_quarter IS NULL)")
         .withColumn("window_start", slot_start("first_quarter", _QUARTER_SECONDS))
-        .withColumn("on_date", F.to_date("window_start"))
     )
 
 
@@ -121,24 +123,40 @@ def start_load_monitor(
 
     A step that is still running is listed as overdue until its success arrives.
     """
-    if not 0 < patience_seconds <= _DAY_SECONDS:
-        raise ValueError(f"patience must be between a second and a day: {patience_seconds}")
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        merged = warehouse.merge(STEP_EVENTS, batch, lambda old, new: old.union(new).distinct())
-        days = _widened(merged.days, -1)
-        events = warehouse.read_days(STEP_EVENTS, _widened(days, 1))
-        alerts = unsuccessful_starts(events, patience_seconds)
-        warehouse.replace_days(STEP_ALERTS, alerts.where(on_days("on_date", days)), days)
-
-    events = log.where(F.col("status").isin(STARTED, SUCCEEDED, FAILED)).selectExpr(
-        "date(logged_at) AS on_date", "run_id", "step", "status", "logged_at"
-    )
+    if patience_seconds < 1:
+        raise ValueError(f"patience must be a second or more: {patience_seconds}")
+    patience = f"INTERVAL '{patience_seconds}' SECOND"
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with staging_folder(warehouse.spark) as staging:
+            # As text, the times come back without passing through any time zone.
+            arrived, span = materialize_with(
+                batch.distinct(),
+                staging,
+                first=f"string(min(logged_at) - {patience})",
+                last=f"string(max(logged_at) + {patience})",
+            )
+            record(warehouse, STEP_EVENTS, arrived, batch_id)
+            touched = arrived.groupBy(*_STEP).agg(
+                F.expr(f"min(logged_at) - {patience} AS first"), F.expr("max(logged_at) AS last")
+            )
+            first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
+            nearby = (
+                changes_of(warehouse, STEP_EVENTS)
+                .where(F.col("logged_at").between(first, last))
+                .join(touched, list(_STEP))
+                .where(f"logged_at BETWEEN first AND last + {patience}")
+            )
+            starts = judge_starts(STEP_EVENTS.fold(nearby), patience_seconds)
+            verdicts = starts.join(touched, list(_STEP)).where("started_at <= last")
+            record(warehouse, STEP_ALERTS, verdicts, batch_id)
+
+    events = log.where(F.col("status").isin(STARTED, SUCCEEDED, FAILED)).select(*STEP_EVENTS.keys)
     return start(warehouse, STEP_ALERTS, events, apply_batch, **trigger)
 
 
-def unsuccessful_starts(events: DataFrame, patience_seconds: int) -> DataFrame:
-    """Starts without a timely success: 'failed' if a failure came in time, or else 'overdue'.
+def judge_starts(events: DataFrame, patience_seconds: int) -> DataFrame:
+    """Each start's ``alert``: none for a timely success, else 'failed' in time, else 'overdue'.
 
     Time is cut into slots as long as the patience, and each end is also copied to the slot before
     its own. A start then finds its next ends within its slot, and is never paired with them all.
@@ -155,18 +173,12 @@ def unsuccessful_starts(events: DataFrame, patience_seconds: int) -> DataFrame:
         events.withColumn("slot", slot_of("logged_at", patience_seconds))
         .withColumn("slot", F.expr(slots))
         .withColumns({"succeeded_at": timely(SUCCEEDED), "failed_at": timely(FAILED)})
-        .where(f"status = '{STARTED}' AND succeeded_at IS NULL")
+        .where(f"status = '{STARTED}'")
         .selectExpr(
-            "on_date",
             "run_id",
             "step",
             "logged_at AS started_at",
-            "IF(failed_at IS NULL, 'overdue', 'failed') AS alert",
+            "IF(succeeded_at IS NULL, IF(failed_at IS NULL, 'overdue', 'failed'), NULL) AS alert",
             "failed_at",
         )
     )
-
-
-def _widened(days: Iterable[date], offset: int) -> set[date]:
-    """The days and their neighbours on one side, for spans that cross midnight."""
-    return {day + timedelta(shift) for day in days for shift in (0, offset)}

@@ -1,17 +1,53 @@
-"""Apply micro-batches to warehouse tables."""
+"""Apply micro-batches to warehouse tables, at a cost that depends on the batch alone.
 
-from collections.abc import Callable, Collection
-from datetime import date
+A batch writes its changes to a partition of its own, which a replay overwrites. To keep partitions
+few, every eighth batch also takes in the seven before it, every 64th the 63 before it, and so on.
+No partition in use is ever rewritten, so a table can be read while its stream runs.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledger_marts.sources.tables import Table
-from ledger_marts.sources.warehouse import Warehouse
+from ledger_marts.sources.warehouse import Warehouse, WarehouseError
 
-# The column in which a row notes the last batch that it has taken in.
 BATCH = {"batch_id": "bigint"}
+# The partition of what a table held before its stream began.
+INITIAL_BATCH = -1
+FAN_IN = 8
+# Rows in order of time seldom fold with much older ones, so their partitions stop growing here.
+MAX_DATED_BATCHES = FAN_IN**3
+
+
+@dataclass(frozen=True, eq=False)
+class LiveTable(Table):
+    """A table of changes, and how those of one key fold into its row.
+
+    Values add up, except ``maxima``. With ``newest_by`` the change that is greatest in that column
+    replaces the others instead. Without ``keys``, every change is a row. Only rows that meet
+    ``visible`` are current.
+    """
+
+    partition_by: tuple[str, ...] = tuple(BATCH)
+    maxima: tuple[str, ...] = ()
+    newest_by: str | None = None
+    visible: str = "true"
+
+    def fold(self, changes: DataFrame) -> DataFrame:
+        if not self.keys:
+            return changes
+        values = [name for name in self.columns if name not in self.keys]
+        if self.newest_by:
+            newest = F.max(F.struct(*dict.fromkeys([self.newest_by, *values]))).alias("newest")
+            return changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        folds = {name: F.max if name in (*self.maxima, *BATCH) else F.sum for name in values}
+        return changes.groupBy(*self.keys).agg(
+            *(fold(name).cast(self.columns[name]).alias(name) for name, fold in folds.items())
+        )
 
 
 def start(
@@ -33,36 +69,46 @@ def start(
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def accumulate(
-    warehouse: Warehouse,
-    table: Table,
-    increments: DataFrame,
-    batch_id: int,
-    maxima: Collection[str] = (),
-) -> set[date]:
-    """Add a batch's ``increments``, one row per key, to the stored totals; return their days.
-
-    Columns named in ``maxima`` keep their greatest value instead. A row that has already taken in
-    this batch stays as it is, so a batch that is replayed after a crash is not counted twice.
-    """
+def initialize(warehouse: Warehouse, table: LiveTable, rows: DataFrame) -> None:
+    """Give a table the rows that its stream starts from, unless it has been started before."""
+    warehouse.fill_once(table, rows.withColumn("batch_id", F.lit(INITIAL_BATCH)))
+
+
+def record(warehouse: Warehouse, table: LiveTable, changes: DataFrame, batch_id: int) -> int:
+    """Store a batch's changes, at most one per key; return the number of rows written."""
+    stored = set(map(int, warehouse.partitions(table)))
+    if max(stored, default=batch_id) > batch_id:
+        raise WarehouseError(f"{table.name} is ahead of its stream; has the checkpoint been lost?")
+    before = _in_use(table, batch_id - 1)
+    rows = changes.withColumn("batch_id", F.lit(batch_id)).select(*table.columns)
+    if taken_in := (stored & before) - _in_use(table, batch_id):
+        earlier = warehouse.read(table).where(F.col("batch_id").isin(taken_in))
+        rows = table.fold(earlier.union(rows)).withColumn("batch_id", F.lit(batch_id))
+    written = warehouse.overwrite(table, rows)
+    # What an earlier batch took in has stayed until now, for its replay and for running readers.
+    warehouse.empty(table, sorted(stored - before - {batch_id}))
+    return written
+
 
-    def merged(name: str) -> str:
-        if name in table.keys:
-            return f"coalesce(old.{name}, new.{name})"
-        if name in maxima or name in BATCH:
-            return f"greatest(old.{name}, new.{name})"
-        both = f"coalesce(old.{name} + new.{name}, old.{name}, new.{name})"
-        return f"CAST(IF(old.batch_id = {batch_id}, old.{name}, {both}) AS {table.columns[name]})"
+def changes_of(warehouse: Warehouse, table: LiveTable) -> DataFrame:
+    """All changes so far, each once, to be narrowed down before they are folded."""
+    latest = max(map(int, warehouse.partitions(table)), default=INITIAL_BATCH)
+    return warehouse.read(table).where(F.col("batch_id").isin(_in_use(table, latest)))
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        new = changes.withColumn("batch_id", F.lit(batch_id)).alias("new")
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in table.keys))
-        paired = stored.alias("old").join(new, same_key, "full")
-        return paired.selectExpr(*(f"{merged(name)} AS {name}" for name in table.columns))
 
-    return warehouse.merge(table, increments, combine).days
+def current(warehouse: Warehouse, table: LiveTable) -> DataFrame:
+    """A streamed table's rows as of its latest batch."""
+    rows = table.fold(changes_of(warehouse, table)).where(table.visible)
+    return rows.select(*table.columns).drop(*BATCH)
 
 
-def current(warehouse: Warehouse, table: Table) -> DataFrame:
-    """A streamed table without its bookkeeping column."""
-    return warehouse.read(table).drop(*BATCH)
+def _in_use(table: LiveTable, latest: int) -> set[int]:
+    """The partitions that hold the batches up to ``latest`` between them."""
+    partitions = {INITIAL_BATCH}
+    while latest >= 0:
+        partitions.add(latest)
+        span = 1
+        while (latest + 1) % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        latest -= min(span, MAX_DATED_BATCHES) if table.cluster_by else span
+    return partitions

@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_marts.ledger.accounts import ATTRIBUTES
 from ledger_marts.operators.upsert import latest_per_key
 from ledger_marts.plans.quarantine import screen
 from ledger_marts.sources.feeds import ACCOUNT_FEED, POSTING_FEED
 from ledger_marts.sources.folders import staging_folder
-from ledger_marts.sources.tables import ACCOUNTS, Table
-from ledger_marts.sources.text_lines import number_lines
+from ledger_marts.sources.tables import ACCOUNTS
 from ledger_marts.sources.warehouse import Warehouse
-from ledger_marts.streaming.batches import BATCH, start
+from ledger_marts.streaming.batches import BATCH, LiveTable, initialize, record, start
 
-POSTING_LINES = Table(
+POSTING_LINES = LiveTable(
     "ds.ft_posting_line_f",
     {"file_name": "string", "line_no": "bigint", **POSTING_FEED.columns, **BATCH},
-    partition_by=("posting_date", "batch_id"),
+    cluster_by=("posting_date",),
 )
-LIVE_ACCOUNTS = Table(
-    "ds.md_account_live_d", {**ACCOUNTS.columns, "last_seq": "bigint"}, keys=ACCOUNTS.keys
+LIVE_ACCOUNTS = LiveTable(
+    "ds.md_account_live_d",
+    {**ACCOUNTS.columns, "last_seq": "bigint", **BATCH},
+    keys=ACCOUNTS.keys,
+    newest_by="last_seq",
 )
 
 
@@ -29,17 +30,15 @@ def start_posting_ingest(
 ) -> StreamingQuery:
     """Append the good lines of arriving posting files and quarantine the bad ones.
 
-    ``lines`` comes from ``stream_lines``, or is any stream of lines that are numbered already. Each
-    batch owns its partitions, so a replay overwrites its first attempt.
+    ``lines`` comes from ``stream_lines``, or is any stream of lines that are numbered already. This
+    job only keeps the lines; ``booking.start_booking`` carries them into the books instead.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with staging_folder(warehouse.spark) as staging:
-            numbered = batch if "line_no" in batch.columns else number_lines(batch, staging)
-            records = POSTING_FEED.parse_lines(numbered)
-            with screen(warehouse, POSTING_LINES, records, delivery=f"batch-{batch_id}") as checked:
-                stamped = checked.good.withColumn("batch_id", F.lit(batch_id))
-                warehouse.overwrite(POSTING_LINES, stamped)
+            records = POSTING_FEED.records(batch, staging)
+            checked = screen(warehouse, POSTING_LINES, records, delivery=f"batch-{batch_id}")
+            record(warehouse, POSTING_LINES, checked.good, batch_id)
 
     return start(warehouse, POSTING_LINES, lines, apply_batch, **trigger)
 
@@ -47,22 +46,18 @@ def start_posting_ingest(
 def start_account_upsert(
     warehouse: Warehouse, accounts: DataFrame, records: DataFrame, **trigger: object
 ) -> StreamingQuery:
-    """Keep a copy of ``accounts`` current from text records, such as ``ACCOUNT_FEED.stream``.
+    """Keep a copy of ``accounts`` current from ``ACCOUNT_FEED.stream``, or from split records.
 
     Each row remembers the ``seq`` that wrote it, so a record that comes late or twice is harmless.
     """
-    warehouse.fill_once(LIVE_ACCOUNTS, accounts.withColumn("last_seq", F.lit(None)))
+    initialize(warehouse, LIVE_ACCOUNTS, accounts.withColumn("last_seq", F.lit(None)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = ACCOUNT_FEED.validate(batch)
-        with screen(warehouse, LIVE_ACCOUNTS, typed, delivery=f"batch-{batch_id}") as checked:
+        with staging_folder(warehouse.spark) as staging:
+            typed = ACCOUNT_FEED.records(batch, staging)
+            checked = screen(warehouse, LIVE_ACCOUNTS, typed, delivery=f"batch-{batch_id}")
             good = checked.good.selectExpr(*ACCOUNTS.columns, "seq AS last_seq")
-            warehouse.merge(LIVE_ACCOUNTS, latest_per_key(good, ACCOUNTS.keys, "last_seq"), _newer)
+            newest = latest_per_key(good, ACCOUNTS.keys, "last_seq")
+            record(warehouse, LIVE_ACCOUNTS, newest, batch_id)
 
     return start(warehouse, LIVE_ACCOUNTS, records, apply_batch, **trigger)
-
-
-def _newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("last_seq", *ATTRIBUTES)).alias("newest")
-    both = stored.unionByName(incoming)
-    return both.groupBy("account_id").agg(newest).select("account_id", "newest.*")

@@ -12,17 +12,17 @@ from ledger_marts.ledger.balances import opening_balances
 from ledger_marts.ledger.books import Books
 from ledger_marts.ledger.form101 import split_by_currency
 from ledger_marts.ledger.turnover import daily_turnover, posting_legs
-from ledger_marts.sources.tables import FORM101_PARTS, TURNOVER_MART, Table
+from ledger_marts.sources.tables import FORM101_PARTS, TURNOVER_MART
 from ledger_marts.sources.warehouse import Warehouse
-from ledger_marts.streaming.batches import BATCH, accumulate, start
+from ledger_marts.streaming.batches import BATCH, LiveTable, initialize, record, start
 
-LIVE_TURNOVER = Table(
+LIVE_TURNOVER = LiveTable(
     "dm.dm_account_turnover_live_f",
     {**TURNOVER_MART.columns, "legs": "bigint", **BATCH},
     keys=TURNOVER_MART.keys,
-    partition_by=TURNOVER_MART.partition_by,
+    cluster_by=TURNOVER_MART.keys,
 )
-LIVE_BALANCES = Table(
+LIVE_BALANCES = LiveTable(
     "dm.dm_account_balance_live_f",
     {
         "account_id": "bigint",
@@ -32,8 +32,9 @@ LIVE_BALANCES = Table(
         **BATCH,
     },
     keys=("account_id",),
+    maxima=("last_entered_at",),
 )
-LIVE_FORM101 = Table(
+LIVE_FORM101 = LiveTable(
     "dm.dm_f101_turnover_live_f",
     {
         "period_start": "date",
@@ -43,7 +44,6 @@ LIVE_FORM101 = Table(
         **BATCH,
     },
     keys=("period_start", "ledger_account", "side"),
-    partition_by=("period_start",),
 )
 
 
@@ -51,7 +51,7 @@ def start_turnover(warehouse: Warehouse, postings: DataFrame, **trigger: object)
     """Add each posting to the turnover of its own date, however late it comes."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        accumulate(warehouse, LIVE_TURNOVER, daily_turnover(batch), batch_id)
+        record(warehouse, LIVE_TURNOVER, daily_turnover(batch), batch_id)
 
     return start(warehouse, LIVE_TURNOVER, _amounts(postings), apply_batch, **trigger)
 
@@ -62,9 +62,9 @@ def start_balances(
     """Maintain every booked account's balance, from the opening snapshot of ``books`` on."""
     first_day = books.opening_date + timedelta(1)
     untouched = opening_balances(books, first_day).selectExpr(
-        "*", "opening AS balance", "0 AS legs", "NULL AS last_entered_at", "NULL AS batch_id"
+        "*", "opening AS balance", "0 AS legs", "NULL AS last_entered_at"
     )
-    warehouse.fill_once(LIVE_BALANCES, untouched)
+    initialize(warehouse, LIVE_BALANCES, untouched)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changes = (
@@ -79,7 +79,7 @@ def start_balances(
             .withColumn("balance", on_own_side("debit - credit"))
             .select("account_id", "balance", "legs", "last_entered_at")
         )
-        accumulate(warehouse, LIVE_BALANCES, changes, batch_id, maxima=["last_entered_at"])
+        record(warehouse, LIVE_BALANCES, changes, batch_id)
 
     since_opening = _amounts(postings).where(f"posting_date >= DATE '{first_day}'")
     return start(warehouse, LIVE_BALANCES, since_opening, apply_batch, **trigger)
@@ -99,7 +99,7 @@ def start_form101_turnover(
             .groupBy(*LIVE_FORM101.keys)
             .agg(*split_by_currency("debit", "credit"))
         )
-        accumulate(warehouse, LIVE_FORM101, lines, batch_id)
+        record(warehouse, LIVE_FORM101, lines, batch_id)
 
     return start(warehouse, LIVE_FORM101, _amounts(postings), apply_batch, **trigger)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledger_marts import CsvFormat, Table
 from ledger_marts.functions.csv_text import from_text
-from ledger_marts.sources.csv_files import current_export, export_csv, import_csv
-from ledger_marts.sources.feeds import ACCOUNT_FEED, CURRENCY_FEED
+from ledger_marts.sources.csv_files import export_csv, export_path, import_csv
+from ledger_marts.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, CURRENCY_FEED, POSTING_FEED
 from ledger_marts.sources.text_lines import read_lines
 from tests.awkward import TEXTS
 from tests.helpers import as_text, assert_rows, deliver, frame, write_files
@@ -32,6 +32,7 @@ EXTREMES = [
     ("00123", -(2**63), "9999999999999999.99", "1E-10", "0001-01-01", "2024-03-31 02:30:00.000001"),
     ("\x00\x1a \ufeff", 2**63 - 1, "-0.01", "0", "9999-12-31", "1969-12-31 23:59:59", True, 1e-9),
 ]
+CONTROLS = ["a,\0b", '"\0"\0', "\0", "a\uffffb"]
 PAYMENT = Table("ds.payment", {"day": "date", "amount": "decimal(18,2)"})
 
 
@@ -78,9 +79,15 @@ def test_unsupported_formats_are_refused(options):
     ],
 )
 def test_round_trip_loses_nothing(spark, tmp_path, csv):
-    rows = frame(spark, SAMPLE.columns, [(text,) for text in TEXTS] * 2 + EXTREMES)
-    path = export_csv(rows, str(tmp_path), csv)
-    assert as_text(import_csv(spark, path, SAMPLE, csv)) == as_text(rows)
+    rows = frame(spark, SAMPLE.columns, [(text,) for text in [*TEXTS, *CONTROLS]] * 2 + EXTREMES)
+    export_csv(rows, str(tmp_path), csv)
+    assert as_text(import_csv(spark, str(tmp_path), SAMPLE, csv)) == as_text(rows)
+
+
+def test_a_table_of_one_column_keeps_its_nulls(spark, tmp_path):
+    table, rows = Table("ds.note", {"text": "string"}), [(None,), ("",), (" ",), ("a",), (None,)]
+    assert export_csv(frame(spark, table.columns, rows), str(tmp_path)) == 5
+    assert_rows(import_csv(spark, str(tmp_path), table), rows)
 
 
 def test_windows_line_ends_keep_every_value_or_fail_the_export(spark, tmp_path):
@@ -88,18 +95,30 @@ def test_windows_line_ends_keep_every_value_or_fail_the_export(spark, tmp_path):
     with pytest.raises(Exception, match="a line feed in text"):
         export_csv(rows, str(tmp_path), csv)
     one_liners = rows.where(r"contains(text, '\n') IS NOT TRUE")
-    path = export_csv(one_liners, str(tmp_path), csv)
-    assert as_text(import_csv(spark, path, SAMPLE, csv)) == as_text(one_liners)
+    export_csv(one_liners, str(tmp_path), csv)
+    assert as_text(import_csv(spark, str(tmp_path), SAMPLE, csv)) == as_text(one_liners)
 
 
-def test_a_new_export_takes_over_only_when_complete(spark, tmp_path):
-    export_csv(frame(spark, PAYMENT.columns, [("2024-01-01", "1.00")]), str(tmp_path))
-    second = export_csv(frame(spark, PAYMENT.columns, [(None, "20000000.00")]), str(tmp_path))
-    write_files(tmp_path / "export-000003", interrupted="day,amount\n2024-0")
-    assert current_export(spark, str(tmp_path)) == second
-    (file,) = Path(second).glob("*.csv")
+def test_a_new_export_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
+    (tmp_path / "letter.txt").write_text("stays")
+    export_csv(frame(spark, PAYMENT.columns, [("2024-01-01", "1.00")] * 9), str(tmp_path))
+    export_csv(frame(spark, PAYMENT.columns, [(None, "20000000.00")]), str(tmp_path))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export_csv(spark.range(8).selectExpr("id", "1 / (id - 7) AS amount"), str(tmp_path))
+    (file,) = tmp_path.glob("[!.]*/*.csv")
     assert file.read_text() == "day,amount\n,20000000.00\n"
 
+    assert export_csv(frame(spark, PAYMENT.columns, []), str(tmp_path)) == 0
+    assert import_csv(spark, export_path(str(tmp_path)), PAYMENT).isEmpty()
+    assert (tmp_path / "letter.txt").read_text() == "stays"
+
+
+def test_an_export_never_overwrites_other_files(spark, tmp_path):
+    theirs = Path(write_files(Path(export_path(str(tmp_path))), theirs="stays"))
+    with pytest.raises(FileExistsError, match="theirs.csv"):
+        export_csv(frame(spark, PAYMENT.columns, []), str(tmp_path))
+    assert (theirs / "theirs.csv").read_text() == "stays"
+
 
 @pytest.mark.parametrize(
     ("text", "message"),
@@ -131,13 +150,57 @@ def test_feed_records_get_the_first_reason_that_applies(spark, tmp_path):
     assert_rows(records.select("seq", "reject_reason"), enumerate(reasons, start=1))
 
 
-@pytest.mark.parametrize(("name", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, setting, name, is_split):
+@pytest.fixture(params=["1000", "128m"], ids=["split", "whole"])
+def any_size(request, setting):
+    setting("spark.sql.files.maxPartitionBytes", request.param)
+
+
+def test_mixed_line_ends_and_an_unclosed_quote_lose_no_record(spark, tmp_path, any_size):
+    good = (f"{i},2024-01-01,2024-01-01,{i},1.00" + "\r" * (i % 2) for i in range(1000))
+    path = deliver(tmp_path, BALANCE_FEED, '0,2024-01-01,"2024-01-01,1,1.00', *good)
+    records = BALANCE_FEED.read(spark, path).select("line_no", "account_id", "reject_reason")
+    assert_rows(records, [(2, None, "shape"), *((i + 3, i, None) for i in range(1000))])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_names_are_kept_exactly_among_broken_records(spark, tmp_path, any_size, line_end):
+    inner_record = "x\n7,2024-01-01,7,inside,40101,A,1\n" + ACCOUNT_FEED.header + "\n\ny"
+    names = [*TEXTS[1:], *CONTROLS, "\n", "\r", '"\n"', ",,,\n,,,", inner_record, *["plain"] * 1000]
+    broken = ['1,2024-01-01,1,"unclosed,40101,A,1', '1,2024-01-01,1,5" disk,"40101,A,1', 'x"']
+    lines = [ACCOUNT_FEED.header]
+    for i, name in enumerate(names):
+        field = name if name == "plain" else '"' + name.replace('"', '""') + '"'
+        lines += [broken[i % 3]] * (i < 33) + [f"{i},2024-01-01,{i},{field},40101,A,1"]
+    records = ACCOUNT_FEED.read(spark, write_files(tmp_path, accounts=line_end.join(lines)))
+    expected = [(i, name, None) for i, name in enumerate(names)] + [(None, None, "shape")] * 33
+    assert_rows(records.select("account_id", "account_name", "reject_reason"), expected)
+
+
+def test_a_large_file_with_names_of_several_lines_is_split(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "1000")
-    lines = (f'{i},2024-01-01,{i},"{name}",40101,A,1' for i in range(200))
-    records = ACCOUNT_FEED.read(spark, deliver(tmp_path, ACCOUNT_FEED, *lines))
-    assert_rows(records.select("account_id", "account_name"), [(i, name) for i in range(200)])
-    assert (records.rdd.getNumPartitions() > 1) == is_split
+    lines = (f'{i},2024-01-01,{i},"two\nlines",40101,A,1' for i in range(200))
+    records = ACCOUNT_FEED.read(
+        spark, deliver(tmp_path, ACCOUNT_FEED, *lines), f"{tmp_path}/staged"
+    )
+    assert_rows(
+        records.select("account_id", "account_name"), [(i, "two\nlines") for i in range(200)]
+    )
+    for step in ("lines", "records"):
+        assert len(list(tmp_path.glob(f"staged/{step}/*.parquet"))) > 5
+
+
+def test_narratives_keep_control_characters(spark, tmp_path):
+    lines = ('2024-01-01,1,2,3,"' + text.replace('"', '""') + '"' for text in CONTROLS)
+    records = POSTING_FEED.read(spark, deliver(tmp_path, POSTING_FEED, *lines))
+    assert_rows(records.select("narrative"), zip(CONTROLS))
+
+
+@pytest.mark.parametrize("feed", [BALANCE_FEED, ACCOUNT_FEED])
+def test_a_file_with_other_columns_fails_the_read(spark, tmp_path, feed):
+    quoted = ",".join(f'"{name.upper()}"' for name in feed.columns)
+    assert feed.read(spark, write_files(tmp_path, quoted=f"\ufeff{quoted}\n")).count() == 0
+    with pytest.raises(Exception, match="swapped.csv does not start with"):
+        feed.read(spark, write_files(tmp_path, swapped=",".join(reversed(feed.columns)))).count()
 
 
 def test_a_folder_without_files_is_not_an_empty_delivery(spark, tmp_path):

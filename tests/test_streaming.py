@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledger_marts import Warehouse
 from ledger_marts.sources import tables
 from ledger_marts.sources.feeds import ACCOUNT_FEED, POSTING_FEED
 from ledger_marts.sources.text_lines import stream_lines
-from ledger_marts.streaming import alerts, ingest, marts
+from ledger_marts.streaming import alerts, batches, ingest, marts
 from ledger_marts.streaming.batches import current
+from ledger_marts.streaming.booking import start_booking
 from tests import small_bank
-from tests.helpers import arrow_table, assert_rows, csv_text, write_files
+from tests.helpers import arrow_table, assert_rows, csv_text, frame, write_files
 
 
 class Inbox:
@@ -57,7 +59,7 @@ def test_turnover_counts_a_replayed_batch_once(warehouse, postings, monkeypatch)
     postings.receive(small_bank.POSTINGS[1:3])
     catch_up(*job)
     postings.receive([small_bank.POSTINGS[0], small_bank.POSTINGS[3]])
-    fail_after(warehouse, "merge", monkeypatch, *job)
+    fail_after(warehouse, "overwrite", monkeypatch, *job)
     catch_up(*job)
     assert_rows(current(warehouse, marts.LIVE_TURNOVER).drop("legs"), small_bank.TURNOVER)
 
@@ -91,19 +93,19 @@ def test_a_debit_after_midnight_completes_an_alert_of_the_day_before(warehouse,
     for amount, time, copies in (("1.00", "01 23:15:00", 4), ("9.00", "02 00:14:59", 1)):
         postings.receive([("2024-01-01", 7, 8, amount, f"2024-01-{time}")] * copies)
         catch_up(alerts.start_debit_velocity, warehouse, postings.stream)
-    alert = ("2024-01-01", 7, "2024-01-01 23:15:00", 5, "13.00", "9.00")
-    assert_rows(warehouse.read(alerts.VELOCITY_ALERTS), [alert])
+    alert = (7, "2024-01-01 23:15:00", 5, "13.00", "9.00")
+    assert_rows(current(warehouse, alerts.VELOCITY_ALERTS), [alert])
 
 
 def test_a_success_that_arrives_late_withdraws_its_alert(spark, warehouse, tmp_path):
     log = Inbox(spark, tmp_path / "inbox", tables.ETL_LOG.columns)
     log.receive([("run", "load", None, "STARTED", "2024-01-01 23:55:00")] * 2)
     catch_up(alerts.start_load_monitor, warehouse, log.stream)
-    overdue = ("2024-01-01", "run", "load", "2024-01-01 23:55:00", "overdue", None)
-    assert_rows(warehouse.read(alerts.STEP_ALERTS), [overdue])
+    overdue = ("run", "load", "2024-01-01 23:55:00", "overdue", None)
+    assert_rows(current(warehouse, alerts.STEP_ALERTS), [overdue])
     log.receive([("run", "load", None, "SUCCEEDED", "2024-01-02 00:05:00")])
     catch_up(alerts.start_load_monitor, warehouse, log.stream)
-    assert warehouse.read(alerts.STEP_ALERTS).isEmpty()
+    assert current(warehouse, alerts.STEP_ALERTS).isEmpty()
 
 
 def test_posting_files_are_ingested_exactly_once(spark, warehouse, tmp_path, monkeypatch):
@@ -131,6 +133,101 @@ def test_an_older_account_record_never_overwrites_a_newer_one(spark, warehouse,
         records = ACCOUNT_FEED.stream(spark, str(inbox))
         catch_up(ingest.start_account_upsert, warehouse, stored, records)
     expected = [(1, "newer", "40101", "A", 1, 8), (*small_bank.ACCOUNTS[1], None)]
-    assert_rows(warehouse.read(ingest.LIVE_ACCOUNTS), expected)
+    assert_rows(current(warehouse, ingest.LIVE_ACCOUNTS), expected)
     bad = warehouse.read(tables.QUARANTINE).select("file_name", "reject_reason")
     assert_rows(bad, [("b.csv", "ledger_account")])
+
+
+def test_debits_without_an_entry_time_are_listed(warehouse, postings):
+    postings.receive([("2024-01-01", 7, 8, "1.00")])
+    catch_up(alerts.start_debit_velocity, warehouse, postings.stream)
+    assert_rows(current(warehouse, alerts.VELOCITY_ALERTS), [(7, None, 1, "1.00", "1.00")])
+
+
+def test_partitions_are_folded_and_any_batch_can_be_replayed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    table, columns = marts.LIVE_TURNOVER, marts.LIVE_TURNOVER.columns
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8):
+        rows = [("2024-01-01", 1, "1.00", "0.00", 1)] * (batch_id not in (2, 4, 5))
+        batches.record(warehouse, table, frame(spark, columns, rows), batch_id)
+        if batch_id in (3, 5):
+            assert_rows(current(warehouse, table), [("2024-01-01", 1, "3.00", "0.00", 3)])
+    assert_rows(current(warehouse, table), [("2024-01-01", 1, "6.00", "0.00", 6)])
+    assert warehouse.partitions(table) == {"7", "8"} and warehouse.read(table).count() == 2
+
+
+def posting(number: int) -> tuple:
+    return "1998-01-01", number, number, "1.00", "1998-01-01 12:00:00"
+
+
+def account_line(number: int) -> tuple:
+    return "a.csv", number, f"{number},1998-01-01,{number},name,40101,A,1"
+
+
+def log_entry(number: int) -> tuple:
+    return f"run {number}", "load", None, "STARTED", "1998-01-01 12:00:00"
+
+
+@pytest.mark.parametrize("job", ["turnover", "balances", "velocity", "accounts", "monitor"])
+def test_a_batch_writes_only_its_own_keys_whatever_is_stored(
+    spark, warehouse, tmp_path, monkeypatch, job
+):
+    books = small_bank.books(spark, accounts=[(i, "", "40101", "A", 1) for i in range(1000)])
+    lines = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
+    columns, row, *start = {
+        "turnover": (tables.POSTINGS.columns, posting, marts.start_turnover, warehouse),
+        "balances": (tables.POSTINGS.columns, posting, marts.start_balances, warehouse, books),
+        "velocity": (tables.POSTINGS.columns, posting, alerts.start_debit_velocity, warehouse),
+        "accounts": (lines, account_line, ingest.start_account_upsert, warehouse, books.accounts),
+        "monitor": (tables.ETL_LOG.columns, log_entry, alerts.start_load_monitor, warehouse),
+    }[job]
+    inbox, insert, written = Inbox(spark, tmp_path / "inbox", columns), Warehouse._insert, []
+
+    def counting_insert(*args, **options):
+        outcome = insert(*args, **options)
+        written[-1] += outcome["rows"]
+        return outcome
+
+    monkeypatch.setattr(Warehouse, "_insert", counting_insert)
+    for numbers in (range(100), range(3), range(100, 1000), range(3)):
+        written.append(0)
+        inbox.receive([row(number) for number in numbers] * 5)
+        catch_up(*start, inbox.stream)
+    # Three keys, each in one table or in two; a burst of debits lies in four overlapping hours.
+    assert written[1] == written[3] == {"monitor": 3 + 3, "velocity": 3 + 12}.get(job, 3)
+
+
+def test_arriving_files_reach_the_fact_and_the_marts_once(spark, warehouse, tmp_path, monkeypatch):
+    inbox, books = tmp_path / "inbox", small_bank.books(spark)
+    lines = [f"{','.join(map(str, row))}," for row in small_bank.POSTINGS]
+    write_files(inbox, a=csv_text(POSTING_FEED, lines[2], lines[4]))
+    days = small_bank.PERIOD, small_bank.PERIOD
+    job = (start_booking, warehouse, books, *days, stream_lines(spark, str(inbox)))
+    catch_up(*job)
+
+    append = warehouse.append
+
+    def store_one_posting_and_fail(table, rows):
+        if table is not tables.POSTINGS:
+            return append(table, rows)
+        append(table, rows.orderBy("posting_date").limit(1))
+        raise RuntimeError("lost the cluster")
+
+    write_files(inbox, b=csv_text(POSTING_FEED, lines[0], "broken", lines[1], lines[3]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
+        patch.setattr(warehouse, "append", store_one_posting_and_fail)
+        catch_up(*job)
+    catch_up(*job)
+
+    stored = warehouse.read(tables.POSTINGS).where("entered_at IS NOT NULL")
+    assert_rows(stored.select(*stored.columns[:4]), small_bank.POSTINGS[:4])
+    assert_rows(warehouse.read(tables.TURNOVER_MART), small_bank.TURNOVER)
+    assert_rows(warehouse.read(tables.BALANCE_MART), small_bank.BALANCES)
+    bad = warehouse.read(tables.QUARANTINE).select("record", "reject_reason")
+    assert_rows(bad, [(lines[4], "outside_period"), ("broken", "shape")])
+    assert_rows(
+        warehouse.read(tables.ETL_LOG).where("step = 'book_batch_1'").select(
+            "status", "rows_written"
+        ),
+        [("STARTED", None), ("FAILED", None), ("STARTED", None), ("SUCCEEDED", 3)],
+    )
