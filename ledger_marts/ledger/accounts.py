@@ -31,11 +31,12 @@ def with_currency_class(
 
 def with_ledger_pair(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``debit_ledger`` and ``credit_ledger``, null where the account is not listed."""
-    result = postings
+    ends = postings.selectExpr("explode(array(debit_account_id, credit_account_id)) AS account_id")
+    result, hot = postings, HotKeys(ends, ["account_id"])
     for end in ("debit", "credit"):
         key = f"{end}_account_id"
         ledgers = accounts.selectExpr(f"account_id AS {key}", f"ledger_account AS {end}_ledger")
-        result = lookup(result, ledgers, [key], hot=HotKeys(postings, [key]))
+        result = lookup(result, ledgers, [key], hot=hot.named([key]))
     return result
 
 

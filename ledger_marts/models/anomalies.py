@@ -1,22 +1,27 @@
 """Score postings by how unlike the rest of the journal they are."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_marts.ledger.accounts import with_ledger_pair
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.sizing import HotKeys, fits_broadcast
-from ledger_marts.sources.folders import materialize
+from ledger_marts.sources.folders import materialize, materialize_with
 
 _DAYS_LATE = "datediff(date(entered_at), posting_date)"
 # Each trait of a posting: the postings that it is compared among, and the value that is compared.
 TRAITS = {
+    "ledger": ("true", "debit_ledger"),
     "ledger_pair": ("debit_ledger", "credit_ledger"),
     "amount": ("debit_ledger", "int(sign(amount) * (1 + int(ln(1 + abs(amount)))))"),
     "hour": ("weekday(entered_at) >= 5", "hour(entered_at)"),
     "lateness": ("true", f"int(sign({_DAYS_LATE}) * ceil(log2(1 + abs({_DAYS_LATE}))))"),
     "wording": ("true", "regexp_replace(lower(narrative), '[0-9]+', '0')"),
 }
+# Every group of comparable postings is filled up with this many that are like the whole journal.
+PRIOR_POSTINGS = 20
 
 
 def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -24,32 +29,44 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     A surprise is the logarithm of how much rarer the posting's value is than the commonest among
     comparable postings, so 0 is perfectly ordinary (Goldstein and Dengel, "Histogram-based Outlier
-    Score", 2012). Learning is one count over the journal, and an auditor can retrace every score.
+    Score", 2012). A posting does not vouch for itself, and a small group leans on the whole
+    journal, so one that has no peers is not ordinary by default. An auditor can retrace every
+    score.
     """
-    described = with_ledger_pair(postings, accounts).selectExpr(
-        "*",
-        *(f"xxhash64({among}) AS {name}_among" for name, (among, _) in TRAITS.items()),
-        *(f"xxhash64({among}, 0, {own}) AS {name}_bin" for name, (among, own) in TRAITS.items()),
+    hashes = (
+        (f"xxhash64({among}) AS {name}_among", f"xxhash64({own}) AS {name}_value")
+        for name, (among, own) in TRAITS.items()
     )
-    bins = ", ".join(f"'{name}', {name}_among, {name}_bin" for name in TRAITS)
+    described = materialize(with_ledger_pair(postings, accounts)).selectExpr("*", *chain(*hashes))
+    bins = ", ".join(f"'{name}', {name}_among, {name}_value" for name in TRAITS)
     histograms = materialize(
-        described.selectExpr(f"stack({len(TRAITS)}, {bins}) AS (trait, among, bin)")
-        .groupBy("trait", "bin")
-        .agg(F.min("among").alias("among"), F.count("*").alias("postings"))
+        described.selectExpr(f"stack({len(TRAITS)}, {bins}) AS (trait, among, value)")
+        .groupBy("trait", "among", "value")
+        .agg(F.count("*").alias("postings"))
+    )
+    overall, seen = materialize_with(
+        histograms.groupBy("trait", "value").agg(F.sum("postings").alias("anywhere")),
+        journal=f"coalesce(sum(anywhere) / {len(TRAITS)}, 1)",
+        **{name: f"coalesce(max(IF(trait = '{name}', anywhere, 0)), 0)" for name in TRAITS},
+    )
+    prior = PRIOR_POSTINGS / seen["journal"]
+    weighed = lookup(histograms, overall, ["trait", "value"], "inner").withColumn(
+        "weight", F.col("postings") - 1 + prior * F.col("anywhere")
     )
-    modes = histograms.groupBy("trait", "among").agg(F.max("postings").alias("commonest"))
-    compared = materialize(lookup(histograms, modes, ["trait", "among"], "inner"))
+    modes = materialize(weighed.groupBy("trait", "among").agg(F.max("weight").alias("commonest")))
+    compared = materialize(lookup(weighed, modes, ["trait", "among"], "inner"))
 
     scored = described
     for name in TRAITS:
-        surprises = compared.where(F.col("trait") == name).selectExpr(
-            f"bin AS {name}_bin", f"ln(commonest / postings) AS {name}_surprise"
-        )
+        key = [f"{name}_among", f"{name}_value"]
+        surprise = F.log(F.greatest("commonest", F.lit(prior * seen[name])) / F.col("weight"))
+        own = compared.where(F.col("trait") == name).select("among", "value", "postings", surprise)
+        surprises = own.toDF(*key, "postings", f"{name}_surprise")
         if not fits_broadcast(surprises):
             # Stored on its own, a small histogram is no longer sized together with the wording.
             surprises = materialize(surprises)
-        key = [f"{name}_bin"]
-        scored = lookup(scored, surprises, key, hot=HotKeys(described, key))
+        hot = HotKeys(surprises, key, size="postings")
+        scored = lookup(scored, surprises.drop("postings"), key, hot=hot)
     parts = [f"{name}_surprise" for name in TRAITS]
     ranked = ", ".join(f"struct({name}_surprise AS surprise, '{name}' AS trait)" for name in TRAITS)
     return scored.selectExpr(*postings.columns, *parts, f"{' + '.join(parts)} AS score").withColumn(

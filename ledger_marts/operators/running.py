@@ -45,16 +45,17 @@ def running(
 def exact_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Each group's ``median`` as a double; neither keys nor values may be null.
 
-    Spark's own median holds a whole group in one task's memory. This one ranks the values with a
-    running count and picks those in the middle.
+    Spark's own median holds a whole group in one task's memory. This one counts each value, in the
+    only pass over the rows, and picks those whose running count reaches across the middle.
     """
-    values = rows.select(*keys, value.alias("value"))
-    hot = HotKeys(values, keys)
-    sizes = materialize(values.groupBy(*keys).agg(F.count("*").alias("size")))
-    ranked = running(values, keys, ["value"], sums={"rank": F.lit(1)}, hot=hot)
+    distinct = rows.groupBy(*keys, value.alias("value"))
+    counted = materialize(distinct.agg(F.count("*").alias("copies")))
+    hot = HotKeys(counted, keys)
+    sizes = materialize(counted.groupBy(*keys).agg(F.sum("copies").alias("size")))
+    ranked = running(counted, keys, ["value"], sums={"rank": F.col("copies")}, hot=hot)
     return (
         lookup(ranked, sizes, keys, "inner", hot)
-        .where("2 * rank BETWEEN size AND size + 2")
+        .where("2 * rank >= size AND 2 * (rank - copies) <= size")
         .groupBy(*keys)
         .agg(F.expr("double(avg(value)) AS median"))
     )

@@ -1,14 +1,17 @@
 """Measure size and skew, in order to choose between plans. No result depends on the answers."""
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from copy import copy
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each hot key holds more than one row in this many, so there are always fewer of them.
-MAX_HOT_KEYS = 1000
+# The most keys that Spark's frequent-items sketch can track.
+_SKETCH_LIMIT = 1_000_000
+_SKETCHES_PER_MERGE = 256
 # Pieces land on tasks at random, so it takes several per task for the load to even out.
 _PIECES_PER_TASK = 16
 _LEAST_TASK_BYTES = 4 << 20
@@ -27,53 +30,89 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.files.maxPartitionBytes``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
-
-
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """A fixed number of tasks for rows, where Spark cannot adapt it: fewer if they are small."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_tasks(rows), max(cores, estimated_bytes(rows) // _LEAST_TASK_BYTES))
+    """A fixed number of tasks for rows, where Spark cannot adapt it, by the size of their input.
+
+    A large input gets a task per split, however few shuffle partitions the session has.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    read = sum(size for size in sizes if size < spark._jconf.defaultSizeInBytes())
+    modest = max(spark.sparkContext.defaultParallelism, read // _LEAST_TASK_BYTES)
+    return max(min(shuffle_tasks(rows), modest), read // spark._jconf.filesMaxPartitionBytes())
 
 
 class HotKeys:
-    """The keys that would each fill over a quarter of a task, found by a sketch on first use."""
+    """The keys that would each fill over a quarter of a task, found on first use.
+
+    They are found by a sketch, or exactly if ``rows`` has one row per key with its ``size``. Either
+    way there are at most four for each shuffle task.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._rows = rows
-        self._hash = f"xxhash64({', '.join(keys)})"
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str | None = None) -> None:
+        self._hash = _hash_of(keys)
+        self._pieces = cache(partial(_hot_pieces, rows, self._hash, size))
+
+    def named(self, keys: Sequence[str]) -> "HotKeys":
+        """The same keys, for rows that hold them in other columns."""
+        renamed = copy(self)
+        renamed._hash = _hash_of(keys)
+        return renamed
 
     @property
     def exist(self) -> bool:
-        return bool(self._pieces)
+        return bool(self._pieces())
 
     @property
     def matches(self) -> Column:
         """Whether a row with the same key columns has a hot key; never null."""
-        listed = ", ".join(f"{value}L" for value in self._pieces)
-        return F.expr(f"{self._hash} IN ({listed})" if listed else "false")
+        return self._among(self._pieces())
 
     @property
     def pieces(self) -> Column:
         """Into how many pieces a row's key must be cut to spread evenly; 1 unless it is hot."""
-        listed = ", ".join(f"{value}L, {pieces}" for value, pieces in self._pieces.items())
-        return F.when(self.matches, F.expr(f"map({listed})[{self._hash}]")).otherwise(1)
-
-    @cached_property
-    def _pieces(self) -> dict[int, int]:
-        tasks = shuffle_tasks(self._rows)
-        one_in = min(4 * tasks, MAX_HOT_KEYS)
-        busiest, rows = self._rows.selectExpr(
-            f"approx_top_k({self._hash}, {one_in}, {10 * one_in})", "count(*)"
-        ).first()
-        return {
-            value: math.ceil(_PIECES_PER_TASK * tasks * count / rows)
-            for value, count in busiest
-            if count * one_in > rows
-        }
+        alike = defaultdict(list)
+        for key, pieces in self._pieces().items():
+            alike[pieces].append(key)
+        cases = (F.when(self._among(keys), pieces) for pieces, keys in alike.items())
+        return F.coalesce(*cases, F.lit(1))
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        listed = ", ".join(f"{value}L" for value in hashes)
+        return F.expr(f"{self._hash} IN ({listed})" if listed else "false")
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_pieces(rows: DataFrame, key_hash: str, size: str | None) -> dict[int, int]:
+    """The pieces of each hot key's hash, in powers of two, so that few lists tell them apart."""
+    tasks = shuffle_tasks(rows)
+    one_in, counts = 4 * tasks, Counter()
+    if size:
+        total = rows.select(F.sum(size)).first()[0] or 0
+        large = rows.where(F.col(size) * one_in > total)
+        counts.update(dict(large.selectExpr(key_hash, size).collect()))
+    else:
+        # With many tasks the sketches are large, so they are merged in several groups.
+        group = F.spark_partition_id() % math.ceil(tasks / _SKETCHES_PER_MERGE)
+        tracked = min(10 * one_in, _SKETCH_LIMIT)
+        busiest = f"approx_top_k({key_hash}, {min(one_in, tracked)}, {tracked})"
+        notable = f"filter(busiest, key -> 2 * key.count * {one_in} > total) AS notable"
+        sketches = rows.withColumn("_group", group).groupBy("_group").agg(
+            F.expr(f"{busiest} AS busiest"), F.expr("count(*) AS total")
+        )
+        merged = sketches.selectExpr(notable, "total").collect()
+        total = sum(row.total for row in merged)
+        for row in merged:
+            counts.update(dict(row.notable))
+    return {
+        value: 1 << math.ceil(math.log2(_PIECES_PER_TASK * tasks * count / total))
+        for value, count in counts.items()
+        if count * one_in > total
+    }

@@ -1,9 +1,9 @@
 """Reports with one row per leg of a posting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_marts.functions.money import on_own_side
+from ledger_marts.functions.money import TOTAL, on_own_side, total
 from ledger_marts.ledger.balances import balance_from, opening_balances, opening_rows
 from ledger_marts.ledger.books import Books
 from ledger_marts.ledger.turnover import NET_DEBIT, posting_legs
@@ -11,6 +11,7 @@ from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import running
 from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.period import Period
+from ledger_marts.sources.folders import materialize
 
 
 def journal_extract(books: Books) -> DataFrame:
@@ -32,28 +33,41 @@ def journal_extract(books: Books) -> DataFrame:
 def statements(books: Books, period: Period) -> DataFrame:
     """Every booked account's legs in order, numbered, with the balance after each.
 
-    The opening enters as a line 0, which also tells booked accounts from the others.
+    The sums per account and day say with which number and balance each day begins, so legs are
+    ordered only within their day. The same sums tell which days are still too large for one task.
     """
+    day = ["account_id", "on_date"]
     legs = posting_legs(books.postings, period).drop("debit", "credit")
-    brought_forward = opening_rows(opening_balances(books, period.start), period)
+    sums = legs.groupBy(*day).agg(F.count("*").alias("legs"), total(NET_DEBIT).alias("net"))
+    by_day = Window.partitionBy("account_id").orderBy("on_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = materialize(
+        opening_rows(opening_balances(books, period.start), period)
+        .unionByName(sums, allowMissingColumns=True)
+        .select(
+            *day,
+            "legs",
+            F.max("sign").over(earlier).alias("sign"),
+            F.sum("legs").over(earlier).alias("lines_before"),
+            F.sum("net").over(earlier).cast(TOTAL).alias("net_before"),
+        )
+        .where("legs > 0")
+    )
+    hot = HotKeys(days, day, size="legs")
     lines = running(
-        legs.unionByName(brought_forward, allowMissingColumns=True),
-        ["account_id"],
-        ["on_date", "entered_at", "leg", "counterparty_id", "amount"],
-        sums={
-            "line_no": F.expr("IF(leg IS NULL, 0, 1)"),
-            "net": F.expr(f"coalesce(net, {NET_DEBIT})"),
-        },
-        maxima={"sign": F.col("sign")},
-        hot=HotKeys(legs, ["account_id"]),
+        legs,
+        day,
+        ["entered_at", "leg", "counterparty_id", "amount"],
+        sums={"line_no": F.lit(1), "net": F.expr(NET_DEBIT)},
+        hot=hot,
     )
-    return lines.where("sign IS NOT NULL AND leg IS NOT NULL").select(
+    return lookup(lines, days.where("sign IS NOT NULL"), day, "inner", hot).select(
         "account_id",
-        "line_no",
+        F.expr("coalesce(lines_before, 0) + line_no AS line_no"),
         F.col("on_date").alias("posting_date"),
         "entered_at",
         "leg",
         "counterparty_id",
         "amount",
-        balance_from("net").alias("balance_after"),
+        balance_from("net_before + net").alias("balance_after"),
     )

@@ -12,7 +12,7 @@ from ledger_marts.models.dormancy import dormancy_risk
 from ledger_marts.models.forecast import forecast_debits
 from ledger_marts.queries import models
 from ledger_marts.queries.defaults import open_books
-from ledger_marts.sources.tables import POSTINGS
+from ledger_marts.sources.tables import ACCOUNTS, POSTINGS
 from tests import small_bank
 from tests.helpers import as_text, frame, rows_of, select
 
@@ -115,6 +115,34 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     assert all((row.score > 5) == (row.category is not None) for row in scored)
 
 
+def test_a_huge_posting_between_unused_ledger_accounts_ranks_first(spark):
+    accounts = [*small_bank.ACCOUNTS, (8, "", "70001", "A", 1), (9, "", "70002", "L", 1)]
+    routine = [("2024-01-10", 1, 3, "10.00", "2024-01-10 11:00:00")] * 200
+    books = small_bank.books(
+        spark, [*routine, ("2024-01-10", 8, 9, "9000000000.00", routine[0][4])], accounts
+    )
+    (odd,) = score_postings(books.postings, books.accounts).where("score > 0").collect()
+    assert odd.debit_account_id == 8
+    assert min(odd.ledger_surprise, odd.ledger_pair_surprise, odd.amount_surprise) > 5
+
+
+def test_oddities_planted_in_a_realistic_journal_rank_near_the_top(spark, bank_extract):
+    # Made up for the test: two new accounts, and three postings that an auditor would want to see.
+    books = open_books(spark, bank_extract)
+    pairs = books.postings.groupBy("debit_account_id", "credit_account_id").count()
+    debit, credit, _ = pairs.sort(F.desc("count"), *pairs.columns).first()
+    unused = frame(spark, ACCOUNTS.columns, [(-8, "", "99998", "A", 1), (-9, "", "99999", "L", 1)])
+    planted = [
+        ("2024-01-10", -8, -9, "9000000000.00", "2024-01-10 11:00:00", None, "planted"),
+        ("2024-01-10", debit, -9, "70000000.00", "2024-01-10 11:00:00", "do not ask", "planted"),
+        ("2024-01-10", debit, credit, "-5000000.00", "2024-06-04 03:00:00", "as agreed", "planted"),
+    ]
+    journal = books.postings.union(frame(spark, POSTINGS.columns, planted))
+    scored = score_postings(journal, books.accounts.union(unused))
+    top = scored.sort(F.desc("score")).limit(journal.count() // 500)
+    assert top.where("category = 'planted'").count() == len(planted)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_every_posting_gets_a_score(spark, awkward_extract, setting, broadcast_limit):
     setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

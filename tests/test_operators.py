@@ -14,7 +14,7 @@ from ledger_marts.operators.compare import count_differences
 from ledger_marts.operators.hierarchy import ancestors
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import exact_median, running
-from ledger_marts.operators.sizing import HotKeys
+from ledger_marts.operators.sizing import HotKeys, tasks_for
 from ledger_marts.operators.upsert import upsert
 from tests.helpers import as_text, assert_rows, frame, rows_of
 
@@ -82,6 +82,19 @@ def test_only_hot_keys_are_found(spark):
     assert not HotKeys(rows.where("false"), ["key"]).exist
 
 
+def test_a_key_is_hot_by_the_rows_per_task_however_small_its_share(spark, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = spark.range(200_000, numPartitions=4).selectExpr("IF(id % 2000 = 0, -1, id) AS key")
+    for hot in (HotKeys(rows, ["key"]), HotKeys(rows.groupBy("key").count(), ["key"], "count")):
+        assert_rows(rows.where(hot.matches).select("key", hot.pieces >= 3), [(-1, True)] * 100)
+
+
+def test_slices_grow_with_their_input_beyond_the_shuffle_partitions(spark):
+    assert tasks_for(spark.range(10)) == 4
+    assert tasks_for(spark.range(1 << 34)) == 1024
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
     facts = frame(spark, PAIRS, skewed_pairs() + [(None, 1)] * 500)
