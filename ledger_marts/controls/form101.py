@@ -70,7 +70,8 @@ def late_restatement(books: Books, period: Period) -> DataFrame:
     """Each line's closing as it stood at month end and as it stands now, and what came late.
 
     Legs are summed by the month they belong to and the month they were entered in. Only those few
-    sums per line are then set against each reporting month.
+    sums per line are then set against each reporting month. A figure that depends on a posting
+    without an entry time is unknown, and so null.
     """
     history = books.since_opening(period.end)
 
@@ -80,7 +81,8 @@ def late_restatement(books: Books, period: Period) -> DataFrame:
         outside = F.when(F.expr(day) >= after, after).otherwise(before)
         return F.when(period.covers(day), period.month_start(day)).otherwise(outside)
 
-    dated, entered = month_of("on_date"), month_of("date(entered_at)")
+    dated = month_of("on_date")
+    entered = F.when(F.isnotnull("entered_at"), month_of("date(entered_at)"))
     moved = (
         posting_legs(books.postings, history)
         .groupBy("account_id", dated.alias("dated"), entered.alias("entered"))
@@ -91,7 +93,13 @@ def late_restatement(books: Books, period: Period) -> DataFrame:
     opened = opening_balances(books, history.start).withColumns(
         {"change": F.col("opening"), "dated": F.lit(period.eve), "entered": F.lit(period.eve)}
     )
-    late = "dated = period_start AND entered > period_start"
+
+    def by_entry(amount: str, months: str, entries: str) -> Column:
+        known = F.expr(f"NOT any({months} AND entered IS NULL)")
+        return F.when(known, total(amount, f"{months} AND {entries}"))
+
+    late = "dated = period_start", "entered > period_start"
+    in_time = "dated <= period_start", "entered <= period_start"
     return (
         moved.unionByName(opened, allowMissingColumns=True)
         .groupBy(*_LINE, "dated", "entered")
@@ -99,9 +107,9 @@ def late_restatement(books: Books, period: Period) -> DataFrame:
         .withColumn("period_start", period.each_month())
         .groupBy("period_start", *_LINE)
         .agg(
-            total("change", "greatest(dated, entered) <= period_start").alias("closing_then"),
+            by_entry("change", *in_time).alias("closing_then"),
             total("change", "dated <= period_start").alias("closing_now"),
-            total("debit", late).alias("late_debit"),
-            total("credit", late).alias("late_credit"),
+            by_entry("debit", *late).alias("late_debit"),
+            by_entry("credit", *late).alias("late_credit"),
         )
     )

@@ -56,6 +56,7 @@ def reconcile_balances(books: Books, period: Period) -> DataFrame:
     A difference is only 'timing' if postings entered after the snapshot's day explain it fully.
     A late leg is unseen by the source from its own date until the day on which it is entered, so
     it appears on both days. One window per account then carries the balance and what is unseen.
+    Where postings without an entry time might explain a difference, it is 'untimed', not a 'break'.
     """
     history = books.since_opening(period.end)
     movements = (
@@ -66,6 +67,7 @@ def reconcile_balances(books: Books, period: Period) -> DataFrame:
         .agg(
             total(NET_DEBIT, "NOT on_entry").alias("net"),
             total(f"IF(on_entry, -{NET_DEBIT}, {NET_DEBIT})", "late").alias("unseen"),
+            F.expr("any(entered_at IS NULL) AS untimed"),
         )
     )
     reports = books.snapshots.where(period.covers("on_date"))
@@ -79,17 +81,19 @@ def reconcile_balances(books: Books, period: Period) -> DataFrame:
                 "sign": F.max("sign").over(through_day),
                 "net": F.sum("net").over(through_day),
                 "unseen": F.sum("unseen").over(through_day),
+                "untimed": F.max("untimed").over(through_day),
             }
         )
         .where("balance IS NOT NULL AND sign IS NOT NULL")
-        .selectExpr("on_date", "account_id", "balance AS reported", "sign", "net", "unseen")
+        .select("on_date", "account_id", "balance", "sign", "net", "unseen", "untimed")
+        .withColumnRenamed("balance", "reported")
         .withColumn("computed", balance_from("net"))
         .withColumn("difference", as_total("reported - computed"))
         .withColumn("late_effect", balance_from("unseen"))
         .selectExpr(
-            "* EXCEPT (sign, net, unseen)",
+            "* EXCEPT (sign, net, unseen, untimed)",
             "CASE difference WHEN 0 THEN 'match' WHEN -late_effect THEN 'timing' "
-            "ELSE 'break' END AS status",
+            "ELSE IF(untimed, 'untimed', 'break') END AS status",
         )
     )
 

@@ -1,5 +1,7 @@
 """Audit the journal: repeated entries, reversals, late entries and a sample by monetary unit."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledger_marts.ledger.turnover import counted, payments
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.running import running
 from ledger_marts.operators.sizing import HotKeys
+from ledger_marts.period import Period
 from ledger_marts.sources.folders import materialize
 
 _ACCOUNTS = ("debit_account_id", "credit_account_id")
@@ -20,15 +23,18 @@ def repeated_entries(postings: DataFrame, gap_seconds: int = 600) -> DataFrame:
     Counting hashes first rules out the bulk of payments, which occur once. For the rest, time is
     cut into slots as long as the gap. Payments in one slot always belong to one run, so each slot
     is reduced to one row, and a storm of retries never reaches the window.
+
+    Payments without an entry time cannot be cleared. Those that have any twin are listed as a run
+    of their own, without times.
     """
     payment = ("posting_date", *_ACCOUNTS, "amount")
-    timed = payments(postings).where("entered_at IS NOT NULL")
-    hashed = timed.select(*payment, "entered_at", F.xxhash64(*payment).alias("hash"))
-    recurring = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    hashed = payments(postings).select(*payment, "entered_at", F.xxhash64(*payment).alias("hash"))
+    recurring = materialize(hashed.groupBy("hash").count().where("count > 1"))
+    hot = HotKeys(recurring, ["hash"], size="count")
     in_order = Window.partitionBy(*payment).orderBy("slot")
     starts_run = f"IF(earliest - previous <= INTERVAL '{gap_seconds}' SECOND, 0, 1)"
     return (
-        lookup(hashed, recurring, ["hash"], "left_semi")
+        lookup(hashed, recurring, ["hash"], "left_semi", hot)
         .groupBy(*payment, slot_of("entered_at", gap_seconds).alias("slot"))
         .agg(
             F.min("entered_at").alias("earliest"),
@@ -43,12 +49,47 @@ def repeated_entries(postings: DataFrame, gap_seconds: int = 600) -> DataFrame:
             F.max("latest").alias("last_entered_at"),
             F.sum("postings").alias("postings"),
         )
-        .where("postings > 1")
+        .where("postings > 1 OR first_entered_at IS NULL")
         .withColumn("excess", as_total("amount * (postings - 1)"))
         .drop("run")
     )
 
 
+def daily_sign_off(postings: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """For every day of a period, how many postings there are and how many the controls single out.
+
+    ``untimed`` postings have no entry time, so they can be neither ``late`` nor
+    ``duplicate_suspects``. ``from_unlisted`` counts payments from accounts that are not listed.
+    """
+    dated = postings.where(period.covers("posting_date"))
+    counts = {
+        "postings": "count(*)",
+        "untimed": "count_if(entered_at IS NULL)",
+        "categorized": "count(category)",
+        "late": "count_if(date(entered_at) > posting_date)",
+        "paid": "count_if(amount > 0 AND debit_account_id IS NOT NULL)",
+    }
+    listed = accounts.selectExpr("account_id AS debit_account_id", "true AS listed")
+    per_payer = (
+        dated.groupBy("posting_date", "debit_account_id")
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+        .join(listed, "debit_account_id", "left")
+        .withColumn("from_unlisted", F.expr("IF(listed, 0, paid)"))
+    )
+    runs = repeated_entries(dated).where("first_entered_at IS NOT NULL")
+    parts = (
+        per_payer,
+        runs.selectExpr("posting_date", "postings AS duplicate_suspects"),
+        postings.sparkSession.range(1).select(period.each_day().alias("posting_date")),
+    )
+    figures = ("postings", "untimed", "categorized", "late", "duplicate_suspects", "from_unlisted")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy(F.col("posting_date").alias("on_date"))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+    )
+
+
 def match_reversals(postings: DataFrame) -> DataFrame:
     """Give each reversal the latest earlier posting of its accounts and size not yet cancelled.
 
@@ -91,12 +132,14 @@ def entry_lag(postings: DataFrame) -> DataFrame:
 
     Day 0 holds all that was entered by the month's last day. ``share_entered`` is the share of the
     month's postings known by the end of the day, and ``outstanding`` the gross amount yet to come.
+    Postings without an entry time come last, on a null day.
     """
-    by_day = Window.partitionBy("period_start").orderBy("days_after")
+    by_day = Window.partitionBy("period_start").orderBy(F.asc_nulls_last("days_after"))
     month = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share_entered = F.sum("postings").over(by_day) / F.sum("postings").over(month)
     outstanding = F.sum("gross").over(month) - F.sum("gross").over(by_day)
-    lag = "greatest(datediff(date(entered_at), last_day(posting_date)), 0) AS days_after"
+    days = "datediff(date(entered_at), last_day(posting_date))"
+    lag = f"IF({days} < 0, 0, {days}) AS days_after"
     return (
         counted(postings)
         .selectExpr("trunc(posting_date, 'month') AS period_start", lag, "amount")

@@ -13,6 +13,7 @@ from ledger_marts.operators.lookup import lookup
 from ledger_marts.operators.sizing import HotKeys
 from ledger_marts.sources.folders import materialize
 
+_ANY_TIME = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _ENDS = ("debit_account_id AS src", "credit_account_id AS dst")
 
 
@@ -72,21 +73,26 @@ def trace_unregistered_funds(
 
     An earlier arrival can continue along every payment that a later one can. So each hop keeps one
     time per account, and chains, whose number is exponential, are never listed.
+
+    A payment without an entry time may have been made at any moment, so it continues every chain
+    without delay. ``first_reached_at`` is null for an account that such payments alone lead to.
     """
-    flows = payments(postings).where("entered_at IS NOT NULL").selectExpr(*_ENDS, "entered_at")
+    flows = payments(postings).selectExpr(*_ENDS, "entered_at")
     flows = materialize(lookup(flows, customer_ids(accounts, "dst"), ["dst"], "left_semi"))
     payers = HotKeys(flows, ["src"])
     taken = lookup(flows, accounts.selectExpr("account_id AS src"), ["src"], "left_anti", payers)
-    hops = []
+    hops, taken = [], taken.withColumn("reached_at", F.expr(_ANY_TIME))
+    arrival = F.expr("min(coalesce(entered_at, reached_at)) AS reached_at")
     for hop in range(1, max_hops + 1):
-        arrivals = materialize(taken.groupBy("dst").agg(F.min("entered_at").alias("reached_at")))
+        arrivals = materialize(taken.groupBy("dst").agg(arrival))
         hops.append(arrivals.withColumn("hop", F.lit(hop)))
         onward = lookup(flows, arrivals.withColumnRenamed("dst", "src"), ["src"], "inner", payers)
-        taken = onward.where("entered_at > reached_at")
+        taken = onward.where("entered_at IS NULL OR entered_at > reached_at")
     return (
         reduce(DataFrame.unionByName, hops)
         .groupBy(F.col("dst").alias("account_id"))
         .agg(F.min("hop").alias("min_hops"), F.min("reached_at").alias("first_reached_at"))
+        .withColumn("first_reached_at", F.expr(f"nullif(first_reached_at, {_ANY_TIME})"))
     )
 
 

@@ -6,12 +6,16 @@ from datetime import date
 import pytest
 
 from ledger_marts import CsvFormat, Feed, Period, Table, Warehouse, WarehouseError
+from ledger_marts.controls.form101 import late_restatement
+from ledger_marts.controls.integrity import reconcile_balances
+from ledger_marts.controls.postings import daily_sign_off, entry_lag, repeated_entries
 from ledger_marts.plans.close import close_period
 from ledger_marts.plans.exchange import import_form101
 from ledger_marts.plans.load import LoadCounts, load_all, load_postings, load_records, load_sources
 from ledger_marts.plans.quarantine import BadDelivery
 from ledger_marts.plans.run_log import RunLog
 from ledger_marts.plans.whole_files import load_whole_files
+from ledger_marts.reports.network import trace_unregistered_funds
 from ledger_marts.sources import tables
 from ledger_marts.sources.feeds import (
     ACCOUNT_FEED,
@@ -113,6 +117,52 @@ def test_postings_replace_their_days(spark, warehouse, tmp_path):
     )
 
 
+def test_a_posting_load_keeps_entries_and_blinds_no_control(spark, warehouse, tmp_path):
+    twice, books = ("1998-01-01", 1, 3, "10.00"), small_bank.books(spark)
+    stored = [
+        (*twice, "1998-02-02 09:05:00", "b", None), (*twice, "1998-02-02 09:00:00", "a", "fee")
+    ]
+    warehouse.append(tables.POSTINGS, frame(spark, tables.POSTINGS.columns, stored))
+    lines = [f"1998-01-01,1,3,10.00,{narrative}" for narrative in "zyx"] + ["1998-01-02,77,4,5.00,"]
+    path = deliver(tmp_path, POSTING_FEED, *lines)
+    expected = [
+        (*twice, "1998-02-02 09:00:00", "z", "fee"),
+        (*twice, "1998-02-02 09:05:00", "y", None),
+        (*twice, None, "x", None),
+        ("1998-01-02", 77, 4, "5.00", None, None, None),
+    ]
+    for _ in range(2):
+        load_postings(warehouse, path, small_bank.PERIOD)
+        assert_rows(warehouse.read(tables.POSTINGS), expected)
+
+    loaded = warehouse.read(tables.POSTINGS)
+    assert_rows(
+        repeated_entries(loaded),
+        [(*twice, expected[0][4], expected[1][4], 2, "10.00"), (*twice, None, None, 1, "0.00")],
+    )
+    assert_rows(trace_unregistered_funds(loaded, books.accounts, max_hops=2), [(4, 1, None)])
+    assert_rows(
+        entry_lag(loaded),
+        [
+            ("1998-01-01", 2, 2, "20.00", 0.5, "15.00"),
+            ("1998-01-01", None, 2, "15.00", 1.0, "0.00"),
+        ],
+    )
+    assert_rows(
+        daily_sign_off(loaded, books.accounts, small_bank.PERIOD),
+        [
+            ("1998-01-01", 3, 1, 1, 2, 2, 0),
+            ("1998-01-02", 1, 1, 0, 0, 0, 1),
+            ("1998-01-03", *[0] * 6),
+        ],
+    )
+    reported = frame(spark, tables.SNAPSHOTS.columns, [("1998-01-02", 4, "0.00")])
+    books = books.with_table(tables.POSTINGS, loaded).with_table(tables.SNAPSHOTS, reported)
+    assert_rows(reconcile_balances(books, small_bank.PERIOD).select("status"), [("untimed",)])
+    restated = late_restatement(books, small_bank.PERIOD).select("closing_then", "closing_now")
+    assert_rows(restated, [(None, "30.00"), (None, "35.00")])
+
+
 def test_dimensions_load_before_facts_and_are_accounted_for(warehouse, tmp_path):
     rates = ["1;01.01.2024;2;01.01.2024;1,5", "2;01.01.2024;2;01.01.2024;1,25", "3;01.01.2024;2;;0"]
     sources = {

@@ -3,9 +3,12 @@
 import re
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledger_marts import Extract, Table
 from ledger_marts.ledger.turnover import daily_turnover
 from ledger_marts.queries.catalogue import QUERIES
 from ledger_marts.queries.defaults import QUARTER, open_books
@@ -40,12 +43,44 @@ def whole_plans(setting):
         "turnover_in_account_currency",
     ],
 )
-def test_reports_scan_the_postings_once_and_stay_parallel_in_the_jvm(spark, bank_extract, name):
+def test_final_plans_scan_the_postings_once_and_stay_parallel_in_the_jvm(spark, bank_extract, name):
     plan = plan_of(QUERIES[name](spark, bank_extract))
     assert plan.count("ft_posting_f.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|narrative", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("account_statement", 2),
+        ("account_segments", 2),
+        ("unusual_posting_scores", 2),
+        ("ledger_correspondence", 2),
+        ("duplicate_posting_suspects", 2),
+        ("turnover_cube", 1),
+    ],
+)
+def test_scans_of_the_postings_over_all_jobs(
+    spark, bank_extract, setting, monkeypatch, name, scans
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows_read, read = spark.sparkContext.accumulator(0), Extract.read
+
+    @F.arrow_udf("boolean")
+    def tally(days: pa.Array) -> pa.Array:
+        rows_read.add(len(days))
+        return days.is_valid()
+
+    def counting_read(extract: Extract, table: Table) -> DataFrame:
+        rows = read(extract, table)
+        return rows.where(tally.asNondeterministic()("posting_date")) if table is POSTINGS else rows
+
+    size = open_books(spark, bank_extract).postings.count()
+    monkeypatch.setattr(Extract, "read", counting_read)
+    QUERIES[name](spark, bank_extract).write.format("noop").mode("overwrite").save()
+    assert size <= rows_read.value <= scans * size
+
+
 def test_turnover_pushes_its_period_down_and_sums_before_its_only_shuffle(spark, bank_extract):
     plan = plan_of(daily_turnover(open_books(spark, bank_extract).postings, QUARTER))
     assert "GreaterThanOrEqual(posting_date,2024-01-01)" in plan
@@ -59,7 +94,8 @@ def test_top_accounts_are_cut_before_they_are_shuffled_for_ranking(spark, bank_e
 
 
 def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, bank_extract):
-    assert plan_of(QUERIES["posting_redelivery_diff"](spark, bank_extract)).count("from_csv") == 1
+    plan = plan_of(QUERIES["posting_redelivery_diff"](spark, bank_extract))
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_reading_some_days_prunes_the_other_partitions(spark, warehouse):
