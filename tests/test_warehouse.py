@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledger_marts import Table, Warehouse, WarehouseError
 from ledger_marts.sources import folders
 from ledger_marts.sources.database import Database
+from ledger_marts.sources.tables import POSTINGS
 from tests.helpers import Killed, assert_rows, frame
 
 COLUMNS = {"day": "date", "id": "bigint", "note": "string"}
@@ -17,6 +18,7 @@ FLAT = Table("ds.flat", COLUMNS, keys=("day", "id"))
 STORED = [("2024-01-01", 1, "a"), ("2024-01-02", 1, "b"), ("2024-01-02", 2, "c")]
 CHANGES = [("2024-01-02", 2, None), ("2024-01-03", 1, "d")]
 MERGED = [*STORED[:2], *CHANGES]
+INDEXES = "(SELECT conglomeratename AS name FROM sys.sysconglomerates WHERE isindex) AS indexes"
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
@@ -119,3 +121,22 @@ def test_appending_to_a_database_keeps_earlier_content(spark):
     for rows in (STORED, CHANGES):
         assert database.append(FLAT, frame(spark, COLUMNS, rows)) == len(rows)
     assert_rows(database.read(spark, FLAT), STORED + CHANGES)
+
+
+def test_a_database_table_has_the_declared_columns_and_unshifted_times(spark, setting):
+    setting("spark.sql.session.timeZone", "Europe/Berlin")
+    in_the_gap = [("2024-03-31", 1, 2, "3.00", "2024-03-31 02:30:00", "", None)]
+    database, rows = Database.embedded(spark), frame(spark, POSTINGS.columns, in_the_gap)
+    database.write(POSTINGS, rows)
+    assert spark.read.jdbc(database.url, POSTINGS.name).columns == list(POSTINGS.columns)
+    assert_rows(database.read(spark, POSTINGS), in_the_gap)
+    assert spark.read.jdbc(database.url, INDEXES).where("name = 'FT_POSTING_F_RANGE'").count() == 1
+
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        with pytest.raises(RuntimeError, match="would shift in Europe/Berlin"):
+            database.write(POSTINGS, rows)
+    finally:
+        zones.setDefault(usual)
