@@ -11,6 +11,7 @@ from ledger_marts.sources.extract import Extract
 OPENING_DATE = date(2023, 12, 31)
 QUARTER = Period(date(2024, 1, 1), date(2024, 3, 31))
 CLOSING_MONTH = Period(date(2024, 3, 1), QUARTER.end)
+MID_MONTH = Period(CLOSING_MONTH.start, date(2024, 3, 15))
 CLOSED_MONTHS = Period(QUARTER.start, CLOSING_MONTH.eve)
 # The days of which the landed posting files hold all postings.
 DELIVERED_DAYS = Period(date(2024, 3, 25), date(2024, 4, 7))

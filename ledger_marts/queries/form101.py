@@ -7,13 +7,14 @@ from ledger_marts.ledger.form101 import form101_of, latest_version
 from ledger_marts.period import Period
 from ledger_marts.plans.exchange import control_totals, export_form101, reimport_form101
 from ledger_marts.plans.marts import fill_form101
-from ledger_marts.queries.defaults import CLOSING_MONTH, QUARTER, open_books
+from ledger_marts.queries.defaults import CLOSING_MONTH, MID_MONTH, QUARTER, open_books
 from ledger_marts.reports.filing import prepare_filing
 from ledger_marts.reports.form101 import in_thousands, roll_up_chart, top_movers
+from ledger_marts.sources.csv_files import import_csv
 from ledger_marts.sources.extract import Extract
 from ledger_marts.sources.feeds import FORM101_FEED
 from ledger_marts.sources.folders import scratch_folder
-from ledger_marts.sources.tables import FORM101, FORM101_IMPORTED
+from ledger_marts.sources.tables import FILING_RULES, FORM101, FORM101_IMPORTED
 from ledger_marts.sources.warehouse import Warehouse
 
 
@@ -37,6 +38,18 @@ def form101_export(
     return control_totals(spark, folder)
 
 
+def form101_period_export(
+    spark: SparkSession, data_dir: str, interim: Period = MID_MONTH
+) -> DataFrame:
+    """Export the closing month, then an interim report in its place; return all in the folder."""
+    warehouse = _with_stored_report(spark, data_dir, QUARTER)
+    folder = scratch_folder(spark, "export")
+    fill_form101(warehouse, open_books(spark, data_dir), interim)
+    for period in (CLOSING_MONTH, interim):
+        export_form101(warehouse, folder, period)
+    return import_csv(spark, folder, FORM101)
+
+
 def form101_round_trip(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The report as imported from its own export, verified against the original."""
     warehouse = _with_stored_report(spark, data_dir, period)
@@ -86,4 +99,4 @@ def form101_regulatory_filing(
 ) -> DataFrame:
     """The report by chapter, in thousands, with totals and acceptance checks."""
     books = open_books(spark, data_dir)
-    return prepare_filing(form101_of(books, period), books.chart)
+    return prepare_filing(form101_of(books, period), books.chart, books.read(FILING_RULES))

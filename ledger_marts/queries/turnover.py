@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_marts.ledger.accounts import attribute_history
 from ledger_marts.period import Period
 from ledger_marts.queries.defaults import QUARTER, open_books
-from ledger_marts.reports import activity, turnover
+from ledger_marts.reports import activity, revaluation, turnover
 from ledger_marts.sources.extract import Extract
 from ledger_marts.sources.feeds import ACCOUNT_FEED, RATE_FEED
 
@@ -40,6 +40,12 @@ def turnover_in_account_currency(
     return turnover.in_account_currency(open_books(spark, data_dir), rates, period)
 
 
+def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """The monthly gain or loss on foreign-currency balances, at the landed rates."""
+    rates = Extract(spark, data_dir).latest_records(RATE_FEED)
+    return revaluation.revalue(open_books(spark, data_dir), rates, period)
+
+
 def turnover_by_historic_ledger(
     spark: SparkSession, data_dir: str, period: Period = QUARTER
 ) -> DataFrame:

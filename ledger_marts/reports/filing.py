@@ -3,17 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_marts.operators.hierarchy import ancestors
 from ledger_marts.reports.form101 import in_thousands
 from ledger_marts.sources.folders import materialize
-from ledger_marts.sources.tables import FORM101_AMOUNTS, FORM101_PERIOD
+from ledger_marts.sources.tables import FORM101_AMOUNTS, FORM101_MEASURES, FORM101_PERIOD
 
+_HOLDS_FOREIGN = " OR ".join(f"{measure}_foreign <> 0" for measure in FORM101_MEASURES)
 # Findings on a ledger account's line, and when each is raised. They test the exact amounts.
 LINE_CHECKS = {
     "not_in_chart": "in_chart IS NULL",
     "no_chapter": "in_chart AND chapter IS NULL",
     "negative_balance": "least(opening_local, opening_foreign, closing_local, closing_foreign) < 0",
     "negative_turnover": "least(debit_local, debit_foreign, credit_local, credit_foreign) < 0",
+    "wrong_side": "side <> required_side",
+    "foreign_not_allowed": f"NOT allow_foreign AND ({_HOLDS_FOREIGN})",
+    "below_minimum": "closing_total < min_closing",
+    "above_maximum": "closing_total > max_closing",
 }
 # Findings on the balance totals, raised when these amounts do not sum to 0 over a period's lines.
 BALANCE_CHECKS = {
@@ -23,30 +27,24 @@ BALANCE_CHECKS = {
 }
 
 
-def chapters(chart: DataFrame) -> DataFrame:
-    """Each ledger account's ``chapter``: the top of its branch, or null if it reaches no top."""
-    tops = chart.where("parent_account IS NULL").selectExpr("ledger_account AS ancestor")
-    reached = (
-        ancestors(chart, "ledger_account", "parent_account")
-        .join(tops, "ancestor", "left_semi")
-        .selectExpr("node AS ledger_account", "ancestor AS chapter")
-    )
-    return chart.select("ledger_account", "title").join(reached, "ledger_account", "left")
-
-
-def prepare_filing(report: DataFrame, chart: DataFrame) -> DataFrame:
+def prepare_filing(report: DataFrame, chart: DataFrame, rules: DataFrame) -> DataFrame:
     """Lay each period out in numbered lines, and say whether it can be filed.
 
+    The supervisor's ``rules`` give each ledger account its chapter, and may demand a side, no
+    foreign currency and bounds for the closing balance; a null demands nothing. The bank's
+    ``chart`` gives the titles.
+
     Within a chapter come the assets and then the liabilities, each closed by a 'chapter_total'.
     A 'balance_total' per side ends the period. Totals sum the rounded lines, so the form adds up
     down its columns as well as across. ``findings`` names the checks that a line fails, and a
     period is ``accepted`` if it has none. The numbering sees only the lines of one period's form.
     """
-    placed = report.join(
-        chapters(chart).withColumn("in_chart", F.lit(True)), "ledger_account", "left"
-    ).withColumns(
-        {"findings": _findings(LINE_CHECKS)}
-        | {name: F.expr(gap) for name, gap in BALANCE_CHECKS.items()}
+    titles = chart.selectExpr("ledger_account", "title", "true AS in_chart")
+    placed = (
+        report.join(titles, "ledger_account", "left")
+        .join(rules, "ledger_account", "left")
+        .withColumn("findings", _findings(LINE_CHECKS))
+        .withColumns({name: F.expr(gap) for name, gap in BALANCE_CHECKS.items()})
     )
     lines = materialize(in_thousands(placed))
     verdicts = lines.groupBy(*FORM101_PERIOD).agg(

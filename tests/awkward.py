@@ -103,6 +103,16 @@ class _Maker:
         keys |= {(self.day("2023-12-20", "2024-04-05"), self.pick([*_IDS, 17])) for _ in range(90)}
         return [(*key, self.pick([*_AMOUNTS, None])) for key in sorted(keys)]
 
+    def currency_legs(self) -> list[tuple]:
+        legs, amounts = ["D", "D", "C", "C", "d", None], [*_AMOUNTS, None]
+        return [
+            (
+                self.day("2023-12-25", "2024-04-05"),
+                *map(self.pick, ([*_IDS, 99], legs, amounts, amounts)),
+            )
+            for _ in range(400)
+        ] + [("2024-03-31", account, "D", "0.01", "9999999999999.99") for account in _IDS]
+
     def log(self) -> list[tuple]:
         midnight = datetime(2024, 3, 1)
         return [
@@ -245,6 +255,11 @@ def write_extract(folder: Path, seed: int = 7, empty: bool = False) -> str:
         "rate_csv": (feeds.RATE_FEED, make.rate_records()),
         "f101_csv": (feeds.FORM101_FEED, make.form101_records()),
     }
+    stored[tables.CURRENCY_LEGS] = make.currency_legs()
+    stored[tables.CURRENCY_SNAPSHOTS] = make.snapshots()
+    stored[tables.FILING_RULES] = [
+        ("01101", "K2", "A", False, "0", "9"), ("40101", "K1"), ("40102",)
+    ]
     content = {table.table_name: (table.columns, rows) for table, rows in stored.items()}
     for name, (feed, rows) in landed.items():
         content[name] = (dict.fromkeys(feed.columns, "string") | feeds.ENVELOPE, rows)

@@ -9,9 +9,10 @@ import pytest
 
 from ledger_marts.ledger.form101 import form101_of
 from ledger_marts.queries import form101, turnover
+from ledger_marts.reports.activity import busiest_accounts
 from ledger_marts.reports.filing import prepare_filing
 from ledger_marts.reports.form101 import in_thousands
-from ledger_marts.sources.tables import CHART, FORM101, FORM101_AMOUNTS
+from ledger_marts.sources.tables import CHART, FILING_RULES, FORM101, FORM101_AMOUNTS
 from tests import small_bank
 from tests.helpers import assert_rows, frame, rows_of, select
 
@@ -72,14 +73,30 @@ def test_the_filing_holds_every_line_and_adds_up_both_ways(spark, extract):
 def test_the_filing_is_accepted_only_without_findings(spark):
     chart = frame(spark, CHART.columns, [("4", None), ("40101", "4"), ("40102", "4")])
 
-    def findings(books):
-        filing = prepare_filing(form101_of(books, small_bank.PERIOD), chart)
+    def findings(books, rules=(("40101", "K1", "A", False, "1500.00", "1500.00"), ("40102", "K2"))):
+        report = form101_of(books, small_bank.PERIOD)
+        filing = prepare_filing(report, chart, frame(spark, FILING_RULES.columns, rules))
         return filing.select("ledger_account", "findings", "accepted").distinct()
 
     accounts = [(8, "", "40101", "A", 1), (9, "", "40102", "L", 1)]
     sound = small_bank.books(spark, [("1998-01-01", 8, 9, "1500.00")], accounts)
     assert_rows(findings(sound), [(code, None, True) for code in ("40101", "40102", None)])
 
+    foreign = small_bank.books(
+        spark, [("1998-01-01", 8, 9, "1500.00")], [(8, "", "40101", "A", 2), accounts[1]]
+    )
+    assert_rows(
+        findings(
+            foreign,
+            [("40101", "K1", "L", False, "1500.01"), ("40102", None, None, None, None, "0")],
+        ),
+        [
+            ("40101", "wrong_side,foreign_not_allowed,below_minimum", False),
+            ("40102", "no_chapter,above_maximum", False),
+            (None, None, False),
+        ],
+    )
+
     faulty = small_bank.books(spark, [("1998-01-01", 7, 8, "5.00")], [(8, "", "99999", "A", 1)])
     assert_rows(
         findings(faulty),
@@ -123,3 +140,18 @@ def test_no_busy_account_is_missed_and_no_quiet_one_listed(spark, extract):
         else:
             assert legs * 500 < month_legs
     assert not listed
+
+
+def test_the_sketch_keeps_its_bound_with_far_more_accounts_than_it_tracks(spark):
+    postings = spark.range(300_000, numPartitions=8).selectExpr(
+        "DATE '2024-01-01' AS posting_date",
+        "bigint(sqrt(id)) AS debit_account_id",
+        "1000 + id % 90000 AS credit_account_id",
+        "1.00 AS amount",
+        "NULL AS entered_at",
+    )
+    true = Counter(math.isqrt(number) for number in range(300_000))
+    listed = dict(rows_of(busiest_accounts(postings, share=0.0015).select("account_id", "legs")))
+    assert {account for account, legs in true.items() if legs >= 900} <= set(listed)
+    errors = [estimate - true[account] for account, estimate in listed.items()]
+    assert min(errors) >= 0 and 0 < max(errors) <= 900 / 5
