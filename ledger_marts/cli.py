@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from ledger_marts.controls.postings import daily_sign_off
 from ledger_marts.ledger.books import Books
 from ledger_marts.period import Period
 from ledger_marts.plans.close import build_marts, close_period
@@ -19,7 +20,8 @@ from ledger_marts.plans.exchange import (
     reimport_form101,
 )
 from ledger_marts.plans.load import load_all
-from ledger_marts.plans.marts import extend_marts, repair_marts
+from ledger_marts.plans.marts import extend_marts, repair_marts, require_opening
+from ledger_marts.plans.related_feeds import load_related
 from ledger_marts.plans.run_log import RunLog
 from ledger_marts.plans.setup import ALL_TABLES, inventory, set_up
 from ledger_marts.queries.catalogue import QUERIES
@@ -29,8 +31,10 @@ from ledger_marts.sources.database import Database
 from ledger_marts.sources.extract import Extract
 from ledger_marts.sources.feeds import DETAIL_FEEDS, Feed
 from ledger_marts.sources.folders import release_scratch
+from ledger_marts.sources.manifest import parse_manifest
 from ledger_marts.sources.text_lines import stream_lines
 from ledger_marts.sources.warehouse import Warehouse
+from ledger_marts.streaming.booking import start_booking
 from ledger_marts.streaming.ingest import start_posting_ingest
 
 Job = Callable[[Warehouse, Namespace], DataFrame | None]
@@ -45,31 +49,50 @@ def create(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load delivered CSV files into the detail tables."""
     log = _log(warehouse, args)
-    return load_all(warehouse, _sources(args), _delivered(args), log, args.strict)
+    return load_all(warehouse, _sources(args), _span(args.delivered), log, args.strict)
+
+
+def manifest(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Load the feeds that a manifest describes, and account for their records."""
+    sources, log = parse_manifest(args.file.read_text("utf-8")), _log(warehouse, args)
+    outcomes = load_related(warehouse, sources, args.deliveries, log, args.strict)
+    return outcomes if args.output else outcomes.groupBy("source_table", "outcome").count()
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
-    """Take in the posting files that have arrived in a folder, each line exactly once."""
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    """Keep the lines of the posting files that have arrived in a folder, each exactly once."""
     lines = stream_lines(warehouse.spark, args.inbox)
-    start_posting_ingest(warehouse, lines, **trigger).awaitTermination()
+    start_posting_ingest(warehouse, lines, **_trigger(args)).awaitTermination()
+
+
+def book(warehouse: Warehouse, args: Namespace) -> None:
+    """Carry the posting files that have arrived in a folder into the postings and both marts."""
+    books, lines = _books(warehouse, args), stream_lines(warehouse.spark, args.inbox)
+    days = Period(*args.open_days), Period(*args.period)
+    start_booking(warehouse, books, *days, lines, **_trigger(args)).awaitTermination()
+
+
+def controls(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Count each day's untimed, late, repeated and unlisted postings, for the daily sign-off."""
+    stored = map(warehouse.read, (tables.POSTINGS, tables.ACCOUNTS))
+    return daily_sign_off(*stored, Period(*args.period))
 
 
 def marts(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the turnover, balance and Form 101 marts for a period."""
     period, log = Period(*args.period), _log(warehouse, args)
-    build_marts(warehouse, args.opening_date, period, log, args.from_mart)
+    build_marts(warehouse, args.opening_date, period, log, args.from_mart, args.from_zero)
 
 
 def nightly(warehouse: Warehouse, args: Namespace) -> None:
     """Extend the turnover and balance marts by one day."""
-    books, log = Books(warehouse.read, args.opening_date), _log(warehouse, args)
+    books, log = _books(warehouse, args), _log(warehouse, args)
     log.run("extend_marts", tables.BALANCE_MART, lambda: extend_marts(warehouse, books, args.day))
 
 
 def repair(warehouse: Warehouse, args: Namespace) -> None:
     """Correct the turnover and balance marts for back-dated postings."""
-    books, period = Books(warehouse.read, args.opening_date), Period(*args.period)
+    books, period = _books(warehouse, args), Period(*args.period)
     late = books.postings.where(f"(date(entered_at) < DATE '{args.entered_since}') IS NOT TRUE")
     with _log(warehouse, args).step("repair_marts", tables.BALANCE_MART) as outcome:
         outcome.rows_written = repair_marts(warehouse, books, late, period).count()
@@ -78,14 +101,14 @@ def repair(warehouse: Warehouse, args: Namespace) -> None:
 def export(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Export Form 101 as CSV and show its control totals."""
     with _log(warehouse, args).step("export_form101", None) as outcome:
-        outcome.rows_written = export_form101(warehouse, args.folder)
+        outcome.rows_written = export_form101(warehouse, args.folder, _span(args.only))
     return control_totals(warehouse.spark, args.folder)
 
 
 def reimport(warehouse: Warehouse, args: Namespace) -> None:
     """Import an export of Form 101 into the second report table, and verify it."""
     with _log(warehouse, args).step("import_form101", tables.FORM101_IMPORTED) as outcome:
-        outcome.rows_written = reimport_form101(warehouse, args.folder)
+        outcome.rows_written = reimport_form101(warehouse, args.folder, _span(args.only))
 
 
 def receive(warehouse: Warehouse, args: Namespace) -> None:
@@ -99,12 +122,13 @@ def close(warehouse: Warehouse, args: Namespace) -> DataFrame:
     close_period(
         warehouse,
         _sources(args),
-        delivered=_delivered(args),
+        delivered=_span(args.delivered),
         opening_date=args.opening_date,
         period=Period(*args.period),
         export_folder=args.folder,
         log=_log(warehouse, args),
         from_mart=args.from_mart,
+        from_zero=args.from_zero,
     )
     return control_totals(warehouse.spark, args.folder)
 
@@ -127,8 +151,18 @@ def _sources(args: Namespace) -> dict[Feed, str]:
     return {feed: path for feed in DETAIL_FEEDS if (path := getattr(args, feed.name))}
 
 
-def _delivered(args: Namespace) -> Period | None:
-    return Period(*args.delivered) if args.delivered else None
+def _span(days: list[date] | None) -> Period | None:
+    return Period(*days) if days else None
+
+
+def _books(warehouse: Warehouse, args: Namespace) -> Books:
+    if not args.from_zero:
+        require_opening(warehouse, args.opening_date)
+    return Books(warehouse.read, args.opening_date)
+
+
+def _trigger(args: Namespace) -> dict[str, object]:
+    return {"processingTime": args.every} if args.every else {"availableNow": True}
 
 
 _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
@@ -145,6 +179,12 @@ _OPTIONS = {
     "period": {**_SPAN, "required": True, "help": "days to compute"},
     "opening-date": {**_DATE, "required": True, "help": "date of the opening snapshot"},
     "from-mart": {"action": "store_true", "help": "continue from the stored day before the period"},
+    "from-zero": {"action": "store_true", "help": "accept an opening date without a snapshot"},
+    "open-days": {**_SPAN, "required": True, "help": "days that may still be posted to"},
+    "only": {**_SPAN, "help": "the one stored period of Form 101; by default all"},
+    "file": {"type": Path, "required": True, "help": "TOML file that describes the feeds"},
+    "deliveries": {"required": True, "help": "folder under which the manifest's paths lie"},
+    "output": {"help": "new folder for the result as Parquet; else it is shown"},
     "day": {**_DATE, "required": True, "help": "day to add"},
     "entered-since": {**_DATE, "required": True, "help": "first entry day missing in the marts"},
     "table": {"required": True, "choices": _TABLES},
@@ -154,17 +194,21 @@ _OPTIONS = {
     "run-id": {"help": "name of the run; repeat it to resume a stopped run"},
 }
 _DELIVERY = (*(feed.name for feed in DETAIL_FEEDS), "delivered")
+_OPENING = ("opening-date", "from-zero")
 _JOBS: dict[Job, tuple[str, ...]] = {
     create: ("extract",),
     load: (*_DELIVERY, "strict", "run-id"),
+    manifest: ("file", "deliveries", "strict", "output", "run-id"),
     ingest: ("inbox", "every"),
-    marts: ("opening-date", "period", "from-mart", "run-id"),
-    nightly: ("opening-date", "day", "run-id"),
-    repair: ("opening-date", "period", "entered-since", "run-id"),
-    export: ("folder", "run-id"),
-    reimport: ("folder", "run-id"),
+    book: ("inbox", "every", *_OPENING, "open-days", "period"),
+    controls: ("period", "output"),
+    marts: (*_OPENING, "period", "from-mart", "run-id"),
+    nightly: (*_OPENING, "day", "run-id"),
+    repair: (*_OPENING, "period", "entered-since", "run-id"),
+    export: ("folder", "only", "run-id"),
+    reimport: ("folder", "only", "run-id"),
     receive: ("folder", "strict", "run-id"),
-    close: (*_DELIVERY, "opening-date", "period", "from-mart", "folder", "run-id"),
+    close: (*_DELIVERY, *_OPENING, "period", "from-mart", "folder", "run-id"),
     publish: ("table", "url", "properties", "run-id"),
 }
 
@@ -181,7 +225,7 @@ def build_parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query on an extract.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--extract", required=True, **_OPTIONS["extract"])
-    query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
+    query.add_argument("--output", **_OPTIONS["output"])
     return parser
 
 

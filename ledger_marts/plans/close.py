@@ -7,7 +7,13 @@ from ledger_marts.ledger.books import Books
 from ledger_marts.period import Period
 from ledger_marts.plans.exchange import export_form101, reimport_form101
 from ledger_marts.plans.load import load_sources
-from ledger_marts.plans.marts import continued_from_mart, fill_balances, fill_form101, fill_turnover
+from ledger_marts.plans.marts import (
+    continued_from_mart,
+    fill_balances,
+    fill_form101,
+    fill_turnover,
+    require_opening,
+)
 from ledger_marts.plans.run_log import RunLog
 from ledger_marts.sources.feeds import Feed
 from ledger_marts.sources.tables import BALANCE_MART, FORM101, FORM101_IMPORTED, TURNOVER_MART
@@ -15,13 +21,21 @@ from ledger_marts.sources.warehouse import Warehouse
 
 
 def build_marts(
-    warehouse: Warehouse, opening_date: date, period: Period, log: RunLog, from_mart: bool = False
+    warehouse: Warehouse,
+    opening_date: date,
+    period: Period,
+    log: RunLog,
+    from_mart: bool = False,
+    from_zero: bool = False,
 ) -> None:
     """Fill the turnover mart from the stored details, and from it the balances and Form 101.
 
     Balances are rolled forward from ``opening_date``, which takes in every back-dated posting. With
-    ``from_mart`` they continue from the stored day before the period, which reads far less.
+    ``from_mart`` they continue from the stored day before the period, which reads far less. The
+    opening date must have a snapshot, unless the books are meant to start ``from_zero``.
     """
+    if not from_zero:
+        require_opening(warehouse, opening_date)
     books = Books(warehouse.read, opening_date)
     if from_mart:
         books = continued_from_mart(warehouse, books, period.eve)
@@ -41,6 +55,7 @@ def close_period(
     export_folder: str,
     log: RunLog | None = None,
     from_mart: bool = False,
+    from_zero: bool = False,
 ) -> None:
     """Load the sources, rebuild the marts of ``period``, export Form 101 and import it again.
 
@@ -49,6 +64,6 @@ def close_period(
     """
     log = log or RunLog(warehouse)
     load_sources(warehouse, sources, delivered, log)
-    build_marts(warehouse, opening_date, period, log, from_mart)
+    build_marts(warehouse, opening_date, period, log, from_mart, from_zero)
     log.run("export_form101", None, lambda: export_form101(warehouse, export_folder))
     log.run("import_form101", FORM101_IMPORTED, lambda: reimport_form101(warehouse, export_folder))

@@ -15,6 +15,12 @@ from ledger_marts.sources.tables import ACCOUNTS, BALANCE_MART, FORM101, SNAPSHO
 from ledger_marts.sources.warehouse import Warehouse, WarehouseError
 
 
+def require_opening(warehouse: Warehouse, opening_date: date) -> None:
+    """Refuse a date without a snapshot, which would open every account at 0 without a word."""
+    if warehouse.read_days(SNAPSHOTS, [opening_date]).isEmpty():
+        raise WarehouseError(f"{SNAPSHOTS.name} has no snapshot of the opening date {opening_date}")
+
+
 def fill_turnover(warehouse: Warehouse, postings: DataFrame, period: Period) -> int:
     """Replace the period's days in the turnover mart; return the number of rows written."""
     return warehouse.replace_days(TURNOVER_MART, daily_turnover(postings, period), period.days())

@@ -1,8 +1,11 @@
 """The command line, end to end."""
 
-from ledger_marts import Warehouse
+import pytest
+
+from ledger_marts import Warehouse, WarehouseError
 from ledger_marts.cli import main
 from ledger_marts.sources import tables
+from ledger_marts.sources.csv_files import import_csv
 from tests import small_bank
 from tests.helpers import assert_rows
 
@@ -28,6 +31,15 @@ def test_a_close_can_be_repeated_and_continued(spark, tmp_path, capsys):
     till = warehouse.read(tables.BALANCE_MART).where("account_id = 1 AND on_date = '1998-01-04'")
     assert_rows(till, [("1998-01-04", 1, "219.00")])
 
+    mistyped = ["marts", "--warehouse", root, "--opening-date", "1997-12-30"]
+    first_day = ["1998-01-01", "1998-01-01"]
+    with pytest.raises(WarehouseError, match="no snapshot of the opening date"):
+        main([*mistyped, "--period", *first_day])
+    main([*mistyped, "--period", *first_day, "--from-zero"])
+    main(["export", "--warehouse", root, "--folder", str(tmp_path / "out"), "--only", *first_day])
+    exported = import_csv(spark, str(tmp_path / "out"), tables.FORM101)
+    assert_rows(exported.select("period_end", "closing_total"), [("1998-01-01", "20.00")] * 2)
+
 
 def test_a_query_writes_its_result(spark, awkward_extract, tmp_path):
     output = str(tmp_path / "result")
