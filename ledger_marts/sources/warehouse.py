@@ -81,17 +81,13 @@ class Warehouse:
 
     def days(self, table: Table) -> set[date]:
         """The days that a table partitioned by date holds."""
-        return set(map(date.fromisoformat, self.partitions(table)))
-
-    def partitions(self, table: Table) -> set[str]:
-        """The values that a table holds in its one partition column."""
         self._open(table)
-        return catalog.list_partitions(self.spark, self.catalog_name(table))
+        return catalog.list_days(self.spark, self.catalog_name(table))
 
-    def empty(self, table: Table, partitions: Iterable[object]) -> None:
-        """Overwrite some partitions with nothing."""
-        for value in partitions:
-            catalog.empty_partition(self.spark, self.catalog_name(table), table, value)
+    def discover(self, table: Table) -> None:
+        """Take note of the partitions that another session has added to a table."""
+        self._open(table)
+        self.spark.catalog.recoverPartitions(self.catalog_name(table))
 
     def row_counts(self, tables: Sequence[Table]) -> dict[Table, int]:
         """The size of several tables, counted side by side."""
@@ -120,7 +116,8 @@ class Warehouse:
         self.create(table)
         stored = set(days) & self.days(table)
         written = self._insert(table, rows, overwrite=True, note_days=bool(stored))
-        self.empty(table, sorted(stored.difference(written.get("days", ()))))
+        for day in sorted(stored.difference(written.get("days", ()))):
+            catalog.empty_day(self.spark, self.catalog_name(table), table, day)
         return written["rows"]
 
     def fill_once(self, table: Table, rows: DataFrame) -> None:

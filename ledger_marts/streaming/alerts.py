@@ -76,7 +76,7 @@ def start_debit_velocity(
             )
             record(warehouse, DEBIT_QUARTERS, quarters, batch_id)
             nearby = (
-                changes_of(warehouse, DEBIT_QUARTERS)
+                changes_of(warehouse, DEBIT_QUARTERS, batch_id)
                 .where(F.col("quarter").between(span["first"], span["last"]) | F.isnull("quarter"))
                 .join(quarters, "account_id", "left_semi")
             )
@@ -142,7 +142,7 @@ def start_load_monitor(
             )
             first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
             nearby = (
-                changes_of(warehouse, STEP_EVENTS)
+                changes_of(warehouse, STEP_EVENTS, batch_id)
                 .where(F.col("logged_at").between(first, last))
                 .join(touched, list(_STEP))
                 .where(f"logged_at BETWEEN first AND last + {patience}")

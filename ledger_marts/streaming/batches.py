@@ -1,8 +1,9 @@
 """Apply micro-batches to warehouse tables, at a cost that depends on the batch alone.
 
-A batch writes its changes to a partition of its own, which a replay overwrites. To keep partitions
-few, every eighth batch also takes in the seven before it, every 64th the 63 before it, and so on.
-No partition in use is ever rewritten, so a table can be read while its stream runs.
+A batch writes its changes to a partition of its own, which a replay overwrites. Every eighth batch
+also takes in the seven before it, every 64th the 63 before it, and so on. That frees their
+partitions for later batches, so there are always few. No partition in use is written to, and a
+table can be read while its stream runs.
 """
 
 from collections.abc import Callable
@@ -15,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledger_marts.sources.tables import Table
 from ledger_marts.sources.warehouse import Warehouse, WarehouseError
 
-BATCH = {"batch_id": "bigint"}
-# The partition of what a table held before its stream began.
+BATCH = {"batch_id": "bigint", "batch_slot": "string"}
+# Stands for what a table held before its stream began.
 INITIAL_BATCH = -1
 FAN_IN = 8
 # Rows in order of time seldom fold with much older ones, so their partitions stop growing here.
@@ -32,7 +33,7 @@ class LiveTable(Table):
     ``visible`` are current.
     """
 
-    partition_by: tuple[str, ...] = tuple(BATCH)
+    partition_by: tuple[str, ...] = ("batch_slot",)
     maxima: tuple[str, ...] = ()
     newest_by: str | None = None
     visible: str = "true"
@@ -40,11 +41,11 @@ class LiveTable(Table):
     def fold(self, changes: DataFrame) -> DataFrame:
         if not self.keys:
             return changes
-        values = [name for name in self.columns if name not in self.keys]
+        values = [name for name in self.columns if name not in (*self.keys, "batch_slot")]
         if self.newest_by:
             newest = F.max(F.struct(*dict.fromkeys([self.newest_by, *values]))).alias("newest")
             return changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        folds = {name: F.max if name in (*self.maxima, *BATCH) else F.sum for name in values}
+        folds = {name: F.max if name in (*self.maxima, "batch_id") else F.sum for name in values}
         return changes.groupBy(*self.keys).agg(
             *(fold(name).cast(self.columns[name]).alias(name) for name, fold in folds.items())
         )
@@ -71,44 +72,62 @@ def start(
 
 def initialize(warehouse: Warehouse, table: LiveTable, rows: DataFrame) -> None:
     """Give a table the rows that its stream starts from, unless it has been started before."""
-    warehouse.fill_once(table, rows.withColumn("batch_id", F.lit(INITIAL_BATCH)))
+    warehouse.fill_once(table, _labelled(table, rows, INITIAL_BATCH))
 
 
 def record(warehouse: Warehouse, table: LiveTable, changes: DataFrame, batch_id: int) -> int:
     """Store a batch's changes, at most one per key; return the number of rows written."""
-    stored = set(map(int, warehouse.partitions(table)))
-    if max(stored, default=batch_id) > batch_id:
+    if batch_id == 0 and not warehouse.read(table).where("batch_id > 0").isEmpty():
         raise WarehouseError(f"{table.name} is ahead of its stream; has the checkpoint been lost?")
-    before = _in_use(table, batch_id - 1)
-    rows = changes.withColumn("batch_id", F.lit(batch_id)).select(*table.columns)
-    if taken_in := (stored & before) - _in_use(table, batch_id):
-        earlier = warehouse.read(table).where(F.col("batch_id").isin(taken_in))
-        rows = table.fold(earlier.union(rows)).withColumn("batch_id", F.lit(batch_id))
-    written = warehouse.overwrite(table, rows)
-    # What an earlier batch took in has stayed until now, for its replay and for running readers.
-    warehouse.empty(table, sorted(stored - before - {batch_id}))
-    return written
+    rows = _labelled(table, changes, batch_id)
+    if taken_in := _in_use(table, batch_id - 1) - _in_use(table, batch_id):
+        rows = _labelled(table, table.fold(_read(warehouse, table, taken_in).union(rows)), batch_id)
+    return warehouse.overwrite(table, rows)
 
 
-def changes_of(warehouse: Warehouse, table: LiveTable) -> DataFrame:
-    """All changes so far, each once, to be narrowed down before they are folded."""
-    latest = max(map(int, warehouse.partitions(table)), default=INITIAL_BATCH)
-    return warehouse.read(table).where(F.col("batch_id").isin(_in_use(table, latest)))
+def changes_of(warehouse: Warehouse, table: LiveTable, batch_id: int) -> DataFrame:
+    """Each change up to the latest batch, to be narrowed down before they are folded."""
+    return _read(warehouse, table, _in_use(table, batch_id))
 
 
 def current(warehouse: Warehouse, table: LiveTable) -> DataFrame:
-    """A streamed table's rows as of its latest batch."""
-    rows = table.fold(changes_of(warehouse, table)).where(table.visible)
-    return rows.select(*table.columns).drop(*BATCH)
+    """A streamed table's rows as of now. They stay readable while the next batch is applied."""
+    warehouse.discover(table)
+    latest = warehouse.read(table).selectExpr(f"coalesce(max(batch_id), {INITIAL_BATCH})").first()
+    rows = table.fold(changes_of(warehouse, table, latest[0])).where(table.visible)
+    return rows.select(*(name for name in table.columns if name not in BATCH))
+
+
+def _labelled(table: LiveTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    labels = {"batch_id": F.lit(batch_id), "batch_slot": F.lit(_slot(table, batch_id))}
+    return rows.withColumns(labels).select(*table.columns)
+
+
+def _read(warehouse: Warehouse, table: LiveTable, batch_ids: set[int]) -> DataFrame:
+    """An empty batch leaves the older rows in its slot, which their batch number gives away."""
+    in_slots = F.col("batch_slot").isin([_slot(table, batch_id) for batch_id in batch_ids])
+    return warehouse.read(table).where(in_slots & F.col("batch_id").isin(batch_ids))
+
+
+def _span(table: LiveTable, batch_id: int) -> int:
+    """How many batches, ending with itself, a batch's partition holds."""
+    span = 1
+    while span * FAN_IN <= batch_id + 1 and (batch_id + 1) % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    return min(span, MAX_DATED_BATCHES) if table.cluster_by else span
+
+
+def _slot(table: LiveTable, batch_id: int) -> str:
+    span = _span(table, batch_id)
+    turn = (batch_id + 1) // span
+    stays = table.cluster_by and span == MAX_DATED_BATCHES
+    return f"{span}x{turn if stays else turn % FAN_IN}"
 
 
 def _in_use(table: LiveTable, latest: int) -> set[int]:
-    """The partitions that hold the batches up to ``latest`` between them."""
-    partitions = {INITIAL_BATCH}
+    """The batches whose partitions hold all up to ``latest`` between them."""
+    batch_ids = {INITIAL_BATCH}
     while latest >= 0:
-        partitions.add(latest)
-        span = 1
-        while (latest + 1) % (span * FAN_IN) == 0:
-            span *= FAN_IN
-        latest -= min(span, MAX_DATED_BATCHES) if table.cluster_by else span
-    return partitions
+        batch_ids.add(latest)
+        latest -= _span(table, latest)
+    return batch_ids

@@ -146,14 +146,16 @@ def test_debits_without_an_entry_time_are_listed(warehouse, postings):
 
 def test_partitions_are_folded_and_any_batch_can_be_replayed(spark, warehouse, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 2)
-    table, columns = marts.LIVE_TURNOVER, marts.LIVE_TURNOVER.columns
-    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8):
+    monkeypatch.setattr(batches, "MAX_DATED_BATCHES", 4)
+    table, counted = marts.LIVE_TURNOVER, set()
+    reader = Warehouse(spark, warehouse.root, f"reader_{warehouse.prefix}")
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8, 9, 10, 11):
         rows = [("2024-01-01", 1, "1.00", "0.00", 1)] * (batch_id not in (2, 4, 5))
-        batches.record(warehouse, table, frame(spark, columns, rows), batch_id)
-        if batch_id in (3, 5):
-            assert_rows(current(warehouse, table), [("2024-01-01", 1, "3.00", "0.00", 3)])
-    assert_rows(current(warehouse, table), [("2024-01-01", 1, "6.00", "0.00", 6)])
-    assert warehouse.partitions(table) == {"7", "8"} and warehouse.read(table).count() == 2
+        counted.update([batch_id] * len(rows))
+        batches.record(warehouse, table, frame(spark, table.columns, rows), batch_id)
+        assert_rows(current(reader, table).select("legs"), [(len(counted),)])
+    slots = warehouse.read(table).select("batch_slot")
+    assert_rows(slots, zip(["1x1", "2x1", "4x1", "4x2", "4x3"]))
 
 
 def posting(number: int) -> tuple:
