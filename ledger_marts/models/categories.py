@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,8 @@ _CLUES = {
     "size": "int(log2(1 + abs(amount)))",
     "even": "int(double(amount) % 1 = 0) + int(double(amount) % 10 = 0)",
 }
+# The model holds a weight for each category and feature.
+MAX_CATEGORIES = 1000
 
 
 def _with_tokens(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -34,10 +36,12 @@ def learn_categories(
     Hashing keeps the model's size independent of the vocabulary.
     """
     labelled = postings.where("category IS NOT NULL")
-    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
-    labels = indexer.fit(labelled)
-    if not labels.labels:
+    found = labelled.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"there are over {MAX_CATEGORIES} categories; is the column free text?")
+    if not found:
         return None
+    labels = StringIndexerModel.from_labels(sorted(name for (name,) in found), "category", "label")
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
         NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol=""),
