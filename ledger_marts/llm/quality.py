@@ -60,7 +60,7 @@ def text_signals(text: Column | str) -> Column:
 def assess(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
-    carry: tuple[str, ...] = ("*",),
+    carry: tuple[str, ...] = ("doc_id",),
     text: str = "text",
     host: str = "source",
 ) -> DataFrame:
@@ -75,12 +75,29 @@ def assess(
     rate. Ids are not used, so they may be null, and repeated rows each count. Other columns cannot
     clash, whatever their names. An empty table gives no verdicts.
     """
-    measured = docs.select(
+    return _verdicts(materialize(_measured(docs, carry, text, host)), rules)
+
+
+def keep_good(
+    docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", host: str = "source"
+) -> DataFrame:
+    """The rows that :func:`assess` keeps, unchanged.
+
+    Texts are measured twice, for their host and for themselves, rather than copied to storage.
+    """
+    return _verdicts(_measured(docs, ("*",), text, host), rules).where("kept").select("document.*")
+
+
+def _measured(docs: DataFrame, carry: tuple[str, ...], text: str, host: str) -> DataFrame:
+    return docs.select(
         F.struct(*carry).alias("document"),
         F.col(host).cast("string").alias("host"),
         text_signals(text).alias("signals"),
     )
-    judged = materialize(measured).withColumn("broken_rules", rules.broken(F.col("signals")))
+
+
+def _verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    judged = measured.withColumn("broken_rules", rules.broken(F.col("signals")))
     rejected = F.coalesce("host_rejected", F.lit(False))
     return lookup(judged, _host_verdicts(judged, rules), ["host"]).select(
         "document",
@@ -92,13 +109,6 @@ def assess(
     )
 
 
-def keep_good(
-    docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", host: str = "source"
-) -> DataFrame:
-    """The rows that :func:`assess` keeps, unchanged."""
-    return assess(docs, rules, text=text, host=host).where("kept").select("document.*")
-
-
 def _host_verdicts(judged: DataFrame, rules: QualityRules) -> DataFrame:
     counted = (
         judged.where("host IS NOT NULL")

@@ -60,7 +60,7 @@ def text_without_boilerplate(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's signals and verdict; ``base_failed`` if it is too short or repetitive."""
-    return assess(read_table(spark, corpus, "documents"), carry=("doc_id",)).select(
+    return assess(read_table(spark, corpus, "documents")).select(
         "document.doc_id",
         *SIGNALS,
         F.expr("arrays_overlap(broken_rules, array('too_short', 'repetitive')) AS base_failed"),

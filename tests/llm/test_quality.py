@@ -9,6 +9,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
     evaluate,
+    physical_plan,
     prose,
     with_clashing_columns,
     words_of,
@@ -58,7 +59,7 @@ def test_a_farm_is_rejected_but_a_small_unlucky_host_is_not(spark, tmp_path):
     folder = write_documents(tmp_path, rows)
     assert_matches_sql(quality_verdicts(spark, folder), folder, statement("quality_verdicts"))
 
-    verdicts = assess(documents(spark, rows)).collect()
+    verdicts = assess(documents(spark, rows), carry=("source",)).collect()
     assert {row.document.source for row in verdicts if row.host_rejected} == {"farm"}
     rates = {row.document.source: row.host_failure_rate for row in verdicts}
     assert rates["a"] < rates["unlucky"] < 0.65 and rates["farm"] > 0.85 and rates[None] is None
@@ -76,5 +77,10 @@ def test_odd_rows_keep_their_columns_without_a_broadcast(spark, setting):
     assert Counter(row[:4] for row in rows_of(kept)) == Counter((*row, "document") for row in good)
 
 
+def test_filtering_measures_once_in_its_own_pass_and_shuffles_no_text(spark):
+    plan = physical_plan(keep_good(documents(spark, hosts(a=(3, 1)))))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert assess(documents(spark, [])).count() == 0
