@@ -38,7 +38,7 @@ class BiLstm:
         self,
         sequences: Sequence[np.ndarray],
         labels: Sequence[np.ndarray],
-        steps: int = 400,
+        steps: int = 600,
         batch: int = 24,
         rate: float = 0.01,
         decay: float = 0.05,

@@ -1,6 +1,7 @@
 """What the block labeller reads: a tag-path vector and a hashed-word vector for every block."""
 
 import zlib
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,18 @@ class Outline:
             nearby[self.parents[parent]] += size / 2 if parent else 0
         self.dense = self._within_best(range(len(own)), nearby)
 
+    def markup_is_sure(self) -> bool:
+        """Whether the mark is an article's, or holds nothing but the densest text and headings.
+
+        A mark for content in general often takes in comments and sidebars too.
+        """
+        if not self.says_where:
+            return False
+        main = compress(self.page.blocks, self.main_by_markup())
+        return self.page.elements[self.marked.index(True)].tag == "article" or all(
+            self.dense[block.element.number] or block.element.tag in _HEADINGS for block in main
+        )
+
     def main_by_markup(self) -> list[bool]:
         """Which blocks the author's own markup puts in the article; none if it does not say."""
         return [

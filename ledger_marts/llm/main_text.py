@@ -27,7 +27,7 @@ from ledger_marts.llm.words import whole_text
 from ledger_marts.sources.folders import materialize_with
 
 MAX_TRAINING_PAGES = 256
-TRAINING_LAYOUTS = 1024
+TRAINING_LAYOUTS = 2048
 # A longer page is trained on by its first and last blocks, where the frame is. Labelling reads all.
 MAX_TRAINING_BLOCKS = 80
 
@@ -73,6 +73,7 @@ def train_block_labeller(
         sources.select("draw").distinct().orderBy("draw").limit(max_pages), pages="count(*)"
     )
     sample = sources.join(F.broadcast(drawn), "draw", "left_semi").distinct()
+    sample = sample.repartition(min(pages.sparkSession.sparkContext.defaultParallelism, max_pages))
     reach_workers(pages.sparkSession)
     layouts = -(-TRAINING_LAYOUTS // max(seen["pages"], 1))
     examples = sample.mapInArrow(partial(_examples, layouts), "vectors binary, labels binary")
@@ -97,7 +98,7 @@ def _labelled(page: Page, layouts: int, random: Random) -> Iterator[tuple[Outlin
     """The page itself if its markup says where the article is, and its words in other layouts."""
     if not page.blocks:
         return
-    if (outline := Outline(page)).says_where:
+    if (outline := Outline(page)).markup_is_sure():
         yield outline, outline.main_by_markup()
     words = markup.escape(" ".join(block.text for block in page.blocks)).split()
     for _ in range(layouts):

@@ -25,13 +25,17 @@ class Layout:
         self._words, self._random = words, random
         self._naming = random.choice([0.0, 0.0, 0.5, 0.8, 1.0])
         self._leaf = self._pick("p p p div")
+        self._fullness = 1.0 if self._chance(0.85) else 0.2
         self.labels: list[bool] = []
         above = self._some(0.6, self._header, self._menu, self._notice, self._advert)
         middle = self._some(0.25, self._sidebar)
-        middle += self._article() if self._chance(0.96) else ""
+        middle += "" if self._naming == 1 and self._chance(0.15) else self._article()
         middle += self._some(0.4, self._sidebar, self._advert, self._comments, self._form)
+        if self._chance(0.25):
+            middle = self._part("main", middle, _CONTENT_NAMES)
         below = self._some(0.15, self._comments, self._notice) + self._some(0.9, self._footer)
-        self.html = f"<body>{self._wrap(above + self._wrap(middle) + below)}</body>"
+        whole = self._wrap(above + self._wrap(middle) + below)
+        self.html = self._element("body", whole) if self._chance(0.85) else whole
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
@@ -40,7 +44,7 @@ class Layout:
         return self._random.choice(options.split())
 
     def _some(self, share: float, *parts: Callable[[], str]) -> str:
-        chosen = [part for part in parts if self._chance(share)]
+        chosen = [part for part in parts if self._chance(share * self._fullness)]
         if self._chance(0.4):
             self._random.shuffle(chosen)
         return "".join(part() for part in chosen)
@@ -138,7 +142,23 @@ class Layout:
     def _article(self) -> str:
         head = self._main_block("h1 h1 h1 h2", 1, 12) if self._chance(0.8) else ""
         head += self._some(0.15, self._inset)
-        passages = {
+        if self._chance(0.1):
+            return self._holder(head + self._text(30 if self._fullness == 1 else 1, 400, main=True))
+        if self._chance(0.15):
+            body = self._repeat(2, 5, lambda: self._anonymous(self._passages(3)))
+        else:
+            body = self._passages(self._random.choice([2, 6, 12, 30]))
+        body = self._anonymous(body) if self._chance(0.25) else body
+        inner = head + body + self._some(0.2, self._inset)
+        return self._holder(inner) if self._chance(0.9) else inner
+
+    def _holder(self, article: str) -> str:
+        if self._chance(0.05):
+            return f"<table><tr><td>{article}</td></tr></table>"
+        return self._part("article article main", article, _CONTENT_NAMES)
+
+    def _passages(self, most: int) -> str:
+        weights = {
             self._paragraph: 30,
             self._subheading: 3,
             self._list: 2,
@@ -146,12 +166,9 @@ class Layout:
             self._table: 1,
             self._inset: 3,
         }
-        count = self._random.randint(0, self._random.choice([2, 6, 12, 30]))
-        chosen = self._random.choices(list(passages), list(passages.values()), k=count)
-        body = "".join(passage() for passage in [self._paragraph, *chosen])
-        body = self._anonymous(body) if self._chance(0.25) else body
-        inner = head + body + self._some(0.2, self._inset)
-        return self._part("article article main", inner, _CONTENT_NAMES)
+        count = self._random.randint(0, most)
+        chosen = self._random.choices(list(weights), list(weights.values()), k=count)
+        return "".join(passage() for passage in [self._paragraph, *chosen])
 
     def _paragraph(self) -> str:
         fewest = 1 if self._chance(0.3) else 15

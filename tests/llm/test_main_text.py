@@ -19,11 +19,12 @@ ARTICLE = " ".join([TITLE, *PARAGRAPHS])
 PARTS = {
     "title": TITLE,
     "body": "".join(f"<p>{text}</p>" for text in PARAGRAPHS),
+    "loose": "<br>".join([TITLE, *PARAGRAPHS]),
     "links": "<ul>" + "".join(f"<li><a href=/>{prose(seed, 1)}</a>" for seed in range(5)) + "</ul>",
     "blurb": f"{prose(20, 18)}.",
     "remarks": f"<div><div>{prose(21, 2)}</div><p>{prose(22, 25)}.</p></div>" * 3,
 }
-# None of these layouts occurs among the training pages. The last two name none of their parts.
+# None of these layouts occurs among the training pages. The last four name none of their parts.
 LAYOUTS = [
     """<header><h1>Site</h1>{links}</header><div class=cookie-notice><p>{blurb}</p></div><main>
     <article><header><h1>{title}</h1></header>{body}<div class=share>{blurb}</div></article>
@@ -31,6 +32,10 @@ LAYOUTS = [
     """<form><div class="page with-sidebar"><div id=topMenu>{links}</div><div class=post>
     <h1>{title}</h1><span class=sponsored>{blurb}</span><div class=entry>{body}</div></div>
     <div class=sidebar><p>{blurb}</div></div></form>""",
+    """<nav>{links}</nav><main><div><h1>{title}</h1>{body}</div><div>{remarks}</div></main>""",
+    """<nav>{links}</nav><article>{loose}</article><footer>{blurb}</footer>""",
+    """<body><h1>{title}</h1>{body}</body>""",
+    """<div>{links}</div><div>{loose}</div><div>{blurb}</div>""",
     """<div><div>{links}</div><div><h1>{title}</h1>{body}</div><div><h3>Said</h3>{remarks}</div>
     </div><div><p>{blurb}</p>{links}</div>""",
     """<div class=k1>{blurb}</div><table><tr><td>{links}<td><div class=k2><h2>{title}</h2>{body}
@@ -63,6 +68,7 @@ def test_odd_pages(spark, labeller):
     long = [f"{prose(seed, 12)}." for seed in range(12_000)]
     frame_only = "<nav>{links}</nav><footer>{blurb}</footer>".format(**PARTS)
     cases = [(None, ""), ("", ""), ("<script>x", ""), (frame_only, ""), (frame_only, "")]
+    cases += [(form.format("Hi there"), "Hi there") for form in ("{}", "<p>{}", "<article>{}")]
     cases.append((f"{frame_only}<article><p>{'<p>'.join(long)}</article>", " ".join(long)))
     cases.append(("<div>" * 5000 + "<article><h1>{title}</h1>{body}".format(**PARTS), ARTICLE))
     found = evaluate(spark, [source for source, _ in cases], labeller.main_text("text"))
