@@ -180,8 +180,9 @@ class _Join:
         needed, _ = split_by_keys(self._texts, members, "node")
         return (
             lookup(members, cells, ["cell"], "inner")
-            .join(needed.distinct(), "node")
-            .selectExpr("cell", "node", "text", "tiles", "pmod(hash(node), tiles) AS tile")
+            .join(needed.groupBy("node").agg(F.collect_set("text").alias("texts")), "node")
+            .withColumn("tile", F.expr("pmod(hash(node), tiles)"))
+            .selectExpr("cell", "node", "explode(texts) AS text", "tiles", "tile")
         )
 
     def _cell_members(self) -> DataFrame:
