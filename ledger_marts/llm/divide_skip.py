@@ -11,8 +11,8 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-# The paper's coefficient for how many lists are better probed than merged.
-PROBE_COST = 0.0085
+# The cost of a vectorized probe against that of a step of the heap, which decides where to divide.
+PROBE_COST = 0.002
 
 
 class InvertedLists:

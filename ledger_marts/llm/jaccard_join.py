@@ -64,6 +64,10 @@ class Similarity:
         """The shingles that linked documents share if they have ``union`` or more between them."""
         return -(-union * self._ratio.numerator // self._ratio.denominator)
 
+    def least_shared(self, size: int, other: int | np.ndarray) -> int | np.ndarray:
+        """The shingles that two documents of these sizes must share in order to link."""
+        return -(-(size + other) * self._ratio.numerator // sum(self._ratio.as_integer_ratio()))
+
     def listed(self, size: int) -> int:
         """How many of its rarest shingles put a document on the cluster's lists."""
         return min(size, size - self.least_overlap(size) + 1 + size // _SURPLUS)
@@ -97,7 +101,9 @@ def jaccard_groups(
     edges = join.copies.union(anchored.select("node", "root"))
     if seen["unfinished"]:
         rest = _tile_pairs(_around_largest_group(anchored.where("text IS NOT NULL")))
-        found = rest.applyInArrow(lambda tiles: _span(tiles, similarity), "node bigint, root bigint")
+        found = rest.applyInArrow(
+            lambda tiles: _span(tiles, similarity), "node bigint, root bigint"
+        )
         edges = edges.union(materialize(found))
     roots = component_roots(edges.toDF("src", "dst"))
     return join.profiles.join(roots, "node", "left").selectExpr(
@@ -114,7 +120,8 @@ def jaccard_pairs(
     """
     join = _Join(docs, similarity, key, text)
     links = _tile_pairs(join.candidates().withColumn("open_tiles", F.col("tiles"))).applyInArrow(
-        lambda tiles: _list_links(tiles, similarity), "left_id bigint, right_id bigint, jaccard double"
+        lambda tiles: _list_links(tiles, similarity),
+        "left_id bigint, right_id bigint, jaccard double",
     )
     copies = join.copies.selectExpr("root", "node", "1D")
     return links.union(copies).where("left_id < right_id").distinct()
@@ -147,7 +154,7 @@ def keep_one_per_group(
 class _Join:
     """The steps that come before texts are compared.
 
-    Its joins have a stored table on either side, so that Spark can split the partitions of a hot key.
+    What it joins is stored first, so that Spark is free to split the partition of a hot key.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, key: str, text: str) -> None:
@@ -160,7 +167,8 @@ class _Join:
             F.col("text"),
             "size bigint, meetings int, fingerprint binary, rarest array<bigint>",
         )
-        self.profiles = materialize(self._texts.select("node", profile.alias("p")).select("node", "p.*"))
+        profiled = self._texts.select("node", profile.alias("profile"))
+        self.profiles = materialize(profiled.select("node", "profile.*"))
         self._linkable = self.profiles.where("size > 0 AND node IS NOT NULL")
         self._classes = materialize(
             self._linkable.groupBy("fingerprint")
@@ -171,7 +179,7 @@ class _Join:
         self.copies = materialize(members.where("node <> root").select("node", "root"))
 
     def candidates(self) -> DataFrame:
-        """The ``text`` of each ``node`` in each ``cell``, dealt to a ``tile`` of the cell's ``tiles``."""
+        """The ``text`` of each ``node`` in each ``cell``, dealt to a ``tile`` of its ``tiles``."""
         members, seen = materialize_with(self._cell_members(), total="count(*)")
         fewest, most = TILE_DOCUMENTS
         per_tile = min(max(seen["total"] // shuffle_tasks(members), fewest), most)
@@ -192,40 +200,46 @@ class _Join:
         copies then agree on it, and each text travels about once.
         """
         possible, single = split_by_keys(self._linkable, self._classes, "fingerprint")
-        standing_in = possible.join(self._classes, "fingerprint", "left").where("(node <> root) IS NOT TRUE")
-        entries = single.union(standing_in.select(*single.columns)).selectExpr(
+        classed = possible.join(self._classes, "fingerprint", "left")
+        standing_in = classed.where("root IS NULL OR root = node").select(*single.columns)
+        entries = single.union(standing_in).selectExpr(
             "explode(rarest) AS shingle", "node", "size", "meetings"
         )
-        lists = entries.groupBy("shingle").agg(F.expr("min(node) AS head"), F.expr("count(*) AS length"))
         shared = materialize(
-            entries.join(materialize(lists.where("length > 1").drop("length")), "shingle")
+            entries.join(_shared_lists(entries, "min(node) AS head"), "shingle")
             .groupBy("node", "size", "meetings")
             .agg(F.expr("min(head) AS nearby"), F.expr("collect_set(shingle) AS shingles"))
             .where("size(shingles) >= meetings")
             .selectExpr("explode(shingles) AS shingle", "node", "size", "nearby")
         )
-        cells = shared.groupBy("shingle").agg(F.expr("min(nearby) AS cell"), F.expr("count(*) AS length"))
-        cells = materialize(cells.where("length > 1").drop("length"))
+        cells = _shared_lists(shared, "min(nearby) AS cell")
         return shared.join(cells, "shingle").select("cell", "node", "size").distinct()
 
 
+def _shared_lists(entries: DataFrame, summary: str) -> DataFrame:
+    """An SQL aggregate for each ``shingle`` that has more than one entry."""
+    lists = entries.groupBy("shingle").agg(F.expr(summary), F.count("*").alias("length"))
+    return materialize(lists.where("length > 1").drop("length"))
+
+
 def _around_largest_group(rows: DataFrame) -> DataFrame:
     """Tile cells anew: first the ``open_tiles``, then those of the largest group found so far."""
     groups = rows.groupBy("cell", "root").count()
     cells = groups.groupBy("cell").agg(
         F.expr("max_by(root, count) AS largest"), F.expr("max(count) / sum(count) AS share")
     )
+    open_tile = "pmod(hash(node, 1), open_tiles)"
     closed_tile = "open_tiles + pmod(hash(node, 1), ceil(tiles * share))"
     return (
         lookup(rows, materialize(cells.where("share < 1")), ["cell"], "inner")
         .withColumn("open_tiles", F.expr("ceil(tiles * (1 - share))"))
-        .withColumn("tile", F.expr(f"IF(root = largest, {closed_tile}, pmod(hash(node, 1), open_tiles))"))
+        .withColumn("tile", F.expr(f"IF(root = largest, {closed_tile}, {open_tile})"))
         .withColumn("tiles", F.expr("open_tiles + ceil(tiles * share)"))
     )
 
 
 def _tile_pairs(rows: DataFrame) -> GroupedData:
-    """Bring each of a cell's first ``open_tiles`` together with itself and with every other tile."""
+    """Bring each of a cell's first ``open_tiles`` together with itself and every other tile."""
     other = F.expr("explode(sequence(0, IF(tile < open_tiles, tiles, open_tiles) - 1)) AS other")
     return (
         rows.select("cell", "node", "text", "tile", other)
@@ -246,7 +260,7 @@ def _profile(similarity: Similarity, commonness: np.ndarray, texts: pa.Array) ->
         "size": [len(shingles) for shingles in sets],
         "meetings": [similarity.least_meetings(len(shingles)) for shingles in sets],
         "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-        "rarest": [shingles[: similarity.listed(len(shingles))].view(np.int64) for shingles in sets],
+        "rarest": [ordered[: similarity.listed(len(ordered))].view(np.int64) for ordered in sets],
     }
     return pa.record_batch(columns).to_struct_array()
 
@@ -259,14 +273,20 @@ def _search(
     If those are all there are, each is searched for among the ones before it.
     """
     column = texts.combine_chunks()
-    sets = [found for part in slices(column) for found in shingle_sets(column[part], similarity.width)]
+    sets = [
+        found for part in slices(column) for found in shingle_sets(column[part], similarity.width)
+    ]
     lists = InvertedLists(sets[:indexed])
+    ascending = np.sort(lists.sizes)
     for position in range(indexed % len(sets), len(sets)):
-        query = sets[position]
-        found, overlaps = lists.search(query, similarity.least_overlap(len(query)), position)
-        unions = len(query) + lists.sizes[found] - overlaps
-        linked = overlaps >= similarity.least_overlap(unions)
-        yield np.full(linked.sum(), position), found[linked], (overlaps / unions)[linked]
+        size = len(sets[position])
+        # The smallest set that is large enough to link asks for the least overlap.
+        smallest = ascending.searchsorted(similarity.least_overlap(size))
+        least = similarity.least_shared(size, ascending.take(smallest, mode="clip"))
+        found, overlaps = lists.search(sets[position], least, position)
+        linked = overlaps >= similarity.least_shared(size, lists.sizes[found])
+        jaccard = overlaps / (size + lists.sizes[found] - overlaps)
+        yield np.full(linked.sum(), position), found[linked], jaccard[linked]
 
 
 def _by_tile(tiles: pa.Table) -> tuple[pa.Table, int]:
