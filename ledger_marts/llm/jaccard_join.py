@@ -39,7 +39,7 @@ from ledger_marts.sources.folders import materialize, materialize_with
 # Words are counted in this many hashed counters, whatever the size of the corpus.
 WORD_COUNTERS = 1 << 19
 # A tile is about one task's share of all candidates, within these bounds.
-TILE_DOCUMENTS = (64, 2048)
+TILE_DOCUMENTS = (64, 512)
 TILE_SHINGLES = 750_000
 # Listing one in this many shingles beyond the needed ones makes partners meet on many lists.
 _SURPLUS = 20
@@ -83,8 +83,9 @@ def jaccard_groups(
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     No pairs leave a task, only an edge per document. In a cell of many tiles, each tile first meets
-    one anchor tile. Those whom that unites need not meet each other, so a huge group of near copies
-    costs linear time; everyone else in the cell is then compared with all of it.
+    the anchor tile, which holds the cell's most typical document. Those whom that unites need not
+    meet each other, so a huge group of near copies costs linear time. Everyone else in the cell is
+    then compared with all of it.
     """
     join = _Join(docs, similarity, key, text)
     meeting = "explode(IF(tile = 0, sequence(1, greatest(tiles - 1, 1)), array(tile)))"
@@ -184,12 +185,13 @@ class _Join:
         fewest, most = TILE_DOCUMENTS
         per_tile = min(max(seen["total"] // shuffle_tasks(members), fewest), most)
         tiles = f"int(ceil(greatest(count(*) / {per_tile}, sum(size) / {TILE_SHINGLES}))) AS tiles"
-        cells = materialize(members.groupBy("cell").agg(F.expr(tiles)))
+        typical = F.max_by("node", "company").alias("typical")
+        cells = materialize(members.groupBy("cell").agg(F.expr(tiles), typical))
         needed, _ = split_by_keys(self._texts, members, "node")
         return (
             lookup(members, cells, ["cell"], "inner")
             .join(needed.groupBy("node").agg(F.collect_set("text").alias("texts")), "node")
-            .withColumn("tile", F.expr("pmod(hash(node), tiles)"))
+            .withColumn("tile", F.expr("IF(node = typical, 0, pmod(hash(node), tiles))"))
             .selectExpr("cell", "node", "explode(texts) AS text", "tiles", "tile")
         )
 
@@ -208,18 +210,22 @@ class _Join:
         shared = materialize(
             entries.join(_shared_lists(entries, "min(node) AS head"), "shingle")
             .groupBy("node", "size", "meetings")
-            .agg(F.expr("min(head) AS nearby"), F.expr("collect_set(shingle) AS shingles"))
+            .agg(
+                F.min("head").alias("nearby"),
+                F.sum("length").alias("company"),
+                F.collect_set("shingle").alias("shingles"),
+            )
             .where("size(shingles) >= meetings")
-            .selectExpr("explode(shingles) AS shingle", "node", "size", "nearby")
+            .selectExpr("explode(shingles) AS shingle", "node", "size", "nearby", "company")
         )
         cells = _shared_lists(shared, "min(nearby) AS cell")
-        return shared.join(cells, "shingle").select("cell", "node", "size").distinct()
+        return shared.join(cells, "shingle").select("cell", "node", "size", "company").distinct()
 
 
 def _shared_lists(entries: DataFrame, summary: str) -> DataFrame:
-    """An SQL aggregate for each ``shingle`` that has more than one entry."""
+    """The ``length`` and an SQL aggregate of each ``shingle``'s list, if it has several entries."""
     lists = entries.groupBy("shingle").agg(F.expr(summary), F.count("*").alias("length"))
-    return materialize(lists.where("length > 1").drop("length"))
+    return materialize(lists.where("length > 1"))
 
 
 def _around_largest_group(rows: DataFrame) -> DataFrame:

@@ -94,6 +94,16 @@ def test_one_of_each_group_stays_among_odd_rows(spark):
     assert Counter(row[:2] for row in rows_of(kept)) == Counter(staying)
 
 
+def test_copies_that_link_only_to_their_original_need_no_pairs_of_tiles(
+    spark, small_tiles, monkeypatch
+):
+    original = prose(1, 200)
+    rows = [(i, edited(original, i, 3)) for i in range(300)] + [(300, original)]
+    monkeypatch.delattr(jaccard_join, "_span")
+    groups = jaccard_groups(documents(spark, rows), Similarity(3, 0.9))
+    assert {component for _, _, component in rows_of(groups)} == {0}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 
