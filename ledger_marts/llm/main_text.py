@@ -41,9 +41,10 @@ class BlockLabeller:
     def main_text(self, html: Column | str) -> Column:
         """The blocks of a page that are its article, in order and joined by a space.
 
-        Each page is read whole and on its own, whatever its length and however broken its markup.
-        A null or empty page, or one without an article, gives the empty text. A block exactly
-        between the classes is left out.
+        Each page is read whole and on its own, whatever its length and however broken its markup. A
+        null or empty page, or one without an article, gives the empty text. A block exactly between
+        the classes is left out. Repeated rows get equal results, no other column is read, and an
+        empty table stays empty.
         """
         return vectorized(self._extract, whole_text(html), "string")
 

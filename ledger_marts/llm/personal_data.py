@@ -178,7 +178,8 @@ def personal_data_spans(
     Spans come in the order of the recognizers, then by start. Those of one kind are the leftmost
     matches that do not overlap, and a match that is not confirmed is not tried again in part. Spans
     of different kinds may overlap or coincide. Context ends at the next candidate of the same kind.
-    A text of any length is searched whole, on its own; a null or empty one has no spans.
+    A text of any length is searched whole, on its own; a null or empty one has no spans. Repeated
+    rows get equal results, no other column is read, and an empty table stays empty.
     """
 
     def find_all(whole: Column) -> Column:

@@ -92,7 +92,8 @@ def secret_spans(text: Column | str, max_layer_bytes: int = MAX_LAYER_BYTES) ->
     Nesting has no depth limit. Against bombs, one archive may unfold to ``max_layer_bytes``, and
     all layers of a text to four times that plus 64 times its length. A region beyond that is not
     passed over but reported as ``OVERSIZED``. Each text is scanned whole and on its own, without a
-    shuffle; a null or empty one has no spans.
+    shuffle; a null or empty one has no spans. Repeated rows get equal results, no other column is
+    read, and an empty table stays empty.
     """
     returns = "array<struct<kind: string, start: int, end: int, layers: array<string>>>"
     return vectorized(partial(_scan_all, limit=max_layer_bytes), whole_text(text), returns)

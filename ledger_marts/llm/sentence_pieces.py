@@ -38,7 +38,9 @@ class PieceModel:
     """A unigram or BPE model without user-defined pieces, as column functions.
 
     Each text is encoded whole and on its own, whatever its length, without a shuffle. Null and
-    empty texts have no ids. No ids are added to mark the beginning or the end.
+    empty texts have no ids. No ids are added to mark the beginning or the end. Of equally good
+    paths, that with the longest last piece wins. Repeated rows get equal results, no other column
+    is read, and an empty table stays empty.
     """
 
     content: bytes = field(repr=False)
@@ -179,6 +181,9 @@ class _Codec:
         self._bridged[:, 0x80:0xC0] = True
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._bridged[pair] = True
+        unscored = [piece for piece, score in scores.items() if score == 0]
+        if unscored and self.encode(pa.array(unscored)).to_pylist() != model.encode(unscored):
+            raise ValueError("the model has user-defined pieces, which its own search keeps whole")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """All paths meet where no piece bridges two bytes, so such segments are searched once."""

@@ -70,7 +70,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of it and nothing else.
 
-        A null or empty text has no n-grams, and scores like one in which none is known.
+        A null or empty text has no n-grams, and scores like one in which none is known. Repeated
+        rows get equal results, no other column is read, and an empty table stays empty.
         """
         return vectorized(self._score, whole_text(text), "double")
 
