@@ -1,6 +1,5 @@
 """Pack tokenized documents into training sequences of one length, with little padding."""
 
-import math
 from collections import Counter
 from itertools import accumulate
 
@@ -15,7 +14,8 @@ from ledger_marts.sources.folders import scratch_folder
 
 WINDOW = 2048
 MAX_PADDING = 0.02
-_LANES_PER_TASK = 4
+# Lanes land on tasks at random, so it takes several per task for the load to even out.
+_LANES_PER_TASK = 16
 
 
 def pack(
@@ -100,12 +100,13 @@ def _cut(docs: DataFrame, ids: Column, window: int, key: str) -> DataFrame:
 def _rank_by_length(pieces: DataFrame, histogram: dict[int, int], window: int) -> DataFrame:
     """Number the pieces of each length from 0.
 
-    Full windows, or the copies of one text, can be most of all pieces. A common length is therefore
-    dealt into lanes that are numbered side by side. There are at most a few lanes per task plus one
-    per length, which bounds the broadcast of their offsets.
+    Full windows, or the copies of one text, can be most of all tokens. Such a length is dealt into
+    lanes that are numbered side by side. There are at most ``_LANES_PER_TASK`` for each task plus
+    one per length, which bounds the broadcast of their offsets.
     """
-    per_lane = sum(histogram.values()) / (_LANES_PER_TASK * shuffle_tasks(pieces)) + 1
-    lanes = (math.ceil(histogram.get(length, 1) / per_lane) for length in range(window + 1))
+    tokens = [length * histogram.get(length, 0) for length in range(window + 1)]
+    per_lane = sum(tokens) // (_LANES_PER_TASK * shuffle_tasks(pieces)) + 1
+    lanes = (total // per_lane + 1 for total in tokens)
     lane = f"pmod(hash(doc_id, start), array({', '.join(map(str, lanes))})[length])"
     laned = pieces.withColumn("lane", F.expr(lane))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
