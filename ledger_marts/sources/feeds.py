@@ -4,14 +4,14 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.csv_text import CsvFormat, split_record, unquote
 from ledger_marts.operators.conform import compute_once, conform
 from ledger_marts.sources import tables
 from ledger_marts.sources.folders import materialize, scratch_folder
-from ledger_marts.sources.spanning_records import join_spanning
+from ledger_marts.sources.spanning_records import ODD_QUOTES, join_spanning
 from ledger_marts.sources.tables import Table
 from ledger_marts.sources.text_lines import number_lines, scan_lines, stream_lines
 
@@ -34,9 +34,8 @@ class Feed:
     ``optional``. A string without a form is free text. ``checks`` maps further reject reasons to
     SQL conditions that good records meet. Among records of one key the greatest ``order_by`` wins.
 
-    Each line is a record, unless the feed is ``multi_line``: then quoted text may hold line breaks.
-    A ``headed`` file must start with the header. ``""`` is empty text, or null if
-    ``empty_is_null``.
+    In a ``multi_line`` feed a quoted field may hold line breaks; else each line is a record. A
+    ``headed`` file must start with the header. With ``empty_is_null``, ``""`` is null, not empty.
     """
 
     name: str
@@ -48,7 +47,7 @@ class Feed:
     omitted: tuple[str, ...] = ()
     envelope: Mapping[str, str] = field(default_factory=ENVELOPE.copy)
     order_by: str | None = "seq"
-    multi_line: bool = False
+    multi_line: bool = True
     headed: bool = True
     empty_is_null: bool = False
 
@@ -103,11 +102,18 @@ class Feed:
             return materialize(self.validate(text), f"{staging}/records")
         if "line_no" in text.columns:
             return materialize(_text_if_bad(self.parse_lines(text)), f"{staging}/records")
-        if self.multi_line:
-            lines = number_lines(text, staging)
-            whole = join_spanning(lines, self.csv, self._parse, f"{staging}/spanning")
-            return self.records(self._without_headers(whole), staging)
-        return self._without_headers(number_lines(_text_if_bad(self._parse(text)), staging))
+        parsed, seen = self._parse(text).drop("record"), Observation()
+        # Only free text can hold a line that looks like a good record. Elsewhere, it is one.
+        if not (self.multi_line and self._has_free_text):
+            parsed = _text_if_bad(parsed)
+        lines = number_lines(parsed.observe(seen, F.expr(f"any({ODD_QUOTES}) AS odd")), staging)
+        if self.multi_line and seen.get["odd"]:
+            lines = join_spanning(lines, self.csv, self._parse, f"{staging}/spanning")
+        return self._without_headers(lines)
+
+    @property
+    def _has_free_text(self) -> bool:
+        return any(self.columns[name] == "string" for name in self.columns.keys() - self.forms)
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         """Validate each ``line_text`` on its own, so an unclosed quote cannot swallow the next.
@@ -176,13 +182,11 @@ CHART_FEED = Feed(
     tables.CHART,
     forms={"ledger_account": CHART_NODE, "parent_account": CHART_NODE},
     optional=("parent_account",),
-    multi_line=True,
 )
 ACCOUNT_FEED = Feed(
     "accounts",
     tables.ACCOUNTS,
     forms={"account_id": ID, "ledger_account": LEDGER_ACCOUNT, "side": SIDE, "currency_id": ID},
-    multi_line=True,
 )
 BALANCE_FEED = Feed("balances", tables.SNAPSHOTS, forms={"account_id": ID})
 POSTING_FEED = Feed(
@@ -192,6 +196,7 @@ POSTING_FEED = Feed(
     omitted=("entered_at", "category"),
     envelope={},
     order_by=None,
+    multi_line=False,
     headed=False,
     empty_is_null=True,
 )

@@ -15,41 +15,40 @@ from ledger_marts.sources.folders import materialize
 
 # Quotes that lie further apart than this are two mistakes, not one value. Both lines are rejected.
 MAX_RECORD_LINES = 1000
+# Holds for the first and the last line of any record that spans lines.
+ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
 
 _LINE = ["file_path", "line_no"]
-_ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
 
 
 def join_spanning(
     lines: DataFrame, csv: CsvFormat, parse: Callable[[DataFrame], DataFrame], staging: str
 ) -> DataFrame:
-    """Numbered lines, with each record of several lines as the ``line_text`` of its first.
+    """Lines that are numbered and parsed one by one, with each record of several in their place.
 
-    ``parse`` gives each ``line_text`` a ``reject_reason``. Where a line could both close one record
-    and open the next, it goes to the one that is good, or else to the earlier.
+    ``parse`` adds the fields and a ``reject_reason`` to a ``line_text``. A line whose text has not
+    been kept is never taken in. Where a line could both close one record and open the next, it goes
+    to the one that is good, or else to the earlier.
     """
     in_file = Window.partitionBy("file_path").orderBy("_first")
     follows = F.lag("_last").over(in_file).eqNullSafe(F.col("_first"))
     precedes = F.lead("_first").over(in_file).eqNullSafe(F.col("_last"))
-    good_rival = (follows & F.lag("good").over(in_file)) | (precedes & F.lead("good").over(in_file))
-    members = materialize(
+    good = F.isnull("reject_reason")
+    good_rival = (follows & F.lag(good).over(in_file)) | (precedes & F.lead(good).over(in_file))
+    records = materialize(
         parse(_candidates(lines, csv))
         .where("reject_reason IS DISTINCT FROM 'shape'")
-        .selectExpr("file_path", "_first", "_last", "line_text", "reject_reason IS NULL AS good")
-        .withColumn("good_rival", good_rival)
-        .where("good OR NOT good_rival")
-        .withColumns({"place": F.row_number().over(in_file), "follows": follows})
-        .withColumn("chain", F.max(F.expr("IF(follows, NULL, place)")).over(in_file))
-        .where("(place - chain) % 2 = 0")
-        .withColumn("line_no", F.expr("explode(sequence(_first, _last))"))
-        .selectExpr(*_LINE, "_first", "IF(line_no = _first, line_text, NULL) AS whole"),
+        .withColumn("_outdone", ~good & good_rival)
+        .where("NOT _outdone")
+        .withColumns({"_place": F.row_number().over(in_file), "_follows": follows})
+        .withColumn("_chain", F.max(F.expr("IF(_follows, NULL, _place)")).over(in_file))
+        .where("(_place - _chain) % 2 = 0")
+        .withColumnRenamed("_first", "line_no"),
         staging,
     )
-    return (
-        lines.join(members, _LINE, "left")
-        .where("_first IS NULL OR line_no = _first")
-        .selectExpr("file_name", "line_no", "coalesce(whole, line_text) AS line_text")
-    )
+    taken = records.selectExpr("file_path", "explode(sequence(line_no, _last)) AS line_no")
+    alone = lines.join(taken, _LINE, "left_anti").drop("crlf")
+    return alone.union(records.select(*alone.columns))
 
 
 def _candidates(lines: DataFrame, csv: CsvFormat) -> DataFrame:
@@ -59,7 +58,7 @@ def _candidates(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     """
     in_file = Window.partitionBy("file_path").orderBy("_first")
     spans = (
-        lines.where(_ODD_QUOTES)
+        lines.where(ODD_QUOTES)
         .select(
             "file_path",
             F.col("line_no").alias("_first"),
@@ -74,6 +73,8 @@ def _candidates(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     parts = f"sort_array(collect_list(struct(line_no, {text})))"
     return (
         lines.join(spans, _LINE)
-        .groupBy("file_path", "_first", "_last")
-        .agg(F.expr(rf"array_join({parts}.text, '\n') AS line_text"))
+        .groupBy("file_path", "file_name", "_first", "_last")
+        .agg(F.expr(f"{parts}.text AS parts"))
+        .where("forall(parts, part -> part IS NOT NULL)")
+        .selectExpr("* EXCEPT (parts)", r"array_join(parts, '\n') AS line_text")
     )

@@ -185,8 +185,15 @@ def test_a_large_file_with_names_of_several_lines_is_split(spark, tmp_path, sett
     assert_rows(
         records.select("account_id", "account_name"), [(i, "two\nlines") for i in range(200)]
     )
-    for step in ("lines", "records"):
-        assert len(list(tmp_path.glob(f"staged/{step}/*.parquet"))) > 5
+    assert len(list(tmp_path.glob("staged/lines/*.parquet"))) > 5
+
+
+def test_a_bad_field_may_span_lines_but_not_good_records(spark, tmp_path):
+    lines = ['1,2024-01-01,2024-01-01,"1\n",1', '2,2024-01-01,2024-01-01,"2,1']
+    lines += ["3,2024-01-01,2024-01-01,3,1", '4,2024-01-01,2024-01-01,4",1']
+    records = BALANCE_FEED.read(spark, deliver(tmp_path, BALANCE_FEED, *lines))
+    reasons = ["account_id", "shape", None, "shape"]
+    assert_rows(records.select("seq", "reject_reason"), enumerate(reasons, start=1))
 
 
 def test_narratives_keep_control_characters(spark, tmp_path):
