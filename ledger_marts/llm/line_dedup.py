@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_marts.llm.spans import let
 from ledger_marts.llm.words import WHITE_SPACE
 from ledger_marts.operators.lookup import lookup
 from ledger_marts.sources.folders import materialize
@@ -66,11 +67,12 @@ def strip_boilerplate(
     they fit one row. While those rows are few enough to broadcast, no text is shuffled.
     """
     found = boilerplate_lines(docs, max_ratio, min_pages, text, host)
-    per_host = materialize(found.groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+    listed = F.sort_array(F.collect_list("line")).alias("boilerplate")
+    per_host = materialize(found.groupBy("host").agg(listed))
     pages = docs.select(F.struct("*").alias("document"), F.col(host).cast("string").alias("host"))
 
     def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))
+        return ~F.coalesce(_holds(F.col("boilerplate"), _line_hash(line)), F.lit(False))
 
     return (
         lookup(pages, per_host, ["host"])
@@ -93,3 +95,17 @@ def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
     trimmed = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
+def _holds(ascending: Column, value: Column) -> Column:
+    """A binary search. Scanning would be quadratic for a site with a few copies of a long page."""
+
+    def search(wanted: Column) -> Column:
+        def step(place: Column, power: Column) -> Column:
+            further = place + F.pow(F.lit(2), power).cast("int")
+            return F.when(F.get(ascending, further) <= wanted, further).otherwise(place)
+
+        powers = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0))
+        return F.get(ascending, F.aggregate(powers, F.lit(0), step)) == wanted
+
+    return let(value, search)

@@ -31,6 +31,12 @@ def test_only_what_a_host_repeats_is_dropped(spark, setting, broadcast_limit):
     assert Counter(found) == Counter(expected + [(*row, 0) for row in others])
 
 
+def test_copies_of_a_very_long_page_lose_exactly_their_shared_lines(spark):
+    docs = documents(spark, [(i, f"{LONG}\nown {i}", "a") for i in range(3)])
+    left = rows_of(strip_boilerplate(docs).select("text"))
+    assert sorted(left) == [(f"own {i}",) for i in range(3)]
+
+
 def test_texts_are_not_shuffled(spark):
     plan = physical_plan(strip_boilerplate(documents(spark, [(1, "a\nb", "a")] * 5)))
     assert "Exchange hashpartitioning" not in plan and "Python" not in plan
