@@ -28,9 +28,10 @@ def join_spanning(
 
     ``parse`` adds the fields and a ``reject_reason`` to a ``line_text``. A line whose text has not
     been kept is never taken in. Where a line could both close one record and open the next, it goes
-    to the one that is good, or else to the earlier.
+    to the one that is good, or else to the earlier. Only such records are brought together by file.
     """
-    in_file = Window.partitionBy("file_path").orderBy("_first")
+    apart = F.expr("IF(_contested, NULL, _first)")
+    in_file = Window.partitionBy("file_path", apart).orderBy("_first")
     follows = F.lag("_last").over(in_file).eqNullSafe(F.col("_first"))
     precedes = F.lead("_first").over(in_file).eqNullSafe(F.col("_last"))
     good = F.isnull("reject_reason")
@@ -66,14 +67,15 @@ def _candidates(lines: DataFrame, csv: CsvFormat) -> DataFrame:
             F.when(closes_value("line_text", csv), F.col("line_no")).alias("closing"),
         )
         .withColumn("_last", F.lead("closing").over(in_file))
+        .withColumn("_contested", F.isnotnull("closing") | F.lead("opens").over(in_file))
         .where(f"opens AND _last - _first < {MAX_RECORD_LINES}")
-        .selectExpr("file_path", "_first", "_last", "explode(sequence(_first, _last)) AS line_no")
+        .selectExpr("* EXCEPT (opens, closing)", "explode(sequence(_first, _last)) AS line_no")
     )
     text = r"IF(crlf AND line_no < _last, concat(line_text, '\r'), line_text) AS text"
     parts = f"sort_array(collect_list(struct(line_no, {text})))"
     return (
         lines.join(spans, _LINE)
-        .groupBy("file_path", "file_name", "_first", "_last")
+        .groupBy("file_path", "file_name", "_first", "_last", "_contested")
         .agg(F.expr(f"{parts}.text AS parts"))
         .where("forall(parts, part -> part IS NOT NULL)")
         .selectExpr("* EXCEPT (parts)", r"array_join(parts, '\n') AS line_text")
