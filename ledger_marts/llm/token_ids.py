@@ -1,6 +1,7 @@
 """Token ids by a vocabulary of the ``tokenizers`` library, in the form that packing takes."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -14,7 +15,10 @@ from ledger_marts.llm.segments import ID_BYTES, SegmentEncoder
 from ledger_marts.llm.vocabularies import read_vocabulary
 from ledger_marts.llm.words import split_words, whole_text
 
-_SPACING_PROBE = " It's  12,\tthe\r\nend.\x0b\x0cof it "
+# Latin, Greek and Cyrillic, and the marks that most often follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_MARKS = ".,;:!?"
+_PROBE = f" It's  12,\tThe\r\nend.\x0b\x0cof it; Süß! ΟΔΟΣ? word: {_LETTERS} "
 
 
 def token_ids(text: Column | str, path: str = "word_bpe_49k.json", end_id: int = 1) -> Column:
@@ -42,8 +46,38 @@ def _load(vocabulary: bytes) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: list[str]) -> Iterator[list[int]]:
         return (one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    encoder = SegmentEncoder(encode)
-    together, *apart = encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-    if together == [number for ids in apart for number in ids]:
-        return lambda texts: encoder(split_words(texts))
-    return lambda texts: encoder(pa.ListArray.from_arrays(range(len(texts) + 1), texts))
+    if tokenizer.normalizer and tokenizer.pre_tokenizer:
+        word_ids = _word_encoder(tokenizer, lambda word: next(encode([word])))
+        added = tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(f"a{token.content}a" for token in added)
+        if next(encode([probe])) == [number for word in probe.split() for number in word_ids(word)]:
+            words = SegmentEncoder(partial(map, word_ids))
+            return lambda texts: words(split_words(texts))
+    whole = SegmentEncoder(encode)
+    return lambda texts: whole(pa.ListArray.from_arrays(range(len(texts) + 1), texts))
+
+
+def _word_encoder(
+    tokenizer: Tokenizer, encode: Callable[[str], list[int]]
+) -> Callable[[str], list[int]]:
+    """Hand a word of plain letters straight to the model, which skips most of the library's work.
+
+    The tokenizer itself is asked which letters stay in one piece, and how it spells each of them.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    within_word = {letter: prepared(f"a{letter}a") for letter in _LETTERS}
+    plain = {letter: pieces[0][1:-1] for letter, pieces in within_word.items() if len(pieces) == 1}
+    form = re.compile(f"([a{''.join(plain)}]+)([{_MARKS}]?)")
+    spelling, tokenize = str.maketrans(plain), tokenizer.model.tokenize
+    endings = {mark: encode(mark) for mark in ("", *_MARKS)}
+
+    def word_ids(word: str) -> list[int]:
+        if not (parts := form.fullmatch(word)):
+            return encode(word)
+        return [token.id for token in tokenize(parts[1].translate(spelling))] + endings[parts[2]]
+
+    return word_ids

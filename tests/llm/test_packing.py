@@ -51,6 +51,8 @@ def test_ids_equal_those_of_whole_texts(spark, path):
         " ", "\n", "\x85", "\x1c", "'s", "'", "It", "e", "\u0301", "12", "!", "Σ", "<|endoftext|>"
     ]
     texts = [*ODD_TEXTS, *("".join(random.choices(bits, k=20)) for _ in range(300))]
+    characters = [*map(chr, range(0x600)), *" .,!" * 99]
+    texts += ["".join(random.choices(characters, k=200)) for _ in range(200)]
     assert evaluate(spark, texts, token_ids("text", path)) == plain_ids(texts, path)
 
 
