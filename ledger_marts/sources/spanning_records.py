@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_marts.functions.csv_text import CsvFormat, closes_value, opens_value
+from ledger_marts.operators.conform import compute_once
 from ledger_marts.sources.folders import materialize
 
 # Quotes that lie further apart than this are two mistakes, not one value. Both lines are rejected.
@@ -36,9 +37,11 @@ def join_spanning(
     precedes = F.lead("_first").over(in_file).eqNullSafe(F.col("_last"))
     good = F.isnull("reject_reason")
     good_rival = (follows & F.lag(good).over(in_file)) | (precedes & F.lead(good).over(in_file))
+    # Pushed beneath the fields, this filter makes planning exponential in their number.
+    well_formed = {"_well_formed": F.expr("reject_reason IS DISTINCT FROM 'shape'")}
     records = materialize(
-        parse(_candidates(lines, csv))
-        .where("reject_reason IS DISTINCT FROM 'shape'")
+        compute_once(parse(_candidates(lines, csv)), well_formed)
+        .where("_well_formed")
         .withColumn("_outdone", ~good & good_rival)
         .where("NOT _outdone")
         .withColumns({"_place": F.row_number().over(in_file), "_follows": follows})

@@ -1,5 +1,6 @@
 """Reading and writing CSV. The malformed texts are made up for the tests."""
 
+import time
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from ledger_marts import CsvFormat, Table
 from ledger_marts.functions.csv_text import from_text
 from ledger_marts.sources.csv_files import export_csv, export_path, import_csv
-from ledger_marts.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, CURRENCY_FEED, POSTING_FEED
+from ledger_marts.sources.feeds import (
+    ACCOUNT_FEED,
+    BALANCE_FEED,
+    CURRENCY_FEED,
+    FORM101_FEED,
+    POSTING_FEED,
+)
 from ledger_marts.sources.text_lines import read_lines
 from tests.awkward import TEXTS
 from tests.helpers import as_text, assert_rows, deliver, frame, write_files
@@ -196,6 +203,14 @@ def test_a_bad_field_may_span_lines_but_not_good_records(spark, tmp_path):
     assert_rows(records.select("seq", "reject_reason"), enumerate(reasons, start=1))
 
 
+def test_a_wide_feed_with_a_spanning_record_is_planned_quickly(spark, tmp_path):
+    line = '1,2023-02-01,2023-01-01,2023-01-31,"01101\n",A' + ",1" * 12
+    started = time.monotonic()
+    records = FORM101_FEED.read(spark, deliver(tmp_path, FORM101_FEED, line))
+    assert_rows(records.select("reject_reason"), [("ledger_account",)])
+    assert time.monotonic() - started < 120
+
+
 def test_narratives_keep_control_characters(spark, tmp_path):
     lines = ('2024-01-01,1,2,3,"' + text.replace('"', '""') + '"' for text in CONTROLS)
     records = POSTING_FEED.read(spark, deliver(tmp_path, POSTING_FEED, *lines))
