@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,13 +101,14 @@ def _cut(docs: DataFrame, ids: Column, window: int, key: str) -> DataFrame:
 def _rank_by_length(pieces: DataFrame, histogram: dict[int, int], window: int) -> DataFrame:
     """Number the pieces of each length from 0.
 
-    Full windows, or the copies of one text, can be most of all tokens. Such a length is dealt into
-    lanes that are numbered side by side. There are at most ``_LANES_PER_TASK`` for each task plus
-    one per length, which bounds the broadcast of their offsets.
+    Full windows, or the copies of one text, can be most of all tokens or of all pieces. Such a
+    length is dealt into lanes that are numbered side by side. There are at most twice
+    ``_LANES_PER_TASK`` for each task plus one per length, which bounds the broadcast of offsets.
     """
-    tokens = [length * histogram.get(length, 0) for length in range(window + 1)]
-    per_lane = sum(tokens) // (_LANES_PER_TASK * shuffle_tasks(pieces)) + 1
-    lanes = (total // per_lane + 1 for total in tokens)
+    counts = np.array([histogram.get(length, 0) for length in range(window + 1)])
+    tokens = counts * np.arange(window + 1)
+    shares = np.maximum(counts / max(counts.sum(), 1), tokens / max(tokens.sum(), 1))
+    lanes = (shares * _LANES_PER_TASK * shuffle_tasks(pieces)).astype(int) + 1
     lane = f"pmod(hash(doc_id, start), array({', '.join(map(str, lanes))})[length])"
     laned = pieces.withColumn("lane", F.expr(lane))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
