@@ -3,15 +3,19 @@
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from ledger_marts.llm.words import as_bytes
 
 ID_BYTES = 4
-# Together these keep a worker's memory of segments to little over 100 MB.
-REMEMBERED_SEGMENTS = 650_000
-REMEMBERED_BYTES = 32
+# A worker remembers segments of up to eight ids in a table of fixed size, about 50 MB.
+REMEMBERED_SEGMENTS = 1 << 20
+_ENTRY = np.dtype([("digest", "S16"), ("ids", f"S{8 * ID_BYTES + 1}")])
+# Follows the ids, because numpy takes zero bytes at the end for padding.
+_END = b"\1"
 
 
 class SegmentEncoder:
@@ -19,21 +23,21 @@ class SegmentEncoder:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._known = np.zeros(REMEMBERED_SEGMENTS, _ENTRY)
 
     def __call__(self, segments: pa.ListArray) -> pa.BinaryArray:
         """The ids of each list of segments, as little-endian 32-bit integers."""
-        known, coded = self._known, segments.values.dictionary_encode()
-        if len(known) > REMEMBERED_SEGMENTS:
-            # Common segments are met early, so the later half is the one to forget.
-            for _ in range(len(known) // 2):
-                known.popitem()
+        coded = segments.values.dictionary_encode()
         distinct = as_bytes(coded.dictionary)
-        packed = list(map(known.get, distinct))
-        new = [i for i, ids in enumerate(packed) if ids is None]
-        for i, ids in zip(new, self._encode([distinct[i].decode() for i in new]), strict=True):
-            packed[i] = array("I", ids).tobytes()
-            if len(distinct[i]) <= REMEMBERED_BYTES:
-                known[distinct[i]] = packed[i]
-        per_segment = pa.array(packed, pa.binary()).take(coded.indices)
+        digests = np.array(list(map(xxhash.xxh3_128_digest, distinct)), _ENTRY["digest"])
+        slots = digests.view(np.uint64)[::2] % len(self._known)
+        entries = self._known.take(slots)
+        packed, new = entries["ids"].astype(object), np.flatnonzero(entries["digest"] != digests)
+        encoded = self._encode([distinct[i].decode() for i in new.tolist()])
+        packed[new] = fresh = [array("I", ids).tobytes() + _END for ids in encoded]
+
+        fitting = new[np.fromiter(map(len, fresh), int) <= _ENTRY["ids"].itemsize]
+        entries["digest"][fitting], entries["ids"][fitting] = digests[fitting], packed[fitting]
+        self._known[slots[fitting]] = entries[fitting]
+        per_segment = pc.binary_slice(pa.array(packed, pa.binary()), 0, -1).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(segments.offsets, per_segment), b"")
