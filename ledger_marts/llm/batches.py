@@ -15,10 +15,18 @@ from ledger_marts.sources.folders import runs_locally
 
 # Working arrays are some tens of times the size of the text, so this bounds a worker's memory.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let local Python workers import this copy of the library; a cluster has it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless their size is set, and let local workers find the library.
+
+    A batch is held several times over, outside the JVM's heap. Plans run later, so the setting has
+    to stay; it changes no result. On a cluster the library is installed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if runs_locally(spark):
         environment = spark.sparkContext.environment
         paths = environment.get("PYTHONPATH", "").split(os.pathsep)
@@ -41,8 +49,10 @@ def vectorized(compute: Callable[[pa.Array], pa.Array], values: Column, returns:
         for batch in batches:
             for part in slices(batch):
                 yield compute(batch[part])
+        # The worker lives on, beside stages that need no Python.
+        pa.default_memory_pool().release_unused()
 
-    reach_workers(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(apply, returns)(values)
 
 
@@ -63,7 +73,7 @@ def add_up(
         used = np.flatnonzero(total)
         yield pa.record_batch({"position": used, "total": total[used]})
 
-    reach_workers(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     partial = rows.mapInArrow(sum_in_task, "position bigint, total double")
     sums = partial.groupBy("position").agg(F.sum("total").alias("total")).toArrow()
     total = np.zeros(size)

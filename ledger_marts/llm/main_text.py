@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_marts.llm.batches import reach_workers, vectorized
+from ledger_marts.llm.batches import prepare_session, vectorized
 from ledger_marts.llm.bilstm import BiLstm
 from ledger_marts.llm.block_vectors import WIDTH, Outline, block_vectors
 from ledger_marts.llm.html_blocks import Page
@@ -75,7 +75,7 @@ def train_block_labeller(
     )
     sample = sources.join(F.broadcast(drawn), "draw", "left_semi").distinct()
     sample = sample.repartition(min(pages.sparkSession.sparkContext.defaultParallelism, max_pages))
-    reach_workers(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     layouts = -(-TRAINING_LAYOUTS // max(seen["pages"], 1))
     examples = sample.mapInArrow(partial(_examples, layouts), "vectors binary, labels binary")
     # Sorted, so that the model does not depend on the order in which tasks finish.
